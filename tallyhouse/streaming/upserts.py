@@ -1,0 +1,72 @@
+"""Reading a table as a stream of files, and upserting a stream's results into a warehouse.
+
+The streams aggregate in Spark's state store and emit each changed key's whole new value. Writing such a
+batch twice does no harm, so a stream that stops at any point resumes from its checkpoint without losing or
+doubling a row. No watermark is set, because a row counts however late it is; the state therefore grows with
+the number of keys, and is kept in RocksDB rather than on the executors' heaps.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyhouse.sources.table import Table
+from tallyhouse.sources.warehouse import Warehouse
+
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+FILES_PER_BATCH = 1000
+
+# A batch writes only the rows it changed. After this many, they are folded into the table to keep reads fast.
+BATCHES_PER_COMPACTION = 100
+
+
+def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that land in ``folder``, as a stream under the table's declared schema."""
+    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def start_upserts(
+    results: DataFrame,
+    warehouse: Warehouse,
+    table: Table,
+    interval: str | None = None,
+    complete: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregate; ``complete`` turns its changed rows into whole table rows.
+
+    With an ``interval`` such as "1 minute" the stream runs until it is stopped. Without one it ends when it has
+    caught up, which suits a scheduled job. Its checkpoint lies in the warehouse, beside the table.
+    """
+
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        warehouse.upsert(table, complete(changed))
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            warehouse.compact(table)
+
+    warehouse.create(table)
+    writer = results.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with _unless_set(results.sparkSession, STATE_SETTINGS):
+        return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{table.name}")
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A stream keeps a copy of those it was started with."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
