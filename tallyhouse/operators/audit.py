@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import as_names
+from tallyhouse.functions.columns import as_names, or_zero
 from tallyhouse.functions.rules import Rule
 
 EXAMPLES_IN_ERROR = 5
@@ -19,7 +19,8 @@ class AuditError(Exception):
 
 def require_none(findings: DataFrame, problem: str) -> None:
     """Raise an ``AuditError`` with a few examples if an audit found anything."""
-    examples = findings.take(EXAMPLES_IN_ERROR)
+    # A plain take would search a few partitions at a time; a sorted one searches all of them at once.
+    examples = findings.orderBy(findings[0]).take(EXAMPLES_IN_ERROR)
     if examples:
         raise AuditError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
@@ -35,6 +36,19 @@ def duplicate_keys(rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return counted.where(reduce(or_, map(F.isnull, key), F.col("row_count") > 1))
 
 
+def crowded_id_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """The blocks of 64 consecutive ids that have more rows than distinct ids: empty exactly if ``key`` is sound.
+
+    A block's ids are the bits of one number. Where ids are stored near their neighbours, this shuffles a
+    sixty-fourth of what ``duplicate_keys`` does, but it does not tell which id repeats.
+    """
+    ids = F.col(key).cast("bigint")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), ids.bitwiseAND(63).cast("int"))
+    blocks = rows.groupBy(F.shiftright(ids, 6).alias("block"))
+    counted = blocks.agg((F.count("*") - or_zero(F.bit_count(F.bit_or(own_bit)))).alias("surplus_rows"))
+    return counted.where(F.col("surplus_rows") > 0)
+
+
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Each non-null value of ``column`` that the parent lacks (``missing_key``), with its ``row_count``."""
     used = child.select(F.col(column).alias("missing_key")).dropna()

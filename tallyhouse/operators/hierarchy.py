@@ -10,26 +10,31 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import materialize
 
 
-def flatten_hierarchy(
-    tree: DataFrame, node: str, parent: str, levels: Sequence[str], attributes: Sequence[str] = ()
+def with_levels(
+    rows: DataFrame,
+    tree: DataFrame,
+    node: str,
+    parent: str,
+    levels: Sequence[str],
+    attributes: Sequence[str] = (),
+    how: str = "left",
+    *,
+    spread_by: str,
 ) -> DataFrame:
-    """One row per node with a fixed number of levels above it; the first of ``levels`` is the node itself.
+    """Label rows that name a ``node`` with a fixed number of ``levels``, the first being that node itself.
 
-    Each level has the columns ``<level>_id`` and ``<level>_<attribute>``. A parent that is not in the tree
-    keeps its id, but its attributes and all levels above it are null.
+    Each level adds the columns ``<level>_id`` and ``<level>_<attribute>``. A node that is not in the tree keeps
+    its id, but its attributes and all levels above it are null; with ``how="inner"`` its rows are dropped.
     """
-
-    def nodes_as(level: str, above: str | None) -> DataFrame:
-        columns = [F.col(node).alias(f"{level}_id")]
-        columns += [F.col(attribute).alias(f"{level}_{attribute}") for attribute in attributes]
-        return tree.select(*columns, *([F.col(parent).alias(f"{above}_id")] if above else []))
-
-    start, *higher = zip(levels, [*levels[1:], None])
-    flat = nodes_as(*start)
-    for level, above in higher:
-        if above or attributes:
-            flat = lookup(flat, nodes_as(level, above), f"{level}_id", "left", spread_by=f"{levels[0]}_id")
-    return flat.select(*(f"{level}_{suffix}" for level in levels for suffix in ("id", *attributes)))
+    labelled = rows.withColumn(f"{levels[0]}_id", F.col(node))
+    for level, above in zip(levels, [*levels[1:], None]):
+        found = [F.col(attribute).alias(f"{level}_{attribute}") for attribute in attributes]
+        if above:
+            found.append(F.col(parent).alias(f"{above}_id"))
+        if found:
+            nodes = tree.select(F.col(node).alias(f"{level}_id"), *found)
+            labelled = lookup(labelled, nodes, f"{level}_id", how, spread_by=spread_by)
+    return labelled.select(*rows.columns, *(f"{level}_{name}" for level in levels for name in ("id", *attributes)))
 
 
 def ancestors(tree: DataFrame, node: str, parent: str) -> DataFrame:

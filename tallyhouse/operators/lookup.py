@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_names
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import is_small, measured
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -40,10 +41,10 @@ def lookup(
         raise ValueError(f"how must be one of {JOIN_TYPES}")
     keys = as_names(on)
     origin = facts if origin is None else origin
-    if _is_small(parent) or _is_small(origin):
+    if is_small(origin):
         return facts.join(parent, keys, how)
-    hot = hot_keys(origin, keys)
-    if hot.isEmpty():
+    parent = measured(parent)
+    if is_small(parent) or (hot := hot_keys(origin, keys)).isEmpty():
         return facts.join(parent, keys, how)
 
     salted = _with_pieces(facts, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_pieces"))
@@ -71,9 +72,3 @@ def _with_pieces(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFr
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     marked = rows.join(F.broadcast(hot.withColumnsRenamed(aliases)), same_key, "left")
     return marked.drop(*aliases.values()).fillna({"_pieces": 1})
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -1,18 +1,33 @@
 """Audits that follow from the declarations of any set of tables."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import Rule
-from tallyhouse.operators.audit import duplicate_keys, orphans, require_none, rule_violations, union_all
+from tallyhouse.operators.audit import (
+    crowded_id_blocks,
+    duplicate_keys,
+    orphans,
+    require_none,
+    rule_violations,
+    union_all,
+)
 from tallyhouse.session import concurrently
 from tallyhouse.sources.table import Table
 
 Dataset = Mapping[Table, DataFrame]
 
 
+class Relation(NamedTuple):
+    child: Table
+    column: str
+    parent: Table
+
+
 def key_findings(dataset: Dataset) -> DataFrame:
     """``table_name``, ``key_value`` and ``row_count`` of every repeated or null single-column key."""
     return union_all(
@@ -21,32 +36,71 @@ def key_findings(dataset: Dataset) -> DataFrame:
     )
 
 
-def orphan_findings(dataset: Dataset) -> DataFrame:
+def relations_of(dataset: Dataset) -> list[Relation]:
+    """The declared relations whose child and parent are both in the dataset."""
+    named = {table.name: table for table in dataset}
+    return [Relation(table, f.name, named[f.parent]) for table in dataset for f in table.fields if f.parent in named]
+
+
+def orphan_findings(dataset: Dataset, relations: Sequence[Relation]) -> DataFrame:
     """``child_table``, ``child_column``, ``missing_key`` and ``row_count`` of every value without its parent."""
-    parents = {table.name: (rows, *table.key) for table, rows in dataset.items()}
     return union_all(
-        orphans(rows, field.name, *parents[field.parent]).select(
-            F.lit(table.name).alias("child_table"), F.lit(field.name).alias("child_column"), "*"
+        orphans(dataset[child], column, dataset[parent], *parent.key).select(
+            F.lit(child.name).alias("child_table"), F.lit(column).alias("child_column"), "*"
         )
-        for table, rows in dataset.items()
-        for field in table.fields
-        if field.parent
+        for child, column, parent in relations
     )
 
 
-def rule_findings(dataset: Dataset, rules: Mapping[Table, Sequence[Rule]] | None = None) -> DataFrame:
-    """``table_name``, ``column_name``, ``rule`` and ``violations`` of ``rules``, by default the declared ones."""
+def rule_findings(dataset: Dataset, rules: Mapping[Table, Sequence[Rule]]) -> DataFrame:
+    """``table_name``, ``column_name``, ``rule`` and the number of ``violations`` of every rule, even if 0."""
     return union_all(
-        rule_violations(rows, rules[table] if rules else table.rules).select(F.lit(table.name).alias("table_name"), "*")
-        for table, rows in dataset.items()
+        rule_violations(dataset[table], rules[table]).select(F.lit(table.name).alias("table_name"), "*")
+        for table in rules
     )
 
 
 def require_sound(dataset: Dataset) -> None:
-    """Raise an ``AuditError`` unless keys are unique, parents exist and every column keeps its rules."""
-    concurrently(
-        next(iter(dataset.values())).sparkSession,
-        lambda: require_none(key_findings(dataset), "keys repeat"),
-        lambda: require_none(orphan_findings(dataset), "parents are missing"),
-        lambda: require_none(rule_findings(dataset).where(F.col("violations") > 0), "column rules are broken"),
+    """Raise an ``AuditError`` unless keys are unique, every column keeps its rules and all parents exist."""
+    spark = next(iter(dataset.values())).sparkSession
+    concurrently(spark, *(partial(check, dataset) for check in (require_unique_keys, _require_rules, _require_parents)))
+
+
+def require_unique_keys(dataset: Dataset) -> None:
+    """Raise an ``AuditError`` if a key, which must be a single integer column, repeats or is null."""
+    if union_all(crowded_id_blocks(rows, *table.key) for table, rows in dataset.items()).count():
+        require_none(key_findings(dataset), "keys repeat or are null")
+
+
+def _require_rules(dataset: Dataset) -> None:
+    findings = rule_findings(dataset, {table: table.rules for table in dataset})
+    require_none(findings.where(F.col("violations") > 0), "column rules are broken")
+
+
+def _require_parents(dataset: Dataset) -> None:
+    """Given unique keys, a parent whose ids have no gaps holds every id in its range, and needs no join."""
+    relations = relations_of(dataset)
+    spans = _id_spans(dataset)
+
+    def proven(relation: Relation) -> bool:
+        used, held = spans[relation.child.name, relation.column], spans[relation.parent.name, relation.parent.key[0]]
+        gapless = held.filled > 0 and held.highest - held.lowest + 1 == held.filled
+        return used.filled == 0 or (gapless and held.lowest <= used.lowest and used.highest <= held.highest)
+
+    doubtful = [relation for relation in relations if not proven(relation)]
+    if doubtful:
+        require_none(orphan_findings(dataset, doubtful), "parents are missing")
+
+
+def _id_spans(dataset: Dataset) -> dict[tuple[str, str], Row]:
+    """The ``lowest`` and ``highest`` value of each key and foreign key, and how often it is ``filled``."""
+
+    def span(table: Table, column: str) -> Column:
+        figures = F.min(column).alias("lowest"), F.max(column).alias("highest"), F.count(column).alias("filled")
+        return F.struct(F.lit(table.name).alias("table"), F.lit(column).alias("column"), *figures)
+
+    per_table = (
+        rows.agg(F.array(*(span(table, f.name) for f in table.fields if f.parent or f.name in table.key)).alias("spans"))
+        for table, rows in dataset.items()
     )
+    return {(row.table, row.column): row for row in union_all(per_table).select(F.inline("spans")).collect()}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import labels
 from tallyhouse.functions.rules import at_most, one_of
-from tallyhouse.plans.audits.datasets import Dataset, key_findings, orphan_findings, rule_findings
+from tallyhouse.plans.audits.datasets import Dataset, key_findings, orphan_findings, relations_of, rule_findings
 from tallyhouse.plans.marketplace.settlement import order_mismatches
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL, sale_mismatches
 from tallyhouse.sources.files import read_table, read_tables
@@ -44,7 +44,8 @@ def audit_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def audit_orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """The foreign-key values that have no parent row, across all of the feed's relations."""
-    return orphan_findings(_read(spark, source, feed.TABLES))
+    dataset = _read(spark, source, feed.TABLES)
+    return orphan_findings(dataset, relations_of(dataset))
 
 
 def audit_column_rules(spark: SparkSession, source: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_zero
-from tallyhouse.operators.audit import require_none, union_all
+from tallyhouse.operators.audit import union_all
 from tallyhouse.operators.screening import Screened, screen
-from tallyhouse.plans.audits.datasets import key_findings
+from tallyhouse.plans.audits.datasets import require_unique_keys
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.table import Table, required
@@ -64,4 +64,4 @@ def copy_tables(warehouse: Warehouse, source: str, tables: Iterable[Table]) -> N
     """Load Parquet tables unchanged. If any key repeats, nothing is published."""
     with warehouse.run() as run:
         concurrently(run.spark, *(partial(run.replace, t, read_table(run.spark, source, t)) for t in tables))
-        require_none(key_findings(run.written), "keys repeat")
+        require_unique_keys(run.written)

@@ -1,5 +1,6 @@
 """The catalogue: a three-level category tree, sellers and their products."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from tallyhouse.functions.arithmetic import percent_of
 from tallyhouse.functions.columns import serial_name
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.layout import InTurn
-from tallyhouse.operators.hierarchy import ancestors, flatten_hierarchy
+from tallyhouse.operators.hierarchy import ancestors, with_levels
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.marketplace.size import MarketplaceSize, new_rows, top_tenth
 from tallyhouse.session import concurrently
@@ -119,19 +120,20 @@ def write_catalog(run: Run, size: MarketplaceSize) -> tuple[DataFrame, DataFrame
     return written_products, written_tree
 
 
-def with_category_path(products: DataFrame, categories: DataFrame, *attributes: str) -> DataFrame:
+def with_category_path(
+    products: DataFrame, categories: DataFrame, attributes: Sequence[str] = (), how: str = "left"
+) -> DataFrame:
     """Add ``middle_id`` and ``root_id``, two steps up from each product's category, or null where a step fails.
 
     Each of ``attributes`` is added for all three levels, as in ``leaf_name``, ``middle_name``, ``root_name``.
     """
-    paths = flatten_hierarchy(categories, "category_id", "parent_id", LEVELS, attributes)
-    paths = paths.withColumnRenamed("leaf_id", "category_id")
-    return lookup(products, paths, "category_id", "left", spread_by="product_id")
+    tree = categories, "category_id", "parent_id"
+    return with_levels(products, *tree, LEVELS, attributes, how, spread_by="product_id")
 
 
-def product_roots(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """``product_id`` and ``root_id`` of every product."""
-    placed = with_category_path(products.select("product_id", "category_id"), categories)
+def product_roots(products: DataFrame, categories: DataFrame, how: str = "left") -> DataFrame:
+    """Each product's ``root_id``. With ``how="inner"``, only products whose category and its parent exist."""
+    placed = with_category_path(products.select("product_id", "category_id"), categories, how=how)
     return placed.select("product_id", "root_id")
 
 
@@ -154,7 +156,7 @@ def backfill_product_cost(spark: SparkSession, source: str, target: str | None =
 def product_category_paths(spark: SparkSession, source: str) -> DataFrame:
     """Every product with the ids and names of its leaf, middle and root category."""
     listed, categories = read_tables(spark, source, feed.PRODUCTS, feed.CATEGORIES)
-    return with_category_path(listed.select("product_id", "category_id"), categories, "name").select(
+    return with_category_path(listed.select("product_id", "category_id"), categories, ["name"]).select(
         "product_id", "category_id", "leaf_name", "middle_id", "middle_name", "root_id", "root_name"
     )
 

@@ -7,11 +7,10 @@ from tallyhouse import labels
 from tallyhouse.functions.arithmetic import percent_of
 from tallyhouse.functions.columns import by_label, label_number, or_zero
 from tallyhouse.functions.draws import Draws
-from tallyhouse.operators.compare import totals_for
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import dense_ids
 from tallyhouse.operators.sampling import PER_MILLE, keyed_sample, stratified_sample
-from tallyhouse.plans.marketplace.catalog import BEAUTY_ROOT, FASHION_ROOT, REGIONS, with_category_path
+from tallyhouse.plans.marketplace.catalog import BEAUTY_ROOT, FASHION_ROOT, REGIONS, product_roots
 from tallyhouse.plans.marketplace.settlement import line_revenue
 from tallyhouse.plans.marketplace.size import COUPONS
 from tallyhouse.session import concurrently
@@ -90,8 +89,7 @@ def returns(lines: DataFrame, orders: DataFrame, products: DataFrame, categories
     candidates = candidates.select(
         "order_item_id", "order_id", "product_id", "item_status", line_revenue().alias("refund_amount")
     )
-    placed = with_category_path(products.select("product_id", "category_id"), categories, "category_id")
-    roots = placed.where(F.isnotnull("middle_category_id")).select("product_id", "root_id")
+    roots = product_roots(products, categories, "inner")
     rooted = lookup(candidates, roots, "product_id", spread_by="order_item_id")
     chosen = stratified_sample(
         rooted, "order_item_id", "rflag", "root_id", RETURNS_PER_MILLE, USUAL_RETURNS_PER_MILLE, keep=sent_back

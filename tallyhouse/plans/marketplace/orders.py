@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse import labels
 from tallyhouse.functions.draws import Draws
 from tallyhouse.operators.fanout import fan_out_slots
-from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import dense_ids, with_positions
 from tallyhouse.plans.marketplace.customers import STOREFRONT_WEIGHTS
 from tallyhouse.plans.marketplace.size import YEARS, new_rows, top_tenth
@@ -58,18 +57,18 @@ def numbered_slots(parents: DataFrame, key: str, salt: str, percents: Sequence[i
     return dense_ids(fan_out_slots(parents, key, salt, percents), [key, "slot"], line_id)
 
 
-def with_drawn_product(lines: DataFrame, products: DataFrame, draws: Draws, salt: str, line_id: str) -> DataFrame:
+def with_drawn_product(lines: DataFrame, products: DataFrame, draws: Draws, salt: str) -> DataFrame:
     """Give each line the columns of one product, all products being equally likely. No products, no lines."""
     catalog, count = with_positions(products, "product_id")
     drawn = lines.withColumn("position", draws.bucket(salt, max(1, count)))
-    return lookup(drawn, catalog, "position", spread_by=line_id).drop("position")
+    return drawn.join(catalog, "position").drop("position")
 
 
 def order_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     """One to five lines per order, with a placeholder price and no discount until the order is settled."""
     slots = numbered_slots(orders.select("order_id"), "order_id", "oislot", SLOT_PERCENTS, "order_item_id")
     draws = Draws("order_id", "slot")
-    filled = with_drawn_product(slots, products.select("product_id", "seller_id"), draws, "oiprod", "order_item_id")
+    filled = with_drawn_product(slots, products.select("product_id", "seller_id"), draws, "oiprod")
     return filled.withColumns(
         {
             "quantity": draws.number("oiqty", 1, 3),

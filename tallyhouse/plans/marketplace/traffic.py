@@ -69,7 +69,7 @@ def cart_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
     opened = carts.select("cart_id", F.col("created_at").alias("added_at"))
     slots = numbered_slots(opened, "cart_id", "cislot", CART_SLOT_PERCENTS, "cart_item_id")
     draws = Draws("cart_id", "slot")
-    filled = with_drawn_product(slots, products.select("product_id"), draws, "ciprod", "cart_item_id")
+    filled = with_drawn_product(slots, products.select("product_id"), draws, "ciprod")
     return filled.withColumn("quantity", draws.number("ciqty", 1, 3))
 
 

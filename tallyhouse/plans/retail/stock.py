@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import by_label
-from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.merge import newer_rows
 from tallyhouse.operators.numbering import with_positions
 from tallyhouse.plans.retail.size import SNAPSHOTS_PER_PRODUCT, new_rows
@@ -44,7 +43,7 @@ def stock_snapshots(products: DataFrame) -> DataFrame:
     rows, draws = new_rows(products.sparkSession, "snapshot_id", count * SNAPSHOTS_PER_PRODUCT)
     drawn = rows.withColumn("position", draws.bucket("iv_pid", max(1, count)))
     short = draws.chance("iv_stk", by_label("dept_category", SHORT_PERCENT, USUAL_SHORT_PERCENT))
-    return lookup(drawn, catalog, "position", spread_by="snapshot_id").select(
+    return drawn.join(catalog, "position").select(
         "snapshot_id",
         "store_id",
         "product_id",

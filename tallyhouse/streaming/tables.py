@@ -16,7 +16,7 @@ from tallyhouse.plans.reports.traffic import funnel_counts
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL
 from tallyhouse.sources.table import Table, optional, required
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.upserts import start_upserts
+from tallyhouse.streaming.upserts import start_upserts, without_copies
 
 ORDER_TOTALS = SETTLED_ORDERS.extended(required("line_count", "bigint"), name="order_totals")
 
@@ -69,7 +69,7 @@ def keep_daily_funnel(sessions: DataFrame, warehouse: Warehouse, interval: str |
     dated = sessions.where(F.isnotnull("started_at")).select(
         "session_id", day_of("started_at").alias("session_date"), "channel", "is_bounce", "did_order"
     )
-    counts = funnel_counts(dated.dropDuplicates(["session_id"]), *DAILY_FUNNEL.key)
+    counts = funnel_counts(without_copies(dated, "session_id"), *DAILY_FUNNEL.key)
     return start_upserts(counts, warehouse, DAILY_FUNNEL, interval)
 
 

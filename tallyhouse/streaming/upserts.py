@@ -9,6 +9,7 @@ the number of keys, and is kept in RocksDB rather than on the executors' heaps.
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +35,21 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch
     return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, where rows with the same ``key`` are exact copies.
+
+    Spark's streaming deduplication shuffles every row, so a flood of copies of one row would all reach one
+    task. They are first merged where they are read, one Arrow batch at a time.
+    """
+
+    def merge_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(merge_nearby, rows.schema).dropDuplicates([key])
+
+
 def start_upserts(
     results: DataFrame,
     warehouse: Warehouse,
