@@ -10,17 +10,16 @@ from tallyhouse.operators.numbering import running_total
 from tallyhouse.sources.scratch import materialize
 
 
-def seasonality(facts: DataFrame, moment: str, amount: str) -> DataFrame:
-    """``transactions`` and ``revenue`` per ``month_start``, and the ``season_index``.
+def seasonality(facts: DataFrame, moment: str, index_of: str, **measures: Column) -> DataFrame:
+    """Aggregates per ``month_start``, and the ``season_index`` of the one named by ``index_of``.
 
-    The index is the revenue divided by the mean over those months of the same year that have facts.
+    The index is the month's figure divided by the mean over those months of the same year that have facts.
     """
-    months = facts.groupBy(month_of(moment).alias("month_start")).agg(
-        F.count("*").alias("transactions"), F.sum(amount).alias("revenue")
-    )
+    months = facts.groupBy(month_of(moment).alias("month_start"))
+    totals = months.agg(*(measure.alias(name) for name, measure in measures.items()))
     year = Window.partitionBy(F.year("month_start"))
-    monthly_mean = ratio(F.sum("revenue").over(year), F.count("*").over(year))
-    return months.withColumn("season_index", ratio("revenue", monthly_mean))
+    monthly_mean = ratio(F.sum(index_of).over(year), F.count("*").over(year))
+    return totals.withColumn("season_index", ratio(index_of, monthly_mean))
 
 
 def mix_shift(cells: DataFrame, period: str, category: str, measure: str, previous: Column) -> DataFrame:

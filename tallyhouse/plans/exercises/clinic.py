@@ -12,10 +12,10 @@ from tallyhouse.operators.compare import above_average, groups_above_average, to
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.matching import not_in, with_match, without_match
 from tallyhouse.operators.ranking import most_frequent
-from tallyhouse.plans.retail.settlement import line_value
+from tallyhouse.plans.questions import asked_of
+from tallyhouse.plans.retail.settlement import line_charge
 from tallyhouse.sources.files import read_tables
 from tallyhouse.sources.schemas import clinic, feed
-from tallyhouse.sources.warehouse import Warehouse
 
 
 def costly_patients(patients: DataFrame, appointments: DataFrame, billings: DataFrame) -> DataFrame:
@@ -53,22 +53,19 @@ def costly_visits(billings: DataFrame, appointments: DataFrame, doctors: DataFra
     return versus_peers(visits, "dept_id", "total_cost", "above", mean_as="department_mean", spread_by="appointment_id")
 
 
-def clinic_answers(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The five answers for a loaded clinic dataset."""
-    doctors, appointments, billings = map(warehouse.read, (clinic.DOCTORS, clinic.APPOINTMENTS, clinic.BILLINGS))
-    return {
-        "costly_patients": costly_patients(warehouse.read(clinic.PATIENTS), appointments, billings),
-        "busy_departments": busy_departments(warehouse.read(clinic.DEPARTMENTS), doctors, appointments),
-        "top_medication": top_medication(warehouse.read(clinic.MEDICATIONS), warehouse.read(clinic.PRESCRIPTIONS)),
-        "unbooked_doctors": unbooked_doctors(doctors, appointments),
-        "costly_visits": costly_visits(billings, appointments, doctors),
-    }
+CLINIC_QUESTIONS = {
+    "costly_patients": asked_of(costly_patients, clinic.PATIENTS, clinic.APPOINTMENTS, clinic.BILLINGS),
+    "busy_departments": asked_of(busy_departments, clinic.DEPARTMENTS, clinic.DOCTORS, clinic.APPOINTMENTS),
+    "top_medication": asked_of(top_medication, clinic.MEDICATIONS, clinic.PRESCRIPTIONS),
+    "unbooked_doctors": asked_of(unbooked_doctors, clinic.DOCTORS, clinic.APPOINTMENTS),
+    "costly_visits": asked_of(costly_visits, clinic.BILLINGS, clinic.APPOINTMENTS, clinic.DOCTORS),
+}
 
 
 def members_with_costly_lines(spark: SparkSession, source: str) -> DataFrame:
     """The shoppers charged more on some receipt line than the mean of all lines."""
     shoppers, sales, lines = read_tables(spark, source, feed.SHOPPERS, feed.STORE_SALES, feed.SALE_ITEMS)
-    charges = lines.select("sale_id", (line_value() - F.col("line_discount")).alias("charge"))
+    charges = lines.select("sale_id", line_charge().alias("charge"))
     costly = with_match(sales, above_average(charges, "charge"), "sale_id")
     members = costly.select(F.col("member_id").alias("customer_id"))
     return with_match(shoppers.select("customer_id", "customer_name"), members, "customer_id")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import precise_mean, ratio
-from tallyhouse.operators.audit import union_all
 from tallyhouse.operators.compare import above_average, groups_above_average, totals_for, versus_peers
 from tallyhouse.operators.matching import with_match, without_match
 from tallyhouse.operators.ranking import top_groups
 from tallyhouse.plans.loads.datasets import copy_tables
+from tallyhouse.plans.questions import answer_sheet, asked_of
 from tallyhouse.plans.reports.facts import standing_sales
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL
 from tallyhouse.sources.files import read_table, read_tables
@@ -47,32 +47,35 @@ def top_rated_categories(categories: DataFrame, products: DataFrame, reviews: Da
     return best.select(*categories.columns, "review_count", ratio("stars", "review_count").alias("mean_rating"))
 
 
-def joined_before_peers(members: DataFrame, key: str, grade: str, joined: str) -> DataFrame:
+def joined_early(members: DataFrame, key: str, grade: str, joined: str) -> DataFrame:
     """The members who joined before ``grade_mean_day``, their grade's mean in days since 1970."""
     return versus_peers(members, grade, joined, "below", mean_as="grade_mean_day", spread_by=key)
 
 
-def shop_answers(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The five answers for a loaded shop dataset."""
-    members, orders, stores, categories, products, reviews, lines = map(
-        warehouse.read,
-        (shop.MEMBERS, shop.ORDERS, shop.STORES, shop.CATEGORIES, shop.PRODUCTS, shop.REVIEWS, shop.ORDER_ITEMS),
-    )
-    return {
-        "big_order_members": members_with_big_orders(members, orders, "member_id"),
-        "strong_stores": stores_above_mean(stores, orders, "total_amount"),
-        "best_rated_category": top_rated_categories(categories, products, reviews),
-        "unsold_products": without_match(products, lines, "product_id"),
-        "early_joiners": joined_before_peers(members, "member_id", "grade_id", "joined_date"),
-    }
+def _top_rated_in_feed(categories: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
+    reviews = lines.select("product_id", "review.rating")
+    return top_rated_categories(categories.select("category_id", "name"), products, reviews)
 
 
-def answer_sheet(answers: list[DataFrame]) -> DataFrame:
-    """Several answers as one table: the ``exercise`` number from 1 and ``entity_id``, an answer's first column."""
-    return union_all(
-        answer.select(F.lit(number).alias("exercise"), answer[0].alias("entity_id"))
-        for number, answer in enumerate(answers, 1)
-    )
+def _strong_in_feed(stores: DataFrame, sales: DataFrame) -> DataFrame:
+    return stores_above_mean(stores, standing_sales(sales), "net_amount")
+
+
+SHOP_QUESTIONS = {
+    "big_order_members": asked_of(members_with_big_orders, shop.MEMBERS, shop.ORDERS, key="member_id"),
+    "strong_stores": asked_of(stores_above_mean, shop.STORES, shop.ORDERS, amount="total_amount"),
+    "best_rated_category": asked_of(top_rated_categories, shop.CATEGORIES, shop.PRODUCTS, shop.REVIEWS),
+    "unsold_products": asked_of(without_match, shop.PRODUCTS, shop.ORDER_ITEMS, on="product_id"),
+    "early_joiners": asked_of(joined_early, shop.MEMBERS, key="member_id", grade="grade_id", joined="joined_date"),
+}
+
+FEED_QUESTIONS = (
+    asked_of(members_with_big_orders, feed.SHOPPERS, feed.WEB_ORDERS, key="customer_id"),
+    asked_of(_strong_in_feed, feed.STORES, feed.STORE_SALES),
+    asked_of(_top_rated_in_feed, feed.CATEGORIES, feed.PRODUCTS, feed.ORDER_ITEMS),
+    asked_of(without_match, feed.PRODUCTS, feed.ORDER_ITEMS, on="product_id"),
+    asked_of(joined_early, feed.SHOPPERS, key="customer_id", grade="grade", joined="signup_at"),
+)
 
 
 def big_order_members(spark: SparkSession, source: str) -> DataFrame:
@@ -83,15 +86,12 @@ def big_order_members(spark: SparkSession, source: str) -> DataFrame:
 
 def strong_stores(spark: SparkSession, source: str) -> DataFrame:
     """The stores whose revenue from sales that were not cancelled is above the mean store's."""
-    stores, sales = read_tables(spark, source, feed.STORES, feed.STORE_SALES)
-    return stores_above_mean(stores, standing_sales(sales), "net_amount")
+    return _strong_in_feed(*read_tables(spark, source, feed.STORES, feed.STORE_SALES))
 
 
 def best_rated_category(spark: SparkSession, source: str) -> DataFrame:
     """The category with the highest mean review rating, or all that tie for it."""
-    categories, products, lines = read_tables(spark, source, feed.CATEGORIES, feed.PRODUCTS, feed.ORDER_ITEMS)
-    reviews = lines.select("product_id", "review.rating")
-    return top_rated_categories(categories.select("category_id", "name"), products, reviews)
+    return _top_rated_in_feed(*read_tables(spark, source, feed.CATEGORIES, feed.PRODUCTS, feed.ORDER_ITEMS))
 
 
 def unsold_products(spark: SparkSession, source: str) -> DataFrame:
@@ -103,20 +103,11 @@ def unsold_products(spark: SparkSession, source: str) -> DataFrame:
 def early_joiners(spark: SparkSession, source: str) -> DataFrame:
     """The shoppers who signed up before the mean signup day of their own grade."""
     shoppers = read_table(spark, source, feed.SHOPPERS).select("customer_id", "customer_name", "grade", "signup_at")
-    return joined_before_peers(shoppers, "customer_id", "grade", "signup_at")
+    return joined_early(shoppers, "customer_id", "grade", "signup_at")
 
 
 def store_dataset_exercises(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the feed's shop tables into the warehouse ``target`` and answer all five questions from there."""
+    """Load the feed's shop tables into a warehouse and answer the shop's five questions from there."""
     warehouse = Warehouse(spark, target)
     copy_tables(warehouse, source, FEED_TABLES)
-    shoppers, orders, lines, products, categories, stores, sales = map(warehouse.read, FEED_TABLES)
-    return answer_sheet(
-        [
-            members_with_big_orders(shoppers, orders, "customer_id"),
-            stores_above_mean(stores, standing_sales(sales), "net_amount"),
-            top_rated_categories(categories.select("category_id"), products, lines.select("product_id", "review.rating")),
-            without_match(products, lines, "product_id"),
-            joined_before_peers(shoppers, "customer_id", "grade", "signup_at"),
-        ]
-    )
+    return answer_sheet(warehouse, FEED_QUESTIONS)

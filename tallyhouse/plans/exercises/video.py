@@ -8,10 +8,10 @@ from tallyhouse.operators.compare import above_average, groups_above_overall
 from tallyhouse.operators.matching import without_match
 from tallyhouse.operators.ranking import most_frequent
 from tallyhouse.plans.loads.video import title_genres
+from tallyhouse.plans.questions import asked_of
 from tallyhouse.sources.files import read_tables
 from tallyhouse.sources.schemas import feed, video
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Warehouse
 
 
 def _scores_by_title(ratings: DataFrame) -> DataFrame:
@@ -43,27 +43,32 @@ def viewers_above_mean(users: DataFrame, viewings: DataFrame) -> DataFrame:
     timed = viewings.where(F.isnotnull("watch_minutes")).groupBy("user_id")
     timed = timed.agg(F.sum("watch_minutes").alias("total_minutes"), F.count("*").alias("viewings"))
     viewers = materialize(users.join(timed, "user_id"))
-    by_total = above_average(viewers, "total_minutes").select(F.lit("total").alias("basis"), "*")
-    by_view = groups_above_overall(viewers, "total_minutes", "viewings", viewers)
-    return by_total.unionByName(by_view.select(F.lit("view").alias("basis"), *viewers.columns))
-
-
-def video_answers(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The five answers for a loaded video dataset."""
-    users, titles, viewings, ratings = map(
-        warehouse.read, (video.USERS, video.CONTENTS, video.WATCH_HISTORY, video.RATINGS)
-    )
-    pairs = warehouse.read(video.CONTENT_GENRES).select("content_id", "genre_id").distinct()
-    liked_genres = genres_above_mean_score(pairs, ratings, "genre_id")
-    top_titles = most_frequent(titles.select("content_id", "title"), viewings, "content_id", "viewings")
-    roles = warehouse.read(video.CONTENT_ACTORS).select("content_id", "actor_id")
-    return {
-        "well_rated_titles": titles_above_mean_score(titles, ratings),
-        "heavy_viewers": viewers_above_mean(users.select("user_id", "user_name"), viewings),
-        "well_rated_genres": warehouse.read(video.GENRES).join(liked_genres, "genre_id"),
-        "unwatched_titles": without_match(titles, viewings, "content_id"),
-        "top_title_cast": warehouse.read(video.ACTORS).join(roles.join(top_titles, "content_id").distinct(), "actor_id"),
-    }
+    by_total = above_average(viewers, "total_minutes").withColumn("basis", F.lit("total"))
+    by_view = groups_above_overall(viewers, "total_minutes", "viewings", viewers).withColumn("basis", F.lit("view"))
+    return by_total.unionByName(by_view.drop("overall_mean"))
+
+
+def named_genres_above_mean_score(genres: DataFrame, links: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``genres_above_mean_score`` for genres that a bridge table links to titles, perhaps more than once."""
+    pairs = links.select("content_id", "genre_id").distinct()
+    return genres.join(genres_above_mean_score(pairs, ratings, "genre_id"), "genre_id")
+
+
+def cast_of_top_titles(titles: DataFrame, viewings: DataFrame, roles: DataFrame, actors: DataFrame) -> DataFrame:
+    """The actors of the most watched titles, once per title however many roles they have in it."""
+    top = most_frequent(titles.select("content_id", "title"), viewings, "content_id", "viewings")
+    return actors.join(roles.select("content_id", "actor_id").join(top, "content_id").distinct(), "actor_id")
+
+
+VIDEO_QUESTIONS = {
+    "well_rated_titles": asked_of(titles_above_mean_score, video.CONTENTS, video.RATINGS),
+    "heavy_viewers": asked_of(viewers_above_mean, video.USERS, video.WATCH_HISTORY),
+    "well_rated_genres": asked_of(named_genres_above_mean_score, video.GENRES, video.CONTENT_GENRES, video.RATINGS),
+    "unwatched_titles": asked_of(without_match, video.CONTENTS, video.WATCH_HISTORY, on="content_id"),
+    "top_title_cast": asked_of(
+        cast_of_top_titles, video.CONTENTS, video.WATCH_HISTORY, video.CONTENT_ACTORS, video.ACTORS
+    ),
+}
 
 
 def _viewings(history: DataFrame, *columns: str) -> DataFrame:
@@ -81,7 +86,8 @@ def heavy_viewers(spark: SparkSession, source: str) -> DataFrame:
     """The shoppers who watch longer than average, by total minutes and by minutes per viewing."""
     shoppers, history = read_tables(spark, source, feed.SHOPPERS, feed.WATCH_HISTORY)
     users = shoppers.select(F.col("customer_id").alias("user_id"), "customer_name")
-    return viewers_above_mean(users, _viewings(history, "user_id", "watch_minutes"))
+    heavy = viewers_above_mean(users, _viewings(history, "user_id", "watch_minutes"))
+    return heavy.select("basis", "user_id", "customer_name", "total_minutes", "viewings")
 
 
 def well_rated_genres(spark: SparkSession, source: str) -> DataFrame:

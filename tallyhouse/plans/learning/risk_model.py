@@ -8,6 +8,7 @@ the regression's iterations never touch the facts again.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -48,11 +49,15 @@ def fit_risk_model(rows: DataFrame, label: str, segment: str, features: Sequence
     """Learn from rows with a 0/1 ``label``. ``features`` are non-null numbers that take few distinct values."""
     grouped = rows.groupBy(_segment_key(segment).alias("_segment"), *features)
     cells = grouped.agg(F.count("*").alias("trials"), F.sum(label).alias("events"))
-    peers = Window.partitionBy("_segment")
-    cells = materialize(cells.withColumn("log_odds", _log_odds(F.sum("events").over(peers), F.sum("trials").over(peers))))
-
-    trials, overall = cells.agg(F.sum("trials"), _log_odds(F.sum("events"), F.sum("trials"))).first()
-    intercept, effects = _significant_effects(cells, list(features), trials) if trials else (0.0, {})
+    events, trials, peers = F.sum("events"), F.sum("trials"), Window.partitionBy("_segment")
+    rates = {"rate": F.col("events") / F.col("trials"), "log_odds": _log_odds(events.over(peers), trials.over(peers))}
+    cells = materialize(cells.withColumns(rates))
+
+    varies = (F.min(name) < F.max(name) for name in ("rate", *features))
+    total, overall, rate_varies, *feature_varies = cells.agg(trials, _log_odds(events, trials), *varies).first()
+    # A regression has nothing to find where the rate or the feature is the same everywhere.
+    candidates = list(compress(features, feature_varies)) if rate_varies else []
+    intercept, effects = _significant_effects(cells, candidates, total)
     return RiskModel(segment, cells.select("_segment", "log_odds").distinct(), overall or 0.0, intercept, effects)
 
 
@@ -69,11 +74,11 @@ def _log_odds(events: Column, trials: Column) -> Column:
 def _significant_effects(cells: DataFrame, features: list[str], trials: int) -> tuple[float, dict[str, float]]:
     """Fit on top of the segments' odds, and again without the features that prove to be noise."""
     regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="rate", weightCol="trials", offsetCol="log_odds", regParam=1 / trials, tol=1e-3
+        family="binomial", labelCol="rate", weightCol="trials", offsetCol="log_odds", tol=1e-3
     )
-    rates = cells.withColumn("rate", F.col("events") / F.col("trials"))
     while features:
-        fitted = regression.fit(VectorAssembler(inputCols=features, outputCol="features").transform(rates))
+        vectors = VectorAssembler(inputCols=features, outputCol="features").transform(cells)
+        fitted = regression.setRegParam(1 / trials).fit(vectors)
         significant = [name for name, z in zip(features, fitted.summary.tValues) if abs(z) >= MIN_Z_SCORE]
         if significant == features:
             return fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist()))

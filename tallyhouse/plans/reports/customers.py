@@ -7,6 +7,7 @@ from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.functions.periods import day_of, month_of, months_apart
 from tallyhouse.operators.compare import exceeds_mean_of, totals_for
+from tallyhouse.operators.trends import concentration
 from tallyhouse.plans.reports.facts import standing_orders
 from tallyhouse.sources.files import read_table, read_tables
 from tallyhouse.sources.schemas import feed
@@ -27,6 +28,12 @@ def value_by_customer(orders: DataFrame) -> DataFrame:
     )
 
 
+def pareto_of_customers(orders: DataFrame) -> DataFrame:
+    """Buyers by falling lifetime revenue, with the cumulative share of revenue and of buyers at each place."""
+    curve = concentration(value_by_customer(orders).select("customer_id", "revenue"), "customer_id", "revenue")
+    return curve.withColumnRenamed("entity_share", "customer_share")
+
+
 def retention_by_cohort(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The share of each signup month's customers who order in each later month. Orders before signup are ignored."""
     # A customer is active in a month exactly if their last order in it is not before their signup.
@@ -91,6 +98,11 @@ def customer_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
     return value_by_customer(read_table(spark, source, feed.WEB_ORDERS))
 
 
+def customer_concentration(spark: SparkSession, source: str) -> DataFrame:
+    """The Pareto curve of the marketplace's buyers: how much of the revenue the most loyal ones bring."""
+    return pareto_of_customers(read_table(spark, source, feed.WEB_ORDERS))
+
+
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """The share of each signup-month cohort that orders in each later month."""
     return retention_by_cohort(*read_tables(spark, source, feed.SHOPPERS, feed.WEB_ORDERS))

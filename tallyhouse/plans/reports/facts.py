@@ -7,6 +7,7 @@ from tallyhouse import labels
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans.marketplace.settlement import line_revenue
+from tallyhouse.plans.retail.settlement import line_charge
 
 
 def standing_orders(orders: DataFrame) -> DataFrame:
@@ -25,6 +26,6 @@ def sold_order_lines(lines: DataFrame, orders: DataFrame, *order_columns: Column
 
 
 def sold_receipt_lines(lines: DataFrame, sales: DataFrame, *sale_columns: ColumnOrName) -> DataFrame:
-    """The lines of standing store sales, with the given columns of their sale."""
+    """The lines of standing store sales, with their ``revenue`` and the given columns of their sale."""
     headers = standing_sales(sales).select("sale_id", *sale_columns)
-    return lookup(lines, headers, "sale_id", spread_by="sale_item_id")
+    return lookup(lines.withColumn("revenue", line_charge()), headers, "sale_id", spread_by="sale_item_id")

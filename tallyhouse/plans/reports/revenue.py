@@ -7,7 +7,7 @@ from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.operators.hierarchy import subtree_totals
 from tallyhouse.operators.trends import mix_shift, seasonality
 from tallyhouse.plans.marketplace.catalog import product_roots
-from tallyhouse.plans.reports.facts import sold_order_lines, standing_orders, standing_sales
+from tallyhouse.plans.reports.facts import sold_order_lines, sold_receipt_lines, standing_orders, standing_sales
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL
 from tallyhouse.sources.files import read_tables
 from tallyhouse.sources.schemas import feed
@@ -55,12 +55,28 @@ def margin_by(sold: DataFrame, products: DataFrame, group: str) -> DataFrame:
     return groups.withColumns({"margin": margin, "margin_rate": ratio(margin, "revenue")})
 
 
+def margin_by_category(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The marketplace's margin per category that its products are directly in."""
+    return margin_by(sold_order_lines(lines, orders), products, "category_id")
+
+
+def margin_by_department(lines: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The store chain's margin per department category."""
+    margins = margin_by(sold_receipt_lines(lines, sales), products, "dept_category")
+    return margins.withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in ("revenue", "goods_cost", "margin")})
+
+
 def monthly_seasonality(spark: SparkSession, source: str) -> DataFrame:
     """Monthly revenue of the stores and of the marketplace against that year's monthly mean."""
+
+    def monthly(label: str, facts: DataFrame, moment: str, amount: str) -> DataFrame:
+        revenue = F.sum(amount).cast(MONEY_TOTAL)
+        months = seasonality(facts, moment, "revenue", transactions=F.count("*"), revenue=revenue)
+        return months.select(F.lit(label).alias("source"), "*")
+
     sales, orders = read_tables(spark, source, feed.STORE_SALES, feed.WEB_ORDERS)
-    store = seasonality(standing_sales(sales), "sold_at", "net_amount").select(F.lit("store").alias("source"), "*")
-    web = seasonality(standing_orders(orders), "ordered_at", "total_amount").select(F.lit("web").alias("source"), "*")
-    return store.unionByName(web).withColumn("revenue", F.col("revenue").cast(MONEY_TOTAL))
+    store = monthly("store", standing_sales(sales), "sold_at", "net_amount")
+    return store.unionByName(monthly("web", standing_orders(orders), "ordered_at", "total_amount"))
 
 
 def category_mix_shift(spark: SparkSession, source: str) -> DataFrame:
@@ -75,5 +91,9 @@ def category_tree_rollup(spark: SparkSession, source: str) -> DataFrame:
 
 def category_margin(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, cost of goods, margin and margin rate per marketplace category."""
-    lines, orders, products = read_tables(spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS, feed.PRODUCTS)
-    return margin_by(sold_order_lines(lines, orders), products, "category_id")
+    return margin_by_category(*read_tables(spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS, feed.PRODUCTS))
+
+
+def store_category_margin(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue, cost of goods, margin and margin rate per department category of the stores."""
+    return margin_by_department(*read_tables(spark, source, feed.SALE_ITEMS, feed.STORE_SALES, feed.STORE_PRODUCTS))

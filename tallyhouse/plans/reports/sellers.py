@@ -10,7 +10,7 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.trends import concentration
 from tallyhouse.plans.marketplace.fulfilment import SLOW_DELIVERY_DAYS
 from tallyhouse.plans.reports.facts import sold_order_lines
-from tallyhouse.plans.reports.service import was_returned
+from tallyhouse.plans.reports.service import with_accepted_returns
 from tallyhouse.sources.files import read_table, read_tables
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.scratch import materialize
@@ -25,12 +25,13 @@ def pareto_of_sellers(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def scorecards(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each seller's reach, revenue, returns, ratings and slow deliveries, over its sold lines."""
-    delivered = F.col("shipment.status") == labels.DELIVERED
-    slow = F.when(delivered, F.col("shipment.delay_days") >= SLOW_DELIVERY_DAYS).alias("slow")
-    judged = lines.withColumns({"returned": was_returned(), "rating": F.col("review.rating")})
-    cards = (
-        sold_order_lines(judged, orders, "customer_id", slow)
+    """Each seller's reach, revenue, returns, ratings and slow deliveries, over its sold lines.
+
+    ``lines`` carry ``returned`` and ``rating``; ``orders`` carry ``delivery_days``, null until they are delivered.
+    """
+    slow = (F.col("delivery_days") >= SLOW_DELIVERY_DAYS).alias("slow")
+    cards = materialize(
+        sold_order_lines(lines, orders, "customer_id", slow)
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -41,7 +42,6 @@ def scorecards(lines: DataFrame, orders: DataFrame) -> DataFrame:
             ratio(F.count_if("slow"), F.count("slow")).alias("slow_share"),
         )
     )
-    cards = materialize(cards)
     return cards.withColumn("above_average", exceeds_mean_of(cards, "revenue"))
 
 
@@ -52,7 +52,10 @@ def seller_concentration(spark: SparkSession, source: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """One scorecard per seller: revenue, reach, returns, ratings and slow deliveries."""
-    return scorecards(*read_tables(spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS))
+    lines, orders = read_tables(spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS)
+    delivery_days = F.when(F.col("shipment.status") == labels.DELIVERED, F.col("shipment.delay_days"))
+    judged = with_accepted_returns(lines).withColumn("rating", F.col("review.rating"))
+    return scorecards(judged, orders.withColumn("delivery_days", delivery_days))
 
 
 def top_products_per_seller(spark: SparkSession, source: str) -> DataFrame:

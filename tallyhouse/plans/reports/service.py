@@ -1,6 +1,6 @@
 """Reports on service after the order: delivery times, their effect on ratings, and returns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import labels
@@ -14,20 +14,13 @@ from tallyhouse.sources.schemas import feed
 ACCEPTED_RETURNS = (labels.COMPLETED, labels.RECEIVED)
 
 
-def was_returned() -> Column:
-    """Whether an order line has an accepted entry in its ``return_requests``."""
-    return F.coalesce(F.arrays_overlap("return_requests.status", F.lit(list(ACCEPTED_RETURNS))), F.lit(False))
-
-
-def refunded() -> Column:
-    """The sum of the refunds of an order line's accepted requests."""
-    refunds = F.zip_with(
-        "return_requests.status",
-        "return_requests.refund_amount",
-        lambda status, amount: or_zero(F.when(status.isin(*ACCEPTED_RETURNS), amount)),
-    )
-    total = F.aggregate(refunds, F.lit(0).cast("bigint"), lambda so_far, amount: so_far + amount)
-    return F.when(was_returned(), total).otherwise(0)
+def with_accepted_returns(lines: DataFrame) -> DataFrame:
+    """Add whether a feed line's ``return_requests`` hold an accepted one (``returned``), and their ``refund``."""
+    statuses, amounts = F.col("return_requests.status"), F.col("return_requests.refund_amount")
+    returned = F.coalesce(F.arrays_overlap(statuses, F.lit(list(ACCEPTED_RETURNS))), F.lit(False))
+    refunds = F.zip_with(statuses, amounts, lambda status, amount: F.when(status.isin(*ACCEPTED_RETURNS), amount))
+    total = F.aggregate(refunds, F.lit(0).cast("bigint"), lambda so_far, amount: so_far + or_zero(amount))
+    return lines.withColumns({"returned": returned, "refund": F.when(returned, total).otherwise(0)})
 
 
 def delay_by_route(shipments: DataFrame) -> DataFrame:
@@ -62,9 +55,9 @@ def rating_by_delay(reviews: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def returns_by_root(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The share of lines with an accepted return request, and their refunds, per root category."""
+    """The share of lines that are ``returned``, and the sum of their ``refund``, per root category."""
     by_product = lines.groupBy("product_id").agg(
-        F.count("*").alias("lines"), F.count_if(was_returned()).alias("returned"), F.sum(refunded()).alias("refunds")
+        F.count("*").alias("lines"), F.count_if("returned").alias("returned"), F.sum("refund").alias("refunds")
     )
     rooted = by_product.join(product_roots(products, categories), "product_id", "left")
     return rooted.groupBy("root_id").agg(
@@ -88,4 +81,5 @@ def delay_versus_rating(spark: SparkSession, source: str) -> DataFrame:
 
 def return_rate_by_category(spark: SparkSession, source: str) -> DataFrame:
     """The share of order lines that are returned, and the refunds, by root category."""
-    return returns_by_root(*read_tables(spark, source, feed.ORDER_ITEMS, feed.PRODUCTS, feed.CATEGORIES))
+    lines, products, categories = read_tables(spark, source, feed.ORDER_ITEMS, feed.PRODUCTS, feed.CATEGORIES)
+    return returns_by_root(with_accepted_returns(lines), products, categories)

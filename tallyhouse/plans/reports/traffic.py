@@ -8,6 +8,7 @@ from tallyhouse.functions.columns import or_zero
 from tallyhouse.operators.audit import union_all
 from tallyhouse.operators.compare import with_shares
 from tallyhouse.operators.matching import not_in
+from tallyhouse.operators.trends import seasonality
 from tallyhouse.sources.files import read_table, read_tables
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.scratch import materialize
@@ -28,12 +29,13 @@ def funnel_rates(sessions: DataFrame, *by: str) -> DataFrame:
     return funnel_counts(sessions, *by).withColumns(rates)
 
 
-def value_by_cart_status(carts: DataFrame, products: DataFrame) -> DataFrame:
-    """The number and list-price value of carts per ``cart_status``, with shares, from their ``cart_lines`` lists."""
-    entries = carts.select("cart_status", F.posexplode_outer("cart_lines").alias("index", "entry"))
-    # Each cart is counted at its first entry, or at the placeholder that an empty cart leaves.
-    by_product = entries.groupBy("cart_status", "entry.product_id").agg(
-        F.count_if(or_zero("index") == 0).alias("carts"), F.sum("entry.quantity").alias("units")
+def value_by_cart_status(entries: DataFrame, products: DataFrame) -> DataFrame:
+    """The number and list-price value of carts per ``cart_status``, with their shares.
+
+    ``entries`` has a ``product_id`` and ``quantity`` for each cart line, and ``new_cart`` true once per cart.
+    """
+    by_product = entries.groupBy("cart_status", "product_id").agg(
+        F.count_if("new_cart").alias("carts"), F.sum("quantity").alias("units")
     )
     priced = by_product.join(products.select("product_id", "list_price"), "product_id", "left")
     statuses = priced.groupBy("cart_status").agg(
@@ -50,11 +52,20 @@ def session_funnel(spark: SparkSession, source: str) -> DataFrame:
     return funnel_rates(distinct, "channel", "device")
 
 
+def traffic_seasonality(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly sessions against that year's monthly mean; copies count once and undated sessions not at all."""
+    sessions = read_table(spark, source, feed.WEB_SESSIONS).select("session_id", "started_at").dropna().distinct()
+    return seasonality(sessions, "started_at", "sessions", sessions=F.count("*"))
+
+
 def cart_abandonment(spark: SparkSession, source: str) -> DataFrame:
     """The share and list-price value of converted, abandoned and open carts."""
     sessions, products = read_tables(spark, source, feed.WEB_SESSIONS, feed.PRODUCTS)
     carts = sessions.where(F.isnotnull("cart_status")).select("session_id", "cart_status", "cart_lines").distinct()
-    return value_by_cart_status(carts, products)
+    entries = carts.select("cart_status", F.posexplode_outer("cart_lines").alias("index", "entry"))
+    # A cart is counted at its first entry, or at the placeholder that an empty cart leaves.
+    new_cart = (or_zero("index") == 0).alias("new_cart")
+    return value_by_cart_status(entries.select("cart_status", "entry.*", new_cart), products)
 
 
 def sessions_of_non_buyers(spark: SparkSession, source: str) -> DataFrame:

@@ -24,6 +24,10 @@ def line_value() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+def line_charge() -> Column:
+    return line_value() - F.col("line_discount")
+
+
 def with_line_totals(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """Every sale with ``line_count``, ``line_gross``, ``line_discount`` and ``line_total``; 0 without lines."""
     sums = {"line_count": F.count("*"), "line_gross": F.sum(line_value()), "line_discount": F.sum("line_discount")}

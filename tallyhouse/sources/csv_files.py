@@ -19,6 +19,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# By default Spark would cut times to milliseconds.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 # A file whose fields may hold line breaks is read by a single task, so files are kept small.
 ROWS_PER_FILE = 1_000_000
 
@@ -26,7 +29,7 @@ ROWS_PER_FILE = 1_000_000
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. An existing ``path`` is an error."""
     writer = rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    writer.option("timestampNTZFormat", TIME_FORMAT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table, line_ending: str = "\n") -> DataFrame:

@@ -4,7 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.session import concurrently
+from tallyhouse.sources.csv_files import TIME_FORMAT, read_csv, write_csv
 from tallyhouse.sources.table import Table
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
@@ -27,9 +28,17 @@ def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFr
     return [read_table(spark, source, table) for table in tables]
 
 
+def export(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Write a new folder of files that ``read_table`` reads back unchanged. An existing ``path`` is an error."""
+    if file_format == "csv":
+        write_csv(rows, path)
+    else:
+        rows.write.option("timestampNTZFormat", TIME_FORMAT).save(path, file_format)
+
+
 def count_rows(spark: SparkSession, source: str, *tables: Table) -> list[int]:
     """The row counts of Parquet tables, which Spark takes from the files' footers."""
-    return [rows.count() for rows in read_tables(spark, source, *tables)]
+    return concurrently(spark, *(rows.count for rows in read_tables(spark, source, *tables)))
 
 
 def id_range(spark: SparkSession, column: str, count: int) -> DataFrame:
