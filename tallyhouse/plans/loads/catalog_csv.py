@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.sources.csv_files import LINE_ENDING, read_csv, write_csv
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.scratch import scratch_folder
@@ -12,4 +12,4 @@ def csv_catalog_round_trip(spark: SparkSession, source: str, target: str | None
     """Export the products to the new folder ``<target>/products.csv`` and return them as imported from it."""
     path = f"{target or scratch_folder(spark)}/{feed.PRODUCTS.name}.csv"
     write_csv(read_table(spark, source, feed.PRODUCTS), path)
-    return read_csv(spark, path, feed.PRODUCTS)
+    return read_csv(spark, path, feed.PRODUCTS, LINE_ENDING)

@@ -19,6 +19,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+LINE_ENDING = "\n"
+
 # By default Spark would cut times to milliseconds.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -28,12 +30,18 @@ ROWS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. An existing ``path`` is an error."""
-    writer = rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
+    writer = rows.write.options(**DIALECT, lineSep=LINE_ENDING, maxRecordsPerFile=ROWS_PER_FILE)
     writer.option("timestampNTZFormat", TIME_FORMAT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, line_ending: str = "\n") -> DataFrame:
-    """Scan CSV files. A header that differs from the table's columns, or a malformed record, is an error."""
+def read_csv(spark: SparkSession, path: str, table: Table, line_ending: str | None = None) -> DataFrame:
+    """Scan CSV files. A header that differs from the table's columns, or a malformed record, is an error.
+
+    Without ``line_ending``, the first header decides between LF and the CRLF that spreadsheets write.
+    """
+    if line_ending is None:
+        header = spark.read.text(path, lineSep="\n").first()
+        line_ending = "\r\n" if header and header.value.endswith("\r") else "\n"
     # Spark reads whatever equals its null marker as null, even in quotes. Empty fields are null under any
     # marker, so one that no file contains leaves every text as it is.
     unused_marker = uuid.uuid4().hex

@@ -15,9 +15,11 @@ A warehouse takes one writer at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,8 @@ from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.table import Table
 
+RUN_FOLDER = re.compile(r"\d{8}\.(replace|append|upsert)")
+
 
 class Warehouse:
     """The tables under ``root``. Without a root they last only as long as the Spark application."""
@@ -81,10 +85,11 @@ class Warehouse:
         folders = self.folders(table)
         if not folders:
             raise FileNotFoundError(f"no committed table {table.name} in {self.root}")
-        parts = [_scan(self.spark, table, folder) for folder in folders]
-        first_upsert = next((i for i, path in enumerate(folders) if i and path.endswith(".upsert")), None)
-        rows = reduce(DataFrame.union, parts[:first_upsert])
-        return apply_changes(rows, parts[first_upsert:], table.key) if first_upsert else rows
+        rows = _scan(self.spark, table, folders[0])
+        for upserts, paths in groupby(folders[1:], lambda path: path.endswith(".upsert")):
+            batches = [_scan(self.spark, table, path) for path in paths]
+            rows = apply_changes(rows, batches, table.key) if upserts else reduce(DataFrame.union, batches, rows)
+        return rows
 
     def register_views(self, tables: Iterable[Table]) -> None:
         """Make tables available to ``spark.sql`` under their names."""
@@ -110,7 +115,7 @@ class Warehouse:
 
     def _folder_names(self, table: Table) -> list[str]:
         names = Folder(self.spark, f"{self.root}/{table.name}").names()
-        return [name for name in names if name.endswith((".replace", ".append", ".upsert"))]
+        return [name for name in names if RUN_FOLDER.fullmatch(name)]
 
 
 class Run:
