@@ -11,14 +11,12 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyhouse import labels
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.table import Table
+from tests.support import arrow_table
 
 # Deliberately hostile text, made up for the tests.
 TEXTS = (
@@ -42,9 +40,7 @@ INT_MAX = 2**31 - 1
 
 def write_table(folder: Path, table: Table, rows: Sequence[Sequence]) -> None:
     """Write rows, given in the table's column order, as ``<folder>/<table>.parquet``."""
-    schema = to_arrow_schema(StructType.fromDDL(table.ddl))
-    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table.name}.parquet")
+    pq.write_table(arrow_table(table.ddl, rows), folder / f"{table.name}.parquet")
 
 
 class Dice(random.Random):
@@ -115,8 +111,8 @@ def _marketplace(dice: Dice, shoppers: list[int]) -> dict[Table, list[tuple]]:
         return dice.record(*route, dice.moment(), dice.moment(), dice.randrange(-1, 9))
 
     def requests() -> list | None:
-        request = lambda: dice.record(dice.text(), dice.moment(), dice.won(), dice.label(labels.RETURN_STATUSES))
-        return dice.maybe([request() for _ in range(dice.choice((0, 0, 1, 3)))])
+        statuses = [dice.label(labels.RETURN_STATUSES) for _ in range(dice.choice((0, 0, 1, 3)))]
+        return dice.maybe([dice.record(dice.text(), dice.moment(), dice.won(), status) for status in statuses])
 
     sessions = [
         (key, dice.maybe(dice.parent(shoppers)), dice.maybe(dice.choice((*labels.DEVICES, dice.text()))))

@@ -2,7 +2,7 @@
 
 import os
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -10,6 +10,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Makes small tables take the plans that large ones would: shuffled joins over several partitions.
 AS_IF_LARGE = {
@@ -27,6 +29,11 @@ def draw(salt: str, key: object, count: int) -> int:
     return zlib.crc32(f"{salt}:{key}".encode()) % count
 
 
+def arrow_table(ddl: str, rows: Iterable[Sequence]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A small result as sorted tuples, nulls first."""
     rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
@@ -59,12 +66,12 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, folder: str) -> None:
     """The same columns, types and rows, in any row order; doubles may differ in their last digits."""
-    actual, expected = frame.toArrow(), run_sql(statement, folder)
+    expected = run_sql(statement, folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in expected.schema if not pa.types.is_floating(field.type)]
