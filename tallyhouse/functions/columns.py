@@ -36,6 +36,11 @@ def label_number(label: ColumnOrName, labels: Iterable[str]) -> Column:
     return by_label(label, {known: number for number, known in enumerate(labels, 1)})
 
 
+def nth(values: Iterable[Any], number: ColumnOrName) -> Column:
+    """The entry of ``values`` at the row's position, from 1."""
+    return F.element_at(F.lit(list(values)), as_column(number).cast("int"))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
@@ -46,6 +51,6 @@ def zero_padded(number: ColumnOrName, digits: int) -> Column:
     return F.lpad(text, F.greatest(F.length(text), F.lit(digits)), "0")
 
 
-def serial_name(prefix: str | Column, number: ColumnOrName, digits: int) -> Column:
+def serial_name(prefix: str, number: ColumnOrName, digits: int) -> Column:
     """A name such as ``BRAND007``."""
     return F.concat(F.lit(prefix), zero_padded(number, digits))

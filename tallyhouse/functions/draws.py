@@ -13,7 +13,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column, by_label, first_match
+from tallyhouse.functions.columns import ColumnOrName, as_column, by_label, first_match, nth
 
 # Both give an unsigned 32-bit number. CRC-32 is fast and available in most databases, but its draws under
 # different salts are correlated for even ranges; MD5 is slower and gives independent draws.
@@ -71,7 +71,7 @@ class Draws:
 
     def choice(self, salt: str, values: Sequence[Any]) -> Column:
         """One of ``values``, all equally likely."""
-        return F.get(F.lit(list(values)), self.bucket(salt, len(values)).cast("int"))
+        return nth(values, self.key(salt, len(values)))
 
     def mixture(self, salt: str, parts: Sequence[tuple[Any, int]]) -> Column:
         """One of the (value or column, weight) pairs, in proportion to the weights."""

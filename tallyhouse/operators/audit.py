@@ -1,6 +1,6 @@
 """Checks of what a database would enforce and files do not: keys, parents, column rules and totals."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,6 +12,9 @@ from tallyhouse.functions.rules import Rule
 
 EXAMPLES_IN_ERROR = 5
 
+# Each amount that a header stores, and the figure of its lines that it should equal.
+HEADER_FIGURES = {"stored_gross": "line_gross", "stored_discount": "line_discount", "stored_total": "line_total"}
+
 
 class AuditError(Exception):
     """A table is not fit to be published."""
@@ -25,10 +28,6 @@ def require_none(findings: DataFrame, problem: str) -> None:
         raise AuditError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
 def duplicate_keys(rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """The keys that repeat or have a null part, with their ``row_count``."""
     key = as_names(key)
@@ -75,6 +74,11 @@ def mismatches(rows: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
     return rows.where(reduce(or_, differences))
 
 
+def header_mismatches(headers: DataFrame, gross: str, discount: str, total: str) -> DataFrame:
+    """Of headers that carry their lines' figures, those whose stored amounts differ, as in ``HEADER_FIGURES``."""
+    return mismatches(headers.withColumnsRenamed(dict(zip((gross, discount, total), HEADER_FIGURES))), HEADER_FIGURES)
+
+
 def table_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that occur unequally often in two tables, with ``old_count`` and ``new_count``.
 

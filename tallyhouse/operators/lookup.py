@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_names
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sizes import is_small, measured
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -44,7 +43,8 @@ def lookup(
     if is_small(origin):
         return facts.join(parent, keys, how)
     parent = measured(parent)
-    if is_small(parent) or (hot := hot_keys(origin, keys)).isEmpty():
+    hot = None if is_small(parent) else hot_keys(origin, keys)
+    if hot is None:
         return facts.join(parent, keys, how)
 
     salted = _with_pieces(facts, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_pieces"))
@@ -53,18 +53,19 @@ def lookup(
     return salted.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would unbalance a shuffle, null included, with the ``_pieces`` to cut each into.
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that would unbalance a shuffle, null included, with the ``_pieces`` to cut each into; or None.
 
-    Each holds at least two pieces of the whole, so their number is bounded by the number of shuffle
-    partitions, whatever the size of the data. The result is stored so that every task sees the same keys.
+    Each holds at least two pieces of the whole, so their number is bounded by the number of shuffle partitions,
+    whatever the size of the data. They are collected once, so that every task and retry sees the same keys.
     """
-    pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
+    spark = facts.sparkSession
+    pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
     sampled = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
     share = F.col("count") / sampled.agg(F.sum("count")).scalar()
-    frequent = sampled.where(F.col("count") >= MIN_SAMPLED_ROWS)
-    sized = frequent.select(*keys, F.floor(share * pieces).alias("_pieces"))
-    return materialize(sized.where(F.col("_pieces") >= 2))
+    sized = sampled.where(F.col("count") >= MIN_SAMPLED_ROWS).select(*keys, F.floor(share * pieces).alias("_pieces"))
+    hot = sized.where(F.col("_pieces") >= 2).toArrow()
+    return spark.createDataFrame(hot, sized.schema) if hot.num_rows else None
 
 
 def _with_pieces(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

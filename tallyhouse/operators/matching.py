@@ -29,9 +29,10 @@ def not_in(rows: DataFrame, column: str, values: DataFrame, *, spread_by: str) -
     the null rules are settled by a one-row summary here, and the rest is an ordinary anti join.
     """
     values = values.toDF(column)
-    summary = values.agg(F.struct(F.count("*").alias("rows"), F.count(column).alias("known"))).scalar()
-    provable = (summary["rows"] == 0) | ((summary["known"] == summary["rows"]) & F.col(column).isNotNull())
-    absent = lookup(
-        rows.where(provable), values.distinct(), column, "left_anti", spread_by=spread_by, origin=rows
-    )
+    listed, known = values.agg(F.count("*"), F.count(column)).first()
+    if listed == 0:
+        return rows
+    if known < listed:
+        return rows.limit(0)
+    absent = lookup(rows.where(F.isnotnull(column)), values.distinct(), column, "left_anti", spread_by=spread_by)
     return absent.select(*rows.columns)

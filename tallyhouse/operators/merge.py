@@ -1,11 +1,18 @@
-"""Updates and upserts of immutable tables. Each returns new rows for the caller to write."""
+"""Unions, updates and upserts of immutable tables. Each returns new rows for the caller to write."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the parts, with columns matched by name; a part that lacks a column has null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
 
 def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column | int]) -> DataFrame:
     """SQL's ``UPDATE ... WHERE``: the whole table, in which every assignment saw the row's old values."""
@@ -25,10 +32,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
 
 
 def newer_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """The rows to upsert from a batch: each key's latest, if the key is new or the row beats the stored one."""
-    held = stored.select(*key, F.struct(*recency).alias("_held"))
-    offered = latest_per_key(batch, key, recency).join(held, list(key), "left")
-    return offered.where(F.isnull("_held") | (F.struct(*recency) > F.col("_held"))).select(*batch.columns)
+    """The rows to upsert from a batch: each key's latest, if the key is new or the row beats the stored one.
+
+    The stored table is first cut down to the batch's keys, so a small batch does not cause it to be shuffled.
+    """
+    offered = materialize(latest_per_key(batch, key, recency))
+    held = stored.join(offered, list(key), "left_semi").select(*key, F.struct(*recency).alias("_held"))
+    compared = offered.join(held, list(key), "left")
+    return compared.where(F.isnull("_held") | (F.struct(*recency) > F.col("_held"))).select(*batch.columns)
 
 
 def apply_changes(rows: DataFrame, batches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
@@ -36,8 +47,7 @@ def apply_changes(rows: DataFrame, batches: Sequence[DataFrame], key: Sequence[s
 
     Only the changes are ranked; while they are few, the table itself is not shuffled.
     """
-    numbered = (batch.withColumn("_batch", F.lit(number)) for number, batch in enumerate(batches))
-    changes = reduce(DataFrame.unionByName, numbered)
+    changes = union_all(batch.withColumn("_batch", F.lit(number)) for number, batch in enumerate(batches))
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_batch")))
     current = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_batch")
     changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in key))

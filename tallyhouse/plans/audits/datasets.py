@@ -1,21 +1,16 @@
 """Audits that follow from the declarations of any set of tables."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import Rule
-from tallyhouse.operators.audit import (
-    crowded_id_blocks,
-    duplicate_keys,
-    orphans,
-    require_none,
-    rule_violations,
-    union_all,
-)
+from tallyhouse.operators.audit import crowded_id_blocks, duplicate_keys, orphans, require_none, rule_violations
+from tallyhouse.operators.merge import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sources.table import Table
 
@@ -60,47 +55,41 @@ def rule_findings(dataset: Dataset, rules: Mapping[Table, Sequence[Rule]]) -> Da
     )
 
 
-def require_sound(dataset: Dataset) -> None:
-    """Raise an ``AuditError`` unless keys are unique, every column keeps its rules and all parents exist."""
-    spark = next(iter(dataset.values())).sparkSession
-    concurrently(spark, *(partial(check, dataset) for check in (require_unique_keys, _require_rules, _require_parents)))
-
-
 def require_unique_keys(dataset: Dataset) -> None:
     """Raise an ``AuditError`` if a key, which must be a single integer column, repeats or is null."""
     if union_all(crowded_id_blocks(rows, *table.key) for table, rows in dataset.items()).count():
         require_none(key_findings(dataset), "keys repeat or are null")
 
 
-def _require_rules(dataset: Dataset) -> None:
-    findings = rule_findings(dataset, {table: table.rules for table in dataset})
-    require_none(findings.where(F.col("violations") > 0), "column rules are broken")
-
-
-def _require_parents(dataset: Dataset) -> None:
-    """Given unique keys, a parent whose ids have no gaps holds every id in its range, and needs no join."""
-    relations = relations_of(dataset)
-    spans = _id_spans(dataset)
-
-    def proven(relation: Relation) -> bool:
-        used, held = spans[relation.child.name, relation.column], spans[relation.parent.name, relation.parent.key[0]]
-        gapless = held.filled > 0 and held.highest - held.lowest + 1 == held.filled
-        return used.filled == 0 or (gapless and held.lowest <= used.lowest and used.highest <= held.highest)
+def require_sound(dataset: Dataset) -> None:
+    """Raise an ``AuditError`` unless keys are unique, every column keeps its rules and all parents exist.
 
-    doubtful = [relation for relation in relations if not proven(relation)]
+    A one-row profile of each table settles most of this; the detailed audits run only where it leaves a doubt.
+    """
+    spark = next(iter(dataset.values())).sparkSession
+    profiling = (partial(_profile, table, rows) for table, rows in dataset.items())
+    _, *found = concurrently(spark, partial(require_unique_keys, dataset), *profiling)
+    profiles = dict(zip(dataset, found))
+
+    unruly = {table: table.rules for table in dataset if profiles[table]["rows_breaking_rules"]}
+    if unruly:
+        require_none(rule_findings(dataset, unruly).where(F.col("violations") > 0), "column rules are broken")
+    doubtful = [relation for relation in relations_of(dataset) if not _follows_from_spans(relation, profiles)]
     if doubtful:
         require_none(orphan_findings(dataset, doubtful), "parents are missing")
 
 
-def _id_spans(dataset: Dataset) -> dict[tuple[str, str], Row]:
-    """The ``lowest`` and ``highest`` value of each key and foreign key, and how often it is ``filled``."""
+def _profile(table: Table, rows: DataFrame) -> Row:
+    """``rows_breaking_rules``, and the span (lowest, highest, non-null count) of the key and each foreign key."""
+    ids = [field.name for field in table.fields if field.parent or field.name in table.key]
+    spans = (F.struct(F.min(name), F.max(name), F.count(name)).alias(name) for name in ids)
+    broken = reduce(or_, (rule.broken() for rule in table.rules), F.lit(False))
+    return rows.agg(F.count_if(broken).alias("rows_breaking_rules"), *spans).first()
 
-    def span(table: Table, column: str) -> Column:
-        figures = F.min(column).alias("lowest"), F.max(column).alias("highest"), F.count(column).alias("filled")
-        return F.struct(F.lit(table.name).alias("table"), F.lit(column).alias("column"), *figures)
 
-    per_table = (
-        rows.agg(F.array(*(span(table, f.name) for f in table.fields if f.parent or f.name in table.key)).alias("spans"))
-        for table, rows in dataset.items()
-    )
-    return {(row.table, row.column): row for row in union_all(per_table).select(F.inline("spans")).collect()}
+def _follows_from_spans(relation: Relation, profiles: Mapping[Table, Row]) -> bool:
+    """A parent whose unique ids have no gaps holds every id in its span, so no join is needed to know that."""
+    lowest_used, highest_used, uses = profiles[relation.child][relation.column]
+    lowest, highest, count = profiles[relation.parent][relation.parent.key[0]]
+    gapless = count > 0 and highest - lowest + 1 == count
+    return uses == 0 or (gapless and lowest <= lowest_used and highest_used <= highest)

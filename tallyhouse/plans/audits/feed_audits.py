@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import labels
 from tallyhouse.functions.rules import at_most, one_of
+from tallyhouse.operators.audit import HEADER_FIGURES
+from tallyhouse.operators.merge import union_all
 from tallyhouse.plans.audits.datasets import Dataset, key_findings, orphan_findings, relations_of, rule_findings
 from tallyhouse.plans.marketplace.settlement import order_mismatches
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL, sale_mismatches
@@ -55,16 +57,13 @@ def audit_column_rules(spark: SparkSession, source: str) -> DataFrame:
 
 def audit_header_totals(spark: SparkSession, source: str) -> DataFrame:
     """The orders and store sales whose stored totals differ from their lines, with both sets of figures."""
-
-    def side_by_side(headers: DataFrame, label: str, key: str, **stored: str) -> DataFrame:
-        figures = {}
-        for figure, column in stored.items():
-            figures |= {f"stored_{figure}": column, f"line_{figure}": f"line_{figure}"}
-        amounts = (F.col(column).cast(MONEY_TOTAL).alias(name) for name, column in figures.items())
-        return headers.select(F.lit(label).alias("source"), F.col(key).alias("header_id"), *amounts)
-
     orders = order_mismatches(*read_tables(spark, source, feed.WEB_ORDERS, feed.ORDER_ITEMS))
     sales = sale_mismatches(*read_tables(spark, source, feed.STORE_SALES, feed.SALE_ITEMS))
-    web = side_by_side(orders, "web", "order_id", gross="items_amount", discount="discount_amount", total="total_amount")
-    store = side_by_side(sales, "store", "sale_id", gross="gross_amount", discount="discount_amount", total="net_amount")
-    return web.unionByName(store)
+    return union_all(
+        headers.select(
+            F.lit(label).alias("source"),
+            F.col(key).alias("header_id"),
+            *(F.col(figure).cast(MONEY_TOTAL) for pair in HEADER_FIGURES.items() for figure in pair),
+        )
+        for label, key, headers in (("web", "order_id", orders), ("store", "sale_id", sales))
+    )

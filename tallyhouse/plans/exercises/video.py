@@ -106,7 +106,8 @@ def unwatched_titles(spark: SparkSession, source: str) -> DataFrame:
 def top_title_cast(spark: SparkSession, source: str) -> DataFrame:
     """The actors of the most watched title, or of all that tie; one listed twice keeps the first name given."""
     titles, history = read_tables(spark, source, feed.TITLES, feed.WATCH_HISTORY)
-    top = most_frequent(titles.select("content_id", "actors"), _viewings(history, "content_id"), "content_id", "viewings")
+    viewings = _viewings(history, "content_id")
+    top = most_frequent(titles.select("content_id", "actors"), viewings, "content_id", "viewings")
     credits = top.select("content_id", "viewings", F.posexplode("actors").alias("billing", "actor"))
     cast = credits.where(F.isnotnull("actor.actor_id")).groupBy("content_id", "actor.actor_id", "viewings")
     named = cast.agg(F.min_by("actor.actor_name", "billing").alias("actor_name"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_zero
-from tallyhouse.operators.audit import union_all
+from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.screening import Screened, screen
 from tallyhouse.plans.audits.datasets import require_unique_keys
 from tallyhouse.session import concurrently
@@ -38,11 +38,10 @@ def load_report(run: Run, tables: Iterable[Table]) -> DataFrame:
     counts = []
     for table in tables:
         name = F.lit(table.name).alias("table_name")
-        counts.append(written[table.name].agg(name, F.count("*").alias("loaded"), F.lit(0).alias("rejected")))
-        rejected = written.get(quarantine_of(table).name)
-        if rejected is not None:
-            counts.append(rejected.agg(name, F.lit(0).alias("loaded"), or_zero(F.sum("copies")).alias("rejected")))
-    totals = F.sum("loaded").alias("loaded_rows"), F.sum("rejected").alias("rejected_rows")
+        counts.append(written[table.name].agg(name, F.count("*").alias("loaded_rows")))
+        if rejected := written.get(quarantine_of(table).name):
+            counts.append(rejected.agg(name, F.sum("copies").alias("rejected_rows")))
+    totals = (or_zero(F.sum(column)).alias(column) for column in ("loaded_rows", "rejected_rows"))
     return union_all(counts).groupBy("table_name").agg(*totals)
 
 

@@ -21,7 +21,8 @@ def rebuild_sales(warehouse: Warehouse, sales: DataFrame) -> None:
     """
     filed = sales.withColumn("sale_month", month_of("sold_at"))
     with warehouse.run() as run:
-        require_none(table_diff(filed, run.replace(SALES_BY_MONTH, filed)), "the rebuilt sales differ from their source")
+        written = run.replace(SALES_BY_MONTH, filed)
+        require_none(table_diff(filed, written), "the rebuilt sales differ from their source")
 
 
 def stored_months(warehouse: Warehouse) -> DataFrame:

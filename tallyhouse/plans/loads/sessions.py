@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.screening import count_copies, with_first_failure
 from tallyhouse.plans.loads.datasets import quarantine_of
 from tallyhouse.session import concurrently
@@ -33,5 +34,5 @@ def session_load_quarantine(spark: SparkSession, source: str, target: str | None
     """Load the sessions that have their required columns and fit their widths; return each session's verdict."""
     warehouse = Warehouse(spark, target)
     load_sessions(warehouse, read_table(spark, source, feed.WEB_SESSIONS))
-    both = warehouse.read(LOADED_SESSIONS).unionByName(warehouse.read(QUARANTINED_SESSIONS), allowMissingColumns=True)
+    both = union_all(map(warehouse.read, (LOADED_SESSIONS, QUARANTINED_SESSIONS)))
     return both.select("session_id", "copies", F.isnull("reason").alias("loaded"), "failed_column", "reason")

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import percent_of
-from tallyhouse.functions.columns import serial_name
+from tallyhouse.functions.columns import nth, serial_name
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.layout import InTurn
 from tallyhouse.operators.hierarchy import ancestors, with_levels
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.merge import union_all
 from tallyhouse.plans.marketplace.size import MarketplaceSize, new_rows, top_tenth
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import count_rows, id_range, read_table, read_tables
@@ -34,6 +35,8 @@ ROOT_CATEGORIES = {
 FASHION_ROOT, BEAUTY_ROOT, ELECTRONICS_ROOT, BOOKS_ROOT = 1, 2, 3, 8
 MIDDLE_CATEGORIES = 50
 LEAF_CATEGORIES = 240
+LAST_ROOT = len(ROOT_CATEGORIES)
+LAST_MIDDLE = LAST_ROOT + MIDDLE_CATEGORIES
 
 # Where sellers, customers and parcels are.
 REGIONS = ("서울", "경기", "부산", "대구", "인천", "광주", "대전")
@@ -49,25 +52,30 @@ LEVELS = ("leaf", "middle", "root")
 
 def category_tree(spark: SparkSession) -> DataFrame:
     """Roots, middle categories and leaves, numbered level by level and dealt to their parents in turn."""
-    roots, number = len(ROOT_CATEGORIES), F.col("number")
-    root, middle = InTurn(roots).parent_of(number), InTurn(MIDDLE_CATEGORIES).parent_of(number)
-    root_name = F.element_at(F.lit(list(ROOT_CATEGORIES)), root.cast("int"))
-    middle_prefix = F.element_at(F.lit([f"{short}-중" for short in ROOT_CATEGORIES.values()]), root.cast("int"))
-
-    def level(depth: int, count: int, ids_before: int, **columns: object) -> DataFrame:
-        return id_range(spark, "number", count).select(
-            (number + ids_before).alias("category_id"),
-            F.lit(depth).alias("depth"),
-            *(F.lit(value).alias(name) for name, value in columns.items()),
-        )
-
-    top = level(1, roots, 0, parent_id=None, name=root_name, sort_order=number)
-    middle_name, leaf_name = serial_name(middle_prefix, number, 2), serial_name("소분류-", number, 3)
-    middles = level(2, MIDDLE_CATEGORIES, roots, parent_id=root, name=middle_name, sort_order=number - 1)
-    leaves = level(
-        3, LEAF_CATEGORIES, roots + MIDDLE_CATEGORIES, parent_id=middle + roots, name=leaf_name, sort_order=number - 1
+    number = F.col("number")
+    root = InTurn(len(ROOT_CATEGORIES)).parent_of(number)
+    roots = id_range(spark, "number", len(ROOT_CATEGORIES)).withColumns(
+        {"category_id": number, "depth": F.lit(1), "name": nth(ROOT_CATEGORIES, number), "sort_order": number}
     )
-    return top.unionByName(middles).unionByName(leaves).coalesce(1)
+    middles = id_range(spark, "number", MIDDLE_CATEGORIES).withColumns(
+        {
+            "category_id": number + LAST_ROOT,
+            "parent_id": root,
+            "depth": F.lit(2),
+            "name": F.concat(nth(ROOT_CATEGORIES.values(), root), serial_name("-중", number, 2)),
+            "sort_order": number - 1,
+        }
+    )
+    leaves = id_range(spark, "number", LEAF_CATEGORIES).withColumns(
+        {
+            "category_id": number + LAST_MIDDLE,
+            "parent_id": InTurn(MIDDLE_CATEGORIES).parent_of(number) + LAST_ROOT,
+            "depth": F.lit(3),
+            "name": serial_name("소분류-", number, 3),
+            "sort_order": number - 1,
+        }
+    )
+    return union_all([roots, middles, leaves])
 
 
 def sellers(spark: SparkSession, count: int) -> DataFrame:
@@ -88,11 +96,10 @@ def products(spark: SparkSession, count: int, seller_count: int) -> DataFrame:
     """Products in the tree's leaves. A tenth of the sellers gets 60% of them, on top of its fair share."""
     rows, draws = new_rows(spark, "product_id", count)
     top_seller, any_seller = draws.key("pslr_top", top_tenth(seller_count)), draws.key("pslr_all", seller_count)
-    first_leaf = len(ROOT_CATEGORIES) + MIDDLE_CATEGORIES + 1
     listed = rows.withColumns(
         {
             "seller_id": draws.skewed("pslr_w", 60, top_seller, any_seller),
-            "category_id": draws.number("pcat", first_leaf, LEAF_CATEGORIES),
+            "category_id": draws.number("pcat", LAST_MIDDLE + 1, LEAF_CATEGORIES),
             "product_name": serial_name("상품-", "product_id", 5),
             "brand": serial_name("BRAND", draws.key("pbrand", 300), 3),
             "list_price": draws.number("pprice", 1000, 200, step=1000),

@@ -10,12 +10,19 @@ from tallyhouse.plans.marketplace.catalog import write_catalog
 from tallyhouse.plans.marketplace.customers import addresses, coupons, customers
 from tallyhouse.plans.marketplace.fulfilment import write_fulfilment
 from tallyhouse.plans.marketplace.orders import order_headers, order_lines
-from tallyhouse.plans.marketplace.settlement import AMOUNTS, correct_lines, reconcile_orders
+from tallyhouse.plans.marketplace.settlement import (
+    AMOUNTS,
+    correct_lines,
+    order_years,
+    priced_catalog,
+    reconcile_orders,
+)
 from tallyhouse.plans.marketplace.size import MarketplaceSize
 from tallyhouse.plans.marketplace.traffic import cart_lines, carts, sessions
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import count_rows
 from tallyhouse.sources.schemas import feed, marketplace
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Run, Warehouse
 
 
@@ -43,8 +50,8 @@ def _write_trade(run: Run, size: MarketplaceSize) -> None:
     def write_orders() -> None:
         # Headers are cheaper to draw again than to store, so they are written only once they are settled.
         headers = order_headers(run.spark, size.orders, size.customers)
-        corrected = correct_lines(order_lines(headers, products), headers, products, categories)
-        lines = run.replace(marketplace.ORDER_ITEMS, corrected)
+        catalog = materialize(priced_catalog(products, categories, "seller_id"))
+        lines = run.replace(marketplace.ORDER_ITEMS, correct_lines(order_lines(order_years(headers), catalog)))
         orders = run.replace(marketplace.ORDERS, reconcile_orders(headers, lines))
         write_fulfilment(run, lines, orders, products, categories)
 

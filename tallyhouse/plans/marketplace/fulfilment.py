@@ -1,5 +1,7 @@
 """What follows an order: its payment, shipment and coupon use, and the returns and reviews of its lines."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tallyhouse.functions.arithmetic import percent_of
 from tallyhouse.functions.columns import by_label, label_number, or_zero
 from tallyhouse.functions.draws import Draws
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.numbering import dense_ids
 from tallyhouse.operators.sampling import PER_MILLE, keyed_sample, stratified_sample
 from tallyhouse.plans.marketplace.catalog import BEAUTY_ROOT, FASHION_ROOT, REGIONS, product_roots
@@ -16,6 +19,7 @@ from tallyhouse.plans.marketplace.size import COUPONS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import read_table, read_tables
 from tallyhouse.sources.schemas import feed, marketplace
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Run, Warehouse
 
 PAYMENT_PROVIDERS = ("TossPay", "KakaoPay", "NaverPay", "KCP", "NICE")
@@ -161,6 +165,22 @@ def write_fulfilment(run: Run, lines: DataFrame, orders: DataFrame, products: Da
     )
 
 
+def fulfilment_by_order(tables: Mapping[Table, DataFrame], lines: DataFrame) -> DataFrame:
+    """The totals of the five fulfilment tables per order, 0 where it has no rows. They share one shuffle."""
+    returned = tables[marketplace.RETURNS].selectExpr("order_item_id", "1 AS return_count", "refund_amount")
+    reviewed = tables[marketplace.REVIEWS].selectExpr("order_item_id", "1 AS review_count")
+    line_orders = lines.select("order_item_id", "order_id")
+    events = union_all(
+        [
+            tables[marketplace.PAYMENTS].selectExpr("order_id", "amount AS paid_amount"),
+            tables[marketplace.SHIPMENTS].selectExpr("order_id", "1 AS shipment_count"),
+            union_all([returned, reviewed]).join(line_orders, "order_item_id").drop("order_item_id"),
+            tables[marketplace.COUPON_REDEMPTIONS].selectExpr("order_id", "discount_applied AS coupon_discount"),
+        ]
+    )
+    return events.groupBy("order_id").agg(*(or_zero(F.sum(name)).alias(name) for name in events.columns[1:]))
+
+
 def derive_payments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write a payment for every order of the feed; providers are returned by number."""
     paid = Warehouse(spark, target).replace(marketplace.PAYMENTS, payments(read_table(spark, source, feed.WEB_ORDERS)))
@@ -203,16 +223,4 @@ def marketplace_fulfilment_build(spark: SparkSession, source: str, target: str |
     lines, *parents = read_tables(spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS, feed.PRODUCTS, feed.CATEGORIES)
     with Warehouse(spark, target).run() as run:
         write_fulfilment(run, lines, *parents)
-
-    written, one = run.written, F.lit(1)
-    returned = written[marketplace.RETURNS].select("order_item_id", one.alias("return_count"), "refund_amount")
-    reviewed = written[marketplace.REVIEWS].select("order_item_id", one.alias("review_count"))
-    on_lines = returned.unionByName(reviewed, allowMissingColumns=True)
-    events = written[marketplace.PAYMENTS].select("order_id", F.col("amount").alias("paid_amount"))
-    for more in (
-        written[marketplace.SHIPMENTS].select("order_id", one.alias("shipment_count")),
-        on_lines.join(lines.select("order_item_id", "order_id"), "order_item_id").drop("order_item_id"),
-        written[marketplace.COUPON_REDEMPTIONS].select("order_id", F.col("discount_applied").alias("coupon_discount")),
-    ):
-        events = events.unionByName(more, allowMissingColumns=True)
-    return events.groupBy("order_id").agg(*(or_zero(F.sum(name)).alias(name) for name in events.columns[1:]))
+    return fulfilment_by_order(run.written, lines)

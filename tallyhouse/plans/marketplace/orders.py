@@ -1,7 +1,5 @@
 """Order headers and their lines, before prices are corrected and totals are posted."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +50,6 @@ def order_headers(spark: SparkSession, count: int, customer_count: int) -> DataF
     )
 
 
-def numbered_slots(parents: DataFrame, key: str, salt: str, percents: Sequence[int], line_id: str) -> DataFrame:
-    """A row for each slot that a parent fills, with a ``line_id`` that counts from 1 by parent and slot."""
-    return dense_ids(fan_out_slots(parents, key, salt, percents), [key, "slot"], line_id)
-
-
 def with_drawn_product(lines: DataFrame, products: DataFrame, draws: Draws, salt: str) -> DataFrame:
     """Give each line the columns of one product, all products being equally likely. No products, no lines."""
     catalog, count = with_positions(products, "product_id")
@@ -65,11 +58,13 @@ def with_drawn_product(lines: DataFrame, products: DataFrame, draws: Draws, salt
 
 
 def order_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One to five lines per order, with a placeholder price and no discount until the order is settled."""
-    slots = numbered_slots(orders.select("order_id"), "order_id", "oislot", SLOT_PERCENTS, "order_item_id")
+    """One to five lines per order, numbered without gaps by order and ``slot``, not yet priced or discounted.
+
+    A line gets all the given columns of its order and its product, so that later steps need not join them again.
+    """
     draws = Draws("order_id", "slot")
-    filled = with_drawn_product(slots, products.select("product_id", "seller_id"), draws, "oiprod")
-    return filled.withColumns(
+    filled = with_drawn_product(fan_out_slots(orders, "order_id", "oislot", SLOT_PERCENTS), products, draws, "oiprod")
+    return dense_ids(filled, ["order_id", "slot"], "order_item_id").withColumns(
         {
             "quantity": draws.number("oiqty", 1, 3),
             "unit_price": draws.number("oiprice", 1000, 200, step=1000),
@@ -88,7 +83,8 @@ def build_order_headers(spark: SparkSession, source: str, target: str | None = N
 
 def derive_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write drawn lines for every order of the feed."""
-    lines = order_lines(*read_tables(spark, source, feed.WEB_ORDERS, feed.PRODUCTS))
+    orders, products = read_tables(spark, source, feed.WEB_ORDERS, feed.PRODUCTS)
+    lines = order_lines(orders.select("order_id"), products.select("product_id", "seller_id"))
     written = Warehouse(spark, target).replace(marketplace.ORDER_ITEMS.extended(required("slot", "int")), lines)
     line_id, order_id, *details = marketplace.ORDER_ITEMS.columns
     return written.select(line_id, order_id, "slot", *details)

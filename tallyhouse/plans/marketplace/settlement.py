@@ -7,11 +7,11 @@ from tallyhouse import labels
 from tallyhouse.functions.arithmetic import percent_of
 from tallyhouse.functions.columns import first_match
 from tallyhouse.functions.draws import Draws
-from tallyhouse.operators.audit import mismatches, require_none
+from tallyhouse.operators.audit import header_mismatches, require_none
 from tallyhouse.operators.compare import totals_for
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.merge import update_where
-from tallyhouse.plans.marketplace.catalog import BOOKS_ROOT, ELECTRONICS_ROOT, product_roots, with_category_path
+from tallyhouse.plans.marketplace.catalog import BOOKS_ROOT, ELECTRONICS_ROOT, with_category_path
 from tallyhouse.sources.files import read_table, read_tables
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.table import optional, required
@@ -47,15 +47,26 @@ def line_sums() -> dict[str, Column]:
     }
 
 
-def reprice_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Price each line at 70 to 100% of its product's list price; ``matched`` is false if there is no product.
+def priced_catalog(products: DataFrame, categories: DataFrame, *columns: str) -> DataFrame:
+    """What the corrections need to know of each product, ``list_price`` and ``root_id``, and any ``columns``."""
+    return with_category_path(products, categories).select("product_id", "list_price", "root_id", *columns)
 
-    Any other columns of ``products`` are passed on, so that later steps need not join them again.
-    """
-    listed = lookup(lines, products, "product_id", "left", spread_by="order_item_id")
+
+def order_years(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", F.year("ordered_at").alias("order_year"))
+
+
+def with_context(lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add ``list_price``, ``root_id`` and ``order_year`` to every line; null if its product or order is unknown."""
+    listed = lookup(lines, priced_catalog(products, categories), "product_id", "left", spread_by="order_item_id")
+    return lookup(listed, order_years(orders), "order_id", "left", spread_by="order_item_id", origin=lines)
+
+
+def reprice_lines(lines: DataFrame) -> DataFrame:
+    """Price each line at 70 to 100% of its ``list_price``. One without keeps its price, and is not ``matched``."""
+    flagged = lines.withColumn("matched", F.isnotnull("list_price"))
     price = percent_of("list_price", Draws("order_item_id").number("oirealp", 70, 31)).cast("int")
-    matched = F.isnotnull("list_price")
-    return update_where(listed, matched, {"unit_price": price}).withColumn("matched", matched).drop("list_price")
+    return update_where(flagged, F.col("matched"), {"unit_price": price})
 
 
 def discount_lines(lines: DataFrame, percent: int = DISCOUNTED_PERCENT) -> DataFrame:
@@ -66,36 +77,19 @@ def discount_lines(lines: DataFrame, percent: int = DISCOUNTED_PERCENT) -> DataF
     return update_where(flagged, F.col("chosen"), {"item_discount": discount})
 
 
-def shift_category_mix(lines: DataFrame, orders: DataFrame, year: int, origin: DataFrame) -> DataFrame:
-    """In the orders of ``year``, add 1 to 3 units to electronics lines and cut 70% of book lines to one unit.
-
-    ``lines`` carry their ``root_id``; ``origin`` is the same lines before anything was joined to them.
-    """
-    placed = orders.where(F.year("ordered_at") == year).select("order_id", F.lit(True).alias("in_year"))
-    dated = lookup(lines, placed, "order_id", "left", spread_by="order_item_id", origin=origin)
+def adjust_quantities(lines: DataFrame, year: int = MIX_SHIFT_YEAR) -> DataFrame:
+    """In one ``order_year``, add 1 to 3 units to electronics lines and cut 70% of book lines to one unit."""
     draws, root, quantity = Draws("order_item_id"), F.col("root_id"), F.col("quantity")
     shifts = [
         (root == ELECTRONICS_ROOT, quantity + draws.number("rise", 1, 3)),
         ((root == BOOKS_ROOT) & draws.chance("fall", 70), 1),
     ]
-    return update_where(dated, F.col("in_year"), {"quantity": first_match(shifts, quantity)}).drop("in_year")
-
+    return update_where(lines, F.col("order_year") == year, {"quantity": first_match(shifts, quantity)})
 
-def adjust_quantities(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame, year: int = MIX_SHIFT_YEAR
-) -> DataFrame:
-    """Find each line's ``root_id`` through the category tree and shift the category mix of ``year``."""
-    rooted = lookup(lines, product_roots(products, categories), "product_id", "left", spread_by="order_item_id")
-    return shift_category_mix(rooted, orders, year, origin=lines)
 
-
-def correct_lines(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame, year: int = MIX_SHIFT_YEAR
-) -> DataFrame:
-    """Reprice, discount, then adjust the lines. The order matters: discounts use the unadjusted quantity."""
-    catalog = with_category_path(products.select("product_id", "category_id", "list_price"), categories)
-    repriced = reprice_lines(lines, catalog.select("product_id", "list_price", "root_id"))
-    return shift_category_mix(discount_lines(repriced), orders, year, origin=lines).select(*lines.columns)
+def correct_lines(lines: DataFrame) -> DataFrame:
+    """Reprice, discount, then adjust lines that have their context. Discounts use the unadjusted quantity."""
+    return adjust_quantities(discount_lines(reprice_lines(lines)))
 
 
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -130,17 +124,16 @@ def reconcile_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def order_mismatches(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders whose stored amounts differ from ``line_gross``, ``line_discount`` or ``line_total``."""
-    compared = with_line_totals(orders.select("order_id", *AMOUNTS), lines).withColumn("line_total", total_from_lines())
-    return mismatches(
-        compared, {"items_amount": "line_gross", "discount_amount": "line_discount", "total_amount": "line_total"}
-    )
+    """The orders whose stored amounts differ from those of their lines, or from 0 if they have none."""
+    compared = with_line_totals(orders, lines).withColumn("line_total", total_from_lines())
+    return header_mismatches(compared, "items_amount", "discount_amount", "total_amount")
 
 
 def reprice_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the order lines with prices from the catalogue; lines of unknown products keep theirs."""
     lines, products = read_tables(spark, source, feed.ORDER_ITEMS, feed.PRODUCTS)
-    repriced = reprice_lines(lines, products.select("product_id", "list_price"))
+    prices = products.select("product_id", "list_price")
+    repriced = reprice_lines(lookup(lines, prices, "product_id", "left", spread_by="order_item_id"))
     written = Warehouse(spark, target).replace(SETTLED_LINES.extended(required("matched", "boolean")), repriced)
     return written.select("order_item_id", "product_id", "matched", "unit_price")
 
@@ -155,7 +148,7 @@ def discount_order_items(spark: SparkSession, source: str, target: str | None =
 def adjust_quantity_by_category(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the order lines with more electronics and fewer books in the orders of 2025."""
     lines, *parents = read_tables(spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS, feed.PRODUCTS, feed.CATEGORIES)
-    adjusted = adjust_quantities(lines.withColumn("old_quantity", F.col("quantity")), *parents)
+    adjusted = adjust_quantities(with_context(lines, *parents).withColumn("old_quantity", F.col("quantity")))
     table = SETTLED_LINES.extended(optional("root_id", "bigint"), required("old_quantity", "int"))
     written = Warehouse(spark, target).replace(table, adjusted)
     return written.select("order_item_id", "root_id", "old_quantity", "quantity")
@@ -177,7 +170,7 @@ def marketplace_order_settlement(spark: SparkSession, source: str, target: str |
         spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS, feed.PRODUCTS, feed.CATEGORIES
     )
     with Warehouse(spark, target).run() as run:
-        corrected = run.replace(SETTLED_LINES, correct_lines(lines, orders, products, categories))
+        corrected = run.replace(SETTLED_LINES, correct_lines(with_context(lines, orders, products, categories)))
         settled = run.replace(SETTLED_ORDERS, reconcile_orders(orders, corrected))
         unsettled = order_mismatches(settled, corrected).where(F.col("line_count") > 0)
         require_none(unsettled, "orders differ from their lines")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse import labels
 from tallyhouse.functions.columns import by_label
 from tallyhouse.functions.draws import Band, Draws
-from tallyhouse.plans.marketplace.orders import numbered_slots, with_drawn_product
+from tallyhouse.operators.fanout import fan_out_slots
+from tallyhouse.operators.numbering import dense_ids
+from tallyhouse.plans.marketplace.orders import with_drawn_product
 from tallyhouse.plans.marketplace.size import YEARS, MarketplaceSize, new_rows
 from tallyhouse.sources.files import count_rows, read_tables
 from tallyhouse.sources.schemas import feed, marketplace
@@ -24,8 +26,11 @@ CONVERSIONS_PER_MILLE = {
 BOUNCE_PERCENT = {labels.SOCIAL_ADS: 65}
 USUAL_BOUNCE_PERCENT = 40
 
-# Seconds on the site by the bounce flag, and sessions per thousand by month, starting at the November peak.
-DURATIONS = {1: ("sdur_b", Band(5, 40)), 0: ("sdur", Band(60, 1800))}
+# Seconds on the site, for a bounce and for any other session.
+BOUNCE_SECONDS = Band(5, 40)
+STAY_SECONDS = Band(60, 1800)
+
+# Sessions per thousand by month, starting at the November peak.
 SESSION_MONTHS = {11: 180, 12: 120, 1: 60, 2: 60, 3: 60, 4: 60, 5: 60, 6: 60, 7: 60, 8: 70, 9: 80, 10: 130}
 
 # Percentages of carts by outcome, and of carts that fill each of their four slots.
@@ -46,7 +51,7 @@ def sessions(spark: SparkSession, count: int, customer_count: int) -> DataFrame:
     )
     bounced = draws.chance("sbnc", by_label("channel", BOUNCE_PERCENT, USUAL_BOUNCE_PERCENT))
     ordered = draws.chance("sord", by_label("channel", CONVERSIONS_PER_MILLE), per=1000)
-    durations = {flag: draws.number(salt, *band) for flag, (salt, band) in DURATIONS.items()}
+    durations = {1: draws.number("sdur_b", *BOUNCE_SECONDS), 0: draws.number("sdur", *STAY_SECONDS)}
     ended = arrived.withColumns({"is_bounce": bounced.cast("tinyint"), "did_order": ordered.cast("tinyint")})
     return ended.withColumn("duration_sec", by_label("is_bounce", durations))
 
@@ -67,10 +72,9 @@ def carts(spark: SparkSession, size: MarketplaceSize) -> DataFrame:
 def cart_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
     """One to four lines per cart, numbered without gaps by cart and ``slot``."""
     opened = carts.select("cart_id", F.col("created_at").alias("added_at"))
-    slots = numbered_slots(opened, "cart_id", "cislot", CART_SLOT_PERCENTS, "cart_item_id")
-    draws = Draws("cart_id", "slot")
+    slots, draws = fan_out_slots(opened, "cart_id", "cislot", CART_SLOT_PERCENTS), Draws("cart_id", "slot")
     filled = with_drawn_product(slots, products.select("product_id"), draws, "ciprod")
-    return filled.withColumn("quantity", draws.number("ciqty", 1, 3))
+    return dense_ids(filled, ["cart_id", "slot"], "cart_item_id").withColumn("quantity", draws.number("ciqty", 1, 3))
 
 
 def build_web_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.audit import union_all
+from tallyhouse.operators.merge import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse

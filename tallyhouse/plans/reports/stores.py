@@ -24,13 +24,14 @@ STRETCH_BITS = 5
 def revenue_by_geography(stores: DataFrame, sales: DataFrame) -> DataFrame:
     """Sales, revenue and share from ``level`` 0, the chain, down ``GEOGRAPHY`` to level 4, the stores."""
     per_store = totals_for(stores, standing_sales(sales), "store_id", sales=F.count("*"), net=F.sum("net_amount"))
-    levels = per_store.rollup(*GEOGRAPHY).agg(
-        (len(GEOGRAPHY) - F.bit_count(F.grouping_id())).alias("level"),
-        F.sum("sales").alias("sale_count"),
-        F.sum("net").cast(MONEY_TOTAL).alias("revenue"),
-    )
-    chain = levels.where(F.col("level") == 0).agg(F.max(F.struct("revenue", "sale_count"))).scalar()
-    return levels.select("level", *GEOGRAPHY, "sale_count", "revenue", ratio("revenue", chain["revenue"]).alias("share"))
+    totals = or_zero(F.sum("sales")).alias("sale_count"), or_zero(F.sum("net")).cast(MONEY_TOTAL).alias("revenue")
+    level = (len(GEOGRAPHY) - F.bit_count(F.grouping_id())).alias("level")
+    parts = per_store.rollup(*GEOGRAPHY).agg(level, *totals).where(F.col("level") > 0)
+    # Unlike a rollup, a plain aggregate gives the chain its row even when it has no stores.
+    chain = per_store.agg(F.struct(*totals).alias("totals"))
+    levels = parts.unionByName(chain.select(F.lit(0).alias("level"), "totals.*"), allowMissingColumns=True)
+    share = ratio("revenue", chain.scalar()["revenue"]).alias("share")
+    return levels.select("level", *GEOGRAPHY, "sale_count", "revenue", share)
 
 
 def contribution_by_grade(members: DataFrame, sales: DataFrame) -> DataFrame:

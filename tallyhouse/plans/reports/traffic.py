@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.columns import or_zero
-from tallyhouse.operators.audit import union_all
 from tallyhouse.operators.compare import with_shares
 from tallyhouse.operators.matching import not_in
+from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.trends import seasonality
 from tallyhouse.sources.files import read_table, read_tables
 from tallyhouse.sources.schemas import feed

@@ -54,11 +54,10 @@ def with_tenant(rows: DataFrame, size: RetailSize) -> DataFrame:
 
 def departments(spark: SparkSession, size: RetailSize) -> DataFrame:
     rows, draws = new_rows(spark, "department_id", size.departments)
-    prefix = draws.choice("dept_nm", [f"{name} " for name in DEPARTMENT_NAMES])
     return with_department(rows, size).withColumns(
         {
             "floor_id": FLOORS.child_of("store_id", draws.bucket("dept_fl", FLOORS.size)),
-            "dept_name": serial_name(prefix, "department_id", 3),
+            "dept_name": F.concat(draws.choice("dept_nm", DEPARTMENT_NAMES), serial_name(" ", "department_id", 3)),
         }
     )
 

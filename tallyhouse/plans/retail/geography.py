@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import serial_name
+from tallyhouse.functions.columns import nth, serial_name
 from tallyhouse.plans.retail.size import FLOORS, RetailSize, new_rows
 from tallyhouse.sources.files import id_range
 
@@ -42,12 +42,11 @@ FLOOR_THEMES = {"B1": "식품관", "1F": "명품", "2F": "여성패션", "3F": "
 
 
 def regions(spark: SparkSession) -> DataFrame:
-    region = F.col("region_id").cast("int")
     return id_range(spark, "region_id", len(REGIONS)).withColumns(
         {
-            "region_name": F.element_at(F.lit(list(REGIONS)), region),
-            "region_type": F.element_at(F.lit(list(REGIONS.values())), region),
-            "is_capital_area": region.isin(*CAPITAL_AREA).cast("tinyint"),
+            "region_name": nth(REGIONS, "region_id"),
+            "region_type": nth(REGIONS.values(), "region_id"),
+            "is_capital_area": F.col("region_id").isin(*CAPITAL_AREA).cast("tinyint"),
         }
     )
 
@@ -79,11 +78,11 @@ def stores(spark: SparkSession, size: RetailSize) -> DataFrame:
 
 
 def floors(spark: SparkSession, size: RetailSize) -> DataFrame:
-    level = FLOORS.index_of("floor_id").cast("int")
+    level = FLOORS.index_of("floor_id") + 1
     return id_range(spark, "floor_id", size.stores * FLOORS.size).withColumns(
         {
             "store_id": FLOORS.parent_of("floor_id"),
-            "floor_label": F.get(F.lit(list(FLOOR_THEMES)), level),
-            "floor_theme": F.get(F.lit(list(FLOOR_THEMES.values())), level),
+            "floor_label": nth(FLOOR_THEMES, level),
+            "floor_theme": nth(FLOOR_THEMES.values(), level),
         }
     )

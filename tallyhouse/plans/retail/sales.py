@@ -113,7 +113,8 @@ def sale_lines(sales: DataFrame, products: DataFrame, trend_period: tuple[date,
     picked = drawn.select("sale_item_id", "sale_id", "sold_on", F.inline(F.slice("shelf", F.col("place") + 1, 1)))
 
     trend = or_zero(F.when(F.col("sold_on").between(*trend_period), by_label("dept_category", TREND_UNITS)))
-    percent_off = draws.banded("it_dc", F.month("sold_on").isin(*SALE_MONTHS), {True: SALE_DISCOUNT, False: USUAL_DISCOUNT})
+    on_sale = F.month("sold_on").isin(*SALE_MONTHS)
+    percent_off = draws.banded("it_dc", on_sale, {True: SALE_DISCOUNT, False: USUAL_DISCOUNT})
     return picked.select(
         "sale_item_id",
         "sale_id",

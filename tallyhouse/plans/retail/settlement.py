@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import labels
 from tallyhouse.functions.arithmetic import percent_of
-from tallyhouse.operators.audit import mismatches, require_none
+from tallyhouse.operators.audit import header_mismatches, require_none
 from tallyhouse.operators.compare import totals_for
 from tallyhouse.plans.retail.sales import AMOUNTS, sale_lines
 from tallyhouse.sources.files import read_tables
@@ -50,9 +50,8 @@ def reconcile_sales(sales: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def sale_mismatches(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """The sales whose stored amounts differ from ``line_gross``, ``line_discount`` or ``line_total``."""
-    pairs = {"gross_amount": "line_gross", "discount_amount": "line_discount", "net_amount": "line_total"}
-    return mismatches(with_line_totals(sales.select("sale_id", *pairs), lines), pairs)
+    """The sales whose stored amounts differ from those of their lines, or from 0 if they have none."""
+    return header_mismatches(with_line_totals(sales, lines), "gross_amount", "discount_amount", "net_amount")
 
 
 def reconcile_store_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

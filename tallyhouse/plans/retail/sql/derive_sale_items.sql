@@ -8,7 +8,8 @@ WITH slots AS (
     SELECT line, sale_id, product_id, unit_price,
            if(sold_at::DATE BETWEEN '2024-07-01' AND '2024-12-31',
               CASE dept_category WHEN 'FOOD' THEN 2 WHEN 'ELECTRONICS' THEN -1 ELSE 0 END, 0) AS trend,
-           if(month(sold_at) >= 11, ('it_dc:' || line).crc32() % 21 + 15, ('it_dc:' || line).crc32() % 13) AS percent_off
+           if(month(sold_at) >= 11, ('it_dc:' || line).crc32() % 21 + 15, ('it_dc:' || line).crc32() % 13)
+               AS percent_off
     FROM slots JOIN shelf ON shelf.tenant_id = slots.tenant_id AND place = ('it_pidx:' || line).crc32() % 7
 )
 SELECT line AS sale_item_id, sale_id, product_id,

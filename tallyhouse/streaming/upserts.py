@@ -6,13 +6,13 @@ doubling a row. No watermark is set, because a row counts however late it is; th
 the number of keys, and is kept in RocksDB rather than on the executors' heaps.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import unless_set
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def start_upserts(
     warehouse: Warehouse,
     table: Table,
     interval: str | None = None,
-    complete: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate; ``complete`` turns its changed rows into whole table rows.
 
@@ -64,25 +64,21 @@ def start_upserts(
     """
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        warehouse.upsert(table, complete(changed))
+        if complete is None:
+            warehouse.upsert(table, changed)
+        else:
+            # Once the batch is computed Spark knows its size, and can join a small one without a shuffle.
+            changed.persist().count()
+            try:
+                warehouse.upsert(table, complete(changed))
+            finally:
+                changed.unpersist()
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             warehouse.compact(table)
 
     warehouse.create(table)
     writer = results.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _unless_set(results.sparkSession, STATE_SETTINGS):
+    # A stream keeps a copy of the settings that it was started with.
+    with unless_set(results.sparkSession, STATE_SETTINGS):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{table.name}")
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream keeps a copy of those it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

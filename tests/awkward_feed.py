@@ -101,7 +101,8 @@ def _with_copies(dice: Dice, rows: list[tuple]) -> list[tuple]:
 
 def _marketplace(dice: Dice, shoppers: list[int]) -> dict[Table, list[tuple]]:
     parents = dict.fromkeys((1, 2, 3, 8)) | {10 + root: root for root in (1, 2, 3, 8)}
-    parents |= {20 + root: 10 + root for root in (1, 2, 3, 8)} | {100: 23} | {node + 1: node for node in range(100, 112)}
+    parents |= {20 + root: 10 + root for root in (1, 2, 3, 8)}
+    parents |= {100: 23} | {node + 1: node for node in range(100, 112)}
     parents |= {40: 40, 41: 42, 42: 43, 43: 41, 44: 41, 50: 999, 51: 50}
     products, orders, sellers = dice.ids(80), dice.ids(300), dice.ids(12)
     categories = [23, 21, 21, 22, 28, 28, 28, *parents]

@@ -81,5 +81,5 @@ def assert_matches_sql(actual: pa.Table, statement: str, folder: str) -> None:
             assert actual[name].is_null().to_pylist() == expected[name].is_null().to_pylist(), name
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-12, 1e-12, err_msg=name)
         elif not actual[name].equals(expected[name]):
-            differences = (pair for pair in zip(actual.to_pylist(), expected.to_pylist()) if pair[0][name] != pair[1][name])
-            raise AssertionError(f"{name} differs, first in {next(differences)}")
+            for row, expected_row in zip(actual.to_pylist(), expected.to_pylist()):
+                assert row[name] == expected_row[name], f"{name} differs: {row} is not {expected_row}"

@@ -2,7 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import at_most, not_null, one_of
-from tallyhouse.operators.audit import AuditError, crowded_id_blocks, duplicate_keys, orphans, rule_violations, table_diff
+from tallyhouse.operators.audit import (
+    AuditError,
+    crowded_id_blocks,
+    duplicate_keys,
+    orphans,
+    rule_violations,
+    table_diff,
+)
 from tallyhouse.operators.screening import screen
 from tallyhouse.plans.audits.datasets import require_sound
 from tallyhouse.sources.table import Table, optional, required
@@ -61,7 +68,8 @@ def test_a_dataset_is_sound_only_without_any_fault(frame, parents, used, problem
 
 
 def test_screening_accounts_for_every_row(frame):
-    rows = [(1, "a"), (2, "b"), (2, "b"), (2, "c"), (3, "long"), (3, "z"), (None, "a"), (None, "a"), (4, None), (4, None)]
+    rows = [(1, "a"), (2, "b"), (2, "b"), (2, "c"), (3, "long"), (3, "z")]
+    rows += [(None, "a"), (None, "a"), (4, None), (4, None)]
     accepted, rejected = screen(frame("id int, t string", *rows), ["id"], [at_most("t", 2)])
     assert rows_of(accepted) == [(1, "a"), (2, "b"), (3, "z"), (4, None)]
     assert rows_of(rejected) == [

@@ -113,7 +113,8 @@ def test_a_sample_ignores_layout_and_other_rows(spark):
 
 
 def test_a_stratified_sample_keeps_what_it_must(frame):
-    rows = frame("id int, kind string, keep boolean", (1, "all", None), (2, None, None), (3, "x", True), (4, "x", False))
+    ddl = "id int, kind string, keep boolean"
+    rows = frame(ddl, (1, "all", None), (2, None, None), (3, "x", True), (4, "x", False))
     sample = stratified_sample(rows, "id", "s", "kind", {"all": 1000}, 0, keep=F.col("keep"))
     assert rows_of(sample, "id", "rate") == [(1, 1000), (3, 1000)]
 

@@ -59,4 +59,5 @@ def test_heavy_hitters_at_the_threshold_are_found_among_many_rare_ids(spark):
     exactly, just_under = position == 0, (position == 1) & (F.col("id") > 1)
     ids = F.when(exactly, -1).when(just_under, -2).when(position > 66, -3).otherwise(F.col("id"))
     rows = spark.range(0, 100_000, 1, 7).select(ids.alias("k"))
-    assert rows_of(heavy_hitters(rows, {"key": "k"}, 100)) == [("key", -3, 33_000, 100_000), ("key", -1, 1_000, 100_000)]
+    found = heavy_hitters(rows, {"key": "k"}, 100)
+    assert rows_of(found) == [("key", -3, 33_000, 100_000), ("key", -1, 1_000, 100_000)]

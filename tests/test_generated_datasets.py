@@ -145,7 +145,8 @@ def test_seasons_peak_at_the_end_of_the_year(market, chain):
 def test_the_category_mix_shifts(market, chain):
     online = {row.root_id: row.share_change for row in market["category_mix_shift"] if row.order_year == 2025}
     assert (max(online, key=online.get), min(online, key=online.get)) == (ELECTRONICS_ROOT, BOOKS_ROOT)
-    stores = {row.dept_category: row.share_change for row in chain["store_mix_shift"] if row.half_year == date(2024, 7, 1)}
+    late_2024 = [row for row in chain["store_mix_shift"] if row.half_year == date(2024, 7, 1)]
+    stores = {row.dept_category: row.share_change for row in late_2024}
     assert (max(stores, key=stores.get), min(stores, key=stores.get)) == ("FOOD", "ELECTRONICS")
 
 

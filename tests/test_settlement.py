@@ -85,7 +85,7 @@ def test_only_slow_deliveries_are_rated_low(frame):
         (reconcile_store_sales, feed.STORE_SALES, SETTLED_SALES, AMOUNTS),
     ],
 )
-def test_an_update_stores_every_row_with_its_other_columns(spark, awkward_feed, warehouse, job, source, stored, changed):
+def test_an_update_keeps_every_row_and_other_column(spark, awkward_feed, warehouse, job, source, stored, changed):
     job(spark, awkward_feed, warehouse.root)
     before, after = read_table(spark, awkward_feed, source), warehouse.read(stored)
     assert table_diff(before.drop(*changed), after.drop(*changed)).count() == 0
