@@ -22,7 +22,7 @@ from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import tables
-from tallyhouse.streaming.upserts import stream_table
+from tallyhouse.streaming.batches import stream_table
 
 T = TypeVar("T")
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]

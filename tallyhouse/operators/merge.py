@@ -6,8 +6,6 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, with columns matched by name; a part that lacks a column has null there."""
@@ -24,24 +22,46 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, C
 def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Each key's row with the highest ``recency`` columns, compared in order.
 
-    This is an aggregate, so a key with many rows shrinks before the shuffle, and it also works on a stream.
+    This is an aggregate, so a key with many rows shrinks before the shuffle.
     """
     others = [name for name in rows.columns if name not in (*key, *recency)]
     latest = rows.groupBy(*key).agg(F.max(F.struct(*recency, *others)).alias("_latest"))
     return latest.select(*key, "_latest.*").select(*rows.columns)
 
 
+def in_key_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows within the batch's range of ``column``. Parquet skips the files that lie outside it."""
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(lowest, highest))
+
+
+def unseen_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch whose key is not yet stored. The batch is read several times, so keep it at hand."""
+    return batch.join(_stored_for(batch, stored, [key]), key, "left_anti")
+
+
 def newer_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """The rows to upsert from a batch: each key's latest, if the key is new or the row beats the stored one.
+    """Of a batch with one row per key, the rows that are new or have higher ``recency`` than the stored one.
 
-    The stored table is first cut down to the batch's keys, so a small batch does not cause it to be shuffled.
+    The batch is read several times, so keep it at hand.
     """
-    offered = materialize(latest_per_key(batch, key, recency))
-    held = stored.join(offered, list(key), "left_semi").select(*key, F.struct(*recency).alias("_held"))
-    compared = offered.join(held, list(key), "left")
+    held = _stored_for(batch, stored, key).select(*key, F.struct(*recency).alias("_held"))
+    compared = batch.join(held, list(key), "left")
     return compared.where(F.isnull("_held") | (F.struct(*recency) > F.col("_held"))).select(*batch.columns)
 
 
+def _stored_for(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spark can broadcast a small batch into this join, whereas an outer or anti join would shuffle the table."""
+    return in_key_range(stored, batch, key[0]).join(batch, list(key), "left_semi")
+
+
+def added_to(stored: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new totals of the keys that have increments. All other columns are summed; null is a key too."""
+    sums = (F.sum(name).alias(name) for name in increments.columns if name not in key)
+    both = union_all([increments.withColumn("_changed", F.lit(True)), stored])
+    return both.groupBy(*key).agg(*sums, F.bool_or("_changed").alias("_changed")).where("_changed").drop("_changed")
+
+
 def apply_changes(rows: DataFrame, batches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """``rows`` after upserting ``batches`` in order. A key, in which null is a value, occurs once per batch.
 

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import by_label
-from tallyhouse.operators.merge import newer_rows
+from tallyhouse.operators.merge import latest_per_key, newer_rows
 from tallyhouse.operators.numbering import with_positions
 from tallyhouse.plans.retail.size import SNAPSHOTS_PER_PRODUCT, new_rows
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.schemas import feed, retail
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table, required
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -84,7 +85,8 @@ def merge_stock(warehouse: Warehouse, snapshots: DataFrame) -> None:
     Only counts that are newer than the stored ones are written, so batches may come in any order or again.
     """
     warehouse.create(CURRENT_STOCK)
-    news = newer_rows(snapshots, warehouse.read(CURRENT_STOCK), CURRENT_STOCK.key, RECENCY)
+    latest = materialize(latest_per_key(snapshots, CURRENT_STOCK.key, RECENCY))
+    news = newer_rows(latest, warehouse.read(CURRENT_STOCK), CURRENT_STOCK.key, RECENCY)
     warehouse.upsert(CURRENT_STOCK, news.withColumn("at_risk", F.col("on_hand_qty") < F.col("safety_qty")))
 
 

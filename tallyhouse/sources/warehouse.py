@@ -74,8 +74,8 @@ class Warehouse:
             run.upsert(table, rows)
 
     def compact(self, table: Table) -> None:
-        """Fold the table's appends and upserts into one folder, which makes it cheaper to read."""
-        self.replace(table, self.read(table))
+        """Fold the table's appends and upserts into one folder, in key order so that a key range is cheap to read."""
+        self.replace(table, self.read(table).orderBy(*table.key))
 
     def exists(self, table: Table) -> bool:
         return bool(self.folders(table))

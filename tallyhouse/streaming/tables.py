@@ -1,24 +1,32 @@
 """The streamed tables: order totals, the daily funnel, daily store revenue and the latest ratings.
 
+A row counts however late it is, so no watermark may let Spark forget anything. Only the store revenue, with one
+entry per store and day, is therefore kept in Spark's state store. The other streams would need an entry for
+every order, session or rating, and use their stored tables as their state instead.
+
 Each function takes a streaming DataFrame from any source and returns the running query; ``interval`` is as in
-``start_upserts``. Give every stream a warehouse of its own, since a warehouse takes one writer at a time.
+``start_merging``. Give every stream a warehouse of its own, since a warehouse takes one writer at a time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.periods import day_of
-from tallyhouse.operators.merge import latest_per_key
+from tallyhouse.operators.merge import added_to, in_key_range, latest_per_key, newer_rows, unseen_rows
 from tallyhouse.plans.marketplace.settlement import SETTLED_ORDERS, line_sums, post_totals
 from tallyhouse.plans.reports.facts import standing_sales
 from tallyhouse.plans.reports.traffic import funnel_counts
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL
 from tallyhouse.sources.table import Table, optional, required
-from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.upserts import start_upserts, without_copies
+from tallyhouse.sources.warehouse import Run, Warehouse
+from tallyhouse.streaming.batches import cached, start_merging
+
+ORDER_TOTALS = SETTLED_ORDERS.extended(
+    required("line_count", "bigint"), required("last_batch", "bigint"), name="order_totals"
+)
 
-ORDER_TOTALS = SETTLED_ORDERS.extended(required("line_count", "bigint"), name="order_totals")
+COUNTED_SESSIONS = Table("counted_sessions", required("session_id", "bigint"))
 
 DAILY_FUNNEL = Table(
     "daily_funnel",
@@ -55,28 +63,65 @@ LATEST_RATINGS = Table(
 def keep_order_totals(
     lines: DataFrame, orders: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a stored copy of ``orders``, made at the first start, in step with a stream of their lines."""
+    """Keep a stored copy of ``orders``, made at the first start, in step with a stream of their lines.
+
+    Each order remembers the ``last_batch`` that was added to it, so a replayed batch leaves it alone.
+    """
+
+    def posted(amount: str) -> Column:
+        # Until its first line arrives, an order holds the amounts entered at checkout, which are not added to.
+        return F.when(F.col("line_count") > 0, F.col(amount)).otherwise(0)
+
+    def merge(run: Run, batch: DataFrame, batch_id: int) -> None:
+        sums = F.struct(*(total.alias(name) for name, total in line_sums().items()))
+        with cached(batch.groupBy("order_id").agg(sums.alias("new"))) as arrivals:
+            stored = in_key_range(warehouse.read(ORDER_TOTALS), arrivals, "order_id")
+            pending = arrivals.join(stored, "order_id").where(F.col("last_batch") < batch_id)
+            totals = {
+                "line_count": F.col("line_count") + F.col("new.line_count"),
+                "line_gross": posted("items_amount") + F.col("new.line_gross"),
+                "line_discount": posted("discount_amount") + F.col("new.line_discount"),
+                "last_batch": F.lit(batch_id),
+            }
+            run.upsert(ORDER_TOTALS, post_totals(pending.withColumns(totals)))
+
     if not warehouse.exists(ORDER_TOTALS):
-        warehouse.replace(ORDER_TOTALS, orders.withColumn("line_count", F.lit(0)))
-    sums = lines.groupBy("order_id").agg(*(total.alias(name) for name, total in line_sums().items()))
-    return start_upserts(
-        sums, warehouse, ORDER_TOTALS, interval, lambda changed: post_totals(changed.join(orders, "order_id"))
-    )
+        warehouse.replace(ORDER_TOTALS, orders.withColumns({"line_count": F.lit(0), "last_batch": F.lit(-1)}))
+    return start_merging(lines, warehouse, [ORDER_TOTALS], merge, interval)
 
 
 def keep_daily_funnel(sessions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Count sessions, bounces and conversions per day and channel. Copies count once, however far apart."""
+    """Count sessions, bounces and conversions per day and channel.
+
+    The counted ids are published together with the counts, so a copy or a replayed batch adds nothing.
+    """
+
+    def merge(run: Run, batch: DataFrame, batch_id: int) -> None:
+        with (
+            cached(batch.distinct()) as arrivals,
+            cached(unseen_rows(arrivals, warehouse.read(COUNTED_SESSIONS), "session_id")) as new,
+        ):
+            counts = funnel_counts(new, *DAILY_FUNNEL.key)
+            run.append(COUNTED_SESSIONS, new.select("session_id"))
+            run.upsert(DAILY_FUNNEL, added_to(warehouse.read(DAILY_FUNNEL), counts, DAILY_FUNNEL.key))
+
     dated = sessions.where(F.isnotnull("started_at")).select(
         "session_id", day_of("started_at").alias("session_date"), "channel", "is_bounce", "did_order"
     )
-    counts = funnel_counts(without_copies(dated, "session_id"), *DAILY_FUNNEL.key)
-    return start_upserts(counts, warehouse, DAILY_FUNNEL, interval)
+    return start_merging(dated, warehouse, [DAILY_FUNNEL, COUNTED_SESSIONS], merge, interval)
 
 
 def keep_store_revenue(
     sales: DataFrame, stores: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Total the sales that stand per store and day. The sales of an unknown store count, without a region."""
+    """Total the sales that stand per store and day. The sales of an unknown store count, without a region.
+
+    Spark hands over the whole new total of each day that changed, so writing a batch twice does no harm.
+    """
+
+    def merge(run: Run, changed: DataFrame, batch_id: int) -> None:
+        run.upsert(DAILY_STORE_REVENUE, changed.join(stores.select("store_id", "region_id"), "store_id", "left"))
+
     totals = (
         standing_sales(sales)
         .groupBy("store_id", day_of("sold_at").alias("sale_date"))
@@ -86,14 +131,19 @@ def keep_store_revenue(
             F.sum("net_amount").alias("revenue"),
         )
     )
-    regions = stores.select("store_id", "region_id")
-    return start_upserts(
-        totals, warehouse, DAILY_STORE_REVENUE, interval, lambda changed: changed.join(regions, "store_id", "left")
-    )
+    return start_merging(totals, warehouse, [DAILY_STORE_REVENUE], merge, interval)
 
 
 def keep_latest_ratings(viewings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep each viewer's latest score per title. An older viewing that arrives late does not overwrite it."""
+    """Keep each viewer's latest score per title.
+
+    Only a score newer than the stored one is written, so late rows, copies and replays change nothing.
+    """
+    key, recency = LATEST_RATINGS.key, ["rated_date", "watch_id"]
+
+    def merge(run: Run, batch: DataFrame, batch_id: int) -> None:
+        with cached(latest_per_key(batch, key, recency)) as arrivals:
+            run.upsert(LATEST_RATINGS, newer_rows(arrivals, warehouse.read(LATEST_RATINGS), key, recency))
+
     scored = viewings.withColumnRenamed("watch_date", "rated_date").select(*LATEST_RATINGS.columns).dropna()
-    latest = latest_per_key(scored, LATEST_RATINGS.key, recency=["rated_date", "watch_id"])
-    return start_upserts(latest, warehouse, LATEST_RATINGS, interval)
+    return start_merging(scored, warehouse, [LATEST_RATINGS], merge, interval)

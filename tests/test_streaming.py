@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.labels import CANCELLED, NORMAL
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import tables, upserts
+from tallyhouse.streaming import batches, tables
 from tests.support import rows_of
 
 VIEWINGS = "watch_id bigint, user_id bigint, content_id bigint, watch_date date, score int"
@@ -24,7 +25,7 @@ class Landing:
         rows.coalesce(1).write.mode("append").parquet(self.path)
 
     def stream(self, table):
-        return upserts.stream_table(self.spark, self.path, table, files_per_batch=1)
+        return batches.stream_table(self.spark, self.path, table, files_per_batch=1)
 
 
 @pytest.fixture
@@ -32,7 +33,26 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")
 
 
-def test_order_totals_survive_a_crash_between_the_write_and_the_checkpoint(frame, landing, warehouse, monkeypatch):
+@pytest.fixture
+def crash_after_commit(warehouse, monkeypatch):
+    """Within this block a batch is published, and the stream then fails before it can record that."""
+
+    @contextmanager
+    def run_then_crash():
+        with Warehouse.run(warehouse) as run:
+            yield run
+        raise OSError("made-up crash")
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+            patch.setattr(warehouse, "run", run_then_crash)
+            yield
+
+    return block
+
+
+def test_order_totals_add_each_batch_once(frame, landing, warehouse, crash_after_commit):
     ddl = "order_id bigint, quantity int, unit_price int, item_discount int, item_status string"
     stored = (1, OLD, "", "", "", 7, 0, 3000, 3007, None, None)
     orders = frame(feed.WEB_ORDERS.ddl, *((key, *stored) for key in (1, 2, 3)))
@@ -41,26 +61,28 @@ def test_order_totals_survive_a_crash_between_the_write_and_the_checkpoint(frame
         tables.keep_order_totals(landing.stream(feed.ORDER_ITEMS), orders, warehouse).awaitTermination()
         return rows_of(warehouse.read(tables.ORDER_TOTALS), "order_id", "line_count", "items_amount", "total_amount")
 
-    def write_then_crash(table, rows):
-        Warehouse.upsert(warehouse, table, rows)
-        raise OSError("made-up crash")
-
     landing.deliver(frame(ddl, (1, 2, 100, 10, NORMAL), (9, 1, 1, 0, NORMAL)))
     assert catch_up() == [(1, 1, 200, 3190), (2, 0, 7, 3007), (3, 0, 7, 3007)]
     landing.deliver(frame(ddl, (1, 10**6, 10**6, 0, NORMAL), (2, 1, 500, 0, CANCELLED)))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patch.setattr(warehouse, "upsert", write_then_crash)
+    with crash_after_commit():
         catch_up()
     assert catch_up() == [(1, 2, 10**12 + 200, 10**12 + 3190), (2, 1, 0, 3000), (3, 0, 7, 3007)]
 
 
-def test_a_session_counts_once_however_late_its_copies_are(frame, landing, warehouse):
+def test_a_session_counts_once_despite_late_copies_and_a_replay(frame, landing, warehouse, crash_after_commit):
+    def catch_up():
+        tables.keep_daily_funnel(landing.stream(feed.WEB_SESSIONS), warehouse).awaitTermination()
+        return rows_of(warehouse.read(tables.DAILY_FUNNEL))
+
     ddl = "session_id bigint, started_at timestamp_ntz, channel string, is_bounce tinyint, did_order tinyint"
     first = (1, OLD, None, 1, 1)
-    for batch in ([first] * 50 + [(2, NEW, "a", 2, None), (3, None, "a", 1, 1)], [first, (4, OLD, None, 0, 1)]):
-        landing.deliver(frame(ddl, *batch))
-        tables.keep_daily_funnel(landing.stream(feed.WEB_SESSIONS), warehouse).awaitTermination()
-    assert rows_of(warehouse.read(tables.DAILY_FUNNEL)) == [(OLD.date(), None, 2, 1, 2), (NEW.date(), "a", 1, 0, 0)]
+    landing.deliver(frame(ddl, (3, None, "a", 1, 1)))
+    assert catch_up() == []
+    landing.deliver(frame(ddl, *[first] * 50, (2, NEW, "a", 2, None)))
+    with crash_after_commit():
+        catch_up()
+    landing.deliver(frame(ddl, first, (4, OLD, None, 0, 1)))
+    assert catch_up() == [(OLD.date(), None, 2, 1, 2), (NEW.date(), "a", 1, 0, 0)]
 
 
 def test_a_running_stream_updates_days_that_get_late_sales(frame, landing, warehouse):
@@ -78,13 +100,11 @@ def test_a_running_stream_updates_days_that_get_late_sales(frame, landing, wareh
     assert rows_of(warehouse.read(tables.DAILY_STORE_REVENUE)) == expected
 
 
-def test_a_late_older_rating_loses_and_the_table_is_compacted(spark, frame, landing, warehouse, monkeypatch):
-    monkeypatch.setattr(upserts, "BATCHES_PER_COMPACTION", 2)
+def test_a_late_older_rating_loses_and_the_table_is_compacted(frame, landing, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
     old, new = OLD.date(), NEW.date()
     landing.deliver(frame(VIEWINGS, (5, 1, 1, new, 5), (6, 2, 1, new, 2), (7, None, 1, new, 1)))
     landing.deliver(frame(VIEWINGS, (8, 1, 1, old, 1), (9, 2, 1, new, 1), (10, 1, 1, new, None)))
-    before = spark.conf.getAll
     tables.keep_latest_ratings(landing.stream(feed.WATCH_HISTORY), warehouse).awaitTermination()
     assert rows_of(warehouse.read(tables.LATEST_RATINGS)) == [(1, 1, 5, 5, new), (2, 1, 9, 1, new)]
     assert len(warehouse.folders(tables.LATEST_RATINGS)) == 1
-    assert spark.conf.getAll == before
