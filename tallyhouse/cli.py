@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.audit import AuditError
@@ -102,6 +103,11 @@ def _stored_tables(warehouse: Warehouse, dataset: str) -> list[Table]:
     return stored
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _row_count(text: str) -> tuple[str, int]:
     name, _, count = text.partition("=")
     if not count.isdecimal():
@@ -120,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         for name, choices in positionals.items():
             options.add_argument(name, choices=choices)
         options.add_argument("--warehouse", required=command is not run, help="the folder of the stored tables")
+        options.add_argument("--conf", action="append", type=_setting, default=[], help="a Spark setting, KEY=VALUE")
         if has_result:
             options.add_argument("--output", help="a new folder for the whole result; otherwise some rows are shown")
             options.add_argument("--output-format", choices=FILE_FORMATS, default="parquet")
@@ -148,8 +155,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
     try:
-        result = args.command(start_session(), args)
-    except (AuditError, FileNotFoundError) as problem:
+        result = args.command(start_session(settings=dict(args.conf)), args)
+    except (AnalysisException, AuditError, FileNotFoundError) as problem:
         raise SystemExit(str(problem)) from problem
     if result is not None and args.output:
         export(result, args.output, args.output_format)
