@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.audit import AuditError
+from tallyhouse.operators.audit import AuditError, table_diff
 from tallyhouse.plans.audits.datasets import require_sound
 from tallyhouse.plans.loads.datasets import load_dataset
 from tallyhouse.plans.marketplace.dataset import build_marketplace
@@ -63,6 +63,16 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_dataset(Warehouse(spark, args.warehouse), batches)
 
 
+def append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a Parquet batch to a stored table, matching columns by name and filling declared defaults."""
+    Warehouse(spark, args.warehouse).append(_declared_table(args), spark.read.parquet(args.source))
+
+
+def diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the rows in which two builds of a table differ."""
+    return table_diff(*(Warehouse(spark, root).read(_declared_table(args)) for root in (args.old, args.warehouse)))
+
+
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fail unless a stored dataset keeps its keys, rules and relations."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -96,6 +106,10 @@ def _named(choices: Mapping[str, T], name: str) -> T:
     return choices[name]
 
 
+def _declared_table(args: argparse.Namespace) -> Table:
+    return _named({table.name: table for table in DATASETS[args.dataset].tables}, args.table)
+
+
 def _stored_tables(warehouse: Warehouse, dataset: str) -> list[Table]:
     stored = [table for table in DATASETS[dataset].tables if warehouse.exists(table)]
     if not stored:
@@ -138,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     loading = add(load, has_result=True, dataset=DATASETS)
     loading.add_argument("--source", required=True, help="the folder of the files")
     loading.add_argument("--format", choices=FILE_FORMATS, default="csv")
+    appending = add(append, has_result=False, dataset=DATASETS, table=None)
+    appending.add_argument("--source", required=True, help="the batch's file or folder")
+    comparing = add(diff, has_result=True, dataset=DATASETS, table=None)
+    comparing.add_argument("--old", required=True, help="the warehouse of the earlier build")
     add(audit, has_result=False, dataset=DATASETS)
     add(report, has_result=True, dataset=DATASETS, name=None)
     add(sql, has_result=True, dataset=DATASETS, query=None)

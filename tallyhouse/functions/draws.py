@@ -50,7 +50,7 @@ class Draws:
             self._key = F.concat(self._key, F.lit(":"), as_column(key).cast("string"))
 
     def bucket(self, salt: str, count: int | Column) -> Column:
-        """A number from 0 to ``count - 1``."""
+        """A number from 0 to ``count - 1``, and below 2^32."""
         return self._digest(F.concat(F.lit(f"{salt}:"), self._key)) % count
 
     def number(self, salt: str, low: int, count: int, step: int = 1) -> Column:

@@ -57,7 +57,8 @@ def versus_peers(
 ) -> DataFrame:
     """The rows on one ``side``, "above" or "below", of their own group's mean, with that mean.
 
-    ``value`` is a number or a date; the mean of dates is in days since 1970 and keeps its fraction.
+    ``value`` is a number or a date; the mean of dates is in days since 1970 and keeps its fraction. A row whose
+    group is null has no peers.
     """
     if side not in ("above", "below"):
         raise ValueError('side must be "above" or "below"')

@@ -18,15 +18,26 @@ Dataset = Mapping[Table, DataFrame]
 
 
 class Relation(NamedTuple):
+    """A column of ``child`` that holds keys of ``parent``."""
+
     child: Table
     column: str
     parent: Table
 
 
 def key_findings(dataset: Dataset) -> DataFrame:
-    """``table_name``, ``key_value`` and ``row_count`` of every repeated or null single-column key."""
+    """``table_name``, ``key_value`` and ``row_count`` of every repeated or null key. Keys are single integers.
+
+    A cheap test first tells which tables have any, and only their keys are counted one by one.
+    """
+    crowded = union_all(
+        crowded_id_blocks(rows, *table.key).select(F.lit(table.name).alias("name")) for table, rows in dataset.items()
+    )
+    suspects = {row.name for row in crowded.distinct().collect()}
     return union_all(
-        duplicate_keys(rows, table.key).select(F.lit(table.name), "*").toDF("table_name", "key_value", "row_count")
+        duplicate_keys(rows if table.name in suspects else rows.limit(0), table.key)
+        .select(F.lit(table.name), "*")
+        .toDF("table_name", "key_value", "row_count")
         for table, rows in dataset.items()
     )
 
@@ -56,9 +67,8 @@ def rule_findings(dataset: Dataset, rules: Mapping[Table, Sequence[Rule]]) -> Da
 
 
 def require_unique_keys(dataset: Dataset) -> None:
-    """Raise an ``AuditError`` if a key, which must be a single integer column, repeats or is null."""
-    if union_all(crowded_id_blocks(rows, *table.key) for table, rows in dataset.items()).count():
-        require_none(key_findings(dataset), "keys repeat or are null")
+    """Raise an ``AuditError`` if any table's key repeats or is null."""
+    require_none(key_findings(dataset), "keys repeat or are null")
 
 
 def require_sound(dataset: Dataset) -> None:

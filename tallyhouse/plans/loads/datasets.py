@@ -12,6 +12,7 @@ from tallyhouse.operators.screening import Screened, screen
 from tallyhouse.plans.audits.datasets import require_unique_keys
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import read_table
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.table import Table, required
 from tallyhouse.sources.warehouse import Run, Warehouse
 
@@ -39,7 +40,7 @@ def load_report(run: Run, tables: Iterable[Table]) -> DataFrame:
     for table in tables:
         name = F.lit(table.name).alias("table_name")
         counts.append(written[table.name].agg(name, F.count("*").alias("loaded_rows")))
-        if rejected := written.get(quarantine_of(table).name):
+        if (rejected := written.get(quarantine_of(table).name)) is not None:
             counts.append(rejected.agg(name, F.sum("copies").alias("rejected_rows")))
     totals = (or_zero(F.sum(column)).alias(column) for column in ("loaded_rows", "rejected_rows"))
     return union_all(counts).groupBy("table_name").agg(*totals)
@@ -54,7 +55,7 @@ def load_dataset(warehouse: Warehouse, batches: Mapping[Table, DataFrame]) -> Da
     def load(run: Run, table: Table) -> None:
         write_screened(run, table, screen(table.coerce(batches[table]), table.key, table.rules))
 
-    with warehouse.run() as run:
+    with scratch_scope(), warehouse.run() as run:
         concurrently(run.spark, *(partial(load, run, table) for table in batches))
     return load_report(run, batches)
 

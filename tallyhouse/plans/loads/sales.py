@@ -1,10 +1,11 @@
 """The store sales, filed by month."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import month_of
 from tallyhouse.operators.audit import require_none, table_diff
+from tallyhouse.sources.files import read_table
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.table import Table, required
 from tallyhouse.sources.warehouse import Warehouse
@@ -29,3 +30,10 @@ def stored_months(warehouse: Warehouse) -> DataFrame:
     """The number and net amount of the sales filed under each month."""
     months = warehouse.read(SALES_BY_MONTH).groupBy("sale_month")
     return months.agg(F.count("*").alias("sale_count"), F.sum("net_amount").alias("net_amount"))
+
+
+def file_sales_by_month(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild the month-partitioned sales table from the feed; return what each month holds."""
+    warehouse = Warehouse(spark, target)
+    rebuild_sales(warehouse, read_table(spark, source, feed.STORE_SALES))
+    return stored_months(warehouse)

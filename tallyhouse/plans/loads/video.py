@@ -10,6 +10,7 @@ from tallyhouse.plans.loads.datasets import load_report, write_screened
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import read_tables
 from tallyhouse.sources.schemas import feed, video
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.table import optional
 from tallyhouse.sources.warehouse import Run, Warehouse
 
@@ -34,7 +35,7 @@ def title_genres(titles: DataFrame) -> DataFrame:
 
 def load_video(warehouse: Warehouse, titles: DataFrame, history: DataFrame) -> DataFrame:
     """Publish the seven tables and the rejected titles and viewings together; return the ``load_report``."""
-    with warehouse.run() as run:
+    with scratch_scope(), warehouse.run() as run:
         concurrently(run.spark, lambda: _load_titles(run, titles), lambda: _load_viewings(run, history))
     return load_report(run, LOADED_TABLES)
 

@@ -79,6 +79,7 @@ def category_tree(spark: SparkSession) -> DataFrame:
 
 
 def sellers(spark: SparkSession, count: int) -> DataFrame:
+    """Sellers, most of them active third parties, rated from 3.00 to 4.99."""
     rows, draws = new_rows(spark, "seller_id", count)
     return rows.withColumns(
         {

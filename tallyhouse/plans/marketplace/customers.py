@@ -27,6 +27,7 @@ COUPON_VALUES = {"정액": Band(1000, 20, 1000), "정률": Band(5, 26)}
 
 
 def customers(spark: SparkSession, count: int) -> DataFrame:
+    """Customers who signed up evenly over three years, most often through social ads; few are in the top grades."""
     rows, draws = new_rows(spark, "customer_id", count)
     return rows.withColumns(
         {
@@ -58,6 +59,7 @@ def addresses(spark: SparkSession, customer_count: int) -> DataFrame:
 
 
 def coupons(spark: SparkSession) -> DataFrame:
+    """Coupons for a fixed amount or a percentage. Both dates are drawn, so one may end before it starts."""
     rows, draws = new_rows(spark, "coupon_id", COUPONS)
     return rows.withColumn("discount_type", draws.choice("cptype", list(COUPON_VALUES))).withColumns(
         {

@@ -22,7 +22,7 @@ from tallyhouse.plans.marketplace.traffic import cart_lines, carts, sessions
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import count_rows
 from tallyhouse.sources.schemas import feed, marketplace
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Run, Warehouse
 
 
@@ -31,7 +31,7 @@ def build_marketplace(warehouse: Warehouse, size: MarketplaceSize) -> None:
     if min(size.customers, size.products) < 1:
         raise ValueError("a marketplace needs at least one customer and one product")
     spark = warehouse.spark
-    with warehouse.run() as run:
+    with scratch_scope(), warehouse.run() as run:
         concurrently(
             spark,
             lambda: _write_trade(run, size),

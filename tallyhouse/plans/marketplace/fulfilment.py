@@ -19,6 +19,7 @@ from tallyhouse.plans.marketplace.size import COUPONS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import read_table, read_tables
 from tallyhouse.sources.schemas import feed, marketplace
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Run, Warehouse
 
@@ -221,6 +222,6 @@ def derive_coupon_redemptions(spark: SparkSession, source: str, target: str | No
 def marketplace_fulfilment_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish all five fulfilment tables together; return what they hold for each order."""
     lines, *parents = read_tables(spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS, feed.PRODUCTS, feed.CATEGORIES)
-    with Warehouse(spark, target).run() as run:
+    with scratch_scope(), Warehouse(spark, target).run() as run:
         write_fulfilment(run, lines, *parents)
     return fulfilment_by_order(run.written, lines)

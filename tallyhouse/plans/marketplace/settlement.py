@@ -34,6 +34,7 @@ def line_value() -> Column:
 
 
 def line_revenue() -> Column:
+    """What the customer pays for a line."""
     return line_value() - F.col("item_discount")
 
 
@@ -53,6 +54,7 @@ def priced_catalog(products: DataFrame, categories: DataFrame, *columns: str) ->
 
 
 def order_years(orders: DataFrame) -> DataFrame:
+    """What the corrections need to know of each order."""
     return orders.select("order_id", F.year("ordered_at").alias("order_year"))
 
 
@@ -98,6 +100,7 @@ def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def total_from_lines() -> Column:
+    """The total that an order with ``line_sums`` should have."""
     return F.col("line_gross") - F.col("line_discount") + F.col("shipping_fee")
 
 

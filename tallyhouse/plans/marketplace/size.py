@@ -34,6 +34,7 @@ class MarketplaceSize:
 
 
 def top_tenth(count: int) -> int:
+    """How many of the lowest ids form the favoured tenth of a table."""
     return max(1, count // 10)
 
 

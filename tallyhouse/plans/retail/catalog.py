@@ -53,6 +53,7 @@ def with_tenant(rows: DataFrame, size: RetailSize) -> DataFrame:
 
 
 def departments(spark: SparkSession, size: RetailSize) -> DataFrame:
+    """Departments, each on a floor of its own store. Name and category are drawn apart; reports use the category."""
     rows, draws = new_rows(spark, "department_id", size.departments)
     return with_department(rows, size).withColumns(
         {
@@ -63,6 +64,7 @@ def departments(spark: SparkSession, size: RetailSize) -> DataFrame:
 
 
 def tenants(spark: SparkSession, size: RetailSize) -> DataFrame:
+    """Brands' counters. The terms of a tenancy set the commission, and luxury departments draw luxury brands."""
     rows, draws = new_rows(spark, "tenant_id", size.tenants)
     luxury_tier, usual_tier = draws.weighted("tn_tier", LUXURY_BRAND_TIERS), draws.weighted("tn_tier", BRAND_TIERS)
     signed = with_tenant(rows, size).withColumn("contract_type", draws.choice("tn_ctr", list(COMMISSIONS)))

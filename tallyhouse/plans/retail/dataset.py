@@ -12,6 +12,7 @@ from tallyhouse.plans.retail.size import RetailSize, size_of_feed
 from tallyhouse.plans.retail.stock import stock_snapshots
 from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import retail
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Run, Warehouse
 
@@ -32,7 +33,7 @@ INDEPENDENT_TABLES = {
 
 def build_retail(warehouse: Warehouse, size: RetailSize) -> None:
     """Write the fourteen tables, audit their keys, rules and relations, and publish them together."""
-    with warehouse.run() as run:
+    with scratch_scope(), warehouse.run() as run:
         independent = (partial(_write_independent, run, size, table) for table in INDEPENDENT_TABLES)
         concurrently(run.spark, partial(_write_trade, run, size), *independent)
         require_sound(run.written)

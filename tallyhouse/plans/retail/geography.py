@@ -42,6 +42,7 @@ FLOOR_THEMES = {"B1": "식품관", "1F": "명품", "2F": "여성패션", "3F": "
 
 
 def regions(spark: SparkSession) -> DataFrame:
+    """The country's regions, with those of the capital area flagged."""
     return id_range(spark, "region_id", len(REGIONS)).withColumns(
         {
             "region_name": nth(REGIONS, "region_id"),
@@ -65,6 +66,7 @@ def districts(spark: SparkSession, size: RetailSize) -> DataFrame:
 
 
 def stores(spark: SparkSession, size: RetailSize) -> DataFrame:
+    """Stores in any district, which makes them lean to the capital area as the districts do."""
     rows, draws = new_rows(spark, "store_id", size.stores)
     return rows.withColumns(
         {
@@ -78,6 +80,7 @@ def stores(spark: SparkSession, size: RetailSize) -> DataFrame:
 
 
 def floors(spark: SparkSession, size: RetailSize) -> DataFrame:
+    """The same four floors for every store."""
     level = FLOORS.index_of("floor_id") + 1
     return id_range(spark, "floor_id", size.stores * FLOORS.size).withColumns(
         {

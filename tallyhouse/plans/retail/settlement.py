@@ -10,6 +10,7 @@ from tallyhouse.operators.compare import totals_for
 from tallyhouse.plans.retail.sales import AMOUNTS, sale_lines
 from tallyhouse.sources.files import read_tables
 from tallyhouse.sources.schemas import feed, retail
+from tallyhouse.sources.table import required
 from tallyhouse.sources.warehouse import Warehouse
 
 POINTS_PERCENT = 1
@@ -25,6 +26,7 @@ def line_value() -> Column:
 
 
 def line_charge() -> Column:
+    """What the customer pays for a receipt line."""
     return line_value() - F.col("line_discount")
 
 
@@ -46,7 +48,7 @@ def reconcile_sales(sales: DataFrame, lines: DataFrame) -> DataFrame:
             "point_earned": F.when(earns, percent_of("line_total", POINTS_PERCENT)).otherwise(0),
         }
     )
-    return posted.select(*sales.columns)
+    return posted.select(*sales.columns, "line_count")
 
 
 def sale_mismatches(sales: DataFrame, lines: DataFrame) -> DataFrame:
@@ -65,6 +67,6 @@ def retail_sales_settlement(spark: SparkSession, source: str, target: str | None
     sales, products = read_tables(spark, source, feed.STORE_SALES, feed.STORE_PRODUCTS)
     with Warehouse(spark, target).run() as run:
         lines = run.replace(retail.SALE_ITEMS, sale_lines(sales, products))
-        settled = run.replace(SETTLED_SALES, reconcile_sales(sales, lines))
-        require_none(sale_mismatches(settled, lines), "sales differ from their lines")
-    return with_line_totals(settled, lines).select("sale_id", "line_count", *AMOUNTS)
+        settled = run.replace(SETTLED_SALES.extended(required("line_count", "bigint")), reconcile_sales(sales, lines))
+        require_none(sale_mismatches(settled.drop("line_count"), lines), "sales differ from their lines")
+    return settled.select("sale_id", "line_count", *AMOUNTS)

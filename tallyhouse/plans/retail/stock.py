@@ -13,7 +13,7 @@ from tallyhouse.operators.numbering import with_positions
 from tallyhouse.plans.retail.size import SNAPSHOTS_PER_PRODUCT, new_rows
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.schemas import feed, retail
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Table, required
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -85,12 +85,20 @@ def merge_stock(warehouse: Warehouse, snapshots: DataFrame) -> None:
     Only counts that are newer than the stored ones are written, so batches may come in any order or again.
     """
     warehouse.create(CURRENT_STOCK)
-    latest = materialize(latest_per_key(snapshots, CURRENT_STOCK.key, RECENCY))
-    news = newer_rows(latest, warehouse.read(CURRENT_STOCK), CURRENT_STOCK.key, RECENCY)
-    warehouse.upsert(CURRENT_STOCK, news.withColumn("at_risk", F.col("on_hand_qty") < F.col("safety_qty")))
+    with scratch_scope():
+        latest = materialize(latest_per_key(snapshots, CURRENT_STOCK.key, RECENCY))
+        news = newer_rows(latest, warehouse.read(CURRENT_STOCK), CURRENT_STOCK.key, RECENCY)
+        warehouse.upsert(CURRENT_STOCK, news.withColumn("at_risk", F.col("on_hand_qty") < F.col("safety_qty")))
 
 
 def build_stock_snapshots(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Generate and write monthly stock snapshots for the products of the feed's stores."""
     snapshots = stock_snapshots(read_table(spark, source, feed.STORE_PRODUCTS))
     return Warehouse(spark, target).replace(retail.INVENTORY_SNAPSHOTS, snapshots)
+
+
+def update_current_stock(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge the feed's stock counts into the stored current stock, and return all of it."""
+    warehouse = Warehouse(spark, target)
+    merge_stock(warehouse, recorded_snapshots(read_table(spark, source, feed.STORE_PRODUCTS)))
+    return warehouse.read(CURRENT_STOCK).drop("entry_no")

@@ -1,10 +1,15 @@
 """Folders on any file system that Spark can reach, through Hadoop's file API."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A folder that can be listed and given marker files. It need not exist yet."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -22,10 +27,15 @@ class Folder:
         """Create an empty file. Returns False, changing nothing, if the name is taken."""
         return self._files.createNewFile(self._as_path(self._path, name))
 
-    def add_temporary(self, name: str) -> None:
-        """Create a new subfolder that is removed when the Spark application ends."""
-        if self.contains(name):
-            raise FileExistsError(name)
-        created = self._as_path(self._path, name)
-        self._files.mkdirs(created)
-        self._files.deleteOnExit(created)
+
+class TemporaryFolder(Folder):
+    """A folder with a fresh name under ``parent``, removed at the latest when the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/tallyhouse-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

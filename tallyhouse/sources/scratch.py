@@ -1,11 +1,15 @@
 """Intermediate results on shared storage, where the loss of an executor cannot take them."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -21,18 +25,33 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    root, name = _shared_root(spark), f"tallyhouse-{uuid.uuid4().hex}"
-    Folder(spark, root).add_temporary(name)
-    return f"{root}/{name}"
+    return TemporaryFolder(spark, _shared_root(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return a scan of the result.
 
-    Use it where a plan would otherwise repeat costly work for each of its consumers. The result is a
-    Parquet table, so they read only the columns they need, and joins are planned from its real size.
+    Use it where a plan would otherwise repeat costly work for each of its consumers. The result is a Parquet
+    table, so they read only the columns they need, and joins are planned from its real size. It lasts to the end
+    of the enclosing ``scratch_scope``, or else of the application.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block materializes as soon as it ends. For jobs whose only results are the tables they write."""
+    folders: list[TemporaryFolder] = []
+    outer = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in folders:
+            folder.remove()

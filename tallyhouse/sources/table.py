@@ -36,10 +36,12 @@ class Field:
 
 
 def required(name: str, sql_type: str, **options: Any) -> Field:
+    """A column that must not be null."""
     return Field(name, sql_type, nullable=False, **options)
 
 
 def optional(name: str, sql_type: str, **options: Any) -> Field:
+    """A column that may be null."""
     return Field(name, sql_type, nullable=True, **options)
 
 

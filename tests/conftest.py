@@ -10,10 +10,9 @@ from tests.support import AS_IF_LARGE, arrow_table, settings
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, which must not affect any result."""
     options = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",

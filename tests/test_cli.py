@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.plans.registry import feed_jobs
 from tallyhouse.sources.schemas import clinic, feed, retail
 from tallyhouse.streaming.tables import LATEST_RATINGS
 from tests.support import feed_folder
@@ -11,6 +14,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "unwatched_titles: The titles with no viewing record.\n" in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    listed = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in feed_jobs() if f"`{name}`" not in listed] == []
+
+
 def test_a_job_writes_its_table_and_exports_its_result(spark, warehouse, tmp_path):
     output = str(tmp_path / "result")
     places = ["--source", feed_folder("sf0.001"), "--warehouse", warehouse.root, "--output", output]
@@ -51,6 +59,15 @@ def test_csv_files_are_loaded_audited_and_asked(warehouse, tmp_path, capsys):
         main(["audit", "clinic", *stored])
 
 
+def test_appended_batches_show_up_in_a_diff(frame, tmp_path, capsys):
+    batch, old, new = (str(tmp_path / name) for name in ("batch", "old", "new"))
+    frame("genre_name string, genre_id string", ("noir", "7")).write.parquet(batch)
+    for root in (old, new, new):
+        main(["append", "video", "genres", "--source", batch, "--warehouse", root])
+    main(["diff", "video", "genres", "--old", old, "--warehouse", new])
+    assert "|7|noir|1|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_dataset_is_built_at_the_requested_size(warehouse):
     sizes = ["sales=50", "members=5", "stores=2", "departments=3", "tenants=4", "products=30", "employees=5"]
     main(["build", "retail", "--warehouse", warehouse.root, "--size", *sizes])

@@ -7,6 +7,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.operators import lookup
 from tallyhouse.plans.registry import feed_jobs
 from tallyhouse.plans.statements import load_statements
 from tallyhouse.sources.schemas import feed
@@ -36,7 +37,7 @@ class Outcome(NamedTuple):
 
 @pytest.fixture(scope="module", params=["usual", "awkward", "empty"])
 def outcome(request, spark, tmp_path_factory) -> Outcome:
-    """Runs the selected jobs side by side, and records the plan of everything that they write or return."""
+    """Runs all jobs side by side, and records the plan of everything that they write or return."""
     changes = {}
     if request.param == "usual":
         folder = feed_folder("sf0.01")
@@ -58,10 +59,11 @@ def outcome(request, spark, tmp_path_factory) -> Outcome:
         plans.append(plan_of(result))
         return result.toArrow()
 
-    selected = {item.callspec.params["name"] for item in request.session.items if item.originalname == "test_job"}
     with pytest.MonkeyPatch.context() as patch, settings(spark, changes), ThreadPoolExecutor(6) as pool:
         patch.setattr(DataFrameWriter, "parquet", recorded_write)
-        results = {name: pool.submit(run, name) for name in JOBS if name in selected or not selected}
+        # The usual sample is too thin to notice the hot keys of so small a feed.
+        patch.setattr(lookup, "SAMPLE_FRACTION", 1.0)
+        results = {name: pool.submit(run, name) for name in JOBS}
     return Outcome(str(folder), results, plans)
 
 
@@ -79,5 +81,9 @@ def test_no_plan_pairs_all_rows_sorts_in_one_task_or_calls_python(outcome):
     assert [plan for plan in outcome.plans if UNSCALABLE.search(plan)] == []
 
 
+def test_joins_are_salted_only_where_they_shuffle_hot_keys(outcome, awkward_feed):
+    assert any("_salt" in plan for plan in outcome.plans) == (outcome.folder == awkward_feed)
+
+
 def test_every_exact_job_has_a_statement():
     assert JOBS.keys() - INEXACT == STATEMENTS.keys()

@@ -1,12 +1,14 @@
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.session import concurrently
+from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.table import Table, optional, required
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import plan_of, rows_of
@@ -107,10 +109,22 @@ def test_sql_reads_only_the_partitions_it_needs(spark, frame, warehouse):
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or urlparse(spark.sparkContext.getCheckpointDir()).path
+    assert all(shared in path for path in stored.inputFiles())
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_scope_removes_what_its_steps_materialized_and_nothing_else(spark):
+    def exists(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    earlier = materialize(spark.range(1))
+    with scratch_scope():
+        (inner,) = concurrently(spark, lambda: materialize(earlier))
+        published = Warehouse(spark).replace(PRICES, inner.withColumn("won", F.lit(1)))
+    assert (exists(earlier), exists(inner), exists(published)) == (True, False, True)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
