@@ -1,12 +1,13 @@
 """Reports on the store chain: geography, membership grades, category mix, promotions and stock-outs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.columns import first_match, or_zero
 from tallyhouse.functions.periods import day_of, half_year_of, month_of
 from tallyhouse.operators.compare import totals_for, with_shares
+from tallyhouse.operators.intervals import range_totals
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.trends import mix_shift
 from tallyhouse.plans.reports.facts import sold_receipt_lines, standing_sales
@@ -17,9 +18,6 @@ from tallyhouse.sources.schemas import feed
 
 GEOGRAPHY = ("is_capital_area", "region_id", "district_id", "store_id")
 
-# A promotion meets only the daily totals in the stretches of 2^5 days that it touches.
-STRETCH_BITS = 5
-
 
 def revenue_by_geography(stores: DataFrame, sales: DataFrame) -> DataFrame:
     """Sales, revenue and share from ``level`` 0, the chain, down ``GEOGRAPHY`` to level 4, the stores."""
@@ -71,23 +69,13 @@ def before_and_during(promotions: DataFrame, lines: DataFrame, sales: DataFrame,
         lookup(sold, categories, "product_id", spread_by="sale_item_id", origin=lines)
         .groupBy("store_id", "dept_category", "day")
         .agg(F.sum(line_value()).alias("gross"), F.sum("line_discount").alias("discount"))
-        .withColumn("stretch", F.shiftright("day", STRETCH_BITS))
     )
-
-    day, first, last = F.col("day"), F.unix_date("start_date"), F.unix_date("end_date")
-    run_up = first - (last - first + 1)
-    stretches = F.sequence(F.shiftright(run_up, STRETCH_BITS), F.shiftright(last, STRETCH_BITS))
-    touched = promotions.where(last >= first).withColumn("stretch", F.explode(stretches))
-
-    periods = {"during": day.between(first, last), "before": day.between(run_up, first - 1)}
-
-    def total(period: str, column: str) -> Column:
-        return or_zero(F.sum(F.when(periods[period], F.col(column))))
-
-    revenues = ((total(p, "gross") - total(p, "discount")).cast(MONEY_TOTAL).alias(f"revenue_{p}") for p in periods)
-    rates = (ratio(total(p, "discount"), total(p, "gross")).alias(f"discount_rate_{p}") for p in periods)
-    met = touched.join(daily, ["store_id", "dept_category", "stretch"], "left")
-    return met.groupBy(*promotions.columns).agg(*revenues, *rates)
+    first, last = F.unix_date("start_date"), F.unix_date("end_date")
+    periods = {"during": (first, last), "before": (first - (last - first + 1), first - 1)}
+    totals = range_totals(promotions.where(last >= first), daily, ["store_id", "dept_category"], "day", periods)
+    revenues = {f"revenue_{p}": (F.col(f"gross_{p}") - F.col(f"discount_{p}")).cast(MONEY_TOTAL) for p in periods}
+    rates = {f"discount_rate_{p}": ratio(f"discount_{p}", f"gross_{p}") for p in periods}
+    return totals.withColumns(revenues | rates).select(*promotions.columns, *revenues, *rates)
 
 
 def shortfall_by_month(snapshots: DataFrame) -> DataFrame:

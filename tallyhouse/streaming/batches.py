@@ -11,13 +11,17 @@ from tallyhouse.sources.warehouse import Run, Warehouse
 
 FILES_PER_BATCH = 1000
 
+# By default Spark ignores a file that was last modified a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 # A batch writes only the rows it changed. After this many, they are folded into their table to keep reads fast.
 BATCHES_PER_COMPACTION = 50
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream under the table's declared schema."""
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(table.ddl).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(folder)
 
 
 def start_merging(

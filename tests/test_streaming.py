@@ -1,6 +1,8 @@
+import os
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,6 +26,11 @@ class Landing:
     def deliver(self, rows):
         rows.coalesce(1).write.mode("append").parquet(self.path)
 
+    def backdate(self):
+        """Make every file look as if it had been written long ago, as a copy that keeps file times would."""
+        for path in Path(self.path).iterdir():
+            os.utime(path, (0, 0))
+
     def stream(self, table):
         return batches.stream_table(self.spark, self.path, table, files_per_batch=1)
 
@@ -64,6 +71,7 @@ def test_order_totals_add_each_batch_once(frame, landing, warehouse, crash_after
     landing.deliver(frame(ddl, (1, 2, 100, 10, NORMAL), (9, 1, 1, 0, NORMAL)))
     assert catch_up() == [(1, 1, 200, 3190), (2, 0, 7, 3007), (3, 0, 7, 3007)]
     landing.deliver(frame(ddl, (1, 10**6, 10**6, 0, NORMAL), (2, 1, 500, 0, CANCELLED)))
+    landing.backdate()
     with crash_after_commit():
         catch_up()
     assert catch_up() == [(1, 2, 10**12 + 200, 10**12 + 3190), (2, 1, 0, 3000), (3, 0, 7, 3007)]
