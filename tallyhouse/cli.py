@@ -65,18 +65,28 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a Parquet batch to a stored table, matching columns by name and filling declared defaults."""
-    Warehouse(spark, args.warehouse).append(_declared_table(args), spark.read.parquet(args.source))
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.append(_named(_stored_tables(warehouse), args.table), spark.read.parquet(args.source))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold a stored table's changes into one folder, and list the folders that it no longer needs."""
+    warehouse = Warehouse(spark, args.warehouse)
+    table = _named(_stored_tables(warehouse), args.table)
+    warehouse.compact(table)
+    print(*warehouse.superseded(table), sep="\n")
 
 
 def diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the rows in which two builds of a table differ."""
-    return table_diff(*(Warehouse(spark, root).read(_declared_table(args)) for root in (args.old, args.warehouse)))
+    builds = (Warehouse(spark, root) for root in (args.old, args.warehouse))
+    return table_diff(*(warehouse.read(_named(_stored_tables(warehouse), args.table)) for warehouse in builds))
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fail unless a stored dataset keeps its keys, rules and relations."""
     warehouse = Warehouse(spark, args.warehouse)
-    require_sound({table: warehouse.read(table) for table in _stored_tables(warehouse, args.dataset)})
+    require_sound({table: warehouse.read(table) for table in DATASETS[args.dataset].tables})
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -85,9 +95,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a Spark SQL query on a stored dataset."""
-    warehouse = Warehouse(spark, args.warehouse)
-    warehouse.register_views(_stored_tables(warehouse, args.dataset))
+    """Run a Spark SQL query on the tables of a warehouse."""
+    Warehouse(spark, args.warehouse).register_views()
     return spark.sql(args.query)
 
 
@@ -106,14 +115,10 @@ def _named(choices: Mapping[str, T], name: str) -> T:
     return choices[name]
 
 
-def _declared_table(args: argparse.Namespace) -> Table:
-    return _named({table.name: table for table in DATASETS[args.dataset].tables}, args.table)
-
-
-def _stored_tables(warehouse: Warehouse, dataset: str) -> list[Table]:
-    stored = [table for table in DATASETS[dataset].tables if warehouse.exists(table)]
+def _stored_tables(warehouse: Warehouse) -> dict[str, Table]:
+    stored = warehouse.tables()
     if not stored:
-        raise SystemExit(f"{warehouse.root} holds no {dataset} tables")
+        raise SystemExit(f"{warehouse.root} holds no tables")
     return stored
 
 
@@ -152,13 +157,14 @@ def _parser() -> argparse.ArgumentParser:
     loading = add(load, has_result=True, dataset=DATASETS)
     loading.add_argument("--source", required=True, help="the folder of the files")
     loading.add_argument("--format", choices=FILE_FORMATS, default="csv")
-    appending = add(append, has_result=False, dataset=DATASETS, table=None)
+    appending = add(append, has_result=False, table=None)
     appending.add_argument("--source", required=True, help="the batch's file or folder")
-    comparing = add(diff, has_result=True, dataset=DATASETS, table=None)
+    add(compact, has_result=False, table=None)
+    comparing = add(diff, has_result=True, table=None)
     comparing.add_argument("--old", required=True, help="the warehouse of the earlier build")
     add(audit, has_result=False, dataset=DATASETS)
     add(report, has_result=True, dataset=DATASETS, name=None)
-    add(sql, has_result=True, dataset=DATASETS, query=None)
+    add(sql, has_result=True, query=None)
     streaming = add(stream, has_result=False, table=STREAMS)
     streaming.add_argument("--landing", required=True, help="the folder in which files arrive")
     streaming.add_argument("--source", help="the feed folder, for the static tables")

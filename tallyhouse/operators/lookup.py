@@ -61,7 +61,7 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     spark = facts.sparkSession
     pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
-    sampled = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+    sampled = facts.select(*keys).sample(fraction=SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
     share = F.col("count") / sampled.agg(F.sum("count")).scalar()
     sized = sampled.where(F.col("count") >= MIN_SAMPLED_ROWS).select(*keys, F.floor(share * pieces).alias("_pieces"))
     hot = sized.where(F.col("_pieces") >= 2).toArrow()

@@ -1 +1,4 @@
-"""The online marketplace: building its tables at any size, settling orders and deriving their fulfilment."""
+"""The online marketplace: building its tables at any size, settling orders and deriving their fulfilment.
+
+The salts, ranges and lists in the draws, in their given order, define the dataset: changing one changes its rows.
+"""

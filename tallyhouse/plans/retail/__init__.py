@@ -1 +1,4 @@
-"""The store chain: building its tables at any size, settling sales and keeping track of stock."""
+"""The store chain: building its tables at any size, settling sales and keeping track of stock.
+
+The salts, ranges and lists in the draws, in their given order, define the dataset: changing one changes its rows.
+"""

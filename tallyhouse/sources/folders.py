@@ -1,12 +1,13 @@
 """Folders on any file system that Spark can reach, through Hadoop's file API."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that can be listed and given marker files. It need not exist yet."""
+    """A folder that can be listed and given small files. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
@@ -27,6 +28,15 @@ class Folder:
         """Create an empty file. Returns False, changing nothing, if the name is taken."""
         return self._files.createNewFile(self._as_path(self._path, name))
 
+    def add_text(self, name: str, text: str) -> None:
+        """Create a small file. A name that is taken is an error."""
+        with closing(self._files.create(self._as_path(self._path, name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._as_path(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
+
 
 class TemporaryFolder(Folder):
     """A folder with a fresh name under ``parent``, removed at the latest when the Spark application ends."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,6 +82,16 @@ class Table:
         fields = [replace(field, type=sql_type) if field.name in columns else field for field in self.fields]
         return Table(self.name, *fields, key=self.key, partition_by=self.partition_by)
 
+    def to_json(self) -> str:
+        fields = [asdict(field) for field in self.fields]
+        declaration = {"name": self.name, "fields": fields, "key": self.key, "partition_by": self.partition_by}
+        return json.dumps(declaration, ensure_ascii=False, default=list)
+
+    @staticmethod
+    def from_json(text: str) -> Table:
+        declaration = json.loads(text)
+        return Table(declaration.pop("name"), *(Field(**field) for field in declaration.pop("fields")), **declaration)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         return spark.range(0).selectExpr(*(f"CAST(NULL AS {f.type}) AS `{f.name}`" for f in self.fields))
 

@@ -16,10 +16,10 @@ A warehouse takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +30,9 @@ from tallyhouse.sources.table import Table
 
 RUN_FOLDER = re.compile(r"\d{8}\.(replace|append|upsert)")
 
+# Each folder of rows also holds its table's declaration, so a warehouse can be read without knowing its jobs.
+DECLARATION = "_table.json"
+
 
 class Warehouse:
     """The tables under ``root``. Without a root they last only as long as the Spark application."""
@@ -91,30 +94,39 @@ class Warehouse:
             rows = apply_changes(rows, batches, table.key) if upserts else reduce(DataFrame.union, batches, rows)
         return rows
 
-    def register_views(self, tables: Iterable[Table]) -> None:
-        """Make tables available to ``spark.sql`` under their names."""
-        for table in tables:
-            self.read(table).createOrReplaceTempView(table.name)
+    def tables(self) -> dict[str, Table]:
+        """The committed tables by name, as they were declared when they were last written."""
+        latest = (self._live_folders(name)[-1:] for name in Folder(self.spark, self.root).names())
+        declared = (Table.from_json(Folder(self.spark, path).read_text(DECLARATION)) for path in chain(*latest))
+        return {table.name: table for table in declared}
+
+    def register_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name, table in self.tables().items():
+            self.read(table).createOrReplaceTempView(name)
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table, oldest first."""
+        return self._live_folders(table.name)
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of replaced versions and of stopped runs that precede the table's last change."""
+        live = self.folders(table)
+        paths = (f"{self.root}/{table.name}/{name}" for name in self._folder_names(table.name))
+        return [path for path in paths if live and path < live[-1] and path not in live]
+
+    def _live_folders(self, table_name: str) -> list[str]:
         live = []
-        for name in reversed(self._folder_names(table)):
+        for name in reversed(self._folder_names(table_name)):
             number, action = name.split(".")
             if self._runs.contains(f"{number}.committed"):
-                live.insert(0, f"{self.root}/{table.name}/{name}")
+                live.insert(0, f"{self.root}/{table_name}/{name}")
                 if action == "replace":
                     break
         return live
 
-    def superseded(self, table: Table) -> list[str]:
-        """The folders of replaced versions and of stopped runs that precede the table's last change."""
-        live = self.folders(table)
-        paths = (f"{self.root}/{table.name}/{name}" for name in self._folder_names(table))
-        return [path for path in paths if live and path < live[-1] and path not in live]
-
-    def _folder_names(self, table: Table) -> list[str]:
-        names = Folder(self.spark, f"{self.root}/{table.name}").names()
+    def _folder_names(self, table_name: str) -> list[str]:
+        names = Folder(self.spark, f"{self.root}/{table_name}").names()
         return [name for name in names if RUN_FOLDER.fullmatch(name)]
 
 
@@ -144,6 +156,7 @@ class Run:
             # Gathers each partition into few files, yet lets Spark split one that is too large for a task.
             rows = rows.hint("rebalance", *table.partition_by)
         rows.write.parquet(path, partitionBy=table.partition_by or None)
+        Folder(self.spark, path).add_text(DECLARATION, table.to_json())
         return path
 
 

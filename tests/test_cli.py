@@ -4,7 +4,8 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.plans.registry import feed_jobs
-from tallyhouse.sources.schemas import clinic, feed, retail
+from tallyhouse.sources.schemas import clinic, feed, retail, video
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.tables import LATEST_RATINGS
 from tests.support import feed_folder
 
@@ -32,7 +33,8 @@ def test_a_job_writes_its_table_and_exports_its_result(spark, warehouse, tmp_pat
         (["run", "no_such_job", "--source", "."], "unknown name"),
         (["run", "unsold_products", "--source", "."], "writes no tables"),
         (["build", "retail", "--size", "orders=5"], "unknown name"),
-        (["sql", "clinic", "SELECT 1"], "holds no clinic tables"),
+        (["sql", "SELECT * FROM no_such_table"], "cannot be found"),
+        (["compact", "doctors"], "holds no tables"),
         (["report", "clinic", "top_medication"], "no committed table"),
         (["stream", "order_totals", "--landing", "."], "needs --source"),
     ],
@@ -53,18 +55,21 @@ def test_csv_files_are_loaded_audited_and_asked(warehouse, tmp_path, capsys):
     main(["load", "clinic", "--source", str(tmp_path), *stored])
     main(["report", "clinic", "unbooked_doctors", *stored])
     assert "이두리" in capsys.readouterr().out
-    main(["sql", "clinic", "SELECT doctor_name || dept_name FROM doctors JOIN departments USING (dept_id)", *stored])
+    main(["sql", "SELECT doctor_name || dept_name FROM doctors JOIN departments USING (dept_id)", *stored])
     assert "김하나내과" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="parents are missing"):
         main(["audit", "clinic", *stored])
 
 
-def test_appended_batches_show_up_in_a_diff(frame, tmp_path, capsys):
+def test_appended_batches_survive_compaction_and_show_up_in_a_diff(spark, frame, tmp_path, capsys):
     batch, old, new = (str(tmp_path / name) for name in ("batch", "old", "new"))
     frame("genre_name string, genre_id string", ("noir", "7")).write.parquet(batch)
     for root in (old, new, new):
-        main(["append", "video", "genres", "--source", batch, "--warehouse", root])
-    main(["diff", "video", "genres", "--old", old, "--warehouse", new])
+        Warehouse(spark, root).create(video.GENRES)
+        main(["append", "genres", "--source", batch, "--warehouse", root])
+    main(["compact", "genres", "--warehouse", new])
+    assert len(capsys.readouterr().out.split()) == 3
+    main(["diff", "genres", "--old", old, "--warehouse", new])
     assert "|7|noir|1|2|" in capsys.readouterr().out.replace(" ", "")
 
 

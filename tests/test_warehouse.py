@@ -48,6 +48,17 @@ def test_nothing_is_deleted_and_superseded_folders_are_listed(frame, warehouse):
     assert Path(first).exists() and foreign.exists()
 
 
+def test_a_warehouse_knows_the_declarations_of_its_committed_tables(spark, warehouse):
+    graded = NOTES.extended(optional("grade", "string", width=2, values=["상", "하"], parent="grades"))
+    warehouse.create(graded)
+    Path(warehouse.root, "README").write_text("made up for the test")
+    with pytest.raises(InterruptedError), warehouse.run() as run:
+        run.replace(PRICES, PRICES.empty(spark))
+        raise InterruptedError
+    (found,) = Warehouse(spark, warehouse.root).tables().values()
+    assert vars(found) == vars(graded)
+
+
 def test_a_second_writer_stops_the_first_from_publishing(spark, frame, warehouse):
     with pytest.raises(RuntimeError, match="another writer"), warehouse.run() as run:
         run.replace(PRICES, frame("id int, won int", (1, 10)))
@@ -101,7 +112,7 @@ def test_an_append_after_an_upsert_keeps_every_row(frame, warehouse):
 def test_sql_reads_only_the_partitions_it_needs(spark, frame, warehouse):
     daily = Table("daily", required("day", "date"), required("n", "int"), partition_by=["day"])
     warehouse.replace(daily, frame("day date, n int", (date(2024, 1, 1), 1), (date(2024, 1, 2), 2)))
-    warehouse.register_views([daily])
+    warehouse.register_views()
     second = spark.sql("SELECT * FROM daily WHERE day = DATE '2024-01-02'")
     assert "PartitionFilters: [isnotnull(day" in plan_of(second)
     assert rows_of(second) == [(date(2024, 1, 2), 2)]
