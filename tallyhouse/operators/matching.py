@@ -33,6 +33,6 @@ def not_in(rows: DataFrame, column: str, values: DataFrame, *, spread_by: str) -
     if listed == 0:
         return rows
     if known < listed:
-        return rows.limit(0)
+        return rows.where(F.lit(False))
     absent = lookup(rows.where(F.isnotnull(column)), values.distinct(), column, "left_anti", spread_by=spread_by)
     return absent.select(*rows.columns)

@@ -35,7 +35,7 @@ def key_findings(dataset: Dataset) -> DataFrame:
     )
     suspects = {row.name for row in crowded.distinct().collect()}
     return union_all(
-        duplicate_keys(rows if table.name in suspects else rows.limit(0), table.key)
+        duplicate_keys(rows.where(F.lit(table.name in suspects)), table.key)
         .select(F.lit(table.name), "*")
         .toDF("table_name", "key_value", "row_count")
         for table, rows in dataset.items()

@@ -21,6 +21,9 @@ from tallyhouse.sources.scratch import materialize
 # A feature is kept only if its effect is this many standard errors from zero; a weaker one would fit noise.
 MIN_Z_SCORE = 3.0
 
+# Beyond this, an effect's digits depend only on the order in which tasks finished.
+DECIMALS = 6
+
 # Keeps every predicted probability strictly between 0 and 1.
 MAX_LOG_ODDS = 30.0
 
@@ -81,6 +84,7 @@ def _significant_effects(cells: DataFrame, features: list[str], trials: int) ->
         fitted = regression.setRegParam(1 / trials).fit(vectors)
         significant = [name for name, z in zip(features, fitted.summary.tValues) if abs(z) >= MIN_Z_SCORE]
         if significant == features:
-            return fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist()))
+            intercept, *effects = (round(float(value), DECIMALS) for value in (fitted.intercept, *fitted.coefficients))
+            return intercept, dict(zip(features, effects))
         features = significant
     return 0.0, {}

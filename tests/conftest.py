@@ -15,7 +15,7 @@ def spark() -> Iterator[SparkSession]:
     options = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
     }
     session = start_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")

@@ -63,7 +63,7 @@ def test_held_out_labels_do_not_reach_the_model(spark):
     sessions = read_table(spark, feed_folder("sf0.01"), feed.WEB_SESSIONS).where("did_order IN (0, 1)")
     flipped = sessions.withColumn("did_order", F.expr("IF(session_id % 5 = 0, 1 - did_order, did_order)"))
     first, second = (rows_of(risks.conversion_chances(s), "session_id", "probability") for s in (sessions, flipped))
-    assert dict(first) == pytest.approx(dict(second), rel=1e-12)
+    assert first == second
 
 
 def test_a_planted_effect_is_found_and_noise_is_dropped(spark):

@@ -46,3 +46,12 @@ def test_filters_reach_the_scan(plan, job, pushed):
 )
 def test_number_of_shuffles(plan, job, shuffles):
     assert plan(job).count("Exchange hashpartitioning") == shuffles
+
+
+@pytest.mark.parametrize(
+    ("job", "facts"),
+    [("geographic_rollup", "store_sales"), ("grade_contribution", "store_sales"), ("cart_abandonment", "web_sessions")],
+)
+def test_a_total_for_shares_does_not_scan_the_facts_again(spark, job, facts):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}):
+        assert plan_of(feed_jobs()[job](spark, feed_folder("sf0.001"))).count(f"{facts}.parquet") == 1
