@@ -33,6 +33,8 @@ INDEPENDENT_TABLES = {
 
 def build_retail(warehouse: Warehouse, size: RetailSize) -> None:
     """Write the fourteen tables, audit their keys, rules and relations, and publish them together."""
+    if min(size.members, size.districts, size.stores, size.departments, size.tenants, size.employees) < 1:
+        raise ValueError("only sales, products and promotions may number 0")
     with scratch_scope(), warehouse.run() as run:
         independent = (partial(_write_independent, run, size, table) for table in INDEPENDENT_TABLES)
         concurrently(run.spark, partial(_write_trade, run, size), *independent)

@@ -85,10 +85,10 @@ def merge_stock(warehouse: Warehouse, snapshots: DataFrame) -> None:
     Only counts that are newer than the stored ones are written, so batches may come in any order or again.
     """
     warehouse.create(CURRENT_STOCK)
-    with scratch_scope():
+    with scratch_scope(), warehouse.run() as run:
         latest = materialize(latest_per_key(snapshots, CURRENT_STOCK.key, RECENCY))
         news = newer_rows(latest, warehouse.read(CURRENT_STOCK), CURRENT_STOCK.key, RECENCY)
-        warehouse.upsert(CURRENT_STOCK, news.withColumn("at_risk", F.col("on_hand_qty") < F.col("safety_qty")))
+        run.upsert(CURRENT_STOCK, news.withColumn("at_risk", F.col("on_hand_qty") < F.col("safety_qty")))
 
 
 def build_stock_snapshots(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

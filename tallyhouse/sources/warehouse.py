@@ -1,7 +1,7 @@
 """A folder of Parquet tables that changes only by whole, committed runs.
 
-Spark's overwrite mode deletes a table before it writes the new one, so a job that stops leaves nothing
-behind, and a job cannot read the table it replaces. Here every run writes new folders instead::
+Spark's overwrite mode deletes a table before it writes the new one, so a job that stops leaves no table
+at all, and a job cannot read the table it replaces. Here every run writes new folders instead::
 
     <root>/orders/00000007.replace/     all rows of the table
     <root>/orders/00000008.append/      rows to add
@@ -45,9 +45,11 @@ class Warehouse:
 
     @contextmanager
     def run(self) -> Iterator[Run]:
-        """Write and check any number of tables; they are published together if the block ends normally."""
-        number = self._last_run or max((int(name.split(".")[0]) for name in self._runs.names()), default=0)
-        number += 1
+        """Write and check any number of tables; they are published together if the block ends normally.
+
+        Read a table that is to be changed inside the block, so that another writer's change cannot slip in between.
+        """
+        number = (self._last_run or self._last_started()) + 1
         while not self._runs.add_marker(f"{number:08d}.started"):
             number += 1
         self._last_run = number
@@ -78,7 +80,8 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Fold the table's appends and upserts into one folder, in key order so that a key range is cheap to read."""
-        self.replace(table, self.read(table).orderBy(*table.key))
+        with self.run() as run:
+            run.replace(table, self.read(table).orderBy(*table.key))
 
     def exists(self, table: Table) -> bool:
         return bool(self.folders(table))
@@ -115,6 +118,10 @@ class Warehouse:
         paths = (f"{self.root}/{table.name}/{name}" for name in self._folder_names(table.name))
         return [path for path in paths if live and path < live[-1] and path not in live]
 
+    def _last_started(self) -> int:
+        markers = (name for name in self._runs.names() if name.endswith(".started"))
+        return max((int(name.removesuffix(".started")) for name in markers), default=0)
+
     def _live_folders(self, table_name: str) -> list[str]:
         live = []
         for name in reversed(self._folder_names(table_name)):

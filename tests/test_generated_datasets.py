@@ -1,5 +1,6 @@
 """The generated datasets are reproducible, and the reports find the patterns that were built into them."""
 
+import zlib
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
@@ -14,6 +15,7 @@ from tallyhouse.plans.marketplace.settlement import order_mismatches
 from tallyhouse.plans.marketplace.size import MarketplaceSize
 from tallyhouse.plans.reports.relational import MARKETPLACE_REPORTS, RETAIL_REPORTS
 from tallyhouse.plans.retail.dataset import build_retail
+from tallyhouse.plans.retail.geography import CAPITAL_AREA
 from tallyhouse.plans.retail.people import SALARIES
 from tallyhouse.plans.retail.settlement import sale_mismatches
 from tallyhouse.plans.retail.size import RetailSize
@@ -75,6 +77,20 @@ def test_a_chain_rebuilt_with_other_plans_is_identical(spark, chain_warehouse, c
     assert [name for name, rows in rebuilt.items() if rows != chain[name]] == []
 
 
+def test_the_generated_rows_stay_the_same_from_release_to_release(market, chain):
+    def checksum(rows, tables):
+        return zlib.crc32(repr([[tuple(map(str, row)) for row in rows[table.name]] for table in tables]).encode())
+
+    assert (checksum(market, marketplace.TABLES), checksum(chain, retail.TABLES)) == (1216842549, 1349133689)
+
+
+def test_sizes_that_leave_rows_without_a_parent_are_refused(warehouse):
+    with pytest.raises(ValueError):
+        build_marketplace(warehouse, MarketplaceSize(products=0))
+    with pytest.raises(ValueError):
+        build_retail(warehouse, RetailSize(stores=0))
+
+
 def test_headers_equal_their_lines(market_warehouse, chain_warehouse):
     assert order_mismatches(*map(market_warehouse.read, (marketplace.ORDERS, marketplace.ORDER_ITEMS))).count() == 0
     assert sale_mismatches(*map(chain_warehouse.read, (retail.SALES, retail.SALE_ITEMS))).count() == 0
@@ -125,6 +141,19 @@ def test_the_chain_is_consistent_from_floors_down_to_lines(chain):
     assert all(products[line.product_id].tenant_id == sales[line.sale_id].tenant_id for line in chain["sale_items"])
 
 
+def test_districts_stores_and_tenants_follow_their_draws(chain):
+    for key, region, _, _ in chain["districts"]:
+        in_capital = draw("dist_reg", key, 100) < 55
+        assert region == (CAPITAL_AREA[draw("dist_cap", key, 3)] if in_capital else 1 + draw("dist_all", key, 17))
+    for store in chain["stores"]:
+        assert store.district_id == 1 + draw("store_dist", store.store_id, 60)
+        assert (store.store_format == "지역점") == (draw("store_fmt", store.store_id, 100) >= 50)
+    luxury = {row.department_id for row in chain["departments"] if row.dept_category == "LUXURY"}
+    for tenant in chain["tenants"]:
+        limit = 70 if tenant.department_id in luxury else 35
+        assert (tenant.brand_tier == "명품") == (draw("tn_tier", tenant.tenant_id, 100) < limit)
+
+
 def test_employees_and_promotions_follow_their_draws(chain):
     for employee in chain["employees"]:
         low, count, step = SALARIES[employee.role]
