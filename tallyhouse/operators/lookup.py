@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_names
@@ -53,6 +53,14 @@ def lookup(
     return salted.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
 
+def spread_of_copies(*columns: str) -> Column:
+    """A ``spread_by`` for rows that may be exact copies, which differ only in the task that reads them.
+
+    A retried task reads the same rows, so each keeps its value.
+    """
+    return F.xxhash64(F.spark_partition_id(), *columns)
+
+
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would unbalance a shuffle, null included, with the ``_pieces`` to cut each into; or None.
 

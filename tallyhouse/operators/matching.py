@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import as_names
+from tallyhouse.functions.columns import ColumnOrName, as_names
 from tallyhouse.operators.lookup import lookup
 
 
@@ -21,7 +21,7 @@ def without_match(entities: DataFrame, facts: DataFrame, on: str | Sequence[str]
     return entities.join(facts.select(*keys).distinct(), keys, "left_anti")
 
 
-def not_in(rows: DataFrame, column: str, values: DataFrame, *, spread_by: str) -> DataFrame:
+def not_in(rows: DataFrame, column: str, values: DataFrame, *, spread_by: ColumnOrName) -> DataFrame:
     """The rows whose ``column`` is provably not among ``values``, as SQL's ``NOT IN`` finds them.
 
     ``values`` has one column. If it is empty, every row is kept; if it holds a null, none is; otherwise a

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_match
 from tallyhouse.functions.rules import Rule, not_null
 from tallyhouse.operators.audit import duplicate_keys
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.sources.scratch import materialize
 
 DUPLICATE_KEY = "duplicate_key"
@@ -51,8 +51,7 @@ def screen(rows: DataFrame, key: Sequence[str], rules: Sequence[Rule]) -> Screen
     if contested.isEmpty():
         return Screened(valid, invalid)
 
-    # Exact copies differ only in where they were read, so that takes part in spreading a hot key.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    spread = spread_of_copies(*rows.columns)
     sole = lookup(valid, contested, key, "left_anti", spread_by=spread)
     rivals = materialize(count_copies(lookup(valid, contested, key, "left_semi", spread_by=spread)))
     winners = rivals.groupBy(*key).agg(F.min(F.struct(*rows.columns)).alias("_row")).select("_row.*")

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.operators.compare import with_shares
+from tallyhouse.operators.lookup import spread_of_copies
 from tallyhouse.operators.matching import not_in
 from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.trends import seasonality
 from tallyhouse.sources.files import read_table, read_tables
 from tallyhouse.sources.schemas import feed
-from tallyhouse.sources.scratch import materialize
 
 
 def funnel_counts(sessions: DataFrame, *by: str) -> DataFrame:
@@ -74,9 +74,11 @@ def sessions_of_non_buyers(spark: SparkSession, source: str) -> DataFrame:
     A single guest sale proves nobody absent from the store list, since the guest could have been anyone.
     """
     sessions, orders, sales = read_tables(spark, source, feed.WEB_SESSIONS, feed.WEB_ORDERS, feed.STORE_SALES)
-    visitors = materialize(sessions.select("session_id", "customer_id").distinct())
+    visitors, spread = sessions.select("session_id", "customer_id"), spread_of_copies("session_id")
     buyer_lists = {"web": orders.select("customer_id"), "store": sales.select("member_id")}
-    return union_all(
-        not_in(visitors, "customer_id", buyers, spread_by="session_id").select(F.lit(name).alias("buyer_list"), "*")
+    absent = union_all(
+        not_in(visitors, "customer_id", buyers, spread_by=spread).select(F.lit(name).alias("buyer_list"), "*")
         for name, buyers in buyer_lists.items()
     )
+    # Copies of a session qualify alike, so only those in the result need to be merged.
+    return absent.distinct()
