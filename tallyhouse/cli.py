@@ -123,7 +123,9 @@ def _stored_tables(warehouse: Warehouse) -> dict[str, Table]:
 
 
 def _setting(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
     return name, value
 
 

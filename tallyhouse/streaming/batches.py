@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Run, Warehouse
 
@@ -36,7 +37,7 @@ def start_merging(
     After a crash Spark hands over the last batch again, under the same id, and ``merge`` must not count it twice.
 
     With an ``interval`` such as "1 minute" the stream runs until it is stopped. Without one it ends when it has
-    caught up, which suits a scheduled job. Its checkpoint lies in the warehouse, and belongs with the tables.
+    caught up, which suits a scheduled job. Its checkpoint lies in the warehouse, under the first table's name.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +51,16 @@ def start_merging(
         warehouse.create(table)
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{tables[0].name}")
+    return writer.start(checkpointLocation=_checkpoint(warehouse, tables[0]).path)
+
+
+def has_started(warehouse: Warehouse, table: Table) -> bool:
+    """Whether the table's stream has a checkpoint. Without one it reads its source from the beginning."""
+    return bool(_checkpoint(warehouse, table).names())
+
+
+def _checkpoint(warehouse: Warehouse, table: Table) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/_streams/{table.name}")
 
 
 @contextmanager

@@ -20,7 +20,7 @@ from tallyhouse.plans.reports.traffic import funnel_counts
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL
 from tallyhouse.sources.table import Table, optional, required
 from tallyhouse.sources.warehouse import Run, Warehouse
-from tallyhouse.streaming.batches import cached, start_merging
+from tallyhouse.streaming.batches import cached, has_started, start_merging
 
 ORDER_TOTALS = SETTLED_ORDERS.extended(
     required("line_count", "bigint"), required("last_batch", "bigint"), name="order_totals"
@@ -85,7 +85,7 @@ def keep_order_totals(
             }
             run.upsert(ORDER_TOTALS, post_totals(pending.withColumns(totals)))
 
-    if not warehouse.exists(ORDER_TOTALS):
+    if not has_started(warehouse, ORDER_TOTALS):
         warehouse.replace(ORDER_TOTALS, orders.withColumns({"line_count": F.lit(0), "last_batch": F.lit(-1)}))
     return start_merging(lines, warehouse, [ORDER_TOTALS], merge, interval)
 

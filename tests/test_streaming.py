@@ -1,4 +1,5 @@
 import os
+import shutil
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -13,8 +14,10 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import batches, tables
 from tests.support import rows_of
 
+LINES = "order_id bigint, quantity int, unit_price int, item_discount int, item_status string"
 VIEWINGS = "watch_id bigint, user_id bigint, content_id bigint, watch_date date, score int"
 OLD, NEW = datetime(2020, 1, 1, 23, 59), datetime(2025, 1, 1)
+ENTERED_ORDER = (1, OLD, "", "", "", 7, 0, 3000, 3007, None, None)
 
 
 class Landing:
@@ -60,23 +63,34 @@ def crash_after_commit(warehouse, monkeypatch):
 
 
 def test_order_totals_add_each_batch_once(frame, landing, warehouse, crash_after_commit):
-    ddl = "order_id bigint, quantity int, unit_price int, item_discount int, item_status string"
-    stored = (1, OLD, "", "", "", 7, 0, 3000, 3007, None, None)
-    orders = frame(feed.WEB_ORDERS.ddl, *((key, *stored) for key in (1, 2, 3)))
+    orders = frame(feed.WEB_ORDERS.ddl, *((key, *ENTERED_ORDER) for key in (1, 2, 3)))
 
     def catch_up():
         tables.keep_order_totals(landing.stream(feed.ORDER_ITEMS), orders, warehouse).awaitTermination()
         return rows_of(warehouse.read(tables.ORDER_TOTALS), "order_id", "line_count", "items_amount", "total_amount")
 
-    landing.deliver(frame(ddl, (1, 2, 100, 10, NORMAL), (9, 1, 1, 0, NORMAL)))
+    landing.deliver(frame(LINES, (1, 2, 100, 10, NORMAL), (9, 1, 1, 0, NORMAL)))
     assert catch_up() == [(1, 1, 200, 3190), (2, 0, 7, 3007), (3, 0, 7, 3007)]
-    landing.deliver(frame(ddl, (1, 10**6, 10**6, 0, NORMAL), (2, 1, 500, 0, CANCELLED)))
+    landing.deliver(frame(LINES, (1, 10**6, 10**6, 0, NORMAL), (2, 1, 500, 0, CANCELLED)))
     landing.backdate()
     with crash_after_commit():
         catch_up()
     assert catch_up() == [(1, 2, 10**12 + 200, 10**12 + 3190), (2, 1, 0, 3000), (3, 0, 7, 3007)]
 
 
+def test_order_totals_start_over_when_restored_without_their_checkpoint(spark, frame, landing, warehouse, tmp_path):
+    orders = frame(feed.WEB_ORDERS.ddl, (1, *ENTERED_ORDER))
+
+    def add_line(to):
+        landing.deliver(frame(LINES, (1, 1, 100, 0, NORMAL)))
+        tables.keep_order_totals(landing.stream(feed.ORDER_ITEMS), orders, to).awaitTermination()
+        return rows_of(to.read(tables.ORDER_TOTALS), "line_count", "items_amount")
+
+    assert add_line(warehouse) == [(1, 100)]
+    restored = shutil.copytree(warehouse.root, tmp_path / "restored", ignore=shutil.ignore_patterns("_streams"))
+    assert add_line(Warehouse(spark, str(restored))) == [(2, 200)]
+
+
 def test_a_session_counts_once_despite_late_copies_and_a_replay(frame, landing, warehouse, crash_after_commit):
     def catch_up():
         tables.keep_daily_funnel(landing.stream(feed.WEB_SESSIONS), warehouse).awaitTermination()
