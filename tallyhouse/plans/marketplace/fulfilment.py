@@ -81,24 +81,30 @@ def shipments(orders: DataFrame) -> DataFrame:
     return timed.withColumn("delivered_at", F.when(F.col("status") == labels.DELIVERED, arrival))
 
 
-def returns(lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def returns(
+    lines: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    rates: Mapping[int, int] = RETURNS_PER_MILLE,
+    usual_rate: int = USUAL_RETURNS_PER_MILLE,
+) -> DataFrame:
     """A request for every cancelled or returned line, and for a share of normal lines that varies by category.
 
-    A line needs its order, its product, and the product's category and parent category.
+    ``rates`` are per thousand lines, by root category. A line needs its order, its product, and the product's
+    category and parent category.
     """
     draws, status = Draws("order_item_id"), F.col("item_status")
     sent_back = status.isin(labels.CANCELLED, labels.RETURNED)
     # Most lines are out even at the highest rate, and are dropped before the joins.
-    highest_rate = max(USUAL_RETURNS_PER_MILLE, *RETURNS_PER_MILLE.values())
+    highest_rate = max([usual_rate, *rates.values()])
     candidates = lines.where(sent_back | ((status == labels.NORMAL) & draws.chance("rflag", highest_rate, PER_MILLE)))
     candidates = candidates.select(
         "order_item_id", "order_id", "product_id", "item_status", line_revenue().alias("refund_amount")
     )
     roots = product_roots(products, categories, "inner")
     rooted = lookup(candidates, roots, "product_id", spread_by="order_item_id")
-    chosen = stratified_sample(
-        rooted, "order_item_id", "rflag", "root_id", RETURNS_PER_MILLE, USUAL_RETURNS_PER_MILLE, keep=sent_back
-    )
+    chosen = stratified_sample(rooted, "order_item_id", "rflag", "root_id", rates, usual_rate, keep=sent_back)
     order_times = orders.select("order_id", "ordered_at")
     dated = lookup(chosen, order_times, "order_id", spread_by="order_item_id", origin=candidates)
     numbered = dense_ids(dated.select("order_item_id", "ordered_at", "refund_amount"), ["order_item_id"], "return_id")
@@ -112,13 +118,13 @@ def returns(lines: DataFrame, orders: DataFrame, products: DataFrame, categories
     )
 
 
-def reviews(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Reviews for a share of the normal lines: 1 to 3 stars after a slow delivery, otherwise 4 or 5.
+def reviews(lines: DataFrame, orders: DataFrame, percent: int = REVIEWED_PERCENT) -> DataFrame:
+    """Reviews for ``percent`` of the normal lines: 1 to 3 stars after a slow delivery, otherwise 4 or 5.
 
     ``orders`` carry ``delay_days``, which is null for an order that was not shipped.
     """
     normal = lines.where(F.col("item_status") == labels.NORMAL).select("order_item_id", "order_id", "product_id")
-    reviewed = keyed_sample(normal, "order_item_id", "rvflag", REVIEWED_PERCENT).drop("bucket")
+    reviewed = keyed_sample(normal, "order_item_id", "rvflag", percent).drop("bucket")
     deliveries = orders.select("order_id", "customer_id", "ordered_at", "delay_days")
     delivered = lookup(reviewed, deliveries, "order_id", spread_by="order_item_id").drop("order_id")
     draws, slow = Draws("order_item_id"), F.col("delay_days") >= SLOW_DELIVERY_DAYS
@@ -133,11 +139,11 @@ def reviews(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def redemptions(orders: DataFrame) -> DataFrame:
-    """Coupon uses for a share of the discounted orders that stand, covering half to all of the discount."""
+def redemptions(orders: DataFrame, percent: int = COUPON_PERCENT) -> DataFrame:
+    """Coupon uses for ``percent`` of the discounted orders that stand, covering half to all of the discount."""
     discounted = orders.where((F.col("discount_amount") > 0) & (F.col("order_status") != labels.CANCELLED))
     discounted = discounted.select("order_id", "customer_id", "ordered_at", "discount_amount")
-    redeemed = keyed_sample(discounted, "order_id", "crflag", COUPON_PERCENT).drop("bucket")
+    redeemed = keyed_sample(discounted, "order_id", "crflag", percent).drop("bucket")
     draws = Draws("order_id")
     covered = percent_of("discount_amount", draws.number("crval", 50, 51))
     return dense_ids(redeemed, ["order_id"], "redemption_id").select(

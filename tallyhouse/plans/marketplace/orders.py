@@ -1,5 +1,7 @@
 """Order headers and their lines, before prices are corrected and totals are posted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,13 +59,13 @@ def with_drawn_product(lines: DataFrame, products: DataFrame, draws: Draws, salt
     return drawn.join(catalog, "position").drop("position")
 
 
-def order_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One to five lines per order, numbered without gaps by order and ``slot``, not yet priced or discounted.
+def order_lines(orders: DataFrame, products: DataFrame, slot_percents: Sequence[int] = SLOT_PERCENTS) -> DataFrame:
+    """A line per ``slot`` that an order fills, numbered without gaps, with a placeholder price and no discount.
 
     A line gets all the given columns of its order and its product, so that later steps need not join them again.
     """
     draws = Draws("order_id", "slot")
-    filled = with_drawn_product(fan_out_slots(orders, "order_id", "oislot", SLOT_PERCENTS), products, draws, "oiprod")
+    filled = with_drawn_product(fan_out_slots(orders, "order_id", "oislot", slot_percents), products, draws, "oiprod")
     return dense_ids(filled, ["order_id", "slot"], "order_item_id").withColumns(
         {
             "quantity": draws.number("oiqty", 1, 3),

@@ -1,5 +1,7 @@
 """Web sessions, carts and cart lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,10 +71,10 @@ def carts(spark: SparkSession, size: MarketplaceSize) -> DataFrame:
     )
 
 
-def cart_lines(carts: DataFrame, products: DataFrame) -> DataFrame:
-    """One to four lines per cart, numbered without gaps by cart and ``slot``."""
+def cart_lines(carts: DataFrame, products: DataFrame, slot_percents: Sequence[int] = CART_SLOT_PERCENTS) -> DataFrame:
+    """A line per ``slot`` that a cart fills, numbered without gaps by cart and slot."""
     opened = carts.select("cart_id", F.col("created_at").alias("added_at"))
-    slots, draws = fan_out_slots(opened, "cart_id", "cislot", CART_SLOT_PERCENTS), Draws("cart_id", "slot")
+    slots, draws = fan_out_slots(opened, "cart_id", "cislot", slot_percents), Draws("cart_id", "slot")
     filled = with_drawn_product(slots, products.select("product_id"), draws, "ciprod")
     return dense_ids(filled, ["cart_id", "slot"], "cart_item_id").withColumn("quantity", draws.number("ciqty", 1, 3))
 

@@ -8,13 +8,14 @@ from functools import partial
 import pytest
 
 from tallyhouse import labels
+from tallyhouse.operators.audit import AuditError
 from tallyhouse.plans.marketplace.catalog import BOOKS_ROOT, ELECTRONICS_ROOT, FASHION_ROOT, REGIONS
 from tallyhouse.plans.marketplace.dataset import build_marketplace
 from tallyhouse.plans.marketplace.fulfilment import SLOW_CARRIER, SLOW_REGIONS
 from tallyhouse.plans.marketplace.settlement import order_mismatches
 from tallyhouse.plans.marketplace.size import MarketplaceSize
 from tallyhouse.plans.reports.relational import MARKETPLACE_REPORTS, RETAIL_REPORTS
-from tallyhouse.plans.retail.dataset import build_retail
+from tallyhouse.plans.retail.dataset import INDEPENDENT_TABLES, build_retail
 from tallyhouse.plans.retail.geography import CAPITAL_AREA
 from tallyhouse.plans.retail.people import SALARIES
 from tallyhouse.plans.retail.settlement import sale_mismatches
@@ -84,6 +85,13 @@ def test_the_generated_rows_stay_the_same_from_release_to_release(market, chain)
     assert (checksum(market, marketplace.TABLES), checksum(chain, retail.TABLES)) == (1216842549, 1349133689)
 
 
+def test_a_faulty_rebuild_is_not_published(chain_warehouse, monkeypatch):
+    monkeypatch.setitem(INDEPENDENT_TABLES, retail.MEMBERS, lambda spark, _: retail.MEMBERS.empty(spark))
+    with pytest.raises(AuditError, match="parents are missing"):
+        build_retail(chain_warehouse, RetailSize(sales=10, products=10))
+    assert chain_warehouse.read(retail.SALES).count() == RETAIL_SIZE.sales
+
+
 def test_sizes_that_leave_rows_without_a_parent_are_refused(warehouse):
     with pytest.raises(ValueError):
         build_marketplace(warehouse, MarketplaceSize(products=0))

@@ -8,7 +8,7 @@ from tallyhouse.labels import CANCELLED, DELIVERED, IN_TRANSIT, NORMAL, RETURNED
 from tallyhouse.operators.audit import AuditError, table_diff
 from tallyhouse.plans.marketplace import settlement
 from tallyhouse.plans.marketplace.catalog import backfill_product_cost
-from tallyhouse.plans.marketplace.fulfilment import reviews, shipments
+from tallyhouse.plans.marketplace.fulfilment import returns, reviews, shipments
 from tallyhouse.plans.retail.sales import AMOUNTS, sale_lines
 from tallyhouse.plans.retail.settlement import SETTLED_SALES, reconcile_sales, reconcile_store_sales
 from tallyhouse.sources.files import read_table
@@ -74,6 +74,17 @@ def test_only_slow_deliveries_are_rated_low(frame):
     assert set(rows_of(rated, "customer_id", "rating")) == {(0, 4), (0, 5), (1, 4), (1, 5), (2, 1), (2, 2), (2, 3)}
 
 
+def test_returns_follow_the_given_rates_and_need_every_parent(frame):
+    categories = frame("category_id int, parent_id int", (1, None), (2, 1), (3, 2), (4, 99))
+    products = frame("product_id int, category_id int", (2, 2), (3, 3), (4, 4))
+    orders = frame("order_id int, ordered_at timestamp_ntz", (1, datetime(2024, 1, 1)))
+    cases = [(1, 3, NORMAL), (1, 2, NORMAL), (1, 2, RETURNED), (1, 4, RETURNED), (9, 3, RETURNED), (1, 3, "other")]
+    rows = ((order, 2, 100, 10, status, key, product) for key, (order, product, status) in enumerate(cases))
+    lines = frame(f"{LINES}, order_item_id int, product_id int", *rows)
+    requests = returns(lines, orders, products, categories, rates={1: 1000}, usual_rate=0)
+    assert rows_of(requests, "return_id", "order_item_id", "refund_amount") == [(1, 0, 190), (2, 2, 190)]
+
+
 @pytest.mark.parametrize(
     ("job", "source", "stored", "changed"),
     [
