@@ -62,14 +62,14 @@ def added_to(stored: DataFrame, increments: DataFrame, key: Sequence[str]) -> Da
     return both.groupBy(*key).agg(*sums, F.bool_or("_changed").alias("_changed")).where("_changed").drop("_changed")
 
 
-def apply_changes(rows: DataFrame, batches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """``rows`` after upserting ``batches`` in order. A key, in which null is a value, occurs once per batch.
+def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], batch: str) -> DataFrame:
+    """``rows`` after upserting ``changes`` in the order of their extra column ``batch``.
 
-    Only the changes are ranked; while they are few, the table itself is not shuffled.
+    A key, in which null is a value, occurs once per batch. Only the changes are ranked; while they are few, the
+    table itself is not shuffled.
     """
-    changes = union_all(batch.withColumn("_batch", F.lit(number)) for number, batch in enumerate(batches))
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_batch")))
-    current = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_batch")
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(batch)))
+    current = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", batch)
     changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in key))
     same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
     return rows.join(changed, same_key, "left_anti").unionByName(current)

@@ -18,21 +18,24 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from itertools import chain, groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.merge import apply_changes
+from tallyhouse.operators.merge import apply_changes, union_all
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Table, required
 
 RUN_FOLDER = re.compile(r"\d{8}\.(replace|append|upsert)")
 
 # Each folder of rows also holds its table's declaration, so a warehouse can be read without knowing its jobs.
 DECLARATION = "_table.json"
 
+# Upserted rows carry the number of their run, which tells the newest of a key's rows.
+RUN = required("_run", "int")
+
 
 class Warehouse:
     """The tables under ``root``. Without a root they last only as long as the Spark application."""
@@ -93,8 +96,10 @@ class Warehouse:
             raise FileNotFoundError(f"no committed table {table.name} in {self.root}")
         rows = _scan(self.spark, table, folders[0])
         for upserts, paths in groupby(folders[1:], lambda path: path.endswith(".upsert")):
-            batches = [_scan(self.spark, table, path) for path in paths]
-            rows = apply_changes(rows, batches, table.key) if upserts else reduce(DataFrame.union, batches, rows)
+            if upserts:
+                rows = apply_changes(rows, _scan(self.spark, table.extended(RUN), *paths), table.key, RUN.name)
+            else:
+                rows = rows.union(_scan(self.spark, table, *paths))
         return rows
 
     def tables(self) -> dict[str, Table]:
@@ -155,7 +160,7 @@ class Run:
         self._write(table, table.coerce(batch), "append")
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, table.project(rows), "upsert")
+        self._write(table, table.project(rows).withColumn(RUN.name, F.lit(self._number)), "upsert")
 
     def _write(self, table: Table, rows: DataFrame, action: str) -> str:
         path = f"{self._root}/{table.name}/{self._number:08d}.{action}"
@@ -167,6 +172,8 @@ class Run:
         return path
 
 
-def _scan(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    rows = spark.read.schema(table.ddl).parquet(path)
-    return rows.select(*table.columns) if table.partition_by else rows
+def _scan(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
+    if not table.partition_by:
+        return spark.read.schema(table.ddl).parquet(*paths)
+    # Spark discovers partitions under only one root at a time.
+    return union_all(spark.read.schema(table.ddl).parquet(path).select(*table.columns) for path in paths)

@@ -118,6 +118,15 @@ def test_sql_reads_only_the_partitions_it_needs(spark, frame, warehouse):
     assert rows_of(second) == [(date(2024, 1, 2), 2)]
 
 
+def test_a_partitioned_table_takes_appends_and_upserts(frame, warehouse):
+    by_price = Table("by_price", *PRICES.fields, partition_by=["won"])
+    for key in (1, 2, 3):
+        warehouse.append(by_price, frame("id int, won int", (key, 10)))
+    for won in (30, 20):
+        warehouse.upsert(by_price, frame("id int, won int", (2, won)))
+    assert rows_of(warehouse.read(by_price)) == [(1, 10), (2, 20), (3, 10)]
+
+
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or urlparse(spark.sparkContext.getCheckpointDir()).path
