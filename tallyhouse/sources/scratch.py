@@ -1,14 +1,18 @@
 """Intermediate results on shared storage, where the loss of an executor cannot take them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import settings
 from tallyhouse.sources.folders import TemporaryFolder
 
+# Spark otherwise keeps the shuffle files of a finished query until its garbage collector happens to run.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -17,10 +21,9 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -35,13 +38,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     table, so they read only the columns they need, and joins are planned from its real size. It lasts to the end
     of the enclosing ``scratch_scope``, or else of the application.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, _shared_root(spark))
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scope.get())
+
+
+def materialize_steps(steps: Callable[[], DataFrame], spark: SparkSession) -> DataFrame:
+    """Materialize the result of a computation of several steps, and free all that they stored or shuffled."""
+    outer = _scope.get()
+    with scratch_scope(), settings(spark, FREE_SHUFFLE_FILES):
+        return _store(steps(), outer)
 
 
 @contextmanager
@@ -55,3 +59,13 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(outer)
         for folder in folders:
             folder.remove()
+
+
+def _store(rows: DataFrame, scope: list[TemporaryFolder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    if scope is not None:
+        scope.append(folder)
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
