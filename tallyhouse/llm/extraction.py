@@ -134,17 +134,18 @@ def _placings(batch: pa.RecordBatch) -> Columns:
 
 def nest(skeleton: Skeleton, classes: dict[int, int]) -> dict[int, int | None]:
     """Each token's place within the occurrences of its class on one page; None if it is out of order or not nested."""
-    roles = [role for role, _, _ in skeleton if role in classes]
-    sizes = Counter(classes[role] for role in set(roles))
+    tokens = [(role, kind) for role, kind, _ in skeleton if role in classes]
+    sizes = Counter(classes[role] for role in dict(tokens))
     seen, unfinished, places = dict.fromkeys(sizes, 0), [], {}
-    for role in roles:
+    for role, kind in tokens:
         own = classes[role]
         place = seen[own] % sizes[own]
         seen[own] += 1
         if place == 0:
             unfinished.append(own)
-        is_sound = unfinished[-1] == own and places.get(role, place) == place
-        places[role] = place if is_sound else None
+        # Only markup must nest: the template may print its text in a <p> like any other.
+        is_nested = unfinished[-1] == own or kind >= Kind.TEXT
+        places[role] = place if is_nested and places.get(role, place) == place else None
         if place == sizes[own] - 1:
             unfinished.remove(own)
     return places
