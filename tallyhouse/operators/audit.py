@@ -7,10 +7,11 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import as_names, or_zero
+from tallyhouse.functions.columns import as_names, first_match, or_zero
 from tallyhouse.functions.rules import Rule
 
 EXAMPLES_IN_ERROR = 5
+DUPLICATE_KEY = "duplicate_key"
 
 # Each amount that a header stores, and the figure of its lines that it should equal.
 HEADER_FIGURES = {"stored_gross": "line_gross", "stored_discount": "line_discount", "stored_total": "line_total"}
@@ -20,6 +21,35 @@ class AuditError(Exception):
     """A table is not fit to be published."""
 
 
+class BatchRefused(AuditError):
+    """A batch was refused whole, because of ``bad_rows`` of its rows."""
+
+    def __init__(self, offered_rows: int, bad_rows: int, faults: Sequence[str]) -> None:
+        super().__init__(f"the batch was refused; {bad_rows} of {offered_rows} rows are bad: {', '.join(faults)}")
+        self.offered_rows, self.bad_rows, self.faults = offered_rows, bad_rows, faults
+
+
+def require_admissible(batch: DataFrame, key: Sequence[str], rules: Sequence[Rule], taken: DataFrame | None) -> int:
+    """The number of rows of a batch; ``BatchRefused`` if any breaks a rule, or its key repeats or is ``taken``."""
+    first_broken = first_match((rule.broken(), number) for number, rule in enumerate(rules)).cast("int")
+    entries = batch.select(F.struct(*key).alias("key"), F.lit(True).alias("offered"), first_broken.alias("rule"))
+    if taken is not None:
+        entries = entries.union(taken.select(F.struct(*key), F.lit(False), F.lit(None)))
+    is_shared = F.count("*") > 1
+    keys = entries.groupBy("key").agg(
+        F.count_if("offered").alias("rows"),
+        F.when(is_shared, F.count_if("offered")).otherwise(F.count("rule")).alias("bad"),
+        F.min("rule").alias("rule"),
+        is_shared.alias("is_shared"),
+    )
+    totals = or_zero(F.sum("rows")), F.sum("bad"), F.collect_set("rule"), F.bool_or("is_shared")
+    offered, bad, broken, shares_keys = keys.agg(*totals).first()
+    if bad:
+        faults = [f"{rules[number].column} {rules[number].reason}" for number in sorted(broken)]
+        raise BatchRefused(offered, bad, [*faults, DUPLICATE_KEY] if shares_keys else faults)
+    return offered
+
+
 def require_none(findings: DataFrame, problem: str) -> None:
     """Raise an ``AuditError`` with a few examples if an audit found anything."""
     # A plain take would search a few partitions at a time; a sorted one searches all of them at once.

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,47 +29,28 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
     return latest.select(*key, "_latest.*").select(*rows.columns)
 
 
-def in_key_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the batch's range of ``column``. Parquet skips the files that lie outside it."""
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(lowest, highest))
+def having_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, in which null is a value, is among ``keys``. If those are few, the rows are not shuffled."""
+    return _join_keys(rows, keys, key, "left_semi")
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose key is not yet stored. The batch is read several times, so keep it at hand."""
-    return batch.join(_stored_for(batch, stored, [key]), key, "left_anti")
+def lacking_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that ``having_keys`` leaves out."""
+    return _join_keys(rows, keys, key, "left_anti")
 
 
 def newer_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """Of a batch with one row per key, the rows that are new or have higher ``recency`` than the stored one.
-
-    The batch is read several times, so keep it at hand.
-    """
-    held = _stored_for(batch, stored, key).select(*key, F.struct(*recency).alias("_held"))
-    compared = batch.join(held, list(key), "left")
+    """Of a batch with one row per key, the rows that are new or have higher ``recency`` than the stored one."""
+    compared = batch.join(stored.select(*key, F.struct(*recency).alias("_held")), list(key), "left")
     return compared.where(F.isnull("_held") | (F.struct(*recency) > F.col("_held"))).select(*batch.columns)
 
 
-def _stored_for(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spark can broadcast a small batch into this join, whereas an outer or anti join would shuffle the table."""
-    return in_key_range(stored, batch, key[0]).join(batch, list(key), "left_semi")
-
-
 def added_to(stored: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new totals of the keys that have increments. All other columns are summed; null is a key too."""
+    """The sums per key of the stored rows and the increments, for all other columns of those; null is a key too."""
     sums = (F.sum(name).alias(name) for name in increments.columns if name not in key)
-    both = union_all([increments.withColumn("_changed", F.lit(True)), stored])
-    return both.groupBy(*key).agg(*sums, F.bool_or("_changed").alias("_changed")).where("_changed").drop("_changed")
-
+    return increments.unionByName(stored.select(*increments.columns)).groupBy(*key).agg(*sums)
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], batch: str) -> DataFrame:
-    """``rows`` after upserting ``changes`` in the order of their extra column ``batch``.
 
-    A key, in which null is a value, occurs once per batch. Only the changes are ranked; while they are few, the
-    table itself is not shuffled.
-    """
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(batch)))
-    current = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", batch)
-    changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
-    return rows.join(changed, same_key, "left_anti").unionByName(current)
+def _join_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    wanted = keys.select(*(F.col(name).alias(f"_wanted_{name}") for name in key))
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key], how)

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match
 from tallyhouse.functions.rules import Rule, not_null
-from tallyhouse.operators.audit import duplicate_keys
+from tallyhouse.operators.audit import DUPLICATE_KEY, duplicate_keys
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.sources.scratch import materialize
 
-DUPLICATE_KEY = "duplicate_key"
-
 
 class Screened(NamedTuple):
     """``rejected`` adds ``failed_column``, ``reason`` and the number of input ``copies`` a row stands for."""

@@ -12,16 +12,13 @@ from tallyhouse.sources.schemas import feed, marketplace
 from tallyhouse.sources.table import required
 from tallyhouse.sources.warehouse import Warehouse
 
-# An unlisted label may be a new channel or device rather than a fault, so it is loaded and left to the audit.
-LOAD_RULES = [rule for rule in marketplace.SESSIONS.rules if rule.name != "values"]
-
 LOADED_SESSIONS = feed.WEB_SESSIONS.extended(required("copies", "bigint"))
 QUARANTINED_SESSIONS = quarantine_of(feed.WEB_SESSIONS)
 
 
 def load_sessions(warehouse: Warehouse, sessions: DataFrame) -> None:
     """Publish each session once, with its number of ``copies``: the sound ones, and the rest in quarantine."""
-    checked, sound = with_first_failure(sessions, LOAD_RULES), F.isnull("reason")
+    checked, sound = with_first_failure(sessions, marketplace.SESSIONS.enforced_rules), F.isnull("reason")
     with warehouse.run() as run:
         concurrently(
             run.spark,

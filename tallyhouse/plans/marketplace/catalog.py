@@ -149,8 +149,8 @@ def build_marketplace_catalog(spark: SparkSession, source: str, target: str | No
     """Generate a category tree, sellers and as many products as the feed has; return the products' places."""
     (count,) = count_rows(spark, source, feed.PRODUCTS)
     with Warehouse(spark, target).run() as run:
-        written_products, written_tree = write_catalog(run, MarketplaceSize(products=count))
-    return with_category_path(written_products, written_tree).select(
+        write_catalog(run, MarketplaceSize(products=count))
+    return with_category_path(run.written[marketplace.PRODUCTS], run.written[marketplace.CATEGORY]).select(
         "product_id", "seller_id", "category_id", "middle_id", "root_id", "brand", "list_price", "status", "launched_at"
     )
 

@@ -76,10 +76,11 @@ def build_marketplace_customers(spark: SparkSession, source: str, target: str |
     """Generate as many customers as the feed has shoppers, and addresses; return each with its zip code."""
     (count,) = count_rows(spark, source, feed.SHOPPERS)
     with Warehouse(spark, target).run() as run:
-        people, places = concurrently(
+        concurrently(
             spark,
             lambda: run.replace(marketplace.CUSTOMERS, customers(spark, count)),
             lambda: run.replace(marketplace.ADDRESSES, addresses(spark, count)),
         )
+    people, places = run.written[marketplace.CUSTOMERS], run.written[marketplace.ADDRESSES]
     homes = places.where(F.col("is_default") == 1).select("customer_id", "zipcode")
     return people.withColumn("region_no", label_number("region", REGIONS)).drop("region").join(homes, "customer_id")

@@ -1,5 +1,7 @@
 """Settling orders: correcting their lines, posting the lines' sums to the headers and waiving shipping."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tallyhouse.operators.merge import update_where
 from tallyhouse.plans.marketplace.catalog import BOOKS_ROOT, ELECTRONICS_ROOT, with_category_path
 from tallyhouse.sources.files import read_table, read_tables
 from tallyhouse.sources.schemas import feed
-from tallyhouse.sources.table import optional, required
+from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.sizes import is_small, measured
 from tallyhouse.sources.warehouse import Warehouse
 
 FREE_SHIPPING_FROM = 50_000
@@ -58,10 +61,26 @@ def order_years(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", F.year("ordered_at").alias("order_year"))
 
 
-def with_context(lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``list_price``, ``root_id`` and ``order_year`` to every line; null if its product or order is unknown."""
-    listed = lookup(lines, priced_catalog(products, categories), "product_id", "left", spread_by="order_item_id")
-    return lookup(listed, order_years(orders), "order_id", "left", spread_by="order_item_id", origin=lines)
+def with_context(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame, year: int = MIX_SHIFT_YEAR
+) -> DataFrame:
+    """Add ``list_price`` and ``root_id`` to every line, and ``order_year`` to those that ``year`` may change.
+
+    They are null if the line's product or order is unknown. Whole lines are shuffled at most once: unless a parent can
+    be broadcast, only their keys visit the products, and only those of electronics and books visit the orders.
+    """
+    start, end = (F.lit(date(first_year, 1, 1)).cast("timestamp_ntz") for first_year in (year, year + 1))
+    placed = order_years(orders.where((F.col("ordered_at") >= start) & (F.col("ordered_at") < end)))
+    catalog = measured(priced_catalog(products, categories))
+    if is_small(catalog) or is_small(placed):
+        listed = lookup(lines, catalog, "product_id", "left", spread_by="order_item_id")
+        return lookup(listed, placed, "order_id", "left", spread_by="order_item_id", origin=lines)
+
+    keys = lines.select("order_item_id", "order_id", "product_id")
+    listed = materialize(lookup(keys, catalog, "product_id", spread_by="order_item_id").drop("product_id"))
+    shifting = listed.where(F.col("root_id").isin(ELECTRONICS_ROOT, BOOKS_ROOT)).select("order_item_id", "order_id")
+    dated = lookup(shifting, placed, "order_id", spread_by="order_item_id").drop("order_id")
+    return lines.join(listed.drop("order_id"), "order_item_id", "left").join(dated, "order_item_id", "left")
 
 
 def reprice_lines(lines: DataFrame) -> DataFrame:
@@ -137,31 +156,30 @@ def reprice_order_items(spark: SparkSession, source: str, target: str | None = N
     lines, products = read_tables(spark, source, feed.ORDER_ITEMS, feed.PRODUCTS)
     prices = products.select("product_id", "list_price")
     repriced = reprice_lines(lookup(lines, prices, "product_id", "left", spread_by="order_item_id"))
-    written = Warehouse(spark, target).replace(SETTLED_LINES.extended(required("matched", "boolean")), repriced)
-    return written.select("order_item_id", "product_id", "matched", "unit_price")
+    Warehouse(spark, target).replace(SETTLED_LINES, repriced)
+    return repriced.select("order_item_id", "product_id", "matched", "unit_price")
 
 
 def discount_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the order lines with a new discount on a repeatable 30% of them."""
     discounted = discount_lines(read_table(spark, source, feed.ORDER_ITEMS))
-    written = Warehouse(spark, target).replace(SETTLED_LINES.extended(required("chosen", "boolean")), discounted)
-    return written.select("order_item_id", "chosen", "item_discount")
+    Warehouse(spark, target).replace(SETTLED_LINES, discounted)
+    return discounted.select("order_item_id", "chosen", "item_discount")
 
 
 def adjust_quantity_by_category(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the order lines with more electronics and fewer books in the orders of 2025."""
     lines, *parents = read_tables(spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS, feed.PRODUCTS, feed.CATEGORIES)
     adjusted = adjust_quantities(with_context(lines, *parents).withColumn("old_quantity", F.col("quantity")))
-    table = SETTLED_LINES.extended(optional("root_id", "bigint"), required("old_quantity", "int"))
-    written = Warehouse(spark, target).replace(table, adjusted)
-    return written.select("order_item_id", "root_id", "old_quantity", "quantity")
+    Warehouse(spark, target).replace(SETTLED_LINES, adjusted)
+    return adjusted.select("order_item_id", "root_id", "old_quantity", "quantity")
 
 
 def reconcile_web_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the orders with totals recomputed from their lines and free shipping applied."""
     reconciled = reconcile_orders(*read_tables(spark, source, feed.WEB_ORDERS, feed.ORDER_ITEMS))
-    written = Warehouse(spark, target).replace(SETTLED_ORDERS.extended(required("waived", "boolean")), reconciled)
-    return written.select("order_id", *AMOUNTS, "waived")
+    Warehouse(spark, target).replace(SETTLED_ORDERS, reconciled)
+    return reconciled.select("order_id", *(F.col(name).cast("bigint") for name in AMOUNTS), "waived")
 
 
 def marketplace_order_settlement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -172,9 +190,9 @@ def marketplace_order_settlement(spark: SparkSession, source: str, target: str |
     lines, orders, products, categories = read_tables(
         spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS, feed.PRODUCTS, feed.CATEGORIES
     )
-    with Warehouse(spark, target).run() as run:
+    with scratch_scope(), Warehouse(spark, target).run() as run:
         corrected = run.replace(SETTLED_LINES, correct_lines(with_context(lines, orders, products, categories)))
         settled = run.replace(SETTLED_ORDERS, reconcile_orders(orders, corrected))
         unsettled = order_mismatches(settled, corrected).where(F.col("line_count") > 0)
         require_none(unsettled, "orders differ from their lines")
-    return settled.select("order_id", *AMOUNTS)
+    return run.written[SETTLED_ORDERS].select("order_id", *AMOUNTS)

@@ -63,16 +63,21 @@ def departments(spark: SparkSession, size: RetailSize) -> DataFrame:
     )
 
 
+def with_contract_terms(rows: DataFrame) -> DataFrame:
+    """Add the ``contract_type`` and the ``commission_rate``, in percent, that are drawn for each ``tenant_id``."""
+    draws = Draws("tenant_id")
+    signed = rows.withColumn("contract_type", draws.choice("tn_ctr", list(COMMISSIONS)))
+    return signed.withColumn("commission_rate", draws.banded("tn_cm", "contract_type", COMMISSIONS))
+
+
 def tenants(spark: SparkSession, size: RetailSize) -> DataFrame:
     """Brands' counters. The terms of a tenancy set the commission, and luxury departments draw luxury brands."""
     rows, draws = new_rows(spark, "tenant_id", size.tenants)
     luxury_tier, usual_tier = draws.weighted("tn_tier", LUXURY_BRAND_TIERS), draws.weighted("tn_tier", BRAND_TIERS)
-    signed = with_tenant(rows, size).withColumn("contract_type", draws.choice("tn_ctr", list(COMMISSIONS)))
-    return signed.withColumns(
+    return with_contract_terms(with_tenant(rows, size)).withColumns(
         {
             "brand_name": serial_name("브랜드", "tenant_id", 3),
             "brand_tier": by_label("dept_category", {"LUXURY": luxury_tier}, usual_tier),
-            "commission_rate": draws.banded("tn_cm", "contract_type", COMMISSIONS),
         }
     )
 
@@ -109,12 +114,13 @@ def build_retail_catalog(spark: SparkSession, source: str, target: str | None =
     (count,) = count_rows(spark, source, feed.STORE_PRODUCTS)
     size = RetailSize(products=count)
     with Warehouse(spark, target).run() as run:
-        goods, brands, sections = concurrently(
+        concurrently(
             spark,
             lambda: run.replace(retail.PRODUCTS, products(spark, size)),
             lambda: run.replace(retail.TENANTS, tenants(spark, size)),
             lambda: run.replace(retail.DEPARTMENTS, departments(spark, size)),
         )
+    goods, brands, sections = map(run.written.get, (retail.PRODUCTS, retail.TENANTS, retail.DEPARTMENTS))
     counters = brands.select("tenant_id", "department_id", "commission_rate")
     counters = counters.join(sections.select("department_id", "floor_id"), "department_id")
     place = ("product_id", "tenant_id", "department_id", "store_id", "floor_id")

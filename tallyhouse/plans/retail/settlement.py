@@ -10,7 +10,6 @@ from tallyhouse.operators.compare import totals_for
 from tallyhouse.plans.retail.sales import AMOUNTS, sale_lines
 from tallyhouse.sources.files import read_tables
 from tallyhouse.sources.schemas import feed, retail
-from tallyhouse.sources.table import required
 from tallyhouse.sources.warehouse import Warehouse
 
 POINTS_PERCENT = 1
@@ -67,6 +66,7 @@ def retail_sales_settlement(spark: SparkSession, source: str, target: str | None
     sales, products = read_tables(spark, source, feed.STORE_SALES, feed.STORE_PRODUCTS)
     with Warehouse(spark, target).run() as run:
         lines = run.replace(retail.SALE_ITEMS, sale_lines(sales, products))
-        settled = run.replace(SETTLED_SALES.extended(required("line_count", "bigint")), reconcile_sales(sales, lines))
-        require_none(sale_mismatches(settled.drop("line_count"), lines), "sales differ from their lines")
+        settled = run.replace(SETTLED_SALES, reconcile_sales(sales, lines))
+        require_none(sale_mismatches(settled, lines), "sales differ from their lines")
+    settled = with_line_totals(run.written[SETTLED_SALES], run.written[retail.SALE_ITEMS])
     return settled.select("sale_id", "line_count", *AMOUNTS)

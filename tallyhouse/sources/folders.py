@@ -1,51 +1,75 @@
 """Folders on any file system that Spark can reach, through Hadoop's file API."""
 
 import uuid
-from contextlib import closing
+from contextlib import closing, suppress
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that can be listed and given small files. It need not exist yet."""
+    """A folder that need not exist yet. Its methods take names relative to it, which may have several parts."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._as_path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names(self, name: str = "") -> list[str]:
+        """The sorted names of a folder's entries; none if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._entries(name))
+
+    def sizes(self, name: str = "") -> dict[str, int]:
+        """The sizes in bytes of a folder's entries, by name."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(name)}
 
     def contains(self, name: str) -> bool:
-        return self._files.exists(self._as_path(self._path, name))
+        return self._files.exists(self._at(name))
+
+    def add_folder(self, name: str) -> None:
+        self._files.mkdirs(self._at(name))
 
     def add_marker(self, name: str) -> bool:
         """Create an empty file. Returns False, changing nothing, if the name is taken."""
-        return self._files.createNewFile(self._as_path(self._path, name))
+        return self._files.createNewFile(self._at(name))
 
     def add_text(self, name: str, text: str) -> None:
         """Create a small file. A name that is taken is an error."""
-        with closing(self._files.create(self._as_path(self._path, name), False)) as stream:
+        with closing(self._files.create(self._at(name), False)) as stream:
             stream.write(text.encode())
 
     def read_text(self, name: str) -> str:
-        with closing(self._files.open(self._as_path(self._path, name))) as stream:
+        with closing(self._files.open(self._at(name))) as stream:
             return stream.readAllBytes().decode()
 
+    def move(self, name: str, new_name: str) -> bool:
+        """Rename an entry into a folder that exists. Returns False if the entry was no longer there."""
+        with suppress(Py4JJavaError):
+            if self._files.rename(self._at(name), self._at(new_name)):
+                return True
+        if self.contains(name):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
+        return False
+
+    def _remove(self, name: str) -> None:
+        self._files.delete(self._at(name), True)
+
+    def _entries(self, name: str) -> list[Any]:
+        return list(self._files.listStatus(self._at(name))) if self.contains(name) else []
+
+    def _at(self, name: str) -> Any:
+        return self._as_path(f"{self.path}/{name}")
+
 
 class TemporaryFolder(Folder):
     """A folder with a fresh name under ``parent``, removed at the latest when the Spark application ends."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/tallyhouse-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+        self.add_folder("")
+        self._files.deleteOnExit(self._at(""))
 
     def remove(self) -> None:
-        self._files.delete(self._path, True)
-        self._files.cancelDeleteOnExit(self._path)
+        self._remove("")
+        self._files.cancelDeleteOnExit(self._at(""))

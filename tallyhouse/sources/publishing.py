@@ -1,0 +1,137 @@
+"""Replacing files in several folders at once, so that a job that stops publishes all of its output or none.
+
+Spark's overwrite mode deletes a table before it writes the new one, so a job that stops leaves no table at all, and a
+job cannot read the table it replaces. Here a job writes beside the published folders instead::
+
+    <root>/orders/                what readers see: ordinary files, as Spark writes them
+    <root>/_staging/<id>/orders/  the new files, and a list of those that they replace
+    <root>/_head/<id>             one empty file, named after the last change that was committed
+    <root>/_superseded/           replaced files that an earlier application wrote
+
+Renaming the head commits a change, and fails if another writer has renamed it since the change began. The staged files
+are then moved into place. If that is interrupted, whoever opens the root next finishes it.
+
+A replaced file is deleted only if this application wrote it. Any other is kept under ``_superseded``, where no reader
+looks, and it is for the owner of the root to decide when that may go.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from tallyhouse.sources.folders import Folder
+
+STAGING, HEAD, SUPERSEDED = "_staging", "_head", "_superseded"
+REPLACED_LIST = "_replaces"
+DECLARATION = "_table.json"
+
+# Sorts before the id of any change.
+FIRST_HEAD = "0"
+
+# The paths of the files and folders that this application has made and not yet removed.
+_made_here: set[str] = set()
+
+
+class Publication(Folder):
+    """A root whose folders change only by whole, committed changes."""
+
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Stage files in the block; they are published if it ends normally and no other change was committed."""
+        change = self.begin()
+        try:
+            yield change
+            rivals = [name for name in self.names(STAGING) if name != change.id]
+            if change.folders and not self.move(f"{HEAD}/{change.follows}", f"{HEAD}/{change.id}"):
+                raise RuntimeError(f"another writer has changed {self.path}; nothing was published")
+        finally:
+            if not self.contains(f"{HEAD}/{change.id}"):
+                self._retire(f"{STAGING}/{change.id}", change.id)
+        if change.folders:
+            self.settle()
+            for rival in rivals:
+                self._retire(f"{STAGING}/{rival}", change.id)
+
+    def begin(self) -> Change:
+        """Start a change. Unless ``change`` commits it, readers never see its files."""
+        if not self.contains(HEAD):
+            self.add_marker(f"{HEAD}/{FIRST_HEAD}")
+        change = Change(self, follows=self.settle())
+        _made_here.add(f"{self.path}/{STAGING}/{change.id}")
+        return change
+
+    def settle(self) -> str:
+        """Move into place whatever the last committed change has still staged, and return that change's id."""
+        head = max(self.names(HEAD), default=FIRST_HEAD)
+        staging = f"{STAGING}/{head}"
+        for folder in self.names(staging):
+            if self.contains(f"{staging}/{folder}/{REPLACED_LIST}"):
+                self._publish(f"{staging}/{folder}", folder, head)
+        self._retire(staging, head)
+        return head
+
+    def data_files(self, folder: str, part: str = "") -> dict[str, int]:
+        """The sizes of the files that Spark wrote in a folder, or in one partition of it, by their path within it."""
+        found = {}
+        for name, size in self.sizes(f"{folder}/{part}").items():
+            if name.startswith("part-"):
+                found[posixpath.join(part, name)] = size
+            elif "=" in name and self._files.isDirectory(self._at(f"{folder}/{part}/{name}")):
+                found |= self.data_files(folder, posixpath.join(part, name))
+        return found
+
+    def _publish(self, staged: str, folder: str, head: str) -> None:
+        """Every step can be repeated: no staged data file has the name of one that it replaces."""
+        replaced = [f"{folder}/{name}" for name in self.read_text(f"{staged}/{REPLACED_LIST}").splitlines()]
+        for name in replaced:
+            self._retire(name, head)
+        arriving = list(self.data_files(staged))
+        if self.contains(f"{staged}/{DECLARATION}"):
+            self._retire(f"{folder}/{DECLARATION}", head)
+            arriving.append(DECLARATION)
+        for parent in _parents(f"{folder}/{name}" for name in arriving):
+            if not self.contains(parent):
+                self.add_folder(parent)
+                _made_here.add(f"{self.path}/{parent}")
+        for name in arriving:
+            if self.move(f"{staged}/{name}", f"{folder}/{name}") and f"{self.path}/{STAGING}/{head}" in _made_here:
+                _made_here.add(f"{self.path}/{folder}/{name}")
+        for parent in reversed(_parents(replaced)):
+            if not self.names(parent):
+                self._retire(parent, f"{head}-emptied-{parent.count('/')}")
+
+    def _retire(self, name: str, change_id: str) -> None:
+        if f"{self.path}/{name}" in _made_here:
+            self._remove(name)
+            _made_here.discard(f"{self.path}/{name}")
+        elif self.contains(name):
+            kept = f"{SUPERSEDED}/{change_id}/{name}"
+            self.add_folder(posixpath.dirname(kept))
+            self.move(name, kept)
+
+
+class Change:
+    """The staged files of one job. Each folder is staged at most once; several may be staged concurrently."""
+
+    def __init__(self, root: Publication, follows: str) -> None:
+        self.root, self.follows, self.id = root, follows, uuid.uuid4().hex
+        self.folders: list[str] = []
+
+    def staged(self, folder: str) -> str:
+        """Where to write the new files of a folder, relative to the root."""
+        if not folder or "/" in folder or folder.startswith(("_", ".")):
+            raise ValueError(f"{folder!r} cannot name a published folder")
+        return f"{STAGING}/{self.id}/{folder}"
+
+    def include(self, folder: str, replacing: Iterable[str]) -> None:
+        """Make the folder's staged files part of the change, in place of the given ones of its published files."""
+        self.root.add_text(f"{self.staged(folder)}/{REPLACED_LIST}", "\n".join(replacing))
+        self.folders.append(folder)
+
+
+def _parents(names: Iterable[str]) -> list[str]:
+    """All folders above some files, each before those inside it."""
+    return sorted({name[:end] for name in names for end, letter in enumerate(name) if letter == "/"})

@@ -73,6 +73,14 @@ class Table:
     def rules(self) -> list[Rule]:
         return [rule for field in self.fields for rule in field.rules]
 
+    @property
+    def enforced_rules(self) -> list[Rule]:
+        """Required values and widths. An unlisted label may be new rather than wrong, so it is left to the audits."""
+        return [rule for rule in self.rules if rule.name != "values"]
+
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
     def extended(self, *fields: Field, name: str | None = None) -> Table:
         """This table with more columns, and perhaps under another name."""
         return Table(name or self.name, *self.fields, *fields, key=self.key, partition_by=self.partition_by)

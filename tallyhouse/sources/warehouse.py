@@ -1,179 +1,219 @@
-"""A folder of Parquet tables that changes only by whole, committed runs.
+"""A folder of declared tables that changes only by whole, committed runs.
 
-Spark's overwrite mode deletes a table before it writes the new one, so a job that stops leaves no table
-at all, and a job cannot read the table it replaces. Here every run writes new folders instead::
-
-    <root>/orders/00000007.replace/     all rows of the table
-    <root>/orders/00000008.append/      rows to add
-    <root>/orders/00000009.upsert/      rows that take the place of those with the same key
-    <root>/_runs/00000009.committed     an empty marker, written last
-
-Readers ignore the folders of a run without that marker, so they see all of a run's tables or none of them.
-Nothing under ``root`` is ever deleted; ``Warehouse.superseded`` lists what a retention job may remove.
-A warehouse takes one writer at a time.
+Each table is an ordinary Parquet folder, ``<root>/<table>``, that holds exactly its current rows, so any tool can read
+it. ``publishing`` explains how runs are committed and what becomes of the files that they replace.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import posixpath
+from collections import Counter
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from itertools import chain, groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.merge import apply_changes, union_all
-from tallyhouse.sources.folders import Folder
+from tallyhouse.operators.audit import require_admissible
+from tallyhouse.operators.merge import having_keys, lacking_keys
+from tallyhouse.sources.publishing import DECLARATION, SUPERSEDED, Change, Publication
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.table import Table, required
-
-RUN_FOLDER = re.compile(r"\d{8}\.(replace|append|upsert)")
-
-# Each folder of rows also holds its table's declaration, so a warehouse can be read without knowing its jobs.
-DECLARATION = "_table.json"
+from tallyhouse.sources.table import Table
 
-# Upserted rows carry the number of their run, which tells the newest of a key's rows.
-RUN = required("_run", "int")
+# A write that finds more small files than this in a partition it touches merges them, so their number stays bounded.
+SMALL_FILE_BYTES = 8 << 20
+SMALL_FILES_PER_PARTITION = 16
 
 
 class Warehouse:
-    """The tables under ``root``. Without a root they last only as long as the Spark application."""
+    """The tables under ``root``. Without a root they last only as long as the Spark application.
+
+    A scan lists its files when it is made, so read a table anew after changing it.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
-        self._runs = Folder(spark, f"{self.root}/_runs")
-        self._last_run = 0
+        self.files = Publication(spark, self.root)
 
     @contextmanager
     def run(self) -> Iterator[Run]:
         """Write and check any number of tables; they are published together if the block ends normally.
 
-        Read a table that is to be changed inside the block, so that another writer's change cannot slip in between.
+        The run fails if another writer commits first, so read a table that is to be changed inside the block.
         """
-        number = (self._last_run or self._last_started()) + 1
-        while not self._runs.add_marker(f"{number:08d}.started"):
-            number += 1
-        self._last_run = number
-        yield Run(self, number)
-        if self._runs.contains(f"{number + 1:08d}.started"):
-            raise RuntimeError(f"another writer has started on {self.root}; nothing was published")
-        self._runs.add_marker(f"{number:08d}.committed")
+        with self.files.change() as change:
+            run = Run(self, change)
+            yield run
+        run.written = {table: _scan(self.spark, table, f"{self.root}/{table.name}") for table in run.written}
 
     def create(self, table: Table) -> None:
         """Start a table with no rows, unless it exists."""
         if not self.exists(table):
-            self.replace(table, table.empty(self.spark))
+            self.truncate(table)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return a scan of it. They may derive from the table itself."""
         with self.run() as run:
-            return run.replace(table, rows)
+            run.replace(table, rows)
+        return run.written[table]
 
-    def append(self, table: Table, batch: DataFrame) -> None:
-        """Add a batch by column name, with the declared types and defaults (see ``Table.coerce``)."""
+    def append(self, table: Table, batch: DataFrame) -> int:
+        """Add a batch by column name; see ``Run.append``."""
         with self.run() as run:
-            run.append(table, batch)
+            return run.append(table, batch)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or overwrite rows by key, writing only these rows. A key may occur once among them."""
+    def upsert(self, table: Table, rows: DataFrame) -> int:
+        """Insert or overwrite rows by key; see ``Run.upsert``."""
         with self.run() as run:
-            run.upsert(table, rows)
+            return run.upsert(table, rows)
 
     def compact(self, table: Table) -> None:
-        """Fold the table's appends and upserts into one folder, in key order so that a key range is cheap to read."""
+        """Rewrite the table as few files in key order, so that an upsert of neighbouring keys touches few of them."""
         with self.run() as run:
             run.replace(table, self.read(table).orderBy(*table.key))
 
+    def truncate(self, table: Table) -> None:
+        """Leave the table with its columns and no rows."""
+        self.replace(table, table.empty(self.spark))
+
+    def drop(self, table: Table) -> None:
+        """Remove the table, if it exists. Files in its folder that are not part of it stay."""
+        with self.files.change() as change:
+            if self.exists(table):
+                change.include(table.name, replacing=[*self.files.data_files(table.name), DECLARATION])
+
     def exists(self, table: Table) -> bool:
-        return bool(self.folders(table))
+        self.files.settle()
+        return self.files.contains(f"{table.name}/{DECLARATION}")
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last committed run."""
-        folders = self.folders(table)
-        if not folders:
+        if not self.exists(table):
             raise FileNotFoundError(f"no committed table {table.name} in {self.root}")
-        rows = _scan(self.spark, table, folders[0])
-        for upserts, paths in groupby(folders[1:], lambda path: path.endswith(".upsert")):
-            if upserts:
-                rows = apply_changes(rows, _scan(self.spark, table.extended(RUN), *paths), table.key, RUN.name)
-            else:
-                rows = rows.union(_scan(self.spark, table, *paths))
-        return rows
+        return _scan(self.spark, table, f"{self.root}/{table.name}")
+
+    def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key is among ``keys``, which are read twice, so keep them at hand.
+
+        Partitions without such a key are skipped, and while the keys are few the table is not shuffled.
+        """
+        rows = self.read(table)
+        if names := [name for name in table.partition_by if name in table.key]:
+            for name, values in zip(names, keys.agg(*map(F.collect_set, names)).first()):
+                rows = rows.where(F.col(name).isin(values) | F.isnull(name))
+        return having_keys(rows, keys, table.key)
 
     def tables(self) -> dict[str, Table]:
-        """The committed tables by name, as they were declared when they were last written."""
-        latest = (self._live_folders(name)[-1:] for name in Folder(self.spark, self.root).names())
-        declared = (Table.from_json(Folder(self.spark, path).read_text(DECLARATION)) for path in chain(*latest))
-        return {table.name: table for table in declared}
+        """The committed tables by name, as they were declared when they were last replaced."""
+        self.files.settle()
+        declarations = filter(self.files.contains, (f"{name}/{DECLARATION}" for name in self.files.names()))
+        return {table.name: table for table in map(Table.from_json, map(self.files.read_text, declarations))}
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name, table in self.tables().items():
             self.read(table).createOrReplaceTempView(name)
 
-    def folders(self, table: Table) -> list[str]:
-        """The Parquet folders that make up the table, oldest first."""
-        return self._live_folders(table.name)
-
-    def superseded(self, table: Table) -> list[str]:
-        """The folders of replaced versions and of stopped runs that precede the table's last change."""
-        live = self.folders(table)
-        paths = (f"{self.root}/{table.name}/{name}" for name in self._folder_names(table.name))
-        return [path for path in paths if live and path < live[-1] and path not in live]
-
-    def _last_started(self) -> int:
-        markers = (name for name in self._runs.names() if name.endswith(".started"))
-        return max((int(name.removesuffix(".started")) for name in markers), default=0)
-
-    def _live_folders(self, table_name: str) -> list[str]:
-        live = []
-        for name in reversed(self._folder_names(table_name)):
-            number, action = name.split(".")
-            if self._runs.contains(f"{number}.committed"):
-                live.insert(0, f"{self.root}/{table_name}/{name}")
-                if action == "replace":
-                    break
-        return live
-
-    def _folder_names(self, table_name: str) -> list[str]:
-        names = Folder(self.spark, f"{self.root}/{table_name}").names()
-        return [name for name in names if RUN_FOLDER.fullmatch(name)]
+    def superseded(self) -> list[str]:
+        """The folders that keep the replaced or unfinished output of earlier applications. No table needs them."""
+        return [f"{self.root}/{SUPERSEDED}/{name}" for name in self.files.names(SUPERSEDED)]
 
 
 class Run:
-    """The uncommitted writes of one job, at most one per table. Tables may be written concurrently."""
+    """The uncommitted writes of one job, at most one per table. Tables may be written concurrently.
 
-    def __init__(self, warehouse: Warehouse, number: int) -> None:
+    ``written`` holds a scan of each replaced table: of its staged files during the run, of the table afterwards.
+    """
+
+    def __init__(self, warehouse: Warehouse, change: Change) -> None:
         self.spark = warehouse.spark
         self.written: dict[Table, DataFrame] = {}
-        self._root = warehouse.root
-        self._number = number
+        self._files, self._change = warehouse.files, change
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write the table's new content and return a scan of it, for later steps to read and check."""
-        self.written[table] = _scan(self.spark, table, self._write(table, table.project(rows), "replace"))
+        """Write the table's new content. The scan that is returned serves later steps and checks of the same run."""
+        self.written[table] = self._stage(table, table.project(rows))
+        self._declare(table)
+        self._change.include(table.name, replacing=self._files.data_files(table.name))
         return self.written[table]
 
-    def append(self, table: Table, batch: DataFrame) -> None:
-        self._write(table, table.coerce(batch), "append")
+    def append(self, table: Table, batch: DataFrame) -> int:
+        """Add a batch with the declared types and defaults (see ``Table.coerce``); return its number of rows.
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, table.project(rows).withColumn(RUN.name, F.lit(self._number)), "upsert")
+        It is refused whole, with ``BatchRefused``, if a row lacks a required value, has text that is too long, or
+        shares its key with another row of the batch or of the table.
+        """
+        return self._merge(table, table.coerce(batch), overwrites=False)
 
-    def _write(self, table: Table, rows: DataFrame, action: str) -> str:
-        path = f"{self._root}/{table.name}/{self._number:08d}.{action}"
-        if table.partition_by:
-            # Gathers each partition into few files, yet lets Spark split one that is too large for a task.
-            rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.parquet(path, partitionBy=table.partition_by or None)
-        Folder(self.spark, path).add_text(DECLARATION, table.to_json())
+    def upsert(self, table: Table, rows: DataFrame) -> int:
+        """Like ``append``, but a row takes the place of the stored one with its key.
+
+        Only the files that hold such keys are written again, and an empty batch changes nothing.
+        """
+        return self._merge(table, table.project(rows), overwrites=True)
+
+    def _merge(self, table: Table, rows: DataFrame, overwrites: bool) -> int:
+        batch, folder = self._stage(table, rows), f"{self._files.path}/{table.name}"
+        nearby, matches = self._files_near_batch(table), None
+        if nearby:
+            stored = _scan(self.spark, table, folder, nearby).withColumn("_file", F.col("_metadata.file_path"))
+            matches = having_keys(stored, batch, table.key)
+        offered = require_admissible(batch, table.key, table.enforced_rules, None if overwrites else matches)
+        if not self._files.contains(f"{table.name}/{DECLARATION}"):
+            self._declare(table)
+        elif not offered:
+            return 0
+
+        crowding, stale = _crowding(nearby), set()
+        if overwrites and nearby:
+            stale = {_within_table(table, path) for (path,) in matches.select("_file").distinct().collect()} - crowding
+        if stale:
+            self._write(table, lacking_keys(_scan(self.spark, table, folder, stale), batch, table.key))
+        if crowding:
+            survivors = lacking_keys(_scan(self.spark, table, folder, crowding), batch, table.key)
+            self._write(table, _gathered(table, survivors))
+        self._change.include(table.name, replacing=stale | crowding)
+        return offered
+
+    def _files_near_batch(self, table: Table) -> dict[str, int]:
+        """The table's files that may hold a key of the staged batch: those of its partitions, if the key tells them."""
+        if not set(table.partition_by) <= set(table.key):
+            return self._files.data_files(table.name)
+        parts = set(map(posixpath.dirname, self._files.data_files(self._change.staged(table.name))))
+        return {name: size for part in parts for name, size in self._files.data_files(table.name, part).items()}
+
+    def _stage(self, table: Table, rows: DataFrame) -> DataFrame:
+        if self._files.contains(self._change.staged(table.name)):
+            raise ValueError(f"this run has already written {table.name}")
+        return _scan(self.spark, table, self._write(table, _gathered(table, rows) if table.partition_by else rows))
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        path = f"{self._files.path}/{self._change.staged(table.name)}"
+        rows.write.mode("append").parquet(path, partitionBy=table.partition_by or None)
         return path
 
+    def _declare(self, table: Table) -> None:
+        self._files.add_text(f"{self._change.staged(table.name)}/{DECLARATION}", table.to_json())
+
+
+def _scan(spark: SparkSession, table: Table, folder: str, files: Collection[str] = ("",)) -> DataFrame:
+    reader = spark.read.schema(table.ddl).option("basePath", folder)
+    rows = reader.parquet(*(f"{folder}/{name}" for name in files))
+    return rows.select(*table.columns) if table.partition_by else rows
+
+
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Gathers each partition into few files, yet lets Spark split one that is too large for a task."""
+    return rows.hint("rebalance", *table.partition_by)
+
+
+def _within_table(table: Table, uri: str) -> str:
+    return "/".join(unquote(uri).split("/")[-1 - len(table.partition_by) :])
+
 
-def _scan(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    if not table.partition_by:
-        return spark.read.schema(table.ddl).parquet(*paths)
-    # Spark discovers partitions under only one root at a time.
-    return union_all(spark.read.schema(table.ddl).parquet(path).select(*table.columns) for path in paths)
+def _crowding(files: dict[str, int]) -> set[str]:
+    small = [name for name, size in files.items() if size < SMALL_FILE_BYTES]
+    per_partition = Counter(map(posixpath.dirname, small))
+    return {name for name in small if per_partition[posixpath.dirname(name)] > SMALL_FILES_PER_PARTITION}

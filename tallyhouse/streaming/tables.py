@@ -2,31 +2,51 @@
 
 A row counts however late it is, so no watermark may let Spark forget anything. Only the store revenue, with one
 entry per store and day, is therefore kept in Spark's state store. The other streams would need an entry for
-every order, session or rating, and use their stored tables as their state instead.
+every order, session or rating, and use stored tables as their state instead. Those are partitioned by a ``block`` of
+ids, and a batch reads only the blocks that it touches.
 
 Each function takes a streaming DataFrame from any source and returns the running query; ``interval`` is as in
 ``start_merging``. Give every stream a warehouse of its own, since a warehouse takes one writer at a time.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.columns import or_zero
+from tallyhouse.functions.layout import id_block
 from tallyhouse.functions.periods import day_of
-from tallyhouse.operators.merge import added_to, in_key_range, latest_per_key, newer_rows, unseen_rows
+from tallyhouse.operators.merge import added_to, having_keys, lacking_keys, latest_per_key, newer_rows, union_all
 from tallyhouse.plans.marketplace.settlement import SETTLED_ORDERS, line_sums, post_totals
 from tallyhouse.plans.reports.facts import standing_sales
 from tallyhouse.plans.reports.traffic import funnel_counts
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL
-from tallyhouse.sources.table import Table, optional, required
+from tallyhouse.session import concurrently
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.table import Field, Table, optional, required
 from tallyhouse.sources.warehouse import Run, Warehouse
-from tallyhouse.streaming.batches import cached, has_started, start_merging
+from tallyhouse.streaming.batches import has_started, start_merging
+
+# All that the order totals need of a line.
+LINE_COLUMNS = ("order_id", "quantity", "unit_price", "item_discount", "item_status")
+
+
+def _in_blocks(name: str, *fields: Field, key: list[str]) -> Table:
+    return Table(name, *fields, required("block", "int"), key=["block", *key], partition_by=["block"])
 
-ORDER_TOTALS = SETTLED_ORDERS.extended(
-    required("line_count", "bigint"), required("last_batch", "bigint"), name="order_totals"
+
+ORDER_TOTALS = _in_blocks("order_totals", *SETTLED_ORDERS.fields, required("line_count", "bigint"), key=["order_id"])
+
+# What the lines of each order add up to, whether or not the order has come yet.
+LINE_SUMS = _in_blocks(
+    "order_line_sums",
+    *(required(name, "bigint") for name in ("order_id", "line_count", "line_gross", "line_discount", "last_batch")),
+    key=["order_id"],
 )
 
-COUNTED_SESSIONS = Table("counted_sessions", required("session_id", "bigint"))
+COUNTED_SESSIONS = _in_blocks("counted_sessions", required("session_id", "bigint"), key=["session_id"])
 
 DAILY_FUNNEL = Table(
     "daily_funnel",
@@ -49,7 +69,7 @@ DAILY_STORE_REVENUE = Table(
     key=["store_id", "sale_date"],
 )
 
-LATEST_RATINGS = Table(
+LATEST_RATINGS = _in_blocks(
     "latest_ratings",
     required("user_id", "bigint"),
     required("content_id", "bigint"),
@@ -63,31 +83,48 @@ LATEST_RATINGS = Table(
 def keep_order_totals(
     lines: DataFrame, orders: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a stored copy of ``orders``, made at the first start, in step with a stream of their lines.
+    """Keep a stored copy of ``orders`` in step with a stream of their lines.
 
-    Each order remembers the ``last_batch`` that was added to it, so a replayed batch leaves it alone.
+    If ``orders`` is a stream, new orders are added as they arrive; if it is a table, at every start. Lines may come
+    before their order. Each order's sums remember the ``last_batch`` that was added, so a replay leaves them alone.
     """
+    if not has_started(warehouse, ORDER_TOTALS):
+        warehouse.truncate(ORDER_TOTALS)
+        warehouse.truncate(LINE_SUMS)
+    arriving = lines.select(*LINE_COLUMNS, F.lit(None).cast(orders.schema).alias("order"))
+    if orders.isStreaming:
+        arriving = union_all([arriving, orders.select("order_id", F.struct("*").alias("order"))])
+    else:
+        with warehouse.run() as run:
+            placed = _unseen_orders(orders, warehouse.read(ORDER_TOTALS))
+            run.upsert(ORDER_TOTALS, _with_totals(placed, warehouse.read(LINE_SUMS)))
+    return start_merging(arriving, warehouse, [ORDER_TOTALS, LINE_SUMS], partial(_merge_orders, warehouse), interval)
 
-    def posted(amount: str) -> Column:
-        # Until its first line arrives, an order holds the amounts entered at checkout, which are not added to.
-        return F.when(F.col("line_count") > 0, F.col(amount)).otherwise(0)
 
-    def merge(run: Run, batch: DataFrame, batch_id: int) -> None:
-        sums = F.struct(*(total.alias(name) for name, total in line_sums().items()))
-        with cached(batch.groupBy("order_id").agg(sums.alias("new"))) as arrivals:
-            stored = in_key_range(warehouse.read(ORDER_TOTALS), arrivals, "order_id")
-            pending = arrivals.join(stored, "order_id").where(F.col("last_batch") < batch_id)
-            totals = {
-                "line_count": F.col("line_count") + F.col("new.line_count"),
-                "line_gross": posted("items_amount") + F.col("new.line_gross"),
-                "line_discount": posted("discount_amount") + F.col("new.line_discount"),
-                "last_batch": F.lit(batch_id),
-            }
-            run.upsert(ORDER_TOTALS, post_totals(pending.withColumns(totals)))
+def _merge_orders(warehouse: Warehouse, run: Run, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch in which each row is either a line or, in the struct ``order``, an order."""
+    key, sums = ORDER_TOTALS.key, [total.alias(name) for name, total in line_sums().items()]
+    arrivals = materialize(batch.groupBy(id_block("order_id").alias("block"), "order_id", "order").agg(*sums))
+    known, headers = warehouse.read_keys(LINE_SUMS, arrivals), warehouse.read_keys(ORDER_TOTALS, arrivals)
 
-    if not has_started(warehouse, ORDER_TOTALS):
-        warehouse.replace(ORDER_TOTALS, orders.withColumns({"line_count": F.lit(0), "last_batch": F.lit(-1)}))
-    return start_merging(lines, warehouse, [ORDER_TOTALS], merge, interval)
+    counted = known.where(F.col("last_batch") >= batch_id)
+    increments = lacking_keys(arrivals.where(F.isnull("order")).drop("order"), counted, key)
+    current = materialize(added_to(known.withColumn("news", F.lit(0)), increments.withColumn("news", F.lit(1)), key))
+    changed = current.where(F.col("news") > 0).withColumn("last_batch", F.lit(batch_id))
+
+    placed = _unseen_orders(arrivals.where(F.isnotnull("order")).select("order.*"), headers)
+    due = _with_totals(union_all([having_keys(headers, changed, key), placed]), current)
+    concurrently(run.spark, lambda: run.upsert(LINE_SUMS, changed), lambda: run.upsert(ORDER_TOTALS, due))
+
+
+def _unseen_orders(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    filed = SETTLED_ORDERS.project(orders).withColumn("block", id_block("order_id"))
+    return lacking_keys(filed, stored, ORDER_TOTALS.key).distinct()
+
+
+def _with_totals(headers: DataFrame, sums: DataFrame) -> DataFrame:
+    posted = post_totals(headers.drop("line_count").join(sums, ORDER_TOTALS.key, "left"))
+    return posted.withColumn("line_count", or_zero("line_count"))
 
 
 def keep_daily_funnel(sessions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -97,13 +134,14 @@ def keep_daily_funnel(sessions: DataFrame, warehouse: Warehouse, interval: str |
     """
 
     def merge(run: Run, batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(batch.distinct()) as arrivals,
-            cached(unseen_rows(arrivals, warehouse.read(COUNTED_SESSIONS), "session_id")) as new,
-        ):
-            counts = funnel_counts(new, *DAILY_FUNNEL.key)
-            run.append(COUNTED_SESSIONS, new.select("session_id"))
-            run.upsert(DAILY_FUNNEL, added_to(warehouse.read(DAILY_FUNNEL), counts, DAILY_FUNNEL.key))
+        arrivals = materialize(batch.distinct().withColumn("block", id_block("session_id")))
+        new = lacking_keys(arrivals, warehouse.read_keys(COUNTED_SESSIONS, arrivals), COUNTED_SESSIONS.key)
+
+        def add_counts() -> None:
+            counts = materialize(funnel_counts(new, *DAILY_FUNNEL.key))
+            run.upsert(DAILY_FUNNEL, added_to(warehouse.read_keys(DAILY_FUNNEL, counts), counts, DAILY_FUNNEL.key))
+
+        concurrently(run.spark, add_counts, lambda: run.append(COUNTED_SESSIONS, new.select(*COUNTED_SESSIONS.columns)))
 
     dated = sessions.where(F.isnotnull("started_at")).select(
         "session_id", day_of("started_at").alias("session_date"), "channel", "is_bounce", "did_order"
@@ -142,8 +180,8 @@ def keep_latest_ratings(viewings: DataFrame, warehouse: Warehouse, interval: str
     key, recency = LATEST_RATINGS.key, ["rated_date", "watch_id"]
 
     def merge(run: Run, batch: DataFrame, batch_id: int) -> None:
-        with cached(latest_per_key(batch, key, recency)) as arrivals:
-            run.upsert(LATEST_RATINGS, newer_rows(arrivals, warehouse.read(LATEST_RATINGS), key, recency))
+        arrivals = materialize(latest_per_key(batch, key, recency))
+        run.upsert(LATEST_RATINGS, newer_rows(arrivals, warehouse.read_keys(LATEST_RATINGS, arrivals), key, recency))
 
-    scored = viewings.withColumnRenamed("watch_date", "rated_date").select(*LATEST_RATINGS.columns).dropna()
-    return start_merging(scored, warehouse, [LATEST_RATINGS], merge, interval)
+    filed = viewings.withColumns({"rated_date": F.col("watch_date"), "block": id_block("user_id")})
+    return start_merging(filed.select(*LATEST_RATINGS.columns).dropna(), warehouse, [LATEST_RATINGS], merge, interval)

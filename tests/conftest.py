@@ -1,21 +1,22 @@
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tallyhouse.session import start_session
+from tallyhouse.session import settings, start_session
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward_feed import write_awkward_feed
-from tests.support import AS_IF_LARGE, arrow_table, settings
+from tests.support import AS_IF_LARGE, arrow_table, plan_of
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, which must not affect any result."""
     options = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = start_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
@@ -50,3 +51,17 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch) -> Iterator[list[str]]:
+    """The plan of everything that is written as Parquet during the test, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans

@@ -2,13 +2,13 @@
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,16 +48,18 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def files_in(folder: str) -> set[Path]:
+    """All Parquet files under a folder, in hidden folders too."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def rows_on_disk(folder: str) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in files_in(folder))
+
+
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    """The folders of intermediate results that exist just now."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("tallyhouse-*"))
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:

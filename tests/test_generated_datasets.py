@@ -21,9 +21,10 @@ from tallyhouse.plans.retail.people import SALARIES
 from tallyhouse.plans.retail.settlement import sale_mismatches
 from tallyhouse.plans.retail.size import RetailSize
 from tallyhouse.session import concurrently
+from tallyhouse.session import settings
 from tallyhouse.sources.schemas import marketplace, retail
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import AS_IF_LARGE, draw, settings
+from tests.support import AS_IF_LARGE, draw
 
 MARKETPLACE_SIZE = MarketplaceSize(orders=12_000, customers=2_000, products=1_000)
 RETAIL_SIZE = RetailSize(sales=12_000, members=2_000)

@@ -10,20 +10,22 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse.operators import lookup
 from tallyhouse.plans.registry import feed_jobs
 from tallyhouse.plans.statements import load_statements
+from tallyhouse.session import settings
 from tallyhouse.sources.schemas import feed
 from tests.awkward_feed import write_table
-from tests.support import AS_IF_LARGE, assert_matches_sql, feed_folder, plan_of, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, feed_folder, plan_of
 
 JOBS = feed_jobs()
 STATEMENTS = load_statements()
 
-# Estimates and models, whose accuracy other modules test.
-INEXACT = {
+# Estimates, models and the script export, whose results other modules test.
+WITHOUT_STATEMENT = {
     "approx_monthly_visitors",
     "approx_order_value_quantiles",
     "learn_session_conversion",
     "learn_low_rating_risk",
     "learn_return_risk",
+    "sql_script_export",
 }
 
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Window .*\n.*Sort .*\n.*SinglePartition")
@@ -70,7 +72,7 @@ def outcome(request, spark, tmp_path_factory) -> Outcome:
 @pytest.mark.parametrize("name", JOBS)
 def test_job(outcome, name):
     result = outcome.results[name].result()
-    if name not in INEXACT:
+    if name not in WITHOUT_STATEMENT:
         assert_matches_sql(result, STATEMENTS[name], outcome.folder)
     if outcome.folder == feed_folder("sf0.01"):
         assert result.num_rows > 0
@@ -85,5 +87,5 @@ def test_joins_are_salted_only_where_they_shuffle_hot_keys(outcome, awkward_feed
     assert any("_salt" in plan for plan in outcome.plans) == (outcome.folder == awkward_feed)
 
 
-def test_every_exact_job_has_a_statement():
-    assert JOBS.keys() - INEXACT == STATEMENTS.keys()
+def test_every_other_job_has_a_statement():
+    assert JOBS.keys() - WITHOUT_STATEMENT == STATEMENTS.keys()

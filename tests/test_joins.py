@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.audit import table_diff
 from tallyhouse.operators.lookup import JOIN_TYPES, hot_keys, lookup
 from tallyhouse.operators.matching import not_in, with_match, without_match
-from tests.support import plan_of, settings, values_of
+from tallyhouse.session import settings
+from tests.support import plan_of, values_of
 
 ROWS = 60_000
 

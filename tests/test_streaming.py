@@ -12,7 +12,7 @@ from tallyhouse.labels import CANCELLED, NORMAL
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import batches, tables
-from tests.support import rows_of
+from tests.support import rows_of, rows_on_disk
 
 LINES = "order_id bigint, quantity int, unit_price int, item_discount int, item_status string"
 VIEWINGS = "watch_id bigint, user_id bigint, content_id bigint, watch_date date, score int"
@@ -44,19 +44,18 @@ def landing(spark, tmp_path):
 
 
 @pytest.fixture
-def crash_after_commit(warehouse, monkeypatch):
+def crash_after_commit(monkeypatch):
     """Within this block a batch is published, and the stream then fails before it can record that."""
 
     @contextmanager
     def run_then_crash():
-        with Warehouse.run(warehouse) as run:
-            yield run
+        yield
         raise OSError("made-up crash")
 
     @contextmanager
     def block():
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(warehouse, "run", run_then_crash)
+            patch.setattr(batches, "scratch_scope", run_then_crash)
             yield
 
     return block
@@ -67,7 +66,7 @@ def test_order_totals_add_each_batch_once(frame, landing, warehouse, crash_after
 
     def catch_up():
         tables.keep_order_totals(landing.stream(feed.ORDER_ITEMS), orders, warehouse).awaitTermination()
-        return rows_of(warehouse.read(tables.ORDER_TOTALS), "order_id", "line_count", "items_amount", "total_amount")
+        return totals_in(warehouse)
 
     landing.deliver(frame(LINES, (1, 2, 100, 10, NORMAL), (9, 1, 1, 0, NORMAL)))
     assert catch_up() == [(1, 1, 200, 3190), (2, 0, 7, 3007), (3, 0, 7, 3007)]
@@ -78,6 +77,49 @@ def test_order_totals_add_each_batch_once(frame, landing, warehouse, crash_after
     assert catch_up() == [(1, 2, 10**12 + 200, 10**12 + 3190), (2, 1, 0, 3000), (3, 0, 7, 3007)]
 
 
+def totals_in(warehouse):
+    return rows_of(warehouse.read(tables.ORDER_TOTALS), "order_id", "line_count", "items_amount", "total_amount")
+
+
+def test_orders_placed_between_starts_get_their_earlier_lines(frame, landing, warehouse, crash_after_commit):
+    def catch_up(*order_ids):
+        orders = frame(feed.WEB_ORDERS.ddl, *((key, *ENTERED_ORDER) for key in order_ids))
+        tables.keep_order_totals(landing.stream(feed.ORDER_ITEMS), orders, warehouse).awaitTermination()
+        return totals_in(warehouse)
+
+    landing.deliver(frame(LINES, (1, 1, 100, 0, NORMAL), (2**40, 2, 200, 50, NORMAL)))
+    assert catch_up(1) == [(1, 1, 100, 3100)]
+    assert catch_up(1, 2**40) == [(1, 1, 100, 3100), (2**40, 1, 400, 3350)]
+    landing.deliver(frame(LINES, (2**40, 1, 5, 0, NORMAL), (3, 1, 30, 0, NORMAL)))
+    with crash_after_commit():
+        catch_up(1, 2**40)
+    assert catch_up(1, 3, 4, 2**40) == [(1, 1, 100, 3100), (3, 1, 30, 3030), (4, 0, 7, 3007), (2**40, 2, 405, 3355)]
+
+
+def test_orders_may_arrive_while_the_stream_runs(spark, frame, landing, warehouse, tmp_path):
+    placings = Landing(spark, tmp_path / "orders")
+    placings.deliver(frame(feed.WEB_ORDERS.ddl, (1, *ENTERED_ORDER)))
+    landing.deliver(frame(LINES, (1, 1, 100, 0, NORMAL), (2, 2, 200, 50, NORMAL)))
+    inputs = landing.stream(feed.ORDER_ITEMS), placings.stream(feed.WEB_ORDERS)
+    query = tables.keep_order_totals(*inputs, warehouse, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert totals_in(warehouse) == [(1, 1, 100, 3100)]
+        placings.deliver(frame(feed.WEB_ORDERS.ddl, *((key, *ENTERED_ORDER) for key in (1, 2, 2, 3))))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert totals_in(warehouse) == [(1, 1, 100, 3100), (2, 1, 400, 3350), (3, 0, 7, 3007)]
+
+
+def test_order_totals_read_five_columns_of_the_lines(frame, landing, warehouse):
+    landing.deliver(frame(LINES, (1, 1, 100, 0, NORMAL)))
+    query = tables.keep_order_totals(landing.stream(feed.ORDER_ITEMS), frame(feed.WEB_ORDERS.ddl), warehouse)
+    query.awaitTermination()
+    scanned = "order_id:bigint,quantity:int,unit_price:int,item_discount:int,item_status:string"
+    assert f"ReadSchema: struct<{scanned}>" in query._jsq.explainInternal(False)
+
+
 def test_order_totals_start_over_when_restored_without_their_checkpoint(spark, frame, landing, warehouse, tmp_path):
     orders = frame(feed.WEB_ORDERS.ddl, (1, *ENTERED_ORDER))
 
@@ -122,11 +164,10 @@ def test_a_running_stream_updates_days_that_get_late_sales(frame, landing, wareh
     assert rows_of(warehouse.read(tables.DAILY_STORE_REVENUE)) == expected
 
 
-def test_a_late_older_rating_loses_and_the_table_is_compacted(frame, landing, warehouse, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+def test_a_late_older_rating_loses_and_a_replaced_one_is_freed(frame, landing, warehouse):
     old, new = OLD.date(), NEW.date()
     landing.deliver(frame(VIEWINGS, (5, 1, 1, new, 5), (6, 2, 1, new, 2), (7, None, 1, new, 1)))
     landing.deliver(frame(VIEWINGS, (8, 1, 1, old, 1), (9, 2, 1, new, 1), (10, 1, 1, new, None)))
     tables.keep_latest_ratings(landing.stream(feed.WATCH_HISTORY), warehouse).awaitTermination()
-    assert rows_of(warehouse.read(tables.LATEST_RATINGS)) == [(1, 1, 5, 5, new), (2, 1, 9, 1, new)]
-    assert len(warehouse.folders(tables.LATEST_RATINGS)) == 1
+    assert rows_of(warehouse.read(tables.LATEST_RATINGS).drop("block")) == [(1, 1, 5, 5, new), (2, 1, 9, 1, new)]
+    assert rows_on_disk(warehouse.root) == 2

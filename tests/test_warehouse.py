@@ -1,20 +1,24 @@
 from datetime import date, datetime
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.session import concurrently
+from tallyhouse.operators.audit import BatchRefused
+from tallyhouse.session import concurrently, settings
+from tallyhouse.sources import publishing
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.table import Table, optional, required
-from tallyhouse.sources.warehouse import Warehouse
-from tests.support import plan_of, rows_of
+from tallyhouse.sources.warehouse import Run, Warehouse
+from tests.support import files_in, plan_of, rows_of, rows_on_disk, values_of
 
 PRICES = Table("prices", optional("id", "bigint"), required("won", "int", default=0))
 NOTES = Table("notes", required("id", "bigint"), optional("at", "timestamp_ntz"), required("stars", "int", default=3))
+CODES = Table("codes", required("id", "bigint"), optional("code", "string", width=2), required("stars", "int"))
+BY_PRICE = Table("by_price", *PRICES.fields, partition_by=["won"])
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(frame, warehouse):
@@ -38,14 +42,59 @@ def test_a_stopped_run_publishes_none_of_its_tables(spark, frame, warehouse):
     assert rows_of(reopened.read(PRICES)) == [(1, 10), (3, 0)]
 
 
-def test_nothing_is_deleted_and_superseded_folders_are_listed(frame, warehouse):
+def test_a_table_is_plain_parquet_and_what_it_replaces_is_freed(spark, frame, warehouse):
     warehouse.replace(PRICES, frame("id int, won int", (1, 10)))
-    (first,) = warehouse.folders(PRICES)
-    foreign = Path(warehouse.root, "prices", "how.to.replace")
+    foreign = Path(warehouse.root, "prices", "_how.to.replace")
     foreign.write_text("made up for the test")
-    warehouse.replace(PRICES, frame("id int, won int", (2, 20)))
-    assert warehouse.superseded(PRICES) == [first]
-    assert Path(first).exists() and foreign.exists()
+    warehouse.replace(PRICES, frame("id int, won int", (2, 20), (3, 30)))
+    warehouse.append(PRICES, frame("id int", 4))
+    warehouse.upsert(PRICES, frame("id int, won int", (2, 21)))
+    assert rows_of(spark.read.parquet(f"{warehouse.root}/prices")) == [(2, 21), (3, 30), (4, 0)]
+    assert rows_on_disk(warehouse.root) == 3 and foreign.exists() and warehouse.superseded() == []
+
+
+def test_what_an_earlier_application_wrote_is_set_aside_and_never_deleted(frame, warehouse, monkeypatch):
+    warehouse.replace(BY_PRICE, frame("id int, won int", (1, 10), (2, 20)))
+    Run(warehouse, warehouse.files.begin()).replace(BY_PRICE, frame("id int, won int", (9, 90)))
+    monkeypatch.setattr(publishing, "_made_here", set())
+    warehouse.replace(BY_PRICE, frame("id int, won int", (3, 30)))
+    assert [path.name for path in Path(warehouse.root, "by_price").glob("won=*")] == ["won=30"]
+    assert rows_on_disk(f"{warehouse.root}/by_price") == 1 and sum(map(rows_on_disk, warehouse.superseded())) == 3
+
+
+@pytest.mark.parametrize("moves_before_stop", [1, 2, 3, 4])
+def test_a_run_that_stops_while_it_is_published_is_finished_later(spark, frame, warehouse, moves_before_stop):
+    def write(to, key):
+        with to.run() as run:
+            for table in (PRICES, NOTES):
+                run.replace(table, table.coerce(frame("id int", key)))
+
+    write(warehouse, 1)
+    stopping = Warehouse(spark, warehouse.root)
+    outcomes = [DEFAULT] * moves_before_stop + [InterruptedError]
+    stopping.files.move = Mock(wraps=stopping.files.move, side_effect=outcomes)
+    with pytest.raises(InterruptedError):
+        write(stopping, 2)
+    assert [values_of(warehouse.read(table), "id") for table in (PRICES, NOTES)] == [[2], [2]]
+    assert rows_on_disk(warehouse.root) == 2
+
+
+def test_truncating_and_dropping_free_the_rows_and_leave_other_files(spark, frame, warehouse):
+    for table in (PRICES, NOTES, BY_PRICE):
+        warehouse.append(table, frame("id int", 1, 2))
+    foreign = Path(warehouse.root, "notes", "README")
+    foreign.write_text("made up for the test")
+    warehouse.truncate(PRICES)
+    for table in (NOTES, BY_PRICE) * 2:
+        warehouse.drop(table)
+    assert list(warehouse.tables()) == ["prices"] and rows_on_disk(warehouse.root) == 0
+    assert spark.read.parquet(f"{warehouse.root}/prices").columns == PRICES.columns
+    assert foreign.exists() and not Path(warehouse.root, "by_price").exists()
+
+
+def test_a_table_name_cannot_lead_out_of_the_warehouse(warehouse):
+    with pytest.raises(ValueError, match="cannot name"):
+        warehouse.create(Table("../elsewhere", *PRICES.fields))
 
 
 def test_a_warehouse_knows_the_declarations_of_its_committed_tables(spark, warehouse):
@@ -91,6 +140,31 @@ def test_a_batch_that_does_not_fit_is_refused_whole(frame, warehouse, ddl, row,
     assert not warehouse.exists(NOTES)
 
 
+@pytest.mark.parametrize("action", ["append", "upsert"])
+@pytest.mark.parametrize(
+    ("rows", "bad_rows", "fault"),
+    [
+        ([(None, "a", 1)], 1, "id missing"),
+        ([(3, "a", None)], 1, "stars missing"),
+        ([(3, "한글 ", 1)], 1, "code too_long"),
+        ([(3, "a", 1), (3, "b", 2)], 2, "duplicate_key"),
+    ],
+)
+def test_one_bad_row_refuses_the_whole_batch(frame, warehouse, action, rows, bad_rows, fault):
+    warehouse.append(CODES, frame(CODES.ddl, (1, "한글", 1)))
+    with pytest.raises(BatchRefused) as refusal:
+        getattr(warehouse, action)(CODES, frame(CODES.ddl, (2, "ok", 1), *rows))
+    assert (refusal.value.bad_rows, refusal.value.faults) == (bad_rows, [fault])
+    assert rows_of(warehouse.read(CODES)) == [(1, "한글", 1)] and rows_on_disk(warehouse.root) == 1
+
+
+def test_an_append_may_not_repeat_a_stored_key(frame, warehouse):
+    warehouse.upsert(PRICES, frame("id int, won int", (1, 11)))
+    with pytest.raises(BatchRefused, match="1 of 2 rows are bad: duplicate_key"):
+        warehouse.append(PRICES, frame("id int, won int", (1, 12), (2, 12)))
+    assert rows_of(warehouse.read(PRICES)) == [(1, 11)]
+
+
 def test_the_last_upsert_wins_and_compaction_changes_nothing(frame, warehouse):
     warehouse.replace(PRICES, frame("id int, won int", (1, 10), (2, 20), (None, 0)))
     warehouse.upsert(PRICES, frame("id int, won int", (2, 21), (3, 30), (None, 1)))
@@ -98,15 +172,42 @@ def test_the_last_upsert_wins_and_compaction_changes_nothing(frame, warehouse):
     expected = [(None, 1), (1, 10), (2, 21), (3, 29)]
     assert rows_of(warehouse.read(PRICES)) == expected
     warehouse.compact(PRICES)
-    assert len(warehouse.folders(PRICES)) == 1
+    assert len(files_in(warehouse.root)) == 1
     assert rows_of(warehouse.read(PRICES)) == expected
 
 
-def test_an_append_after_an_upsert_keeps_every_row(frame, warehouse):
-    warehouse.replace(PRICES, frame("id int, won int", (1, 10)))
-    warehouse.upsert(PRICES, frame("id int, won int", (1, 11)))
-    warehouse.append(PRICES, frame("id int, won int", (1, 12), (1, 12)))
-    assert rows_of(warehouse.read(PRICES)) == [(1, 11), (1, 12), (1, 12)]
+def test_a_small_batch_with_a_late_key_neither_shuffles_nor_reads_the_rest(spark, frame, warehouse, written_plans):
+    blocks = Table("blocks", *PRICES.fields, required("block", "int"), key=["block", "id"], partition_by=["block"])
+    warehouse.replace(blocks, spark.range(50_000).selectExpr("id", "0 AS won", "id div 10000 AS block"))
+    untouched = {path for path in files_in(warehouse.root) if path.parent.name not in ("block=0", "block=4")}
+    for path in untouched:
+        path.write_text("deliberately corrupt, made up for the test, so that reading it fails")
+
+    batch = frame(blocks.ddl, (7, 1, 0), (49_999, 1, 4))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        warehouse.upsert(blocks, batch)
+        stored = warehouse.read_keys(blocks, batch)
+        assert rows_of(stored) == rows_of(batch)
+        assert all("Exchange hashpartitioning" not in plan for plan in (written_plans[-1], plan_of(stored)))
+    assert "LeftAnti" in written_plans[-1] and untouched < files_in(warehouse.root)
+    assert {path.parent.name for path in untouched} == {"block=1", "block=2", "block=3"}
+
+
+def test_many_small_batches_leave_few_files(frame, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.SMALL_FILES_PER_PARTITION", 2)
+    for key in range(8):
+        warehouse.append(PRICES, frame("id int", key))
+        assert len(files_in(warehouse.root)) <= 3
+    assert values_of(warehouse.read(PRICES), "id") == list(range(8))
+    assert sum(path.is_dir() for path in Path(warehouse.root).rglob("*")) == 3
+
+
+def test_partition_values_may_hold_any_character(frame, warehouse):
+    by_code = Table("by_code", required("code", "string"), required("n", "int"), partition_by=["code"])
+    codes = ["a b", "50%", "x/y=[*]", "한+글"]
+    for number in (1, 2):
+        warehouse.upsert(by_code, frame(by_code.ddl, *((code, number) for code in codes)))
+    assert rows_of(warehouse.read(by_code)) == [(code, 2) for code in sorted(codes)]
 
 
 def test_sql_reads_only_the_partitions_it_needs(spark, frame, warehouse):
@@ -119,18 +220,16 @@ def test_sql_reads_only_the_partitions_it_needs(spark, frame, warehouse):
 
 
 def test_a_partitioned_table_takes_appends_and_upserts(frame, warehouse):
-    by_price = Table("by_price", *PRICES.fields, partition_by=["won"])
     for key in (1, 2, 3):
-        warehouse.append(by_price, frame("id int, won int", (key, 10)))
+        warehouse.append(BY_PRICE, frame("id int, won int", (key, 10)))
     for won in (30, 20):
-        warehouse.upsert(by_price, frame("id int, won int", (2, won)))
-    assert rows_of(warehouse.read(by_price)) == [(1, 10), (2, 20), (3, 10)]
+        warehouse.upsert(BY_PRICE, frame("id int, won int", (2, won)))
+    assert rows_of(warehouse.read(BY_PRICE)) == [(1, 10), (2, 20), (3, 10)]
 
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or urlparse(spark.sparkContext.getCheckpointDir()).path
-    assert all(shared in path for path in stored.inputFiles())
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
