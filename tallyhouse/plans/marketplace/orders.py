@@ -13,6 +13,7 @@ from tallyhouse.plans.marketplace.customers import STOREFRONT_WEIGHTS
 from tallyhouse.plans.marketplace.size import YEARS, new_rows, top_tenth
 from tallyhouse.sources.files import count_rows, read_table, read_tables
 from tallyhouse.sources.schemas import feed, marketplace
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.table import required
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -65,8 +66,8 @@ def order_lines(orders: DataFrame, products: DataFrame, slot_percents: Sequence[
     A line gets all the given columns of its order and its product, so that later steps need not join them again.
     """
     draws = Draws("order_id", "slot")
-    filled = with_drawn_product(fan_out_slots(orders, "order_id", "oislot", slot_percents), products, draws, "oiprod")
-    return dense_ids(filled, ["order_id", "slot"], "order_item_id").withColumns(
+    slots = dense_ids(fan_out_slots(orders, "order_id", "oislot", slot_percents), ["order_id", "slot"], "order_item_id")
+    return with_drawn_product(slots, products, draws, "oiprod").withColumns(
         {
             "quantity": draws.number("oiqty", 1, 3),
             "unit_price": draws.number("oiprice", 1000, 200, step=1000),
@@ -86,8 +87,9 @@ def build_order_headers(spark: SparkSession, source: str, target: str | None = N
 def derive_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write drawn lines for every order of the feed."""
     orders, products = read_tables(spark, source, feed.WEB_ORDERS, feed.PRODUCTS)
-    lines = order_lines(orders.select("order_id"), products.select("product_id", "seller_id"))
-    written = Warehouse(spark, target).replace(marketplace.ORDER_ITEMS.extended(required("slot", "int")), lines)
+    with scratch_scope():
+        lines = order_lines(orders.select("order_id"), products.select("product_id", "seller_id"))
+        written = Warehouse(spark, target).replace(marketplace.ORDER_ITEMS.extended(required("slot", "int")), lines)
     line_id, order_id, *details = marketplace.ORDER_ITEMS.columns
     return written.select(line_id, order_id, "slot", *details)
 

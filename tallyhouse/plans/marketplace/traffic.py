@@ -14,6 +14,7 @@ from tallyhouse.plans.marketplace.orders import with_drawn_product
 from tallyhouse.plans.marketplace.size import YEARS, MarketplaceSize, new_rows
 from tallyhouse.sources.files import count_rows, read_tables
 from tallyhouse.sources.schemas import feed, marketplace
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.table import required
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -74,9 +75,10 @@ def carts(spark: SparkSession, size: MarketplaceSize) -> DataFrame:
 def cart_lines(carts: DataFrame, products: DataFrame, slot_percents: Sequence[int] = CART_SLOT_PERCENTS) -> DataFrame:
     """A line per ``slot`` that a cart fills, numbered without gaps by cart and slot."""
     opened = carts.select("cart_id", F.col("created_at").alias("added_at"))
-    slots, draws = fan_out_slots(opened, "cart_id", "cislot", slot_percents), Draws("cart_id", "slot")
+    slots = dense_ids(fan_out_slots(opened, "cart_id", "cislot", slot_percents), ["cart_id", "slot"], "cart_item_id")
+    draws = Draws("cart_id", "slot")
     filled = with_drawn_product(slots, products.select("product_id"), draws, "ciprod")
-    return dense_ids(filled, ["cart_id", "slot"], "cart_item_id").withColumn("quantity", draws.number("ciqty", 1, 3))
+    return filled.withColumn("quantity", draws.number("ciqty", 1, 3))
 
 
 def build_web_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -96,6 +98,7 @@ def derive_cart_items(spark: SparkSession, source: str, target: str | None = Non
     """Write drawn cart lines for every session of the feed that opened a cart."""
     visits, products = read_tables(spark, source, feed.WEB_SESSIONS, feed.PRODUCTS)
     opened = visits.where(F.isnotnull("cart_status")).select("session_id", "started_at").distinct()
-    lines = cart_lines(opened.toDF("cart_id", "created_at"), products)
-    written = Warehouse(spark, target).replace(marketplace.CART_ITEMS.extended(required("slot", "int")), lines)
+    with scratch_scope():
+        lines = cart_lines(opened.toDF("cart_id", "created_at"), products)
+        written = Warehouse(spark, target).replace(marketplace.CART_ITEMS.extended(required("slot", "int")), lines)
     return written.select("cart_item_id", "cart_id", "slot", "product_id", "quantity", "added_at")

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tallyhouse.plans.registry import feed_jobs
-from tests.support import feed_folder, plan_of, settings
+from tallyhouse.session import settings
+from tests.support import feed_folder, plan_of, scratch_folders
 
 
 @pytest.fixture
@@ -55,3 +56,26 @@ def test_number_of_shuffles(plan, job, shuffles):
 def test_a_total_for_shares_does_not_scan_the_facts_again(spark, job, facts):
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"}):
         assert plan_of(feed_jobs()[job](spark, feed_folder("sf0.001"))).count(f"{facts}.parquet") == 1
+
+
+def test_adjusting_quantities_shuffles_whole_lines_once_and_reads_one_year_of_orders(spark, as_if_large, written_plans):
+    feed_jobs()["adjust_quantity_by_category"](spark, feed_folder("sf0.001"))
+    *earlier, final = written_plans
+    assert "GreaterThanOrEqual(ordered_at,2025-01-01T00:00), LessThan(ordered_at,2026-01-01T00:00)" in final
+    assert not any("return_requests" in plan for plan in earlier)
+    assert sum("Exchange" in node for node in nodes_above(final, r"FileScan parquet \[[^\]]*return_requests")) == 1
+
+
+@pytest.mark.parametrize("job", [name for name in feed_jobs() if name.startswith("derive_")])
+def test_writers_leave_no_intermediate_results(spark, warehouse, job):
+    before = scratch_folders(spark)
+    assert feed_jobs()[job](spark, feed_folder("sf0.001"), warehouse.root).count() > 0
+    assert scratch_folders(spark) == before
+
+
+def nodes_above(plan, pattern):
+    """The ancestors of the one node of a printed plan that matches."""
+    lines = plan.splitlines()
+    depths = [re.search(r"\w", line).start() for line in lines]
+    (found,) = (number for number, line in enumerate(lines) if re.search(pattern, line))
+    return [line for number, line in enumerate(lines[:found]) if depths[number] < min(depths[number + 1 : found + 1])]
