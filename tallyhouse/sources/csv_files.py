@@ -7,6 +7,7 @@ ordinary character. A field with nothing in it is null, whereas ``""`` is the em
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.table import Table
 
@@ -37,11 +38,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, table: Table, line_ending: str | None = None) -> DataFrame:
     """Scan CSV files. A header that differs from the table's columns, or a malformed record, is an error.
 
-    Without ``line_ending``, the first header decides between LF and the CRLF that spreadsheets write.
+    Without ``line_ending``, each file's header tells whether it uses LF or the CRLF that spreadsheets write, which
+    takes one more pass over the files. A line break inside quotes stays as it is.
     """
-    if line_ending is None:
-        header = spark.read.text(path, lineSep="\n").first()
-        line_ending = "\r\n" if header and header.value.endswith("\r") else "\n"
+    if line_ending is not None:
+        return _scan(spark, path, table, line_ending)
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    files = lines.groupBy("_metadata.file_path").agg(F.first(F.endswith("value", F.lit("\r"))).alias("crlf"))
+    is_crlf = F.col("_metadata.file_path").isin([file.file_path for file in files.where("crlf").collect()])
+    return _scan(spark, path, table, "\n").where(~is_crlf).union(_scan(spark, path, table, "\r\n").where(is_crlf))
+
+
+def _scan(spark: SparkSession, path: str, table: Table, line_ending: str) -> DataFrame:
     # Spark reads whatever equals its null marker as null, even in quotes. Empty fields are null under any
     # marker, so one that no file contains leaves every text as it is.
     unused_marker = uuid.uuid4().hex

@@ -44,6 +44,12 @@ def test_a_spreadsheet_export_can_be_read(spark, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path), CODES, "csv")) == [(1, "001"), (2, "서울, 중구"), (3, None)]
 
 
+def test_files_with_different_line_endings_load_together(spark, tmp_path):
+    (tmp_path / "unix 1.csv").write_bytes(b'id,code\n1,"a\r\nb"\n2,c\n')
+    (tmp_path / "windows 2.csv").write_bytes(b'id,code\r\n3,"d\r\ne\nf"\r\n4,g\r\n')
+    assert rows_of(read_csv(spark, str(tmp_path), CODES)) == [(1, "a\r\nb"), (2, "c"), (3, "d\r\ne\nf"), (4, "g")]
+
+
 # These files are deliberately corrupt, made up for the test.
 @pytest.mark.parametrize("text", ["id,code\nx,1\n", "id,code\n1,a,b\n", "id,code\n1\n", "code,id\n1,2\n"])
 def test_a_malformed_record_or_header_is_an_error(spark, tmp_path, text):
