@@ -5,18 +5,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import dense_ids
-from tallyhouse.operators.screening import screen
-from tallyhouse.plans.loads.datasets import load_report, write_screened
+from tallyhouse.operators.screening import count_copies, screen, with_first_failure
+from tallyhouse.plans.loads.datasets import load_report, quarantine_of, write_screened
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import read_tables
 from tallyhouse.sources.schemas import feed, video
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.table import optional
+from tallyhouse.sources.table import Table, optional
 from tallyhouse.sources.warehouse import Run, Warehouse
 
 # The score stays with its viewing, so that a rejected viewing is kept whole.
 SCORED_VIEWINGS = video.WATCH_HISTORY.extended(optional("score", "int"))
 
+# The entries of a title's two lists, before they are turned into bridge tables.
+GENRE_ENTRIES = Table("content_genres", video.CONTENTS.field("content_id"), video.GENRES.field("genre_name"))
+CAST_ENTRIES = Table(
+    "content_actors",
+    video.CONTENTS.field("content_id"),
+    video.CONTENT_ACTORS.field("actor_id"),
+    video.ACTORS.field("actor_name"),
+    video.CONTENT_ACTORS.field("role_type"),
+)
+
 LOADED_TABLES = (
     video.CONTENTS,
     video.CONTENT_GENRES,
@@ -34,7 +44,7 @@ def title_genres(titles: DataFrame) -> DataFrame:
 
 
 def load_video(warehouse: Warehouse, titles: DataFrame, history: DataFrame) -> DataFrame:
-    """Publish the seven tables and the rejected titles and viewings together; return the ``load_report``."""
+    """Publish the seven tables and the rejected titles, entries and viewings together; return the ``load_report``."""
     with scratch_scope(), warehouse.run() as run:
         concurrently(run.spark, lambda: _load_titles(run, titles), lambda: _load_viewings(run, history))
     return load_report(run, LOADED_TABLES)
@@ -51,20 +61,29 @@ def _load_titles(run: Run, titles: DataFrame) -> None:
 
 
 def _load_genres(run: Run, titles: DataFrame) -> None:
-    pairs = title_genres(titles).withColumnRenamed("genre", "genre_name")
+    entries = titles.select("content_id", F.explode("genres").alias("genre_name"))
+    pairs = _fitting_entries(run, GENRE_ENTRIES, entries).dropna()
     genres = run.replace(video.GENRES, dense_ids(pairs.select("genre_name").distinct(), ["genre_name"], "genre_id"))
-    links = lookup(pairs, genres, "genre_name", spread_by="content_id").select("content_id", "genre_id")
+    links = lookup(pairs, genres, "genre_name", spread_by="content_id").select("content_id", "genre_id").distinct()
     run.replace(video.CONTENT_GENRES, dense_ids(links, links.columns, "id"))
 
 
 def _load_cast(run: Run, titles: DataFrame) -> None:
     """Where an actor is listed under several names, the first in alphabetical order is kept."""
-    credits = titles.select("content_id", F.inline("actors")).where(F.isnotnull("actor_id"))
+    entries = titles.select("content_id", F.inline("actors"))
+    credits = _fitting_entries(run, CAST_ENTRIES, entries).where(F.isnotnull("actor_id"))
     roles = credits.select("content_id", "actor_id", "role_type").distinct()
     run.replace(video.CONTENT_ACTORS, dense_ids(roles, roles.columns, "id"))
     run.replace(video.ACTORS, credits.groupBy("actor_id").agg(F.min("actor_name").alias("actor_name")))
 
 
+def _fitting_entries(run: Run, table: Table, entries: DataFrame) -> DataFrame:
+    """The list entries that keep their widths. The others are written to quarantine; their title stays."""
+    checked = with_first_failure(entries, table.rules)
+    run.replace(quarantine_of(table), count_copies(checked.where(F.isnotnull("reason"))))
+    return checked.where(F.isnull("reason")).select(*table.columns)
+
+
 def _load_viewings(run: Run, history: DataFrame) -> None:
     viewings = write_screened(run, SCORED_VIEWINGS, screen(history, SCORED_VIEWINGS.key, SCORED_VIEWINGS.rules))
     scored = viewings.where(F.isnotnull("score"))

@@ -11,12 +11,13 @@ from tallyhouse.plans.exercises.shop import store_dataset_exercises
 from tallyhouse.plans.loads.datasets import load_dataset, quarantine_of
 from tallyhouse.plans.loads.sales import SALES_BY_MONTH, rebuild_sales, stored_months
 from tallyhouse.plans.loads.sessions import LOADED_SESSIONS, QUARANTINED_SESSIONS, load_sessions
-from tallyhouse.plans.loads.video import LOADED_TABLES, load_video
+from tallyhouse.plans.loads.video import CAST_ENTRIES, GENRE_ENTRIES, LOADED_TABLES, load_video
 from tallyhouse.plans.retail.stock import CURRENT_STOCK, merge_stock
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.schemas import clinic, feed, video
+from tallyhouse.sources.warehouse import Run
 from tests.awkward_feed import write_table
-from tests.support import rows_of, values_of
+from tests.support import rows_of, rows_on_disk, values_of
 
 
 def test_a_load_replaces_the_last_one_and_keeps_what_it_rejects(frame, warehouse):
@@ -42,9 +43,10 @@ def test_each_session_is_stored_once_and_unchanged(spark, awkward_feed, warehous
 def test_video_lists_become_sound_bridge_tables(frame, warehouse):
     # The titles and names are made up for the test.
     cast = [(7, "Kim", "lead"), (7, "Kim", "lead"), (7, "Kim", None), (None, "Nobody", "lead"), None]
+    cast += [(9, "y" * 21, "lead"), (None, "Park", "z" * 11)]
     titles = frame(
         feed.TITLES.ddl,
-        (1, "Kept", "film", 2000, "07", 1, ["noir", "Noir", "noir", None], cast),
+        (1, "Kept", "film", 2000, "07", 1, ["noir", "Noir", "noir", None, "g" * 21, "g" * 21], cast),
         (2, "x" * 61, "film", 2000, "07", 1, ["lost"], [(8, "Lee", "lead")]),
     )
     viewing = (1, 5, 1, 1, date(2024, 1, 1), 30, 50, 4)
@@ -55,6 +57,8 @@ def test_video_lists_become_sound_bridge_tables(frame, warehouse):
     assert rows_of(warehouse.read(video.CONTENT_ACTORS)) == [(1, 1, 7, None), (2, 1, 7, "lead")]
     assert rows_of(warehouse.read(video.RATINGS)) == [(1, 5, 1, 4, date(2024, 1, 1))]
     assert rows_of(warehouse.read(quarantine_of(video.CONTENTS)), "content_id", "failed_column") == [(2, "title")]
+    assert rows_of(warehouse.read(quarantine_of(GENRE_ENTRIES)), "reason", "copies") == [("too_long", 2)]
+    assert values_of(warehouse.read(quarantine_of(CAST_ENTRIES)), "failed_column") == ["actor_name", "role_type"]
     require_sound({table: warehouse.read(table) for table in LOADED_TABLES})
 
 
@@ -66,18 +70,21 @@ def test_a_repeated_key_keeps_a_shop_load_from_being_published(spark, awkward_fe
     assert not warehouse.exists(feed.SHOPPERS)
 
 
-def test_a_rebuild_leaves_no_stray_month(spark, awkward_feed, warehouse):
+def test_a_rebuild_leaves_nothing_of_a_stopped_or_an_earlier_run(spark, awkward_feed, warehouse):
     sales, stray = read_table(spark, awkward_feed, feed.STORE_SALES), date(1900, 1, 1)
-    warehouse.append(SALES_BY_MONTH, sales.withColumn("sale_month", F.lit(stray)))
+    misfiled = sales.withColumn("sale_month", F.lit(stray))
+    warehouse.append(SALES_BY_MONTH, misfiled)
+    Run(warehouse, warehouse.files.begin()).replace(SALES_BY_MONTH, misfiled)
     assert values_of(stored_months(warehouse), "sale_month") == [stray]
     for _ in range(2):
         rebuild_sales(warehouse, sales)
-        assert stray not in values_of(stored_months(warehouse), "sale_month")
-        assert table_diff(warehouse.read(SALES_BY_MONTH).drop("sale_month"), sales).count() == 0
+        plain = spark.read.parquet(f"{warehouse.root}/sales_by_month")
+        assert table_diff(plain.drop("sale_month"), sales).count() == 0
+        assert rows_on_disk(warehouse.root) == sales.count() and not list(Path(warehouse.root).rglob("*1900-01*"))
 
 
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
-def test_stock_ends_the_same_in_any_order_and_a_replay_writes_nothing(spark, frame, warehouse, order):
+def test_stock_ends_the_same_in_any_order_and_a_replay_writes_nothing(frame, warehouse, order):
     ddl = "product_id bigint, entry_no int, snapshot_id bigint, snapshot_date date, on_hand_qty int, safety_qty int"
     may, june = date(2024, 5, 1), date(2024, 6, 1)
     batches = [
@@ -85,7 +92,8 @@ def test_stock_ends_the_same_in_any_order_and_a_replay_writes_nothing(spark, fra
         frame(ddl, (1, 1, 2, june, 5, 10), (2, 1, 3, may, 0, 10), (3, 0, 5, may, 70, 10)),
     ]
     for number in order:
+        before = set(Path(warehouse.root).rglob("*"))
         merge_stock(warehouse, batches[number])
     current = warehouse.read(CURRENT_STOCK)
     assert rows_of(current, "product_id", "on_hand_qty", "at_risk") == [(1, 5, True), (2, 10, False), (3, 7, True)]
-    assert spark.read.parquet(warehouse.folders(CURRENT_STOCK)[-1]).count() == 0
+    assert set(Path(warehouse.root).rglob("*")) == before
