@@ -1,11 +1,14 @@
 """The video service's questions: well-rated titles and genres, heavy viewers, unwatched titles, the top cast."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.operators.compare import above_average, groups_above_overall
 from tallyhouse.operators.matching import without_match
+from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.ranking import most_frequent
 from tallyhouse.plans.loads.video import title_genres
 from tallyhouse.plans.questions import asked_of
@@ -38,14 +41,16 @@ def genres_above_mean_score(pairs: DataFrame, ratings: DataFrame, genre: str) ->
     return liked.select(genre, "rating_count", ratio("points", "rating_count").alias("mean_score"), "overall_mean")
 
 
-def viewers_above_mean(users: DataFrame, viewings: DataFrame) -> DataFrame:
-    """The users who watch longer than the mean viewer (``basis`` "total") or the mean viewing ("view")."""
+def viewers_above_mean(users: DataFrame, viewings: DataFrame, bases: Sequence[str] = ("total",)) -> DataFrame:
+    """The users who watch longer than the mean viewer (``basis`` "total") or than the mean viewing ("view")."""
     timed = viewings.where(F.isnotnull("watch_minutes")).groupBy("user_id")
     timed = timed.agg(F.sum("watch_minutes").alias("total_minutes"), F.count("*").alias("viewings"))
     viewers = materialize(users.join(timed, "user_id"))
-    by_total = above_average(viewers, "total_minutes").withColumn("basis", F.lit("total"))
-    by_view = groups_above_overall(viewers, "total_minutes", "viewings", viewers).withColumn("basis", F.lit("view"))
-    return by_total.unionByName(by_view.drop("overall_mean"))
+    answers = {
+        "total": above_average(viewers, "total_minutes"),
+        "view": groups_above_overall(viewers, "total_minutes", "viewings", viewers).drop("overall_mean"),
+    }
+    return union_all(answers[basis].withColumn("basis", F.lit(basis)) for basis in bases)
 
 
 def named_genres_above_mean_score(genres: DataFrame, links: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def heavy_viewers(spark: SparkSession, source: str) -> DataFrame:
     """The shoppers who watch longer than average, by total minutes and by minutes per viewing."""
     shoppers, history = read_tables(spark, source, feed.SHOPPERS, feed.WATCH_HISTORY)
     users = shoppers.select(F.col("customer_id").alias("user_id"), "customer_name")
-    heavy = viewers_above_mean(users, _viewings(history, "user_id", "watch_minutes"))
+    heavy = viewers_above_mean(users, _viewings(history, "user_id", "watch_minutes"), bases=("total", "view"))
     return heavy.select("basis", "user_id", "customer_name", "total_minutes", "viewings")
 
 

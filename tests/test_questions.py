@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from tallyhouse.labels import CANCELLED, COMPLETED
+from tallyhouse.plans.loads.datasets import load_dataset
+from tallyhouse.plans.questions import answer_sheet
 from tallyhouse.plans.registry import DATASETS
 from tallyhouse.sources.schemas import clinic, shop, video
-from tests.support import values_of
+from tests.support import rows_of, values_of
 
 ROWS = {
     shop.MEMBERS: (
@@ -59,7 +61,7 @@ ROWS = {
         ("shop", "unsold_products", [2, 4]),
         ("shop", "early_joiners", [1]),
         ("video", "well_rated_titles", [1]),
-        ("video", "heavy_viewers", [1, 2]),
+        ("video", "heavy_viewers", [1]),
         ("video", "well_rated_genres", [1]),
         ("video", "unwatched_titles", [3]),
         ("video", "top_title_cast", [2]),
@@ -79,6 +81,13 @@ def test_answer(frame, dataset, question, ids):
     assert values_of(answer, answer.columns[0]) == ids
 
 
+@pytest.mark.parametrize(("dataset", "ids"), [("video", [1, 1, 1, 3, 2]), ("clinic", [2, 1, 2, 4, 2])])
+def test_a_loaded_dataset_answers_all_five_exercises(frame, warehouse, dataset, ids):
+    tables, questions = DATASETS[dataset]
+    load_dataset(warehouse, {table: frame(ROWS[table][0], *ROWS[table][1]) for table in tables if table in ROWS})
+    assert rows_of(answer_sheet(warehouse, questions.values())) == list(enumerate(ids, 1))
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_every_declared_parent_is_a_table_of_its_dataset(dataset):
     tables = DATASETS[dataset].tables
