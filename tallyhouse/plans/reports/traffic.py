@@ -1,15 +1,17 @@
-"""Reports on web traffic: the session funnel, abandoned carts and visitors who never buy."""
+"""Reports on web traffic: the session funnel, abandoned carts, visitors who never buy and the sources of orders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import ratio
 from tallyhouse.functions.columns import or_zero
+from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.compare import with_shares
 from tallyhouse.operators.lookup import spread_of_copies
 from tallyhouse.operators.matching import not_in
 from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.trends import seasonality
+from tallyhouse.plans.reports.facts import standing_orders
 from tallyhouse.sources.files import read_table, read_tables
 from tallyhouse.sources.schemas import feed
 
@@ -82,3 +84,14 @@ def sessions_of_non_buyers(spark: SparkSession, source: str) -> DataFrame:
     )
     # Copies of a session qualify alike, so only those in the result need to be merged.
     return absent.distinct()
+
+
+def order_channel_attribution(spark: SparkSession, source: str) -> DataFrame:
+    """Credit each standing order's revenue to its customer's latest session at or before it, however long ago."""
+    orders, sessions = read_tables(spark, source, feed.WEB_ORDERS, feed.WEB_SESSIONS)
+    orders = standing_orders(orders).select("order_id", "customer_id", "ordered_at", "total_amount")
+    sessions = sessions.select("customer_id", "started_at", "session_id", "channel", "device")
+    credited = as_of_join(orders, sessions, "customer_id", "ordered_at", "started_at")
+    revenue = F.col("total_amount").cast("bigint").alias("revenue")
+    lag = (F.col("ordered_at") - F.col("started_at")).cast("bigint").alias("lag_seconds")
+    return credited.select("order_id", revenue, "session_id", "channel", "device", lag)
