@@ -20,6 +20,7 @@ from tallyhouse.plans.retail.size import RetailSize
 from tallyhouse.session import start_session
 from tallyhouse.sources.files import FILE_FORMATS, export, read_table
 from tallyhouse.sources.schemas import feed
+from tallyhouse.sources.sql_scripts import write_scripts
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import tables
@@ -70,11 +71,34 @@ def append(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fold a stored table's changes into one folder, and list the folders that it no longer needs."""
+    """Rewrite a stored table as few files in key order."""
     warehouse = Warehouse(spark, args.warehouse)
-    table = _named(_stored_tables(warehouse), args.table)
-    warehouse.compact(table)
-    print(*warehouse.superseded(table), sep="\n")
+    warehouse.compact(_named(_stored_tables(warehouse), args.table))
+
+
+def truncate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Leave a stored table with its columns and no rows."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.truncate(_named(_stored_tables(warehouse), args.table))
+
+
+def drop(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove a stored table, if it exists."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if table := warehouse.tables().get(args.table):
+        warehouse.drop(table)
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that keep the replaced output of earlier commands. No table needs them."""
+    for folder in Warehouse(spark, args.warehouse).superseded():
+        print(folder)
+
+
+def dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the stored tables as SQL scripts that drop, create and fill them."""
+    warehouse = Warehouse(spark, args.warehouse)
+    write_scripts({table: warehouse.read(table) for table in _stored_tables(warehouse).values()}, args.target)
 
 
 def diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -103,9 +127,14 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table up to date from the Parquet files that land in a folder."""
     keep, arriving, *static = STREAMS[args.table]
-    if static and not args.source:
-        raise SystemExit(f"{args.table} needs --source for its {static[0].name}")
-    inputs = [stream_table(spark, args.landing, arriving), *(read_table(spark, args.source, table) for table in static)]
+    inputs = [stream_table(spark, args.landing, arriving)]
+    for table in static:
+        if table is feed.WEB_ORDERS and args.order_landing:
+            inputs.append(stream_table(spark, args.order_landing, table))
+        elif args.source:
+            inputs.append(read_table(spark, args.source, table))
+        else:
+            raise SystemExit(f"{args.table} needs --source for its {table.name}")
     keep(*inputs, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
 
 
@@ -161,7 +190,10 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--format", choices=FILE_FORMATS, default="csv")
     appending = add(append, has_result=False, table=None)
     appending.add_argument("--source", required=True, help="the batch's file or folder")
-    add(compact, has_result=False, table=None)
+    for command in (compact, truncate, drop):
+        add(command, has_result=False, table=None)
+    add(superseded, has_result=False)
+    add(dump, has_result=False).add_argument("--target", required=True, help="the folder of the scripts")
     comparing = add(diff, has_result=True, table=None)
     comparing.add_argument("--old", required=True, help="the warehouse of the earlier build")
     add(audit, has_result=False, dataset=DATASETS)
@@ -170,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = add(stream, has_result=False, table=STREAMS)
     streaming.add_argument("--landing", required=True, help="the folder in which files arrive")
     streaming.add_argument("--source", help="the feed folder, for the static tables")
+    streaming.add_argument("--order-landing", help="for order_totals, a folder in which the orders arrive too")
     streaming.add_argument("--interval", help='keep running, with a batch as often as "1 minute"; else only catch up')
     return parser
 
@@ -182,7 +215,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         result = args.command(start_session(settings=dict(args.conf)), args)
-    except (AnalysisException, AuditError, FileNotFoundError) as problem:
+    except (AnalysisException, AuditError, FileNotFoundError, ValueError) as problem:
         raise SystemExit(str(problem)) from problem
     if result is not None and args.output:
         export(result, args.output, args.output_format)

@@ -61,16 +61,25 @@ def test_csv_files_are_loaded_audited_and_asked(warehouse, tmp_path, capsys):
         main(["audit", "clinic", *stored])
 
 
-def test_appended_batches_survive_compaction_and_show_up_in_a_diff(spark, frame, tmp_path, capsys):
-    batch, old, new = (str(tmp_path / name) for name in ("batch", "old", "new"))
+def test_a_table_is_appended_to_compared_dumped_emptied_and_dropped(spark, frame, tmp_path, capsys):
+    batch, old, new, scripts = (str(tmp_path / name) for name in ("batch", "old", "new", "scripts"))
     frame("genre_name string, genre_id string", ("noir", "7")).write.parquet(batch)
-    for root in (old, new, new):
+    for root in (old, new):
         Warehouse(spark, root).create(video.GENRES)
-        main(["append", "genres", "--source", batch, "--warehouse", root])
+    main(["append", "genres", "--source", batch, "--warehouse", new])
+    with pytest.raises(SystemExit, match="duplicate_key"):
+        main(["append", "genres", "--source", batch, "--warehouse", new])
     main(["compact", "genres", "--warehouse", new])
-    assert len(capsys.readouterr().out.split()) == 3
     main(["diff", "genres", "--old", old, "--warehouse", new])
-    assert "|7|noir|1|2|" in capsys.readouterr().out.replace(" ", "")
+    assert "|7|noir|0|1|" in capsys.readouterr().out.replace(" ", "")
+
+    main(["dump", "--warehouse", new, "--target", scripts])
+    assert any("(7,'noir');" in path.read_text() for path in Path(scripts, "genres").glob("*.sql"))
+    main(["truncate", "genres", "--warehouse", new])
+    assert Warehouse(spark, new).read(video.GENRES).count() == 0
+    main(["drop", "genres", "--warehouse", new])
+    main(["superseded", "--warehouse", new])
+    assert Warehouse(spark, new).tables() == {} and capsys.readouterr().out == ""
 
 
 def test_a_dataset_is_built_at_the_requested_size(warehouse):
