@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.draws import Draws
 from tallyhouse.plans.learning import risks
 from tallyhouse.plans.learning.risk_model import fit_risk_model
-from tallyhouse.sources.files import read_table
+from tallyhouse.sources.files import read_table, read_tables
 from tallyhouse.sources.schemas import feed
 from tests.support import feed_folder, rows_of, run_sql, values_of
 
@@ -66,6 +66,22 @@ def test_held_out_labels_do_not_reach_the_model(spark):
     assert first == second
 
 
+@pytest.mark.parametrize(
+    ("chances", "parents", "column", "flipped"),
+    [
+        (risks.low_rating_chances, [feed.WEB_ORDERS], "review", "IF(held_out, 6 - review.rating, review.rating)"),
+        (risks.return_chances, [feed.PRODUCTS, feed.CATEGORIES], "item_status", "IF(held_out, '반품', item_status)"),
+    ],
+)
+def test_held_out_lines_do_not_reach_the_models(spark, chances, parents, column, flipped):
+    lines, *parents = read_tables(spark, feed_folder("sf0.01"), feed.ORDER_ITEMS, *parents)
+    lines = lines.where("item_status IN ('정상', '반품')").withColumn("held_out", F.col("order_id") % 5 == 0)
+    label = F.struct(F.expr(flipped).alias("rating")) if column == "review" else F.expr(flipped)
+    first, second = (chances(rows, *parents) for rows in (lines, lines.withColumn(column, label)))
+    assert rows_of(first, "order_item_id", "probability") == rows_of(second, "order_item_id", "probability")
+    assert rows_of(first, "order_item_id", "label") != rows_of(second, "order_item_id", "label")
+
+
 def test_a_planted_effect_is_found_and_noise_is_dropped(spark):
     draws = Draws("id", digest="md5")
     rows = spark.range(40_000).withColumns({name: draws.bucket(name, 2) for name in ("segment", "signal", "noise")})
