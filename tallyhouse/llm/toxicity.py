@@ -42,12 +42,14 @@ WORDS_PER_PASS = 20_000
 ROUNDS = 3
 STEPS_PER_ROUND = 120
 DOCUMENTS_PER_STEP = 30
-NETWORK_RATE = 0.02
-VECTOR_RATE = 0.1
+NETWORK_RATE = 0.01
+VECTOR_RATE = 0.03
 
-# The starting vectors: passes of their fit, and the clean documents that each row is assumed to occur in besides.
-START_PASSES = 5
-START_DOUBT = 5
+# This share of the toxic examples shows only its worst window, so that one plain insult comes to be enough.
+LONE_WINDOW_SHARE = 0.3
+
+# The standard deviations by which a word or n-gram must lean to toxic documents for its vector not to start at zero.
+START_SIGMAS = 4
 
 
 class Windows:
@@ -58,8 +60,8 @@ class Windows:
         self.word_counts = words.counts
         self.codes, vocabulary = words.folded()
         self.word_rows = word_buckets(vocabulary, TABLE_ROWS)
-        grams, self.gram_counts = character_grams(vocabulary, GRAM_LENGTHS)
-        self.gram_rows = TABLE_ROWS + (grams % TABLE_ROWS).astype(np.int32)
+        parts = (vocabulary.slice(first, WORDS_PER_PASS) for first in range(0, len(vocabulary) + 1, WORDS_PER_PASS))
+        self.gram_rows, self.gram_counts = map(np.concatenate, zip(*map(_gram_rows, parts)))
         self.gram_starts = bounds_of(self.gram_counts)
 
         last_starts = np.maximum(words.counts - WINDOW_WORDS, 0)
@@ -154,7 +156,7 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Toxici
     if not toxic.any():
         return model
 
-    vectors[:, 0] = _lone_toxicity(windows, toxic)
+    vectors[:, 0] = _toxic_leanings(windows, toxic)
     adam = Adam(model.network, decay=0.01)
     for done in range(ROUNDS):
         evidence = windows.rate_all(vectors, model.evidence if done else _summed_inputs)
@@ -162,8 +164,9 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Toxici
         pools = [toxic, clean, clean * _probability(evidence[worst], counts)]
         chances = np.mean([pool / pool.sum() for pool in pools if pool.any()], axis=0)
         for batch in random.choice(len(labels), (STEPS_PER_ROUND, DOCUMENTS_PER_STEP), p=chances):
-            chosen = worst[ranges(bounds_of(counts)[batch], counts[batch])]
-            _learn(model, adam, windows, chosen, counts[batch], labels[batch], pace=1 - done / ROUNDS)
+            shown = np.where(toxic[batch] & (random.random(len(batch)) < LONE_WINDOW_SHARE), 1, counts[batch])
+            chosen = worst[ranges(bounds_of(counts)[batch], shown)]
+            _learn(model, adam, windows, chosen, shown, labels[batch], pace=1 - done / ROUNDS)
     return model
 
 
@@ -191,30 +194,28 @@ def _learn(
     np.subtract.at(model.vectors, rows, np.repeat(d_spelling, gram_counts, axis=0))
 
 
-def _lone_toxicity(windows: Windows, toxic: np.ndarray) -> np.ndarray:
-    """The chance that each table row alone makes a document toxic. As a starting value it guides attention.
+def _gram_rows(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts = character_grams(vocabulary, GRAM_LENGTHS)
+    return TABLE_ROWS + (grams % TABLE_ROWS).astype(np.int32), counts
+
+
+def _toxic_leanings(windows: Windows, toxic: np.ndarray) -> np.ndarray:
+    """How surely each table row is peculiar to toxic documents, from 0 to 1. As a starting value it guides attention.
 
-    This is a noisy-or fitted by expectation-maximisation: rows compete to explain each toxic document, so a rare
-    word that merely stands beside an insult gets nothing.
+    This is the lower end of Wilson's interval for the toxic share of the row's uses, so a rare word that merely stands
+    beside an insult gets little. A word counts once per document.
     """
-    size, table = len(windows.word_rows), 2 * TABLE_ROWS
+    size = len(windows.word_rows)
     owners, codes = np.divmod(distinct(owners_of(windows.word_counts) * size + windows.codes), size)
-    clean_uses = np.bincount(codes, ~toxic[owners], size)
-    in_clean = np.bincount(windows.word_rows, clean_uses, table)
-    in_clean += np.bincount(windows.gram_rows, np.repeat(clean_uses, windows.gram_counts), table)
-
-    vocabularies = (codes[slice(*np.searchsorted(owners, [text, text + 1]))] for text in np.flatnonzero(toxic))
-    held = [distinct(np.concatenate([windows.word_rows[own], windows.grams_of(own)[0]])) for own in vocabularies]
-    holders, rows = owners_of(np.array([len(own) for own in held])), np.concatenate(held)
-    in_toxic = np.bincount(rows, minlength=table)
-    telling = (in_toxic > np.maximum(in_clean, 1))[rows]
-    holders, rows, uses = holders[telling], rows[telling], in_toxic + in_clean + START_DOUBT
-
-    chance = 0.1 * in_toxic / uses
-    for _ in range(START_PASSES):
-        explained = 1 - 0.999 * np.exp(np.bincount(holders, np.log1p(-chance[rows])))
-        chance = np.bincount(rows, chance[rows] / explained[holders], table) / uses
-    return chance
+
+    def uses(of_words: np.ndarray) -> np.ndarray:
+        as_word = np.bincount(windows.word_rows, of_words, 2 * TABLE_ROWS)
+        return as_word + np.bincount(windows.gram_rows, np.repeat(of_words, windows.gram_counts), 2 * TABLE_ROWS)
+
+    hits, seen = uses(np.bincount(codes, toxic[owners])), uses(np.bincount(codes))
+    margin = START_SIGMAS * np.sqrt(hits * (seen - hits) / np.maximum(seen, 1) + START_SIGMAS**2 / 4)
+    least_share, usual_share = (hits + START_SIGMAS**2 / 2 - margin) / (seen + START_SIGMAS**2), hits.sum() / seen.sum()
+    return np.maximum(least_share - usual_share, 0) / max(1 - usual_share, 1e-9)
 
 
 def _summed_inputs(inputs: np.ndarray, mask: np.ndarray) -> np.ndarray:
