@@ -125,16 +125,19 @@ class DualTreeSearch:
             nodes = np.concatenate([nodes[~is_wide], self._data.children(nodes[is_wide])])
 
     def _scan(self, group: int, nodes: np.ndarray) -> None:
-        """Score a leaf of queries against data leaves, best first, pruning again whenever its floors have risen."""
+        """Score a leaf of queries against data nodes, best first, pruning again whenever its floors have risen.
+
+        The longer pruning has failed, the larger the nodes that are scored whole instead of being opened.
+        """
         members, found, allowance = self._queries.points([group]), np.empty((3, 0), np.int64), FIRST_SCAN_POINTS
         while len(nodes := self._surviving(group, nodes)):
             front, nodes = np.split(nodes, [1 + np.searchsorted(np.cumsum(self._data.sizes[nodes]), allowance)])
-            is_leaf = self._data.child_counts[front] == 0
-            if is_leaf.all():
+            is_small = (self._data.child_counts[front] == 0) | (self._data.sizes[front] <= allowance // 4)
+            if is_small.all():
                 found = self._best(np.hstack([found, self._score(members, self._data.points(front))]))
                 allowance *= 4
             else:
-                nodes = np.concatenate([nodes, front[is_leaf], self._data.children(front[~is_leaf])])
+                nodes = np.concatenate([nodes, front[is_small], self._data.children(front[~is_small])])
         self._found.append(np.vstack([self._query_ids[found[0]], found[1:]]))
 
     def _score(self, members: np.ndarray, points: np.ndarray) -> np.ndarray:
