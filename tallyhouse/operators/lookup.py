@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_names
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sizes import is_small, measured
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
@@ -65,15 +66,15 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would unbalance a shuffle, null included, with the ``_pieces`` to cut each into; or None.
 
     Each holds at least two pieces of the whole, so their number is bounded by the number of shuffle partitions,
-    whatever the size of the data. They are collected once, so that every task and retry sees the same keys.
+    whatever the size of the data. They are stored once, so that every task and retry sees the same keys.
     """
     spark = facts.sparkSession
     pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
     sampled = facts.select(*keys).sample(fraction=SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
     share = F.col("count") / sampled.agg(F.sum("count")).scalar()
     sized = sampled.where(F.col("count") >= MIN_SAMPLED_ROWS).select(*keys, F.floor(share * pieces).alias("_pieces"))
-    hot = sized.where(F.col("_pieces") >= 2).toArrow()
-    return spark.createDataFrame(hot, sized.schema) if hot.num_rows else None
+    hot = materialize(sized.where(F.col("_pieces") >= 2))
+    return hot if hot.count() else None
 
 
 def _with_pieces(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -32,10 +32,10 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of the block."""
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
+    """Change settings of the session for the length of the block. One that already has its value is left alone."""
+    before = {name: old for name, new in changes.items() if (old := spark.conf.get(name, None)) != new}
+    for name in before:
+        spark.conf.set(name, changes[name])
     try:
         yield
     finally:
