@@ -24,7 +24,7 @@ from tallyhouse.plans.reports.facts import standing_sales
 from tallyhouse.plans.reports.traffic import funnel_counts
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Field, Table, optional, required
 from tallyhouse.sources.warehouse import Run, Warehouse
 from tallyhouse.streaming.batches import has_started, start_merging
@@ -95,12 +95,18 @@ def keep_order_totals(
     if orders.isStreaming:
         arriving = union_all([arriving, orders.select("order_id", F.struct("*").alias("order"))])
     else:
-        with warehouse.run() as run:
-            placed = _unseen_orders(orders, warehouse.read(ORDER_TOTALS))
-            run.upsert(ORDER_TOTALS, _with_totals(placed, warehouse.read(LINE_SUMS)))
+        _add_unseen_orders(warehouse, orders)
     return start_merging(arriving, warehouse, [ORDER_TOTALS, LINE_SUMS], partial(_merge_orders, warehouse), interval)
 
 
+def _add_unseen_orders(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Only ids are compared with the whole table; the new orders then cost what a batch of them would."""
+    key, filed = ORDER_TOTALS.key, _filed_orders(orders)
+    with scratch_scope(), warehouse.run() as run:
+        new = materialize(lacking_keys(filed.select(*key), warehouse.read(ORDER_TOTALS), key))
+        run.upsert(ORDER_TOTALS, _with_totals(having_keys(filed, new, key), warehouse.read_keys(LINE_SUMS, new)))
+
+
 def _merge_orders(warehouse: Warehouse, run: Run, batch: DataFrame, batch_id: int) -> None:
     """Merge a batch in which each row is either a line or, in the struct ``order``, an order."""
     key, sums = ORDER_TOTALS.key, [total.alias(name) for name, total in line_sums().items()]
@@ -112,14 +118,13 @@ def _merge_orders(warehouse: Warehouse, run: Run, batch: DataFrame, batch_id: in
     current = materialize(added_to(known.withColumn("news", F.lit(0)), increments.withColumn("news", F.lit(1)), key))
     changed = current.where(F.col("news") > 0).withColumn("last_batch", F.lit(batch_id))
 
-    placed = _unseen_orders(arrivals.where(F.isnotnull("order")).select("order.*"), headers)
+    placed = lacking_keys(_filed_orders(arrivals.where(F.isnotnull("order")).select("order.*")), headers, key)
     due = _with_totals(union_all([having_keys(headers, changed, key), placed]), current)
     concurrently(run.spark, lambda: run.upsert(LINE_SUMS, changed), lambda: run.upsert(ORDER_TOTALS, due))
 
 
-def _unseen_orders(orders: DataFrame, stored: DataFrame) -> DataFrame:
-    filed = SETTLED_ORDERS.project(orders).withColumn("block", id_block("order_id"))
-    return lacking_keys(filed, stored, ORDER_TOTALS.key).distinct()
+def _filed_orders(orders: DataFrame) -> DataFrame:
+    return SETTLED_ORDERS.project(orders).withColumn("block", id_block("order_id"))
 
 
 def _with_totals(headers: DataFrame, sums: DataFrame) -> DataFrame:
