@@ -29,7 +29,7 @@ from tallyhouse.llm.words import Words
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.sources.scratch import materialize, materialize_steps
 
-TRIMMED = "text string, kept_words long, removed_words long, removed_spans array<struct<start: long, end: long>>"
+TRIMMED = "text string, removed_words long, removed_spans array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -85,9 +85,23 @@ class Passages:
     def window_digests(self) -> np.ndarray:
         return run_hashes(self.hashes, self.repeats.min_words)[self.window_starts].view(np.int64)
 
+    def words_in(self, digests: pa.ListArray) -> np.ndarray:
+        """Whether each word lies in a passage whose digest is in its own text's list."""
+        # Adding the text's number keeps one text's list from applying to another.
+        wanted = pa.array(digests.flatten().to_numpy() + owners_of(digests.value_lengths().to_numpy()))
+        cover = np.zeros(len(self.owners) + 1, np.int64)
+        for starts, sizes, own in (
+            (self.paragraph_starts, self.paragraph_sizes, self.paragraph_digests()),
+            (self.window_starts, self.repeats.min_words, self.window_digests()),
+        ):
+            is_wanted = pc.is_in(own + self.owners[starts], wanted).to_numpy(zero_copy_only=False)
+            cover[starts[is_wanted]] += 1
+            cover[(starts + sizes)[is_wanted]] -= 1
+        return np.cumsum(cover)[:-1] > 0
+
 
 def trim_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
-    """For every row: doc_id, the remaining text, kept_words, removed_words and removed_spans (in code points).
+    """For every row: doc_id, the remaining text, removed_words, and removed_spans in code points of the old text.
 
     The document with the smallest doc_id keeps a passage, however often it has it: a document never trims itself, and
     repeated rows get the same result. Null and empty texts stay as they are, and so do rows without an id, which
@@ -98,7 +112,7 @@ def trim_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -
 
 def drop_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The rows, with all their columns and the text of ``trim_repeated_passages``. A row that loses every word goes."""
-    remaining = _trimmed(documents, repeats).where((F.col("kept_words") > 0) | (F.col("removed_words") == 0))
+    remaining = _trimmed(documents, repeats).where((F.col("text") != "") | (F.col("removed_words") == 0))
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -185,27 +199,18 @@ def _is_among(values: np.ndarray, lists: pa.ListArray) -> np.ndarray:
 
 
 def _apply_cuts(batch: pa.RecordBatch, repeats: Repeats) -> Columns:
-    passages, digests = Passages(batch["text"], repeats), batch["digests"]
-    # Adding the row number keeps one document's cuts from applying to another in the batch.
-    wanted = pa.array(digests.flatten().to_numpy() + owners_of(digests.value_lengths().fill_null(0).to_numpy()))
-    cover = np.zeros(len(passages.owners) + 1, np.int64)
-    for starts, sizes, own in (
-        (passages.paragraph_starts, passages.paragraph_sizes, passages.paragraph_digests()),
-        (passages.window_starts, repeats.min_words, passages.window_digests()),
-    ):
-        is_cut = pc.is_in(own + passages.owners[starts], wanted).to_numpy(zero_copy_only=False)
-        cover[starts[is_cut]] += 1
-        cover[(starts + sizes)[is_cut]] -= 1
-    removed, words = np.cumsum(cover)[:-1] > 0, passages.words
-
-    lost, bounds = np.bincount(passages.owners[removed], minlength=len(batch)), bounds_of(words.counts)
-    texts, spans = batch["text"].cast(pa.binary()).to_pylist(), [[] for _ in range(len(batch))]
-    for row in np.flatnonzero(lost):
-        own = slice(bounds[row], bounds[row + 1])
+    is_marked = batch["digests"].is_valid()
+    marked = batch.filter(is_marked)
+    passages, texts = Passages(marked["text"], repeats), marked["text"].cast(pa.binary()).to_pylist()
+    removed, words, bounds = passages.words_in(marked["digests"]), passages.words, bounds_of(passages.words.counts)
+    lost, spans = np.zeros(len(batch), np.int64), [[]] * len(batch)
+    for text, row in enumerate(pc.indices_nonzero(is_marked).to_pylist()):
+        own = slice(bounds[text], bounds[text + 1])
         edges = np.flatnonzero(np.diff(removed[own], prepend=False, append=False))
         cut_bytes = np.stack([words.starts[own][edges[0::2]], words.ends[own][edges[1::2] - 1]], axis=1)
-        texts[row], spans[row] = _without(texts[row], cut_bytes - words.text_starts[row])
-    return texts, words.counts - lost, lost, spans
+        texts[text], spans[row] = _without(texts[text], cut_bytes - words.text_starts[text])
+        lost[row] = removed[own].sum()
+    return pc.replace_with_mask(batch["text"], is_marked, pa.array(texts, batch["text"].type)), lost, spans
 
 
 def _without(text: bytes, cuts: np.ndarray) -> tuple[bytes, list[tuple[int, int]]]:
