@@ -29,13 +29,16 @@ ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "
 ENDED_BY |= {"tr": {"tr"}, "p": BLOCKS}
 
 # The elements, and the words in a class, id or role, by which a page declares something not to be its article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
+FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice popup promo related "
-    "replies share sidebar social sponsor sponsored subscribe".split()
+    "ad advert advertisement adverts breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies newsletter notice popup promo related replies share social sponsor sponsored subscribe".split()
 )
 
+# The same, for those that layouts also put on a wrapper of the whole page. An <article> or <main> overrules them.
+LAYOUT_TAGS = frozenset(["form"])
+LAYOUT_WORDS = frozenset("ads banner footer masthead menu modal nav navbar navigation sidebar".split())
+
 # Classes that tell an element's state or topic, such as "has-sidebar", and not what it is.
 STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
 LETTERS = re.compile(r"[a-z]+")
@@ -65,7 +68,8 @@ class Token(NamedTuple):
 class _Element(NamedTuple):
     tag: str
     role: int
-    is_furniture: bool
+    is_furniture: bool = False
+    is_layout: bool = False
 
 
 def scan(page: str) -> list[Token]:
@@ -88,7 +92,7 @@ def scan(page: str) -> list[Token]:
 class _Scanner:
     def __init__(self) -> None:
         self.tokens = [Token(ROOT, Kind.OPEN_CONTAINER)]
-        self._path, self._open = [_Element("", ROOT, False)], Counter([""])
+        self._path, self._open = [_Element("", ROOT)], Counter([""])
         self._blocks, self._pending, self._linked = [""], [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -101,16 +105,17 @@ class _Scanner:
         if tag in EMPTY or tag in IMPLIED or (tag == "svg" and attributes.endswith("/")):
             return
         parent, (names, is_hidden) = self._path[-1], _declared(attributes)
-        in_article = self._open["article"] > 0
-        declares = is_hidden or tag in FURNITURE_TAGS or (tag != "main" and not FURNITURE_WORDS.isdisjoint(names))
-        is_furniture = parent.is_furniture or declares or (tag == "header" and not in_article)
+        is_page_header = tag == "header" and not self._open["article"]
+        is_furniture = is_hidden or is_page_header or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(names)
+        is_layout = parent.is_layout or tag in LAYOUT_TAGS or not LAYOUT_WORDS.isdisjoint(names)
+        is_layout &= tag not in ("article", "main")
         role = parent.role
         if tag in BLOCKS:
             role = _role(f"<{tag} {names[0] if names else ''}", role)
             kind = Kind.OPEN_ARTICLE if tag == "article" else Kind.OPEN_CONTAINER if tag in CONTAINERS else Kind.OPEN
             self.tokens.append(Token(role, kind))
             self._blocks.append(tag)
-        self._path.append(_Element(tag, role, is_furniture))
+        self._path.append(_Element(tag, role, parent.is_furniture or is_furniture, is_layout))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -127,7 +132,7 @@ class _Scanner:
                 break
 
     def add_text(self, text: str) -> None:
-        if not self._path[-1].is_furniture:
+        if not (self._path[-1].is_furniture or self._path[-1].is_layout):
             self._pending.append(html.unescape(text))
             self._linked += len(self._pending[-1]) if self._open["a"] else 0
 
