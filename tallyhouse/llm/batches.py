@@ -7,26 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.rows import text_or_empty
+
 # A slice holds about this much text. A longer text is never cut; it makes a slice of its own size.
 SLICE_BYTES = 2 << 20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
-def whole_row() -> Column:
-    """All columns as one struct named ``row``, so that none can clash with an operator's own."""
-    return F.struct("*").alias("row")
-
-
-def text_or_empty() -> Column:
-    """The ``text`` column with null as the empty text and malformed UTF-8 replaced."""
-    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
-
-
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold about ``SLICE_BYTES`` in ``column``."""
     for batch in batches:

@@ -17,23 +17,23 @@ REMAINDER_EDGES = 500_000
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
     """``node`` and ``component`` for both ends, ``a`` and ``b``, of all edges; a component is one of its nodes.
 
-    In each round every node moves to whichever of its neighbours, itself included, draws the lowest number. That
+    In each pass every node moves to whichever of its neighbours, itself included, draws the lowest number. That
     shrinks any graph by a steady factor, and it is an aggregate, so a hub's edges are reduced before the shuffle.
     """
-    edges, rounds = materialize(edges.select("a", "b")), []
+    edges, passes = materialize(edges.select("a", "b")), []
     for seed in count():
         both_ways = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         lowest = F.least(*(F.xxhash64(end, F.lit(seed)) for end in "ab"))
         neighbour = F.when(F.xxhash64("a", F.lit(seed)) == lowest, F.col("a")).otherwise(F.col("b"))
         moves = materialize(both_ways.groupBy("node").agg(F.min_by(neighbour, lowest).alias("component")))
-        rounds.append(moves)
+        passes.append(moves)
         moved = _moved(_moved(edges, "a", moves, "b", edges), "b", moves, "a", edges).where("a != b")
         edges = materialize(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if edges.count() <= remainder_edges:
             break
 
     components = edges.groupBy().applyInArrow(_finish, "node long, component long")
-    for moves in reversed(rounds):
+    for moves in reversed(passes):
         components = _moved(moves, "component", materialize(components), "node", moves)
     return materialize(components)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, map_slices
 from tallyhouse.llm.markup import ROOT, Kind, Token, scan
+from tallyhouse.llm.rows import one_row_per, text_or_empty
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.sources.scratch import materialize, materialize_steps
 
@@ -49,8 +50,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null or empty html, or a page without an article, gives the empty text. A page without a usable url has no host.
     Repeated rows are repeated in the result, but count once towards the template. Other columns are ignored.
     """
-    html = F.coalesce(F.make_valid_utf8("html"), F.lit("")).alias("html")
-    rows = pages.select(F.col("page_id").cast("long"), "url", host_of("url").alias("host"), html)
+    rows = pages.select(F.col("page_id").cast("long"), "url", host_of("url").alias("host"), text_or_empty("html"))
     templates = materialize_steps(lambda: deduce_templates(rows), pages.sparkSession)
     matched = lookup(rows, templates, "host", "left", spread_by=spread_of_copies("page_id"))
     return map_slices(matched, _extract, "page_id long, url string, text string, by_template boolean", "html")
@@ -66,9 +66,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     """Per ``host`` of rows with html: the role of its ``article`` element, and the roles of its ``fixed`` texts."""
     schema = "host string, skeleton binary, tokens array<struct<role: long, kind: byte, count: int>>"
     scanned = map_slices(pages.select("host", "html").dropna(), _skeletons, schema, "html")
-    # Spark applies this limit in every task before the shuffle, so a much copied page does not crowd one.
-    copy = F.row_number().over(Window.partitionBy("host", "page").orderBy("page"))
-    scanned = materialize(scanned.withColumn("page", F.xxhash64("skeleton")).withColumn("copy", copy).where("copy = 1"))
+    scanned = materialize(one_row_per(scanned.withColumn("page", F.xxhash64("skeleton")), "host", "page"))
 
     tokens = materialize(_equivalence_classes(scanned))
     classes = tokens.groupBy("host").agg(F.collect_list(F.struct("role", "class")).alias("members"))

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import group_sums, owners_of
-from tallyhouse.llm.batches import Columns, map_slices, map_texts, text_or_empty
+from tallyhouse.llm.batches import Columns, map_slices, map_texts
+from tallyhouse.llm.rows import text_or_empty
 from tallyhouse.llm.words import Words, character_grams
 from tallyhouse.sources.scratch import materialize, scratch_scope
 

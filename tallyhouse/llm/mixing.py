@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import whole_row
-from tallyhouse.llm.words import WORD
+from tallyhouse.llm.rows import WORD, whole_row
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.operators.numbering import dense_ids
 from tallyhouse.sources.scratch import materialize, materialize_steps

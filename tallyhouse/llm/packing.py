@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import bounds_of, owners_of, ranges
-from tallyhouse.llm.batches import slices, text_or_empty, whole_row
+from tallyhouse.llm.batches import slices
+from tallyhouse.llm.rows import text_or_empty, whole_row
 from tallyhouse.llm.tokens import TOKEN, Encoder, read_vocabulary
 from tallyhouse.sources.scratch import materialize
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.words import WORD
+from tallyhouse.llm.rows import WORD, label_per_document
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.sources.scratch import materialize, materialize_steps
 
@@ -102,8 +102,7 @@ def apply_quality_rules(
 
 def calibrate(measured: DataFrame, labels: DataFrame, label: str, risk: Risk) -> DataFrame:
     """One row per stratum of the holdout, with each rule's cutoff in percent; null where a rule is of no use."""
-    marks = labels.select("doc_id", F.col(label).cast("int").alias("good")).where(F.col("good").isin(0, 1))
-    marks = marks.groupBy("doc_id").agg(F.max("good").alias("good"))
+    marks = label_per_document(labels, label).toDF("doc_id", "good")
     percents = F.struct("stratum", *(_percent(rule).alias(rule) for rule in RULES))
     passing = measured.where(~F.col("base_failed")).groupBy("doc_id").agg(F.max(percents).alias("percents"))
     labelled = materialize(passing.join(marks, "doc_id").select("doc_id", "good", "percents.*"))

@@ -13,10 +13,10 @@ from tallyhouse.llm.packing import cut_pieces, pack_pieces
 from tallyhouse.llm.passages import trim_repeated_passages
 from tallyhouse.llm.quality_classifier import fit_quality, score_quality
 from tallyhouse.llm.quality_rules import apply_quality_rules
+from tallyhouse.llm.rows import held_out
 from tallyhouse.llm.search import quantise, top_k
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
-from tallyhouse.llm.training import held_out
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.table import Table, optional, required
 
@@ -40,7 +40,7 @@ QUERY_EVERY = 20
 
 def packed_documents(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in the 2,048-token training sequences."""
-    return packing_manifest(read_table(spark, source, DOCUMENTS))
+    return pack_pieces(checked_pieces(read_table(spark, source, DOCUMENTS)).drop("token_ids"))
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -101,9 +101,9 @@ def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
     return fit_toxicity(read_table(spark, source, DOCUMENTS), _training_labels(spark, source))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """The packed pieces of some documents, with a checksum in place of their token ids."""
-    return pack_pieces(cut_pieces(documents).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+def checked_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of some documents, each with the checksum of its token ids."""
+    return cut_pieces(documents).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def _training_labels(spark: SparkSession, source: str) -> DataFrame:

@@ -10,13 +10,14 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists
-from tallyhouse.llm.batches import Columns, map_texts, whole_row
+from tallyhouse.llm.batches import Columns, map_texts
 from tallyhouse.llm.buckets import TILE_MEMBERS, cluster_collisions
 from tallyhouse.llm.golay import MAX_DISTANCE, fuzzy_keys
+from tallyhouse.llm.rows import one_row_per, whole_row
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.sources.scratch import materialize, materialize_steps
 
@@ -61,11 +62,8 @@ def drop_near_duplicates(
     """
     groups = _groups(documents, shingle_words, max_distance, TILE_MEMBERS)
     keepers = groups.select(F.struct("first.doc_id", "first.digest").alias("identity")).distinct()
-    rows = documents.select(_identity(), whole_row())
-    # Spark applies this limit in every task before the shuffle, so a much repeated row does not crowd one.
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    single = rows.withColumn("copy", copy).where(F.col("copy") == 1)
-    return single.join(keepers, "identity", "left_semi").select("row.*")
+    rows = one_row_per(documents.select(_identity(), whole_row()), "identity")
+    return rows.join(keepers, "identity", "left_semi").select("row.*")
 
 
 def _identity() -> Column:

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, distinct, group_sums, owners_of, ranges
-from tallyhouse.llm.batches import map_texts, whole_row
+from tallyhouse.llm.batches import map_texts
 from tallyhouse.llm.recurrent import backward, forward, initial_weights
+from tallyhouse.llm.rows import whole_row
 from tallyhouse.llm.training import Adam, SampleBound, Weights, labelled_sample, sigmoid
 from tallyhouse.llm.words import Words, character_grams, word_buckets
 
@@ -39,8 +40,8 @@ UNITS = 8
 WINDOWS_PER_PASS = 512
 WORDS_PER_PASS = 20_000
 
-ROUNDS = 3
-STEPS_PER_ROUND = 120
+EPOCHS = 3
+STEPS_PER_EPOCH = 120
 DOCUMENTS_PER_STEP = 30
 NETWORK_RATE = 0.01
 VECTOR_RATE = 0.03
@@ -146,7 +147,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 def train_toxicity(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Fit a model to texts that are at hand.
 
-    Labels say nothing of single windows, so each round first finds every document's worst windows and then learns
+    Labels say nothing of single windows, so each epoch first finds every document's worst windows and then learns
     from those. A batch is a third toxic, a third clean, and a third clean documents drawn by their false evidence.
     """
     random, windows = np.random.default_rng(seed), Windows(texts)
@@ -158,15 +159,15 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Toxici
 
     vectors[:, 0] = _toxic_leanings(windows, toxic)
     adam = Adam(model.network, decay=0.01)
-    for done in range(ROUNDS):
+    for done in range(EPOCHS):
         evidence = windows.rate_all(vectors, model.evidence if done else _summed_inputs)
         worst, counts = windows.worst(evidence)
         pools = [toxic, clean, clean * _probability(evidence[worst], counts)]
         chances = np.mean([pool / pool.sum() for pool in pools if pool.any()], axis=0)
-        for batch in random.choice(len(labels), (STEPS_PER_ROUND, DOCUMENTS_PER_STEP), p=chances):
+        for batch in random.choice(len(labels), (STEPS_PER_EPOCH, DOCUMENTS_PER_STEP), p=chances):
             shown = np.where(toxic[batch] & (random.random(len(batch)) < LONE_WINDOW_SHARE), 1, counts[batch])
             chosen = worst[ranges(bounds_of(counts)[batch], shown)]
-            _learn(model, adam, windows, chosen, shown, labels[batch], pace=1 - done / ROUNDS)
+            _learn(model, adam, windows, chosen, shown, labels[batch], pace=1 - done / EPOCHS)
     return model
 
 

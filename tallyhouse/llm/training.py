@@ -5,21 +5,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import distinct, run_hashes
-from tallyhouse.llm.batches import text_or_empty
+from tallyhouse.llm.rows import label_per_document, text_or_empty
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 Weights = dict[str, np.ndarray]
 
 
-def held_out() -> Column:
-    """Whether a document is in the third that no model learns from. A document without an id is not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-
-
 @dataclass(frozen=True)
 class SampleBound:
     """The most that a classifier is fitted on: documents of each label, and bytes of text in all."""
@@ -37,11 +32,8 @@ def labelled_sample(
     label and its greatest text.
     """
     spark, draw = documents.sparkSession, [F.xxhash64("doc_id"), "doc_id"]
-    marks = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    marks = marks.groupBy("doc_id").agg(F.max("label").alias("label"))
-    known = marks.join(documents.select("doc_id").distinct(), "doc_id")
     with scratch_scope():
-        known = materialize(known)
+        known = materialize(label_per_document(labels, label).join(documents.select("doc_id").distinct(), "doc_id"))
         zeros, ones = (known.where(known.label == x).orderBy(*draw).limit(bound.documents_per_label) for x in (0, 1))
         chosen = documents.select("doc_id", text_or_empty()).join(F.broadcast(zeros.union(ones)), "doc_id")
         chosen = materialize(chosen.groupBy("doc_id", "label").agg(F.max("text").alias("text")))

@@ -10,9 +10,6 @@ import xxhash
 
 from tallyhouse.llm.arrays import GOLDEN, bounds_of, ranges, scramble
 
-# A word, as a regular expression.
-WORD = r"[^\x20\x09-\x0D]+"
-
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…、。"
 
 
