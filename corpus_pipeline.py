@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import mix_documents
+from tallyhouse.llm.packing import pack_pieces
 from tallyhouse.llm.passages import drop_repeated_passages
-from tallyhouse.llm.queries import DOCUMENTS, TRAINING_MIX, packing_manifest, toxicity_model
+from tallyhouse.llm.queries import DOCUMENTS, TRAINING_MIX, checked_pieces, toxicity_model
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic
 from tallyhouse.sources.files import read_table
@@ -36,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a 2,048-token sequence."""
-    return packing_manifest(docs)
+    """Tokenize every copy, and give each piece, with its token ids, a place in a 2,048-token sequence."""
+    return pack_pieces(checked_pieces(docs))
 
 
 STAGES = [
