@@ -8,7 +8,8 @@ A passage that was pasted into the middle of a paragraph, or that runs over seve
 similar. So every window of ``min_words`` words gets a band too, of one row: its least shingle hash, which neighbouring
 windows mostly share. Windows whose key collides are compared whole, and go if an earlier document holds them.
 
-The corpus is first reduced to band keys. Only documents with a key that another document shares are read again.
+The corpus is first reduced to band keys. Whole copies are settled by a digest, and only documents that share a key
+with a different text are compared. Shingles, windows and digests are 64-bit hashes of their words.
 """
 
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from tallyhouse.llm.buckets import TILE_MEMBERS, cluster_collisions
 from tallyhouse.llm.minhash import similar_sets, tune_banding
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.lookup import lookup, spread_of_copies
+from tallyhouse.operators.merge import union_all
 from tallyhouse.sources.scratch import materialize, materialize_steps
 
 TRIMMED = "text string, removed_words long, removed_spans array<struct<start: long, end: long>>"
@@ -52,7 +54,7 @@ class Repeats:
 
 
 class Passages:
-    """The long paragraphs and the windows of some texts. Their starts count the words of all texts together."""
+    """The long texts, long paragraphs and windows among some texts. Starts count the words of all texts together."""
 
     def __init__(self, texts: pa.Array, repeats: Repeats) -> None:
         self.repeats, self.words = repeats, Words(pc.ascii_lower(texts))
@@ -60,8 +62,9 @@ class Passages:
         lines = np.concatenate([[0], np.searchsorted(self.words.starts, np.flatnonzero(self.words.data == ord("\n")))])
         is_long = np.diff(lines) >= repeats.min_words
         self.paragraph_starts, self.paragraph_sizes = lines[:-1][is_long], np.diff(lines)[is_long]
-        window_counts = np.maximum(self.words.counts - repeats.min_words + 1, 0)
-        self.window_starts = ranges(bounds_of(self.words.counts)[:-1], window_counts)
+        is_long = self.words.counts >= repeats.min_words
+        self.text_starts, self.text_sizes = bounds_of(self.words.counts)[:-1][is_long], self.words.counts[is_long]
+        self.window_starts = ranges(self.text_starts, self.text_sizes - repeats.min_words + 1)
 
     def paragraph_shingles(self) -> tuple[np.ndarray, np.ndarray]:
         """The shingles of all paragraphs, and their number per paragraph."""
@@ -73,8 +76,10 @@ class Passages:
         return banding.keys(*self.paragraph_shingles()).view(np.int64)
 
     def paragraph_digests(self) -> np.ndarray:
-        spans = zip(self.paragraph_starts, self.paragraph_starts + self.paragraph_sizes)
-        return np.array([xxhash.xxh3_64_intdigest(self.hashes[start:end]) for start, end in spans], "u8").view(np.int64)
+        return self._digests(self.paragraph_starts, self.paragraph_sizes)
+
+    def text_digests(self) -> np.ndarray:
+        return self._digests(self.text_starts, self.text_sizes)
 
     def window_keys(self) -> np.ndarray:
         # Shingles of two thirds of a window are rarely shared by chance, and still few windows need a key of their own.
@@ -91,6 +96,7 @@ class Passages:
         wanted = pa.array(digests.flatten().to_numpy() + owners_of(digests.value_lengths().to_numpy()))
         cover = np.zeros(len(self.owners) + 1, np.int64)
         for starts, sizes, own in (
+            (self.text_starts, self.text_sizes, self.text_digests()),
             (self.paragraph_starts, self.paragraph_sizes, self.paragraph_digests()),
             (self.window_starts, self.repeats.min_words, self.window_digests()),
         ):
@@ -99,6 +105,10 @@ class Passages:
             cover[(starts + sizes)[is_wanted]] -= 1
         return np.cumsum(cover)[:-1] > 0
 
+    def _digests(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        digests = (xxhash.xxh3_64_intdigest(self.hashes[start : start + size]) for start, size in zip(starts, sizes))
+        return np.fromiter(digests, np.uint64).view(np.int64)
+
 
 def trim_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """For every row: doc_id, the remaining text, removed_words, and removed_spans in code points of the old text.
@@ -127,22 +137,26 @@ def _trimmed(documents: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _cuts(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per document, the ``digests`` of the paragraphs and windows that it must give up."""
+    """Per document, the ``digests`` of the whole text, the paragraphs and the windows that it must give up."""
     spark = texts.sparkSession
-    shared = materialize_steps(lambda: _shared_keys(texts, repeats), spark)
+    leads = materialize_steps(lambda: _leads(texts, repeats), spark)
+    shared = leads.select("doc_id", "keys").dropna()
     suspects = materialize(lookup(texts, shared, "doc_id", spread_by=spread_of_copies("text")))
     paragraphs = materialize_steps(lambda: _later_paragraphs(suspects, repeats), spark)
 
     windows = map_slices(suspects, lambda batch: _colliding_windows(batch, repeats), "doc_id long, digest long")
-    windows = _with_first_holder(materialize(windows), "digest").where(F.col("doc_id") > F.col("first"))
-    cuts = paragraphs.unionByName(windows.drop("first"))
+    cuts = leads.select("doc_id", "digest").dropna().union(paragraphs).union(_held_earlier(materialize(windows)))
     return cuts.groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
 
 
-def _shared_keys(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per document, its band ``keys`` that another document has too."""
-    keys = materialize(map_slices(texts, lambda batch: _band_keys(batch, repeats), "doc_id long, key long"))
-    return _with_first_holder(keys, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+def _leads(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The ``digest`` of each document that copies an earlier one, and the ``keys`` that each shares with others."""
+    schema = "doc_id long, digest long, keys array<long>"
+    keyed = materialize(map_slices(texts, lambda batch: _band_keys(batch, repeats), schema))
+    keys = keyed.select("doc_id", F.hash("digest").alias("content"), F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg((F.min("content") < F.max("content")).alias("is_shared")).where("is_shared")
+    held = lookup(keys, materialize(shared.select("key")), "key", "left_semi", spread_by=spread_of_copies("doc_id"))
+    return union_all([_held_earlier(keyed), held.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))])
 
 
 def _later_paragraphs(suspects: DataFrame, repeats: Repeats) -> DataFrame:
@@ -155,16 +169,16 @@ def _later_paragraphs(suspects: DataFrame, repeats: Repeats) -> DataFrame:
     components = cluster_collisions(items, lambda sets: similar_sets(sets, repeats.similarity), repeats.tile_members)
 
     held = lookup(paragraphs.select("doc_id", "node"), components, "node", "left", spread_by="doc_id")
-    held = materialize(held.withColumn("component", F.coalesce("component", "node")))
-    later = _with_first_holder(held, "component").where(F.col("doc_id") > F.col("first"))
-    return later.select("doc_id", F.col("node").alias("digest"))
+    held = held.select("doc_id", F.col("node").alias("digest"), F.coalesce("component", "node").alias("component"))
+    return _held_earlier(materialize(held), "component")
 
 
-def _with_first_holder(rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose value in ``column`` several documents hold, with the ``first`` of those."""
+def _held_earlier(rows: DataFrame, column: str = "digest") -> DataFrame:
+    """doc_id and digest of the stored rows whose value in ``column`` an earlier document holds too."""
     holders = rows.groupBy(column).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = holders.where(F.col("first") < F.col("last")).drop("last")
-    return lookup(rows, materialize(shared), column, spread_by=spread_of_copies("doc_id"))
+    shared = materialize(holders.where(F.col("first") < F.col("last")).drop("last"))
+    matched = lookup(rows, shared, column, spread_by=spread_of_copies("doc_id"))
+    return matched.where(F.col("doc_id") > F.col("first")).select("doc_id", "digest")
 
 
 def _band_keys(batch: pa.RecordBatch, repeats: Repeats) -> Columns:
@@ -172,7 +186,9 @@ def _band_keys(batch: pa.RecordBatch, repeats: Repeats) -> Columns:
     bands, windows = passages.paragraph_keys(), passages.window_keys()
     is_new = (windows != np.roll(windows, 1)) | (np.diff(passages.owners[passages.window_starts], prepend=-1) > 0)
     starts = np.concatenate([np.repeat(passages.paragraph_starts, bands.shape[1]), passages.window_starts[is_new]])
-    return batch["doc_id"].take(passages.owners[starts]), np.concatenate([bands.ravel(), windows[is_new]])
+    keys, rows = np.concatenate([bands.ravel(), windows[is_new]]), passages.owners[passages.text_starts]
+    lists = as_lists(keys[np.argsort(starts)], np.bincount(passages.owners[starts])[rows])
+    return batch["doc_id"].take(rows), passages.text_digests(), lists
 
 
 def _colliding_windows(batch: pa.RecordBatch, repeats: Repeats) -> Columns:
