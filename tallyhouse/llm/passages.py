@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ from tallyhouse.llm.arrays import as_lists, bounds_of, distinct, owners_of, rang
 from tallyhouse.llm.batches import Columns, map_slices
 from tallyhouse.llm.buckets import TILE_MEMBERS, cluster_collisions
 from tallyhouse.llm.minhash import similar_sets, tune_banding
+from tallyhouse.llm.rows import one_row_per
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.operators.merge import union_all
@@ -63,8 +64,8 @@ class Passages:
         is_long = np.diff(lines) >= repeats.min_words
         self.paragraph_starts, self.paragraph_sizes = lines[:-1][is_long], np.diff(lines)[is_long]
         is_long = self.words.counts >= repeats.min_words
-        self.text_starts, self.text_sizes = bounds_of(self.words.counts)[:-1][is_long], self.words.counts[is_long]
-        self.window_starts = ranges(self.text_starts, self.text_sizes - repeats.min_words + 1)
+        self.whole_starts, self.whole_sizes = bounds_of(self.words.counts)[:-1][is_long], self.words.counts[is_long]
+        self.window_starts = ranges(self.whole_starts, self.whole_sizes - repeats.min_words + 1)
 
     def paragraph_shingles(self) -> tuple[np.ndarray, np.ndarray]:
         """The shingles of all paragraphs, and their number per paragraph."""
@@ -78,8 +79,8 @@ class Passages:
     def paragraph_digests(self) -> np.ndarray:
         return self._digests(self.paragraph_starts, self.paragraph_sizes)
 
-    def text_digests(self) -> np.ndarray:
-        return self._digests(self.text_starts, self.text_sizes)
+    def whole_digests(self) -> np.ndarray:
+        return self._digests(self.whole_starts, self.whole_sizes)
 
     def window_keys(self) -> np.ndarray:
         # Shingles of two thirds of a window are rarely shared by chance, and still few windows need a key of their own.
@@ -96,7 +97,7 @@ class Passages:
         wanted = pa.array(digests.flatten().to_numpy() + owners_of(digests.value_lengths().to_numpy()))
         cover = np.zeros(len(self.owners) + 1, np.int64)
         for starts, sizes, own in (
-            (self.text_starts, self.text_sizes, self.text_digests()),
+            (self.whole_starts, self.whole_sizes, self.whole_digests()),
             (self.paragraph_starts, self.paragraph_sizes, self.paragraph_digests()),
             (self.window_starts, self.repeats.min_words, self.window_digests()),
         ):
@@ -163,9 +164,7 @@ def _later_paragraphs(suspects: DataFrame, repeats: Repeats) -> DataFrame:
     """doc_id and digest of the paragraphs whose component begins in an earlier document."""
     schema = "doc_id long, node long, buckets array<long>, payload array<long>"
     paragraphs = materialize(map_slices(suspects, lambda batch: _colliding_paragraphs(batch, repeats), schema))
-    # Spark applies this limit in every task before the shuffle, so a much copied paragraph does not crowd one.
-    copy = F.row_number().over(Window.partitionBy("node").orderBy("doc_id"))
-    items = materialize(paragraphs.withColumn("copy", copy).where(F.col("copy") == 1))
+    items = materialize(one_row_per(paragraphs.drop("doc_id"), "node"))
     components = cluster_collisions(items, lambda sets: similar_sets(sets, repeats.similarity), repeats.tile_members)
 
     held = lookup(paragraphs.select("doc_id", "node"), components, "node", "left", spread_by="doc_id")
@@ -186,9 +185,9 @@ def _band_keys(batch: pa.RecordBatch, repeats: Repeats) -> Columns:
     bands, windows = passages.paragraph_keys(), passages.window_keys()
     is_new = (windows != np.roll(windows, 1)) | (np.diff(passages.owners[passages.window_starts], prepend=-1) > 0)
     starts = np.concatenate([np.repeat(passages.paragraph_starts, bands.shape[1]), passages.window_starts[is_new]])
-    keys, rows = np.concatenate([bands.ravel(), windows[is_new]]), passages.owners[passages.text_starts]
+    keys, rows = np.concatenate([bands.ravel(), windows[is_new]]), passages.owners[passages.whole_starts]
     lists = as_lists(keys[np.argsort(starts)], np.bincount(passages.owners[starts])[rows])
-    return batch["doc_id"].take(rows), passages.text_digests(), lists
+    return batch["doc_id"].take(rows), passages.whole_digests(), lists
 
 
 def _colliding_windows(batch: pa.RecordBatch, repeats: Repeats) -> Columns:
