@@ -39,10 +39,10 @@ class Capacity:
     """
 
     tokens: int = SEQUENCE_TOKENS
-    documents: int = 128
+    documents: int = 256
     attention_share: float = 1.0
     tile: int = 16
-    weights: tuple[float, float, float] = (1.0, 0.0001, 0.0001)
+    weights: tuple[float, float, float] = (1.0, 0.05, 0.05)
     rule: Literal["norm", "dot"] = "norm"
 
     def __post_init__(self) -> None:
