@@ -6,7 +6,8 @@ A rule rejects a document when a share, such as that of symbols among its charac
 2. Adding a common slack to all proposals gives ever more lenient filters. The other two thirds, the holdout, test
    them per stratum, from lenient to strict, by the exact binomial tail of the good documents that they reject.
 3. Each stratum gets the strictest filter that passed. Testing in a fixed order costs nothing, and the Bonferroni
-   correction covers the strata, so the guarantees of all strata hold together.
+   correction covers the strata, so the guarantees of all strata hold together, provided that the labelled documents
+   are a random sample.
 
 Everything is done by Spark's own expressions, and the texts are read once and never shuffled.
 """
