@@ -3,6 +3,7 @@
 Sources share a budget of words by weight. One whose share would exceed ``max_epochs`` times its size is held
 there, and the excess is shared among the others, until none is above. A source that is to be read 2.4 times gives
 every document twice, and a third copy of those that come first in a seeded order until 0.4 of its words are taken.
+The last of them is the document that best fills the gap, so no text is cut and yet the target is met closely.
 
 Everything is done by Spark's own expressions. No task sees more than a 1,024th of a source, and texts are not
 shuffled while the table of sources is small enough for Spark to broadcast.
@@ -117,34 +118,43 @@ def _sizes(documents: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _source_plans(sizes: DataFrame, mix: Mix) -> DataFrame:
-    """Per source: its size and target, the ``whole`` epochs, and the ``last_draw`` that gets one more copy."""
+    """Per source: its size and target, the ``whole`` epochs, and which draws get one more copy."""
     sources = sizes.groupBy("key.source").agg(F.sum("size").alias("source_size"))
     targets = fill_targets(mix.weighting(materialize(sources)), mix.max_epochs, mix.budget_share)
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     rest = F.col("target") - whole * F.col("source_size")
     plans = targets.select(_key(), "source_size", "target", whole.alias("whole"), rest.alias("rest"))
-    return plans.join(_last_draws(sizes, plans.select("key", "rest").where("rest > 0")), "key", "left").drop("rest")
+    stops = materialize(_stops(sizes, plans.select("key", "rest").where("rest > 0")))
+    return plans.drop("rest").join(_with_fillers(sizes, stops), "key", "left")
 
 
-def _last_draws(sizes: DataFrame, rests: DataFrame) -> DataFrame:
-    """Where each source's seeded order reaches its ``rest``: first the stretch, then the draw within that stretch."""
+def _stops(sizes: DataFrame, rests: DataFrame) -> DataFrame:
+    """The ``last_draw`` up to which each source's seeded order fits into its ``rest``, and what then remains of that.
 
-    def words_before(order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size")
+    The stretch is found first, and then the draw within that stretch.
+    """
+
+    def overflowing(parts: DataFrame, order: str) -> DataFrame:
+        words_before = F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size")
+        return parts.withColumn("rest", F.col("rest") - words_before).where("rest >= 0 AND rest < size").drop("size")
+
+    sizes, total = sizes.withColumn("stretch", F.shiftright("draw", STRETCH_SHIFT)), F.sum("size").alias("size")
+    stretches = overflowing(sizes.groupBy("key", "stretch").agg(total).join(rests, "key"), "stretch")
+    inside = lookup(sizes, materialize(stretches), ["key", "stretch"], spread_by=spread_of_copies("draw"))
+    draws = overflowing(inside.groupBy("key", "rest", "draw").agg(total), "draw")
+    return draws.select("key", (F.col("draw") - 1).alias("last_draw"), "rest")
 
-    sizes = sizes.withColumn("stretch", F.shiftright("draw", STRETCH_SHIFT))
-    stretches = sizes.groupBy("key", "stretch").agg(F.sum("size").alias("size")).join(rests, "key")
-    stretches = stretches.withColumn("rest", F.col("rest") - words_before("stretch"))
-    last = materialize(stretches.where("rest > 0 AND rest <= size").drop("size"))
 
-    inside = lookup(sizes, last, ["key", "stretch"], spread_by=spread_of_copies("draw"))
-    draws = inside.groupBy("key", "rest", "draw").agg(F.sum("size").alias("size"))
-    draws = draws.withColumn("is_taken", words_before("draw") + F.col("size") / 2 < F.col("rest"))
-    last_draw = F.coalesce(F.max(F.when(F.col("is_taken"), F.col("draw"))), F.min("draw") - 1)
-    return draws.groupBy("key").agg(last_draw.alias("last_draw"))
+def _with_fillers(sizes: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each source's ``last_draw``, and the later draw, if any, that is the best ``filler`` for what remains."""
+    later = lookup(sizes, stops, "key", spread_by=spread_of_copies("draw"))
+    later = later.where("draw > last_draw AND size < 2 * rest")
+    draws = later.groupBy("key", "rest", "draw").agg(F.abs(F.sum("size") - F.col("rest")).alias("miss"))
+    fillers = draws.where("miss < rest").groupBy("key").agg(F.min(F.struct("miss", "draw"))["draw"].alias("filler"))
+    return stops.drop("rest").join(fillers, "key", "left")
 
 
 def _with_copies(rows: DataFrame, plans: DataFrame) -> DataFrame:
-    one_more = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    one_more = F.when((F.col("draw") <= F.col("last_draw")) | (F.col("draw") == F.col("filler")), 1).otherwise(0)
     planned = lookup(rows, plans, "key", spread_by=spread_of_copies("draw"))
     return planned.withColumn("copies", F.col("whole") + one_more)

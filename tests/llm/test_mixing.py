@@ -66,4 +66,6 @@ def test_the_corpus_targets_match_the_statement_without_python(spark):
     plan = source_mix(spark, feed_folder("sf0.01"))
     assert_matches_sql(plan.select(plan.columns[:4]).toArrow(), STATEMENTS["source_targets"], feed_folder("sf0.01"))
     assert_near_targets(plan)
+    misses = plan.groupBy("source", "target").agg(F.abs(F.sum("taken") / F.col("target") - 1).alias("miss"))
+    assert misses.agg(F.avg("miss")).first()[0] < 0.005
     assert "Python" not in plan_of(plan)
