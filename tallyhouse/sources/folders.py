@@ -14,12 +14,17 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._as_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self, name: str = "") -> list[str]:
         """The sorted names of a folder's entries; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries(name))
 
+    def matching(self, name: str, pattern: str) -> list[str]:
+        """The names in a folder that match a pattern with stars."""
+        return [entry.getPath().getName() for entry in self._entries(name, self._as_filter(pattern))]
+
     def sizes(self, name: str = "") -> dict[str, int]:
         """The sizes in bytes of a folder's entries, by name."""
         return {entry.getPath().getName(): entry.getLen() for entry in self._entries(name)}
@@ -55,8 +60,8 @@ class Folder:
     def _remove(self, name: str) -> None:
         self._files.delete(self._at(name), True)
 
-    def _entries(self, name: str) -> list[Any]:
-        return list(self._files.listStatus(self._at(name))) if self.contains(name) else []
+    def _entries(self, name: str, *filters: Any) -> list[Any]:
+        return list(self._files.listStatus(self._at(name), *filters)) if self.contains(name) else []
 
     def _at(self, name: str) -> Any:
         return self._as_path(f"{self.path}/{name}")

@@ -22,11 +22,15 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+
 from tallyhouse.sources.folders import Folder
 
 STAGING, HEAD, SUPERSEDED = "_staging", "_head", "_superseded"
 REPLACED_LIST = "_replaces"
-DECLARATION = "_table.json"
+
+# The name of a file that describes a folder's data; the star is the id of the change that wrote it.
+DECLARATION = "_table-*.json"
 
 # Sorts before the id of any change.
 FIRST_HEAD = "0"
@@ -67,9 +71,14 @@ class Publication(Folder):
         """Move into place whatever the last committed change has still staged, and return that change's id."""
         head = max(self.names(HEAD), default=FIRST_HEAD)
         staging = f"{STAGING}/{head}"
-        for folder in self.names(staging):
-            if self.contains(f"{staging}/{folder}/{REPLACED_LIST}"):
-                self._publish(f"{staging}/{folder}", folder, head)
+        try:
+            for folder in self.names(staging):
+                if self.contains(f"{staging}/{folder}/{REPLACED_LIST}"):
+                    self._publish(f"{staging}/{folder}", folder, head)
+        except Py4JJavaError:
+            # Unless the staging folder is still there, someone else has just finished the work.
+            if self.contains(staging):
+                raise
         self._retire(staging, head)
         return head
 
@@ -83,15 +92,16 @@ class Publication(Folder):
                 found |= self.data_files(folder, posixpath.join(part, name))
         return found
 
+    def own_files(self, folder: str) -> list[str]:
+        """A folder's data files and its declaration. Whatever else it holds is never touched."""
+        return [*self.data_files(folder), *self.matching(folder, DECLARATION)]
+
     def _publish(self, staged: str, folder: str, head: str) -> None:
-        """Every step can be repeated: no staged data file has the name of one that it replaces."""
+        """Every step can be repeated, also by several at once: no staged file has the name of one that it replaces."""
         replaced = [f"{folder}/{name}" for name in self.read_text(f"{staged}/{REPLACED_LIST}").splitlines()]
         for name in replaced:
             self._retire(name, head)
-        arriving = list(self.data_files(staged))
-        if self.contains(f"{staged}/{DECLARATION}"):
-            self._retire(f"{folder}/{DECLARATION}", head)
-            arriving.append(DECLARATION)
+        arriving = self.own_files(staged)
         for parent in _parents(f"{folder}/{name}" for name in arriving):
             if not self.contains(parent):
                 self.add_folder(parent)

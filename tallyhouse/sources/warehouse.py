@@ -19,6 +19,7 @@ from tallyhouse.operators.audit import require_admissible
 from tallyhouse.operators.merge import having_keys, lacking_keys
 from tallyhouse.sources.publishing import DECLARATION, SUPERSEDED, Change, Publication
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.sizes import is_small
 from tallyhouse.sources.table import Table
 
 # A write that finds more small files than this in a partition it touches merges them, so their number stays bounded.
@@ -70,9 +71,10 @@ class Warehouse:
             return run.upsert(table, rows)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as few files in key order, so that an upsert of neighbouring keys touches few of them."""
+        """Rewrite the table as few files, by partition or else by key, so that neighbouring keys share a file."""
         with self.run() as run:
-            run.replace(table, self.read(table).orderBy(*table.key))
+            rows = self.read(table)
+            run.replace(table, rows if table.partition_by else rows.orderBy(*table.key))
 
     def truncate(self, table: Table) -> None:
         """Leave the table with its columns and no rows."""
@@ -82,11 +84,11 @@ class Warehouse:
         """Remove the table, if it exists. Files in its folder that are not part of it stay."""
         with self.files.change() as change:
             if self.exists(table):
-                change.include(table.name, replacing=[*self.files.data_files(table.name), DECLARATION])
+                change.include(table.name, replacing=self.files.own_files(table.name))
 
     def exists(self, table: Table) -> bool:
         self.files.settle()
-        return self.files.contains(f"{table.name}/{DECLARATION}")
+        return bool(self.files.matching(table.name, DECLARATION))
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last committed run."""
@@ -95,7 +97,7 @@ class Warehouse:
         return _scan(self.spark, table, f"{self.root}/{table.name}")
 
     def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key is among ``keys``, which are read twice, so keep them at hand.
+        """The stored rows whose key is among ``keys``, which are read several times, so keep them at hand.
 
         Partitions without such a key are skipped, and while the keys are few the table is not shuffled.
         """
@@ -103,13 +105,13 @@ class Warehouse:
         if names := [name for name in table.partition_by if name in table.key]:
             for name, values in zip(names, keys.agg(*map(F.collect_set, names)).first()):
                 rows = rows.where(F.col(name).isin(values) | F.isnull(name))
-        return having_keys(rows, keys, table.key)
+        return _matching(table, rows, keys)
 
     def tables(self) -> dict[str, Table]:
         """The committed tables by name, as they were declared when they were last replaced."""
         self.files.settle()
-        declarations = filter(self.files.contains, (f"{name}/{DECLARATION}" for name in self.files.names()))
-        return {table.name: table for table in map(Table.from_json, map(self.files.read_text, declarations))}
+        found = (f"{name}/{file}" for name in self.files.names() for file in self.files.matching(name, DECLARATION))
+        return {table.name: table for table in map(Table.from_json, map(self.files.read_text, found))}
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -136,7 +138,7 @@ class Run:
         """Write the table's new content. The scan that is returned serves later steps and checks of the same run."""
         self.written[table] = self._stage(table, table.project(rows))
         self._declare(table)
-        self._change.include(table.name, replacing=self._files.data_files(table.name))
+        self._change.include(table.name, replacing=self._files.own_files(table.name))
         return self.written[table]
 
     def append(self, table: Table, batch: DataFrame) -> int:
@@ -159,9 +161,9 @@ class Run:
         nearby, matches = self._files_near_batch(table), None
         if nearby:
             stored = _scan(self.spark, table, folder, nearby).withColumn("_file", F.col("_metadata.file_path"))
-            matches = having_keys(stored, batch, table.key)
+            matches = _matching(table, stored, batch)
         offered = require_admissible(batch, table.key, table.enforced_rules, None if overwrites else matches)
-        if not self._files.contains(f"{table.name}/{DECLARATION}"):
+        if not self._files.matching(table.name, DECLARATION):
             self._declare(table)
         elif not offered:
             return 0
@@ -173,7 +175,8 @@ class Run:
             self._write(table, lacking_keys(_scan(self.spark, table, folder, stale), batch, table.key))
         if crowding:
             survivors = lacking_keys(_scan(self.spark, table, folder, crowding), batch, table.key)
-            self._write(table, _gathered(table, survivors))
+            files = 1 + sum(map(nearby.get, crowding)) // (SMALL_FILE_BYTES * SMALL_FILES_PER_PARTITION)
+            self._write(table, _gathered(table, survivors) if table.partition_by else survivors.coalesce(files))
         self._change.include(table.name, replacing=stale | crowding)
         return offered
 
@@ -195,7 +198,8 @@ class Run:
         return path
 
     def _declare(self, table: Table) -> None:
-        self._files.add_text(f"{self._change.staged(table.name)}/{DECLARATION}", table.to_json())
+        name = DECLARATION.replace("*", self._change.id)
+        self._files.add_text(f"{self._change.staged(table.name)}/{name}", table.to_json())
 
 
 def _scan(spark: SparkSession, table: Table, folder: str, files: Collection[str] = ("",)) -> DataFrame:
@@ -204,6 +208,15 @@ def _scan(spark: SparkSession, table: Table, folder: str, files: Collection[str]
     return rows.select(*table.columns) if table.partition_by else rows
 
 
+def _matching(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows with some keys. A large table is first cut to their range, so that Parquet can skip files."""
+    name = next((name for name in table.key if name not in table.partition_by), None)
+    if name and not is_small(stored):
+        lowest, highest = (keys.agg(bound(name)).scalar() for bound in (F.min, F.max))
+        stored = stored.where(F.col(name).between(lowest, highest) | F.isnull(name))
+    return having_keys(stored, keys, table.key)
+
+
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     """Gathers each partition into few files, yet lets Spark split one that is too large for a task."""
     return rows.hint("rebalance", *table.partition_by)

@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -48,6 +49,14 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def nodes_above(plan: str, pattern: str) -> list[str]:
+    """The ancestors of the one node of a printed plan that matches."""
+    lines = plan.splitlines()
+    depths = [re.search(r"\w", line).start() for line in lines]
+    (found,) = (number for number, line in enumerate(lines) if re.search(pattern, line))
+    return [line for number, line in enumerate(lines[:found]) if depths[number] < min(depths[number + 1 : found + 1])]
+
+
 def files_in(folder: str) -> set[Path]:
     """All Parquet files under a folder, in hidden folders too."""
     return set(Path(folder).rglob("*.parquet"))

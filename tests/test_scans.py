@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.plans.registry import feed_jobs
 from tallyhouse.session import settings
-from tests.support import feed_folder, plan_of, scratch_folders
+from tests.support import feed_folder, nodes_above, plan_of, scratch_folders
 
 
 @pytest.fixture
@@ -71,11 +71,3 @@ def test_writers_leave_no_intermediate_results(spark, warehouse, job):
     before = scratch_folders(spark)
     assert feed_jobs()[job](spark, feed_folder("sf0.001"), warehouse.root).count() > 0
     assert scratch_folders(spark) == before
-
-
-def nodes_above(plan, pattern):
-    """The ancestors of the one node of a printed plan that matches."""
-    lines = plan.splitlines()
-    depths = [re.search(r"\w", line).start() for line in lines]
-    (found,) = (number for number, line in enumerate(lines) if re.search(pattern, line))
-    return [line for number, line in enumerate(lines[:found]) if depths[number] < min(depths[number + 1 : found + 1])]

@@ -13,7 +13,7 @@ from tallyhouse.sources import publishing
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.table import Table, optional, required
 from tallyhouse.sources.warehouse import Run, Warehouse
-from tests.support import files_in, plan_of, rows_of, rows_on_disk, values_of
+from tests.support import AS_IF_LARGE, files_in, plan_of, rows_of, rows_on_disk, values_of
 
 PRICES = Table("prices", optional("id", "bigint"), required("won", "int", default=0))
 NOTES = Table("notes", required("id", "bigint"), optional("at", "timestamp_ntz"), required("stars", "int", default=3))
@@ -165,9 +165,10 @@ def test_an_append_may_not_repeat_a_stored_key(frame, warehouse):
     assert rows_of(warehouse.read(PRICES)) == [(1, 11)]
 
 
-def test_the_last_upsert_wins_and_compaction_changes_nothing(frame, warehouse):
+def test_the_last_upsert_wins_and_compaction_changes_nothing(spark, frame, warehouse):
     warehouse.replace(PRICES, frame("id int, won int", (1, 10), (2, 20), (None, 0)))
-    warehouse.upsert(PRICES, frame("id int, won int", (2, 21), (3, 30), (None, 1)))
+    with settings(spark, AS_IF_LARGE):
+        warehouse.upsert(PRICES, frame("id int, won int", (2, 21), (3, 30), (None, 1)))
     warehouse.upsert(PRICES, frame("id int, won int", (3, 29)))
     expected = [(None, 1), (1, 10), (2, 21), (3, 29)]
     assert rows_of(warehouse.read(PRICES)) == expected
