@@ -63,11 +63,12 @@ def drop_near_duplicates(
     groups = _groups(documents, shingle_words, max_distance, TILE_MEMBERS)
     keepers = groups.select(F.struct("first.doc_id", "first.digest").alias("identity")).distinct()
     rows = one_row_per(documents.select(_identity(), whole_row()), "identity")
-    return rows.join(keepers, "identity", "left_semi").select("row.*")
+    # Spark would move a semi join ahead of the step above, where a much repeated row would crowd one task.
+    return rows.join(keepers, "identity").select("row.*")
 
 
 def _identity() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("identity")
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, digest: long>").alias("identity")
 
 
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int, tile_members: int) -> DataFrame:

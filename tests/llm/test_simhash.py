@@ -12,7 +12,7 @@ from tallyhouse.llm.queries import near_duplicates
 from tallyhouse.llm.rows import WORD
 from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.llm.support import TEXTS, odd_rows, prose, smallest_connected, with_clashes, words
-from tests.support import feed_folder, rows_of, run_sql
+from tests.support import feed_folder, nodes_above, plan_of, rows_of, run_sql
 
 
 def plain_fingerprint(text):
@@ -63,6 +63,12 @@ def test_odd_rows(frame):
     assert rows_of(drop_near_duplicates(documents)) == rows_of(with_clashes(staying))
 
 
+def test_dropping_shuffles_the_texts_once(spark, as_if_large):
+    documents = spark.read.parquet(f"{feed_folder('sf0.001')}/documents.parquet")
+    above_texts = nodes_above(plan_of(drop_near_duplicates(documents)), r"FileScan parquet \[doc_id#\d+L,text")
+    assert sum("Exchange" in node for node in above_texts) == 1
+
+
 def test_no_documents_give_no_groups(frame):
     assert drop_near_duplicates(frame(TEXTS)).count() == 0
 
