@@ -6,22 +6,36 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.rows import text_or_empty
 
 # A slice holds about this much text. A longer text is never cut; it makes a slice of its own size.
 SLICE_BYTES = 2 << 20
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand over about a slice at a time, unless the session says otherwise.
+
+    By default it sends up to 64 MB, of which every task holds several copies outside the heap. Spark reads the setting
+    when a plan runs, so it has to stay set.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, SLICE_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold about ``SLICE_BYTES`` in ``column``."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        filled = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1] // SLICE_BYTES
         cuts = np.flatnonzero(np.diff(filled, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
@@ -38,6 +52,7 @@ def map_slices(
         for batch in slices(batches, column):
             yield pa.record_batch(list(compute(batch)), schema=arrow_schema)
 
+    limit_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(task, declared)
 
 
@@ -46,3 +61,14 @@ def map_texts(documents: DataFrame, keep: Column, compute: Callable[[pa.Array],
     rows = documents.select(keep, text_or_empty())
     schema = StructType([rows.schema[0], *StructType.fromDDL(added)])
     return map_slices(rows, lambda batch: [batch.column(0), *compute(batch["text"])], schema)
+
+
+def text_score(score: Callable[[pa.Array], np.ndarray]) -> Column:
+    """``score`` of the texts as a column. Only the text goes to Python; the rest of the row waits in the JVM."""
+
+    def of_batch(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([np.empty(0), *(score(part["text"]) for part in parts)]))
+
+    limit_arrow_batches(SparkSession.active())
+    return F.arrow_udf(of_batch, "double")(text_or_empty())

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import bounds_of, owners_of, ranges
-from tallyhouse.llm.batches import slices
+from tallyhouse.llm.batches import limit_arrow_batches, slices
 from tallyhouse.llm.rows import text_or_empty, whole_row
 from tallyhouse.llm.tokens import TOKEN, Encoder, read_vocabulary
 from tallyhouse.sources.scratch import materialize
@@ -77,6 +77,7 @@ def cut_pieces(
             ids, sizes = encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, np.cumsum(sizes), end_id), sizes + 1, max_tokens)
 
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
     return texts.mapInArrow(task, "doc_id long, piece int, start long, length long, token_ids binary")
 

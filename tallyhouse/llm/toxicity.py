@@ -11,13 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import bounds_of, distinct, group_sums, owners_of, ranges
-from tallyhouse.llm.batches import map_texts
+from tallyhouse.llm.batches import text_score
 from tallyhouse.llm.recurrent import backward, forward, initial_weights
-from tallyhouse.llm.rows import whole_row
 from tallyhouse.llm.training import Adam, SampleBound, Weights, labelled_sample, sigmoid
 from tallyhouse.llm.words import Words, character_grams, word_buckets
 
@@ -136,12 +134,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts hold no evidence, and get the lowest score there is.
     """
-    return _scored(documents, F.col("doc_id"), model)
+    return documents.select("doc_id", text_score(model.score).alias("score"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns and without a shuffle. Null texts stay."""
-    return _scored(documents, whole_row(), model).where(F.col("score") < threshold).select("row.*")
+    return documents.where(text_score(model.score) < threshold)
 
 
 def train_toxicity(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
@@ -225,7 +223,3 @@ def _summed_inputs(inputs: np.ndarray, mask: np.ndarray) -> np.ndarray:
 
 def _probability(evidence: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return sigmoid(LOG_ODDS_WITHOUT_EVIDENCE + group_sums(evidence, counts))
-
-
-def _scored(documents: DataFrame, keep: Column, model: ToxicityModel) -> DataFrame:
-    return map_texts(documents, keep, lambda texts: [model.score(texts)], "score double")

@@ -44,4 +44,4 @@ def test_slices_keep_every_row_and_bound_their_text(monkeypatch):
     texts = ["abc", None, "d" * 50, "", *["efg"] * 9]
     parts = [part["text"].to_pylist() for part in batches.slices([pa.record_batch({"text": texts})])]
     assert sum(parts, []) == texts
-    assert all(len("".join(filter(None, part[1:]))) <= 10 for part in parts)
+    assert all(len("".join(filter(None, part[:-1]))) <= 10 for part in parts)
