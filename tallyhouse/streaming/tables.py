@@ -46,6 +46,8 @@ LINE_SUMS = _in_blocks(
     key=["order_id"],
 )
 
+ORDER_STATE = (LINE_SUMS, ORDER_TOTALS)
+
 COUNTED_SESSIONS = _in_blocks("counted_sessions", required("session_id", "bigint"), key=["session_id"])
 
 DAILY_FUNNEL = Table(
@@ -89,8 +91,8 @@ def keep_order_totals(
     before their order. Each order's sums remember the ``last_batch`` that was added, so a replay leaves them alone.
     """
     if not has_started(warehouse, ORDER_TOTALS):
-        warehouse.truncate(ORDER_TOTALS)
-        warehouse.truncate(LINE_SUMS)
+        for table in ORDER_STATE:
+            warehouse.truncate(table)
     arriving = lines.select(*LINE_COLUMNS, F.lit(None).cast(orders.schema).alias("order"))
     if orders.isStreaming:
         arriving = union_all([arriving, orders.select("order_id", F.struct("*").alias("order"))])
@@ -109,17 +111,20 @@ def _add_unseen_orders(warehouse: Warehouse, orders: DataFrame) -> None:
 
 def _merge_orders(warehouse: Warehouse, run: Run, batch: DataFrame, batch_id: int) -> None:
     """Merge a batch in which each row is either a line or, in the struct ``order``, an order."""
-    key, sums = ORDER_TOTALS.key, [total.alias(name) for name, total in line_sums().items()]
-    arrivals = materialize(batch.groupBy(id_block("order_id").alias("block"), "order_id", "order").agg(*sums))
-    known, headers = warehouse.read_keys(LINE_SUMS, arrivals), warehouse.read_keys(ORDER_TOTALS, arrivals)
-
-    counted = known.where(F.col("last_batch") >= batch_id)
-    increments = lacking_keys(arrivals.where(F.isnull("order")).drop("order"), counted, key)
-    current = materialize(added_to(known.withColumn("news", F.lit(0)), increments.withColumn("news", F.lit(1)), key))
-    changed = current.where(F.col("news") > 0).withColumn("last_batch", F.lit(batch_id))
-
-    placed = lacking_keys(_filed_orders(arrivals.where(F.isnotnull("order")).select("order.*")), headers, key)
-    due = _with_totals(union_all([having_keys(headers, changed, key), placed]), current)
+    key, sums = ORDER_TOTALS.key, line_sums()
+    groups = batch.groupBy(id_block("order_id").alias("block"), "order_id", "order")
+    arrivals = materialize(groups.agg(*(total.alias(name) for name, total in sums.items())))
+    known, headers = concurrently(run.spark, *(partial(warehouse.read_keys, t, arrivals) for t in ORDER_STATE))
+
+    new = arrivals.where(F.isnull("order")).select(*key, F.struct(*sums).alias("new"))
+    adds = F.isnotnull("new") & (F.isnull("last_batch") | (F.col("last_batch") < batch_id))
+    totals = {name: or_zero(name) + F.when(adds, F.col("new")[name]).otherwise(0) for name in sums}
+    current = known.join(new, key, "full").withColumns(totals | {"has_changed": adds}).drop("new")
+    changed = current.where("has_changed").withColumn("last_batch", F.lit(batch_id))
+
+    placed = _filed_orders(arrivals.where(F.isnotnull("order")).select("order.*"))
+    touched = union_all([headers, lacking_keys(placed, headers, key).withColumn("is_new", F.lit(True))])
+    due = _with_totals(touched, current).where("has_changed OR is_new")
     concurrently(run.spark, lambda: run.upsert(LINE_SUMS, changed), lambda: run.upsert(ORDER_TOTALS, due))
 
 
