@@ -46,7 +46,7 @@ def test_every_value_within_three_bits_shares_a_key(value):
 
 @pytest.mark.parametrize(("distance", "tile_members"), [(3, 8), (1, 512)])
 def test_groups_equal_those_of_comparing_all_pairs(frame, as_if_large, distance, tile_members):
-    rows = [(n, " ".join([*words(n % 3, 400), *words(n, n % 17)])) for n in range(240)]
+    rows = [(n, " ".join([*words(n % 3, 400), *words(n, n % 41)])) for n in range(240)]
     rows += [(n, prose(n, 50)) for n in range(240, 300)]
     expected = all_pairs_groups({doc_id: fingerprint(text.encode()) for doc_id, text in rows}, distance)
     groups = near_duplicate_groups(frame(TEXTS, *rows), max_distance=distance, tile_members=tile_members)
