@@ -2,14 +2,17 @@
 
 import json
 import os
+import string
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import bounds_of, ranges
+from tallyhouse.llm.arrays import as_lists, bounds_of
 from tallyhouse.llm.words import as_strings, encode, utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -18,14 +21,24 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
 
 # A task forgets the words it has encoded once they take about this much memory.
-MEMORY_BYTES = 96 << 20
-BYTES_PER_ENTRY = 140
+MEMORY_BYTES = 24 << 20
 
-WORDS_PER_CALL = 64
+# The tokenizer is quickest on short phrases, and its results are bulky.
+WORDS_PER_PHRASE = 12
+PHRASES_PER_CALL = 32
 
 # The first bytes of the UTF-8 forms of all white space outside ASCII.
 WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# The marks that are cut off the end of a word.
+MARKS = ".,;:!?"
+
+# Classes of bytes, as tables.
+IS_SPACE, IS_MARK, IS_ALPHANUMERIC = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.whitespace, MARKS, string.ascii_letters + string.digits)
+)
+
 
 def read_vocabulary(path: str | None = None) -> str:
     """The content of a ``tokenizers`` file; by default ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``."""
@@ -35,8 +48,8 @@ def read_vocabulary(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but encodes a recurring word once.
 
-    A byte-level vocabulary starts a new token at every blank that precedes a visible character, so texts can be
-    cut and joined there without changing their ids. Any other kind of vocabulary is given whole texts.
+    A byte-level vocabulary always starts a new token at certain places, so texts can be cut there without changing
+    their ids. Any other kind of vocabulary is given whole texts.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -45,63 +58,86 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(vocabulary))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        described = json.loads(vocabulary)
+        self._token_bytes, self._is_visible = _token_bytes(described), _visible_leads(described)
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and their number per text."""
+        if self._token_bytes is None:
+            lists = list(self._tokenize(texts))
+            return np.fromiter(chain.from_iterable(lists), TOKEN), np.fromiter(map(len, lists), np.int64)
+
         data, text_bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._token_bytes is not None:
-            blanks = np.flatnonzero((data[:-1] == 0x20) & (data[1:] > 0x20))
-            is_cut[blanks] = ~np.isin(data[blanks + 1], WHITE_SPACE_LEADS)
-            # A text's last byte precedes nothing of its own.
-            is_cut[text_bounds - 1] = False
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        first_words = np.searchsorted(cuts, text_bounds)
-
-        codes, words = encode(as_strings(data, cuts).cast(pa.binary()))
-        encoded = self._encode_words(words.to_numpy(zero_copy_only=False), codes[first_words[first_words < len(codes)]])
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-        ids = np.frombuffer(b"".join(encoded), TOKEN)[ranges(bounds_of(sizes)[codes], sizes[codes])]
-        return ids, np.diff(bounds_of(sizes[codes])[first_words])
-
-    def _encode_words(self, words: np.ndarray, openers: np.ndarray) -> list[bytes]:
-        """The ids of distinct words. Those that open a text follow no blank, and cannot be joined to others."""
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        encoded = list(map(self._known.get, words))
-        for place, ids in zip(openers, self._tokenize(words[openers])):
-            encoded[place] = np.array(ids, TOKEN).tobytes()
-        if missing := [place for place, ids in enumerate(encoded) if ids is None]:
-            new = words[missing].tolist()
-            for place, word, ids in zip(missing, new, self._encode_joined(new)):
-                encoded[place] = self._known[word] = ids
-        return encoded
-
-    def _encode_joined(self, words: list[bytes]) -> list[bytes]:
-        joined = [b"".join(words[first : first + WORDS_PER_CALL]) for first in range(0, len(words), WORDS_PER_CALL)]
-        ids = np.fromiter(chain.from_iterable(self._tokenize(joined)), TOKEN)
-        word_bounds = bounds_of(np.fromiter(map(len, words), np.int64))
-        bounds = (np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * TOKEN.itemsize).tolist()
-        self._known_bytes += BYTES_PER_ENTRY * len(words) + word_bounds[-1] + ids.nbytes
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in zip(bounds, bounds[1:])]
-
-    def _tokenize(self, texts: np.ndarray | list[bytes]) -> list[list[int]]:
-        encode_one = self._tokenizer.encode_batch_fast
-        return [encode_one([text.decode()], add_special_tokens=False)[0].ids for text in texts]
+        cuts = _sure_token_starts(data, text_bounds, self._is_visible)
+        codes, words = encode(as_strings(data, cuts))
+        lists = self._ids_of(words).take(codes)
+        return lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only those not met before are encoded."""
+        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            self._forget()
+        # Looking up the known words among these few is quicker than the other way round.
+        places, entries = pc.index_in(self._words, words), np.full(len(words), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        if len(missing := np.flatnonzero(entries < 0)):
+            entries[missing], new = len(self._words) + np.arange(len(missing)), words.take(missing)
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+        return self._ids.take(entries)
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in phrases. One that opens with a blank and a visible character may follow any other."""
+        data, bounds = utf8_bytes(words)
+        starts, second_bytes = bounds[:-1], data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
+        follows = (data[starts] == 0x20) & self._is_visible[second_bytes]
+        follows[::WORDS_PER_PHRASE] = False
+        phrases = as_strings(data, np.append(starts[~follows], len(data)))
+        ids = np.fromiter(chain.from_iterable(self._tokenize(phrases)), TOKEN)
+        return as_lists(ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)))
+
+    def _tokenize(self, texts: pa.Array) -> Iterator[list[int]]:
+        strings = texts.to_numpy(zero_copy_only=False).tolist()
+        for first in range(0, len(strings), PHRASES_PER_CALL):
+            part = strings[first : first + PHRASES_PER_CALL]
+            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False))
+
+
+def _sure_token_starts(data: np.ndarray, text_bounds: np.ndarray, is_visible: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and places between at which any byte-level vocabulary starts a token.
+
+    The last white space before a visible character starts one, which includes that character only after a blank.
+    So does a mark that follows a letter or digit.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[: len(data[1:])] = IS_SPACE.take(data[:-1]) & is_visible.take(data[1:])
+    # A text's last byte precedes nothing of its own.
+    is_cut[text_bounds - 1] = False
+    is_cut[1:] |= is_cut[:-1] & (data != 0x20)
+    marks = np.flatnonzero(IS_MARK.take(data))
+    is_cut[marks] |= IS_ALPHANUMERIC.take(data[marks - 1])
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
+
+
+def _visible_leads(vocabulary: dict) -> np.ndarray:
+    """Whether each byte surely begins a visible character. An added token is none: it ends the text before it."""
+    added_leads = [token["content"].encode()[0] for token in vocabulary["added_tokens"]]
+    return (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [*WHITE_SPACE_LEADS, *added_leads])
 
 
 def _token_bytes(vocabulary: dict) -> np.ndarray | None:
-    """How many bytes of text each id stands for; None unless texts may be cut at blanks."""
+    """How many bytes of text each id stands for; None unless texts may be cut into words."""
     splitter, added = vocabulary.get("pre_tokenizer") or {}, vocabulary["added_tokens"]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = vocabulary.get("normalizer") or splitter.get("add_prefix_space")
-    spans_blanks = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    if not is_byte_level or alters_text or spans_blanks:
+    spans_cuts = any(set(token["content"]) & set(string.whitespace + MARKS) for token in added)
+    needs_context = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    if not is_byte_level or alters_text or spans_cuts or needs_context:
         return None
     sizes = {number: len(token) for token, number in vocabulary["model"]["vocab"].items()}
     sizes |= {token["id"]: len(token["content"].encode()) for token in added}

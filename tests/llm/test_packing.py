@@ -2,6 +2,7 @@ import math
 import os
 import zlib
 from collections import defaultdict
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import tokens
 from tallyhouse.llm.packing import Capacity, assemble_sequences, best_fit, cut_pieces, pack_pieces
 from tallyhouse.llm.queries import packed_documents
 from tallyhouse.llm.tokens import Encoder, read_vocabulary
@@ -19,6 +21,7 @@ from tests.support import feed_folder, rows_of, run_sql
 TOKENIZER = Tokenizer.from_str(read_vocabulary())
 ENCODER = Encoder(read_vocabulary())
 FRAGMENTS = ["a", "The", " ", "  ", "\n", "\t", "'s", "'", "7", "!", "é", "한", " ", "　", "\x1f", "<|endoftext|>"]
+FRAGMENTS += [".", ",", "...", "\r\n", "\n\n", "\x0b", "\x85", "\x7f", "'ll", "×", "😀"]
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -50,6 +53,19 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(texts):
     assert ids.tolist() == sum(map(ids_of, texts), [])
 
 
+def test_every_three_fragments_in_a_row_give_the_tokenizers_ids():
+    texts = list(map("".join, product(FRAGMENTS, repeat=3)))
+    assert ENCODER.encode(pa.array(texts))[0].tolist() == list(chain.from_iterable(map(ids_of, texts)))
+
+
+@pytest.mark.parametrize("memory", [0, 20_000, 1 << 20])
+def test_the_ids_do_not_depend_on_how_many_words_are_remembered(monkeypatch, memory):
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", memory)
+    for batch in range(6):
+        texts = [f"{prose((batch, n), 90)}.\n\n{prose(n, 30)}, " for n in range(5)]
+        assert ENCODER.encode(pa.array(texts))[0].tolist() == sum(map(ids_of, texts), [])
+
+
 def test_another_kind_of_vocabulary_gets_whole_texts():
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     ids, _ = Encoder(vocabulary).encode(pa.array(["Two  Words", ""]))
