@@ -12,8 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import bounds_of, owners_of, ranges
 from tallyhouse.llm.batches import slices
@@ -94,18 +92,19 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces:
     # The stored row number spreads repeated rows, and keeps each in its pool when a task is retried.
     rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
     pools = max(1, math.ceil(rows.count() / pool_pieces))
-    schema = StructType([rows.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
 
     def pack(pool: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "piece", "number")]
         pool = pool.sort_by([("length", "descending"), *ties])
         sequences, offsets = best_fit(pool["length"].to_numpy(), capacity)
         sequence_ids = sequences * pools + pool["pool"].to_numpy()
-        return pa.table([pool["row"], sequence_ids, offsets], schema=to_arrow_schema(schema))
+        return pa.table({"number": pool["number"], "sequence_id": sequence_ids, "offset": offsets})
 
     tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    pooled = rows.withColumn("pool", F.pmod(F.hash("number"), F.lit(pools))).repartitionById(tasks, "pool")
-    return pooled.groupBy("pool").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+    # A pool is held in memory whole, so the token ids stay out of it and meet their places afterwards.
+    pooled = rows.drop("row").withColumn("pool", F.pmod(F.hash("number"), F.lit(pools))).repartitionById(tasks, "pool")
+    places = pooled.groupBy("pool").applyInArrow(pack, "number long, sequence_id long, offset long")
+    return rows.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

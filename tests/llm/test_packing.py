@@ -16,7 +16,7 @@ from tallyhouse.llm.packing import Capacity, assemble_sequences, best_fit, cut_p
 from tallyhouse.llm.queries import packed_documents
 from tallyhouse.llm.tokens import Encoder, read_vocabulary
 from tests.llm.support import CLASHING, TEXTS, odd_rows, prose, with_clashes
-from tests.support import feed_folder, rows_of, run_sql
+from tests.support import feed_folder, plan_of, rows_of, run_sql
 
 TOKENIZER = Tokenizer.from_str(read_vocabulary())
 ENCODER = Encoder(read_vocabulary())
@@ -86,6 +86,13 @@ def test_odd_rows_are_cut_packed_and_assembled_without_loss(frame):
     packed.unpersist()
 
 
+def test_pools_are_packed_without_the_columns_that_are_carried_along(frame):
+    pieces = frame("doc_id long, piece int, length long, token_ids binary", (1, 0, 1, b"ids!"))
+    steps = plan_of(pack_pieces(pieces)).splitlines()
+    (packing,) = (step for step in steps if "pack(" in step)
+    assert "length#" in packing and "row#" not in packing and "token_ids" not in packing
+
+
 def test_no_documents_give_no_pieces(frame):
     assert pack_pieces(cut_pieces(frame(TEXTS))).count() == 0
 
