@@ -41,6 +41,20 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by an integer ``key``, in batches that split no group. Groups must be of bounded size."""
+    unfinished = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_start = np.searchsorted(keys, keys[-1])
+        if last_start or (unfinished and unfinished[0][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*unfinished, batch.slice(0, last_start)])
+            unfinished = []
+        unfinished.append(batch.slice(last_start))
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
 def map_slices(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str | StructType, column: str = "text"
 ) -> DataFrame:

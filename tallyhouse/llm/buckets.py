@@ -7,18 +7,24 @@ largest component are compared with the other parts. No link is lost, since memb
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import whole_groups
 from tallyhouse.llm.components import connected_components, local_components
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import materialize
 
 TILE_MEMBERS = 512
 
+# In a large corpus most buckets hold two members that met by chance, so small tiles are compared this many members at
+# a time.
+MEMBERS_PER_PASS = 64
+
 # From the payloads of a tile's members to the square matrix that tells which of them are linked.
 Matcher = Callable[[pa.Array], np.ndarray]
 
@@ -77,12 +83,23 @@ def _stray_tiles(members: DataFrame, components: DataFrame, tile_members: int) -
 
 
 def _spanning_edges(tiles: DataFrame, payloads: DataFrame, linked: Matcher) -> DataFrame:
-    def span(tile: pa.Table) -> pa.Table:
-        nodes = tile["node"].to_numpy()
-        roots = nodes[local_components(*np.nonzero(linked(tile["payload"].combine_chunks())), len(nodes))]
-        return pa.table({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
-
-    return tiles.join(payloads, "node").groupBy("bucket", "tile").applyInArrow(span, "a long, b long")
+    def span(members: pa.RecordBatch) -> pa.RecordBatch:
+        nodes = members["node"].to_numpy()
+        roots = nodes[tile_roots(members["tile"].to_numpy(), members["payload"], linked)]
+        return pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
+
+    members = tiles.select("node", F.xxhash64("bucket", "tile").alias("tile")).join(payloads, "node")
+    in_order = members.repartition("tile").sortWithinPartitions("tile")
+    return in_order.mapInArrow(lambda batches: map(span, whole_groups(batches, "tile")), "a long, b long")
+
+
+def tile_roots(tiles: np.ndarray, payloads: pa.Array, linked: Matcher) -> np.ndarray:
+    """For members sorted by tile, the place of the first member that each is connected to within its tile."""
+    roots, starts = np.arange(len(tiles)), np.unique(np.searchsorted(tiles, tiles[::MEMBERS_PER_PASS]))
+    for start, end in pairwise([*starts, len(tiles)]):
+        links = linked(payloads[start:end]) & (tiles[start:end, None] == tiles[start:end])
+        roots[start:end] = start + local_components(*np.nonzero(links), end - start)
+    return roots
 
 
 def _part(parts: str) -> Column:
