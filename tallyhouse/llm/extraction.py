@@ -2,12 +2,14 @@
 
 1. A token's occurrence vector is its count on each page of a host. Tokens that the template prints together have the
    same vector and form an equivalence class. Vectors are compared by a sum of hashes, so no task holds a host.
-2. A class belongs to the template if it is on most pages, holds markup, keeps its tokens in one order, and nests: each
-   of its occurrences lies in one gap of the class around it. Tokens that break this are taken out of their class.
-3. What fills the template's gaps are its slots. The article is the innermost template element whose slots hold most of
-   the prose, and its text is what those slots hold. Text that belongs to the template is dropped.
-
-A page whose host has too few pages, or which lacks that element, is its own template, without any fixed text.
+2. A class belongs to the template if it is on several pages, holds markup, keeps its tokens in one order, and nests:
+   each of its occurrences lies in one gap of the class around it. Tokens that break this are taken out of their class.
+3. What fills the template's gaps are its slots. Pages that hold the same classes have one shape, which proposes as its
+   article the innermost template element whose slots hold most of the prose.
+4. Shapes that differ only in optional parts form a layout, of which a host may have any number. Each has its own
+   article, whose text is what its slots hold. Text that belongs to the template is dropped.
+
+A page whose layout has too few pages, or which lacks that element, is its own template, without any fixed text.
 """
 
 from collections import Counter
@@ -16,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +28,10 @@ from tallyhouse.llm.rows import one_row_per, text_or_empty
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.sources.scratch import materialize, materialize_steps
 
-# A class must be on this many different pages, and on more than this share of its host's.
+# A class must be on this many different pages.
 MIN_PAGES = 4
+
+# An article or a text is a layout's own if more than this share of its pages agree on it.
 MIN_SHARE = 0.5
 
 # The share of a token's pages on which it must keep its place; the others are taken to be broken.
@@ -36,6 +41,8 @@ MIN_AGREEMENT = 0.9
 SKELETON = np.dtype([("role", "<i8"), ("kind", "i1"), ("prose", "<i4")])
 Skeleton = Sequence[tuple[int, int, int]]
 
+PLACING = "struct<role: long, place: int, share: double, rank: int>"
+
 OPENINGS = (Kind.OPEN, Kind.OPEN_CONTAINER, Kind.OPEN_ARTICLE)
 PROSE = (Kind.TEXT, Kind.HEADLINE)
 
@@ -52,8 +59,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", host_of("url").alias("host"), text_or_empty("html"))
     templates = materialize_steps(lambda: deduce_templates(rows), pages.sparkSession)
-    matched = lookup(rows, templates, "host", "left", spread_by=spread_of_copies("page_id"))
-    return map_slices(matched, _extract, "page_id long, url string, text string, by_template boolean", "html")
+    parsed = map_slices(rows, _parse, "page_id long, url string, outline long, tokens binary, texts string", "html")
+    matched = lookup(parsed, templates, "outline", "left", spread_by=spread_of_copies("page_id"))
+    return map_slices(matched, _extract, "page_id long, url string, text string, by_template boolean", "texts")
 
 
 def host_of(url: str) -> Column:
@@ -63,31 +71,28 @@ def host_of(url: str) -> Column:
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Per ``host`` of rows with html: the role of its ``article`` element, and the roles of its ``fixed`` texts."""
-    schema = "host string, skeleton binary, tokens array<struct<role: long, kind: byte, count: int>>"
+    """Per ``outline`` of rows with host and html: the roles of its ``article``, ``fixed`` and ``optional`` texts."""
+    schema = "host string, outline long, skeleton binary, tokens array<struct<role: long, kind: byte, count: int>>"
     scanned = map_slices(pages.select("host", "html").dropna(), _skeletons, schema, "html")
     scanned = materialize(one_row_per(scanned.withColumn("page", F.xxhash64("skeleton")), "host", "page"))
 
     tokens = materialize(_equivalence_classes(scanned))
-    classes = tokens.groupBy("host").agg(F.collect_list(F.struct("role", "class")).alias("members"))
-    classes = materialize(classes.select("host", F.col("members.role").alias("roles"), F.col("members.class")))
-    classified = lookup(scanned.select("host", "page", "skeleton"), classes, "host", spread_by="page")
-    schema = "host string, placings array<struct<role: long, place: int, share: double, rank: int>>"
-    placings = map_slices(classified, _placings, schema, "skeleton").select("host", F.inline("placings"))
-    places = placings.groupBy("host", "role", "place").agg(
-        F.count("*").alias("agreeing"), F.round(F.avg("share"), 9).alias("share"), F.avg("rank").alias("rank")
-    )
+    outlines = one_row_per(scanned.select("host", "outline", "tokens.role"), "outline")
+    held = lookup(outlines.withColumn("role", F.explode("role")), tokens, ["host", "role"], spread_by="outline")
+    classes = held.groupBy("outline").agg(F.collect_list(F.struct("role", "class")).alias("members"))
+    classes = materialize(classes.select("outline", F.col("members.role").alias("roles"), F.col("members.class")))
+    classified = lookup(scanned.drop("tokens"), classes, "outline", spread_by="page")
+    schema = f"host string, outline long, shape long, placings array<{PLACING}>"
+    placed = materialize(map_slices(classified, _placings, schema, "skeleton"))
 
-    is_valid = F.isnotnull("place") & (F.col("agreeing") >= MIN_AGREEMENT * F.col("support"))
-    template = places.join(tokens, ["host", "role"]).where(is_valid)
-    return template.groupBy("host").agg(
-        F.max(F.when(F.col("share") > 0.5, F.struct("rank", "role")))["role"].alias("article"),
-        F.collect_list(F.when(F.col("kind") >= Kind.TEXT.value, F.col("role"))).alias("fixed"),
-    )
+    parts = materialize(_template_parts(placed, tokens))
+    templates = materialize(_templates(parts, materialize(_layouts(parts))))
+    shapes = placed.select("outline", "shape").distinct()
+    return lookup(shapes, templates, "shape", spread_by="outline", origin=placed).drop("shape")
 
 
 def _equivalence_classes(scanned: DataFrame) -> DataFrame:
-    """host, role, kind, support and ``class`` of the tokens in frequent classes that hold markup."""
+    """host, role, kind, support, ``class`` and ``has_container`` of the tokens in frequent classes that hold markup."""
     vectors = (
         scanned.select("host", "page", F.inline("tokens"))
         .groupBy("host", "role")
@@ -98,21 +103,89 @@ def _equivalence_classes(scanned: DataFrame) -> DataFrame:
         )
         .where(F.col("support") >= MIN_PAGES)
     )
-    hosts = materialize(scanned.groupBy("host").agg(F.count("*").alias("pages")))
-    frequent = lookup(vectors, hosts, "host", spread_by="role", origin=scanned)
-    frequent = frequent.where(F.col("support") > MIN_SHARE * F.col("pages"))
-    has_markup = F.min("kind").over(Window.partitionBy("host", "class")) < Kind.TEXT.value
-    return frequent.withColumn("has_markup", has_markup).where("has_markup").drop("has_markup", "pages")
+    kinds = F.collect_set("kind").over(Window.partitionBy("host", "class"))
+    marked = vectors.withColumn("kinds", kinds).where(F.array_min("kinds") < Kind.TEXT.value)
+    has_container = F.exists("kinds", lambda kind: kind.isin(Kind.OPEN_CONTAINER.value, Kind.OPEN_ARTICLE.value))
+    return marked.withColumn("has_container", has_container).drop("kinds")
+
+
+def _template_parts(placed: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per shape, the tokens that keep their place, with the shape's ``pages`` and their mean share and rank on them."""
+    placings = placed.select("host", "shape", F.inline("placings"))
+    places = placings.dropna(subset="place").groupBy("host", "role", "place").agg(F.count("*").alias("agreeing"))
+    valid = places.join(tokens, ["host", "role"]).where(F.col("agreeing") >= MIN_AGREEMENT * F.col("support"))
+    parts = placings.groupBy("host", "shape", "role").agg(
+        F.count("*").alias("pages"), F.round(F.avg("share"), 9).alias("share"), F.avg("rank").alias("rank")
+    )
+    valid = valid.select("host", "role", "kind", "has_container")
+    return lookup(parts, valid, ["host", "role"], spread_by="shape", origin=placings)
+
+
+def _layouts(parts: DataFrame) -> DataFrame:
+    """host, shape, pages and ``article`` of the shapes that have a layout. Within a host, the article names it.
+
+    A shape fits a proposal that it made, or whose proposers' common markup it holds. The proposal stands if most of
+    the pages that fit it made it, which a wrapper around several layouts fails. A shape joins the largest layout that
+    it fits, so an optional part starts no layout; if it fits none, it joins the largest whose article it holds.
+    """
+    shapes = parts.groupBy("host", "shape").agg(
+        F.max("pages").alias("pages"),
+        F.max(F.when(F.col("share") > 0.5, F.struct("rank", "role")))["role"].alias("proposal"),
+        F.collect_list(F.when(F.col("kind") < Kind.TEXT.value, F.col("role"))).alias("markup"),
+    )
+    shapes = materialize(shapes)
+    uses = shapes.select("host", F.col("proposal").alias("article"), "pages", F.explode("markup").alias("role"))
+    uses = uses.groupBy("host", "article", "role").agg(F.sum("pages").alias("uses"))
+    votes = shapes.groupBy("host", F.col("proposal").alias("article")).agg(F.sum("pages").alias("votes"))
+    common = uses.join(votes, ["host", "article"]).where(F.col("uses") >= MIN_AGREEMENT * F.col("votes"))
+    proposals = materialize(common.groupBy("host", "article", "votes").agg(F.collect_list("role").alias("common")))
+
+    held = shapes.select("host", "shape", F.explode("markup").alias("article"))
+    offers = lookup(held, proposals, ["host", "article"], spread_by="shape").join(shapes.drop("host"), "shape")
+    holds_all = F.size(F.array_except("common", "markup")) == 0
+    fits = F.col("article").eqNullSafe(F.col("proposal")) | holds_all
+    offers = materialize(offers.select("host", "shape", "pages", "article", "votes", fits.alias("fits")))
+    standing = offers.where("fits").groupBy("host", "article", "votes").agg(F.sum("pages").alias("fitting"))
+    standing = standing.where((F.col("fitting") >= MIN_PAGES) & (F.col("votes") > MIN_SHARE * F.col("fitting")))
+    joined = _best_offers(offers.where("fits"), standing)
+    return _best_offers(offers.where(F.col("fits") | (F.col("article") != ROOT)), joined)
+
+
+def _best_offers(offers: DataFrame, among: DataFrame) -> DataFrame:
+    offers = lookup(offers, among.select("host", "article").distinct(), ["host", "article"], spread_by="shape")
+    best = F.max(F.struct("fits", "votes", "article"))["article"].alias("article")
+    return offers.groupBy("host", "shape", "pages").agg(best)
+
+
+def _templates(parts: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per shape: its ``article``, its layout's ``fixed`` texts, and the texts that come with ``optional`` parts."""
+    sizes = layouts.groupBy("host", "article").agg(F.sum("pages").alias("size"))
+    texts = parts.where(F.col("kind") >= Kind.TEXT.value).join(layouts.select("shape", "article"), "shape")
+    uses = texts.groupBy("host", "article", "role").agg(F.sum("pages").alias("uses")).join(sizes, ["host", "article"])
+    is_usual = F.col("uses") > MIN_SHARE * F.col("size")
+    texts = lookup(texts, uses, ["host", "article", "role"], spread_by="shape")
+    roles = texts.groupBy("shape").agg(
+        F.collect_list(F.when(is_usual, F.col("role"))).alias("fixed"),
+        F.collect_list(F.when(~is_usual & F.col("has_container"), F.col("role"))).alias("optional"),
+    )
+    return layouts.select("shape", "article").join(roles, "shape", "left")
 
 
 def _skeletons(batch: pa.RecordBatch) -> Columns:
-    skeletons, counted = [], []
-    for page in batch["html"].to_pylist():
+    outlines, skeletons, counted = [], [], []
+    for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
         skeleton = _skeleton(scan(page))
         counts, kinds = Counter(role for role, _, _ in skeleton), {role: kind for role, kind, _ in skeleton}
+        outlines.append(_outline(host, skeleton))
         skeletons.append(np.array(skeleton, SKELETON).tobytes())
         counted.append([(role, kinds[role], count) for role, count in counts.items()])
-    return batch["host"], skeletons, counted
+    return batch["host"], outlines, skeletons, counted
+
+
+def _outline(host: str | None, tokens: Sequence[tuple]) -> int:
+    """A hash of a page's host and set of markup. Every class holds markup, so this settles which classes it has."""
+    markup = sorted({token[0] for token in tokens if token[1] < Kind.TEXT})
+    return xxhash.xxh3_64_intdigest(repr((host, markup)).encode()) >> 1
 
 
 def _skeleton(tokens: list[Token]) -> Skeleton:
@@ -120,14 +193,16 @@ def _skeleton(tokens: list[Token]) -> Skeleton:
 
 
 def _placings(batch: pa.RecordBatch) -> Columns:
-    classes_of_host, placings = {}, []
-    for row, (host, packed) in enumerate(zip(batch["host"].to_pylist(), batch["skeleton"].to_pylist())):
-        if host not in classes_of_host:
-            classes_of_host[host] = dict(zip(batch["roles"][row].as_py(), batch["class"][row].as_py()))
-        classes, skeleton = classes_of_host[host], np.frombuffer(packed, SKELETON).tolist()
+    shapes, placings = [], []
+    for host, packed, *members in zip(*(batch[name].to_pylist() for name in ("host", "skeleton", "roles", "class"))):
+        classes, skeleton = dict(zip(*members)), np.frombuffer(packed, SKELETON).tolist()
         places, holdings = nest(skeleton, classes), weigh_elements(skeleton, fixed=classes)
+        # Prose in an element that the template does not know speaks for none of the wrappers around it.
+        if _best_element(holdings) not in classes:
+            holdings = {role: (0.0, rank) for role, (_, rank) in holdings.items()}
+        shapes.append(xxhash.xxh3_64_intdigest(f"{host} {sorted(classes)}".encode()) >> 1)
         placings.append([(role, place, *holdings.get(role, (0.0, 0))) for role, place in places.items()])
-    return batch["host"], placings
+    return batch["host"], batch["outline"], shapes, placings
 
 
 def nest(skeleton: Skeleton, classes: dict[int, int]) -> dict[int, int | None]:
@@ -186,26 +261,48 @@ def weigh_elements(skeleton: Skeleton, fixed: Container[int]) -> dict[int, tuple
     return {role: (weight / total, rank) for role, (weight, rank) in found.items()}
 
 
-def _extract(batch: pa.RecordBatch) -> Columns:
-    texts, by_template = [], []
-    for page, article, fixed in zip(*(batch[name].to_pylist() for name in ("html", "article", "fixed"))):
+def _best_element(holdings: dict[int, tuple[float, int]]) -> int:
+    return max(((rank, role) for role, (share, rank) in holdings.items() if share > 0.5), default=(0, ROOT))[1]
+
+
+def _parse(batch: pa.RecordBatch) -> Columns:
+    outlines, packed, texts = [], [], []
+    for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
         tokens = scan(page)
-        blocks = list(_slot_texts(tokens, article, set(fixed or ())))
+        stored = np.array(_skeleton(tokens), SKELETON)
+        outlines.append(_outline(host, tokens))
+        packed.append(stored.tobytes())
+        texts.append("\n".join(token.text for token in tokens))
+    return batch["page_id"], batch["url"], outlines, packed, texts
+
+
+def _extract(batch: pa.RecordBatch) -> Columns:
+    texts, by_template, names = [], [], ("tokens", "texts", "article", "fixed", "optional")
+    for packed, joined, article, *lists in zip(*(batch[name].to_pylist() for name in names)):
+        stored = zip(np.frombuffer(packed, SKELETON).tolist(), joined.split("\n"))
+        tokens = [Token(role, kind, text, prose) for (role, kind, prose), text in stored]
+        fixed, optional = (set(roles or ()) for roles in lists)
+        blocks = _without_optional(list(_slots(tokens, article, fixed)), optional)
         by_template.append(bool(blocks))
         if not blocks:
-            holdings = weigh_elements(_skeleton(tokens), fixed=()).items()
-            _, article = max(((rank, role) for role, (share, rank) in holdings if share > 0.5), default=(0, ROOT))
-            blocks = _slot_texts(tokens, article, set())
-        texts.append("\n\n".join(blocks))
+            blocks = _slots(tokens, _best_element(weigh_elements(_skeleton(tokens), fixed=())), set())
+        texts.append("\n\n".join(block.text for block in blocks))
     return batch["page_id"], batch["url"], texts, by_template
 
 
-def _slot_texts(tokens: list[Token], article: int | None, fixed: set[int]) -> Iterator[str]:
+def _slots(tokens: list[Token], article: int | None, fixed: set[int]) -> Iterator[Token]:
     depth = 0
-    for role, kind, text, _ in tokens:
-        if kind in OPENINGS and (depth or role == article):
+    for token in tokens:
+        if token.kind in OPENINGS and (depth or token.role == article):
             depth += 1
-        elif depth and kind == Kind.CLOSE:
+        elif depth and token.kind == Kind.CLOSE:
             depth -= 1
-        elif depth and kind in PROSE and role not in fixed:
-            yield text
+        elif depth and token.kind in PROSE and token.role not in fixed:
+            yield token
+
+
+def _without_optional(blocks: list[Token], optional: set[int]) -> list[Token]:
+    """The blocks less the texts of optional parts. If those are the bulk of them, they are a reprinted article."""
+    own = [block for block in blocks if block.role not in optional]
+    has_most_prose = 2 * sum(block.prose for block in own) > sum(block.prose for block in blocks)
+    return own if has_most_prose or 2 * len(own) > len(blocks) else blocks

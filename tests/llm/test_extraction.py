@@ -62,6 +62,42 @@ def test_the_template_tells_the_article_where_a_single_page_cannot(frame, as_if_
     assert found[12][2:] == (prose("welcome", 300), False)
 
 
+def test_each_layout_of_a_host_has_its_own_template(frame, as_if_large):
+    def page(n, section):
+        return f"<div class={section}>{unmarked_page(n).replace('Follow us', f'Follow {section}')}</div>"
+
+    equal, unequal = ["news", "sport", "arts"] * 6, ["news"] * 13 + ["sport"] * 5
+    hosts = [("equal", equal, "{}"), ("wrapped", equal, "<div class=site>{}</div>"), ("unequal", unequal, "{}")]
+    rows = [
+        (n, f"http://{host}.example/", wrapper.format(page(n, sections[n])))
+        for n in range(18)
+        for host, sections, wrapper in hosts
+    ]
+    found = rows_of(extract_main_text(frame(PAGES, *rows)))
+    assert found == sorted((n, url, "\n\n".join(article(n)), True) for n, url, _ in rows)
+
+
+def test_optional_parts_and_rare_layouts_cost_no_article_text(frame):
+    def page(n):
+        blocks = article(1 if 12 <= n < 16 else n + 2)
+        body, after = "".join(f"<p>{text}</p>" for text in blocks), f"<div class=b>{prose(('teaser', n), 5)}</div>"
+        if n < 4:
+            blocks.append(prose(("quote", n), 400))
+            body += f"<div class=quote>{blocks[-1]}</div>"
+        elif n < 8:
+            after += f"<div class=d>{prose(('reply', n), 400)}</div>"
+        elif n < 12:
+            body += "<div class=e>Prices may have changed.</div>"
+        elif n < 16:
+            blocks.append("A box in an article that is printed four times.")
+            body += f"<div class=box>{blocks[-1]}</div>"
+        return f"<div class=site><div class={'rare' if n == 16 else 'c'}>{body}</div>{after}</div>", blocks
+
+    found = extract_main_text(frame(PAGES, *((n, "http://one.example/", page(n)[0]) for n in range(36))))
+    expected = [(n, "\n\n".join(page(n)[1]), n != 16) for n in range(36)]
+    assert rows_of(found, "page_id", "text", "by_template") == expected
+
+
 def test_copies_and_a_common_paragraph_are_not_template(frame):
     def page(n):
         return f"<article><h1>{n}</h1><p>{prose(n, 20)}</p>{'<p>Said often.</p>' * (n % 5 > 0)}</article>"
