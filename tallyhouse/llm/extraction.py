@@ -10,6 +10,9 @@
    article, whose text is what its slots hold. Text that belongs to the template is dropped.
 
 A page whose layout has too few pages, or which lacks that element, is its own template, without any fixed text.
+
+Text in a container whose class words call it furniture is veiled. It is left out, unless that container turns out to
+be or to hold the article; ``contending`` tells which ones compete for that.
 """
 
 from collections import Counter
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, map_slices
-from tallyhouse.llm.markup import ROOT, Kind, Token, scan
+from tallyhouse.llm.markup import ROOT, Kind, Token, scan_veiled
 from tallyhouse.llm.rows import one_row_per, text_or_empty
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.sources.scratch import materialize, materialize_steps
@@ -40,6 +43,7 @@ MIN_AGREEMENT = 0.9
 # A page's tokens without their text, as they are stored between the passes.
 SKELETON = np.dtype([("role", "<i8"), ("kind", "i1"), ("prose", "<i4")])
 Skeleton = Sequence[tuple[int, int, int]]
+VEILED_SKELETON = np.dtype([*SKELETON.descr, ("veil", "<i8")])
 
 PLACING = "struct<role: long, place: int, share: double, rank: int>"
 
@@ -174,7 +178,7 @@ def _templates(parts: DataFrame, layouts: DataFrame) -> DataFrame:
 def _skeletons(batch: pa.RecordBatch) -> Columns:
     outlines, skeletons, counted = [], [], []
     for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-        skeleton = _skeleton(scan(page))
+        skeleton = _skeleton(contending(scan_veiled(page)))
         counts, kinds = Counter(role for role, _, _ in skeleton), {role: kind for role, kind, _ in skeleton}
         outlines.append(_outline(host, skeleton))
         skeletons.append(np.array(skeleton, SKELETON).tobytes())
@@ -188,6 +192,24 @@ def _outline(host: str | None, tokens: Sequence[tuple]) -> int:
     return xxhash.xxh3_64_intdigest(repr((host, markup)).encode()) >> 1
 
 
+def contending(tokens: list[Token]) -> list[Token]:
+    """The tokens less the veiled texts that cannot be the article.
+
+    A doubtful container competes if it is titled, by a headline or an <article>. If the open text is not titled, every
+    doubtful one does, and any other that has a headline. If the open text is a title without a body, doubtful ones
+    lose their veil.
+    """
+    kinds = {(token.veil, token.kind) for token in tokens}
+    doubtful = {token.role for token in tokens if token.is_doubtful}
+    titled = {veil for veil, kind in kinds if kind in (Kind.HEADLINE, Kind.OPEN_ARTICLE)}
+    rivals = {ROOT} | (doubtful & titled)
+    if ROOT not in titled:
+        rivals |= doubtful | {veil for veil, kind in kinds if kind == Kind.HEADLINE}
+    elif (ROOT, Kind.TEXT) not in kinds:
+        tokens = [token._replace(veil=ROOT) if token.veil in doubtful else token for token in tokens]
+    return [token for token in tokens if token.veil in rivals or not token.text]
+
+
 def _skeleton(tokens: list[Token]) -> Skeleton:
     return [(token.role, token.kind, token.prose) for token in tokens]
 
@@ -268,8 +290,8 @@ def _best_element(holdings: dict[int, tuple[float, int]]) -> int:
 def _parse(batch: pa.RecordBatch) -> Columns:
     outlines, packed, texts = [], [], []
     for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-        tokens = scan(page)
-        stored = np.array(_skeleton(tokens), SKELETON)
+        tokens = contending(scan_veiled(page))
+        stored = np.array([(token.role, token.kind, token.prose, token.veil) for token in tokens], VEILED_SKELETON)
         outlines.append(_outline(host, tokens))
         packed.append(stored.tobytes())
         texts.append("\n".join(token.text for token in tokens))
@@ -279,8 +301,8 @@ def _parse(batch: pa.RecordBatch) -> Columns:
 def _extract(batch: pa.RecordBatch) -> Columns:
     texts, by_template, names = [], [], ("tokens", "texts", "article", "fixed", "optional")
     for packed, joined, article, *lists in zip(*(batch[name].to_pylist() for name in names)):
-        stored = zip(np.frombuffer(packed, SKELETON).tolist(), joined.split("\n"))
-        tokens = [Token(role, kind, text, prose) for (role, kind, prose), text in stored]
+        stored = zip(np.frombuffer(packed, VEILED_SKELETON).tolist(), joined.split("\n"))
+        tokens = [Token(role, kind, text, prose, veil) for (role, kind, prose, veil), text in stored]
         fixed, optional = (set(roles or ()) for roles in lists)
         blocks = _without_optional(list(_slots(tokens, article, fixed)), optional)
         by_template.append(bool(blocks))
@@ -291,13 +313,16 @@ def _extract(batch: pa.RecordBatch) -> Columns:
 
 
 def _slots(tokens: list[Token], article: int | None, fixed: set[int]) -> Iterator[Token]:
-    depth = 0
+    """The article's texts. It overrules its own veil and those around it, but not those inside it."""
+    depth, inner = 0, set()
     for token in tokens:
         if token.kind in OPENINGS and (depth or token.role == article):
+            if depth:
+                inner.add(token.role)
             depth += 1
         elif depth and token.kind == Kind.CLOSE:
             depth -= 1
-        elif depth and token.kind in PROSE and token.role not in fixed:
+        elif depth and token.kind in PROSE and token.role not in fixed and token.veil not in inner:
             yield token
 
 

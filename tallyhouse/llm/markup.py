@@ -57,12 +57,18 @@ class Kind(IntEnum):
 
 
 class Token(NamedTuple):
-    """``role`` is a hash of the token and the path of elements above it; ``prose`` counts characters outside links."""
+    """``role`` is a hash of the token and the path of elements above it; ``prose`` counts characters outside links.
+
+    ``veil`` is the role of the innermost container whose class words declare the token not to be article, or else
+    ``ROOT``. A container ``is_doubtful`` if it has such words, but not in its first class, as in "post comments-open".
+    """
 
     role: int
     kind: Kind
     text: str = ""
     prose: int = 0
+    veil: int = ROOT
+    is_doubtful: bool = False
 
 
 class _Element(NamedTuple):
@@ -70,9 +76,16 @@ class _Element(NamedTuple):
     role: int
     is_furniture: bool = False
     is_layout: bool = False
+    furniture_veil: int = ROOT
+    veil: int = ROOT
 
 
 def scan(page: str) -> list[Token]:
+    """The tokens of a page, without the texts that it declares not to be its article."""
+    return [token for token in scan_veiled(page) if token.veil == ROOT or not token.text]
+
+
+def scan_veiled(page: str) -> list[Token]:
     """The tokens of a page, balanced however broken its markup is. Scripts, styles and comments leave none."""
     scanner, position = _Scanner(), 0
     for match in TAG.finditer(page):
@@ -104,18 +117,26 @@ class _Scanner:
             self.add_text(" ")
         if tag in EMPTY or tag in IMPLIED or (tag == "svg" and attributes.endswith("/")):
             return
-        parent, (names, is_hidden) = self._path[-1], _declared(attributes)
+        parent, (names, first_names, is_hidden) = self._path[-1], _declared(attributes)
         is_page_header = tag == "header" and not self._open["article"]
-        is_furniture = is_hidden or is_page_header or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(names)
-        is_layout = parent.is_layout or tag in LAYOUT_TAGS or not LAYOUT_WORDS.isdisjoint(names)
-        is_layout &= tag not in ("article", "main")
-        role = parent.role
+        is_furniture = parent.is_furniture or is_hidden or is_page_header or tag in FURNITURE_TAGS
+        is_layout, furniture_veil, veil = parent.is_layout or tag in LAYOUT_TAGS, parent.furniture_veil, parent.veil
+        says_furniture, says_layout = not FURNITURE_WORDS.isdisjoint(names), not LAYOUT_WORDS.isdisjoint(names)
+        if tag in ("article", "main"):
+            is_layout, says_layout, veil = False, False, furniture_veil
+        role, veils = parent.role, tag in CONTAINERS and (says_furniture or says_layout)
+        if tag in BLOCKS:
+            role = _role(f"<{tag} {names[0] if names else ''}{'?' * veils}", role)
+        if veils:
+            veil, furniture_veil = role, role if says_furniture else furniture_veil
+        else:
+            is_furniture, is_layout = is_furniture or says_furniture, is_layout or says_layout
         if tag in BLOCKS:
-            role = _role(f"<{tag} {names[0] if names else ''}", role)
             kind = Kind.OPEN_ARTICLE if tag == "article" else Kind.OPEN_CONTAINER if tag in CONTAINERS else Kind.OPEN
-            self.tokens.append(Token(role, kind))
+            is_doubtful = veils and FURNITURE_WORDS.isdisjoint(first_names) and LAYOUT_WORDS.isdisjoint(first_names)
+            self.tokens.append(Token(role, kind, "", 0, veil, is_doubtful))
             self._blocks.append(tag)
-        self._path.append(_Element(tag, role, parent.is_furniture or is_furniture, is_layout))
+        self._path.append(_Element(tag, role, is_furniture, is_layout, furniture_veil, veil))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -143,18 +164,19 @@ class _Scanner:
             prose = max(len(text) - self._linked, 0)
             is_menu = 4 * prose < len(text) and self._blocks[-1] != "p" and not self._open["article"]
             kind = Kind.HEADLINE if self._open["h1"] else Kind.MENU if is_menu else Kind.TEXT
-            self.tokens.append(Token(_role(text, self._path[-1].role), kind, text, prose))
+            self.tokens.append(Token(_role(text, self._path[-1].role), kind, text, prose, self._path[-1].veil))
         self._pending, self._linked = [], 0
 
 
-def _declared(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _declared(attributes: str) -> tuple[list[str], list[str], bool]:
+    """The words of an element's class, id and role, those of the first of them, and whether it is hidden."""
     if not attributes:
-        return [], False
+        return [], [], False
     values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return LETTERS.findall(STATE_CLASS.sub("", names)), is_hidden
+    names = STATE_CLASS.sub("", names)
+    return LETTERS.findall(names), LETTERS.findall("".join(names.split()[:1])), is_hidden
 
 
 def _role(token: str, parent: int) -> int:

@@ -98,6 +98,24 @@ def test_optional_parts_and_rare_layouts_cost_no_article_text(frame):
     assert rows_of(found, "page_id", "text", "by_template") == expected
 
 
+def test_the_article_overrules_its_class_words(frame):
+    layouts = [
+        '<article class="post comments-open"><h1>{0}</h1><p>{1}</p><div class=share>{2}</div></article>',
+        '<div class=b>Welcome</div><div class="story sponsored"><h2>{0}</h2><p>{1}</p></div><div class=ad>{2}</div>',
+        "<div class=content-sidebar-wrap><div><h1>{0}</h1><p>{1}</p></div><div class=sidebar>{2}</div></div>",
+        '<article><h1>{0}</h1><div class="entry share-enabled">{1}</div></article><div id=comments>{2}</div>',
+        '<article><h1>{0}</h1><p>{1}</p></article><div class="box comments">{2}</div>',
+        "<div><h2>{0}</h2><p>{1}</p></div><article class=comment>{2}</article>",
+    ]
+    rows, expected = [], []
+    for n in range(6 * len(layouts)):
+        title, body, has_host = prose(("title", n), 4), prose(n, 40), n % 6 > 0
+        page = layouts[n // 6].format(title, body, prose(("furniture", n), 200))
+        rows.append((n, f"http://host{n // 6}.example/" if has_host else None, page))
+        expected.append((n, f"{title}\n\n{body}", has_host))
+    assert rows_of(extract_main_text(frame(PAGES, *rows)), "page_id", "text", "by_template") == expected
+
+
 def test_copies_and_a_common_paragraph_are_not_template(frame):
     def page(n):
         return f"<article><h1>{n}</h1><p>{prose(n, 20)}</p>{'<p>Said often.</p>' * (n % 5 > 0)}</article>"
