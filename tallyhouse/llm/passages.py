@@ -1,10 +1,10 @@
 """Removing long passages that repeat across documents, by paragraph MinHash banding.
 
-A paragraph is a line. Long paragraphs whose band keys collide are compared by the exact Jaccard similarity of their
-shingles, and similar ones are clustered into components. Of each component, only the earliest document keeps its
-paragraphs.
+A paragraph is a long line, or consecutive short lines joined to at least ``min_words`` words. Paragraphs whose band
+keys collide are compared by the exact Jaccard similarity of their shingles, and similar ones are clustered into
+components. Of each component, only the earliest document keeps its paragraphs.
 
-A passage that was pasted into the middle of a paragraph, or that runs over several short ones, makes no paragraph
+A passage that was pasted into the middle of a paragraph, or that starts in one and ends in the next, makes no paragraph
 similar. So every window of ``min_words`` words gets a band too, of one row: its least shingle hash, which neighbouring
 windows mostly share. Windows whose key collides are compared whole, and go if an earlier document holds them.
 
@@ -12,7 +12,9 @@ The corpus is first reduced to band keys. Whole copies are settled by a digest,
 with a different text are compared. Shingles, windows and digests are 64-bit hashes of their words.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +63,7 @@ class Passages:
         self.repeats, self.words = repeats, Words(pc.ascii_lower(texts))
         self.hashes, self.owners = self.words.hashes(), owners_of(self.words.counts)
         lines = np.concatenate([[0], np.searchsorted(self.words.starts, np.flatnonzero(self.words.data == ord("\n")))])
-        is_long = np.diff(lines) >= repeats.min_words
-        self.paragraph_starts, self.paragraph_sizes = lines[:-1][is_long], np.diff(lines)[is_long]
+        self.paragraph_starts, self.paragraph_sizes = _paragraphs(distinct(lines), self.owners, repeats.min_words)
         is_long = self.words.counts >= repeats.min_words
         self.whole_starts, self.whole_sizes = bounds_of(self.words.counts)[:-1][is_long], self.words.counts[is_long]
         self.window_starts = ranges(self.whole_starts, self.whole_sizes - repeats.min_words + 1)
@@ -102,8 +103,8 @@ class Passages:
             (self.window_starts, self.repeats.min_words, self.window_digests()),
         ):
             is_wanted = pc.is_in(own + self.owners[starts], wanted).to_numpy(zero_copy_only=False)
-            cover[starts[is_wanted]] += 1
-            cover[(starts + sizes)[is_wanted]] -= 1
+            np.add.at(cover, starts[is_wanted], 1)
+            np.add.at(cover, (starts + sizes)[is_wanted], -1)
         return np.cumsum(cover)[:-1] > 0
 
     def _digests(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -111,6 +112,28 @@ class Passages:
         return np.fromiter(digests, np.uint64).view(np.int64)
 
 
+def _paragraphs(lines: np.ndarray, owners: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the paragraphs, from the bounds of the lines that have words.
+
+    A run of short lines is cut at each line end that completes ``min_words`` words and leaves as many. A run that was
+    cut is also a paragraph as a whole, since one added word can move all later cuts. The parts do not overlap, or they
+    would be similar to each other and chain unrelated text into one component.
+    """
+    starts, is_long = lines[:-1], np.diff(lines) >= min_words
+    begins_run = is_long | np.roll(is_long, 1) | (np.diff(owners[starts], prepend=-1) > 0)
+    runs = np.append(starts[begins_run], lines[-1])
+    spans = np.stack([runs[:-1], runs[1:]], axis=1)[np.diff(runs) >= min_words]
+    ends, parts = lines.tolist(), []
+    for first, last in spans[spans[:, 1] - spans[:, 0] >= 2 * min_words].tolist():
+        cuts = [first]
+        while (cut := ends[bisect_left(ends, cuts[-1] + min_words)]) <= last - min_words:
+            cuts.append(cut)
+        if len(cuts) > 1:
+            parts += pairwise([*cuts, last])
+    spans = np.concatenate([spans, np.array(parts, np.int64).reshape(-1, 2)])
+    return spans[:, 0], spans[:, 1] - spans[:, 0]
+
+
 def trim_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """For every row: doc_id, the remaining text, removed_words, and removed_spans in code points of the old text.
 

@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +12,35 @@ from tests.llm.support import TEXTS, odd_rows, prose, smallest_connected, with_c
 from tests.support import feed_folder, rows_of, run_sql
 
 
+def paragraph_spans(text):
+    """The first word and size of each long line, each run of short lines, and each part of such a run."""
+    start = 0
+    for is_long, sizes in groupby((len(line.split()) for line in text.split(b"\n")), lambda size: size >= 50):
+        parts = [0]
+        for size in sizes:
+            parts[-1] += size
+            if parts[-1] >= 50:
+                parts.append(0)
+        parts[-2:] = [sum(parts[-2:])]
+        if not is_long:
+            yield start, sum(parts)
+        for size in parts:
+            yield start, size
+            start += size
+
+
 def remaining_words(rows):
     """What each document keeps, from all pairs of overlapping paragraphs and a dictionary of all windows."""
     folded = {doc_id: text.encode().lower() for doc_id, text in sorted(rows)}
     removed, first_holders, paragraphs = set(), {}, {}
     for doc_id, text in folded.items():
-        own, start = text.split(), 0
+        own = text.split()
         for place in range(len(own) - 49):
             if first_holders.setdefault(b" ".join(own[place : place + 50]), doc_id) < doc_id:
                 removed.update((doc_id, word) for word in range(place, place + 50))
-        for line in map(bytes.split, text.split(b"\n")):
-            if len(line) >= 50:
-                paragraphs[doc_id, start, len(line)] = set(zip(*(line[skip:] for skip in range(5))))
-            start += len(line)
+        for start, size in paragraph_spans(text):
+            if size >= 50:
+                paragraphs[doc_id, start, size] = set(zip(*(own[start + skip : start + size] for skip in range(5))))
     holders = defaultdict(list)
     for paragraph, shingles in paragraphs.items():
         for shingle in shingles:
@@ -75,6 +91,21 @@ def test_removals_equal_those_of_brute_force(frame, as_if_large):
     assert_trimmed(trim_repeated_passages(frame(TEXTS, *rows), Repeats(tile_members=8)), rows)
 
 
+def test_an_edited_passage_of_short_lines_goes(frame):
+    def in_lines(text, *cuts):
+        return "\n".join(" ".join(text.split()[start:end]) for start, end in pairwise([0, *cuts, None]))
+
+    # The texts and their edits are made up for the test.
+    verse, opening = in_lines(prose("verse", 200), *range(10, 200, 10)), prose("opening", 60)
+    shortened = [line.partition(" ")[2] if n % 4 == 3 else line for n, line in enumerate(verse.split("\n"))]
+    ending = in_lines(prose("ending", 60), 20, 40)
+    texts = [in_lines(edited("note", 96, *places), 25, 73, 75) for places in ((), (30, 65))]
+    texts += [verse, "\n".join([opening, *shortened[:16], *verse.split("\n")[16:]])]
+    texts += [in_lines(edited("verse", 50, 25), 10, 20, 30, 40) + "\n" + ending, *[prose("short", 30)] * 4]
+    trimmed = rows_of(trim_repeated_passages(frame(TEXTS, *enumerate(texts))), "doc_id", "text")
+    assert [text for _, text in trimmed] == [texts[0], "", verse, opening, ending, *texts[5:]]
+
+
 def test_white_space_and_spans_around_a_cut(frame):
     passage = prose("passage", 50)
     first = passage.replace(" ", "\n")
