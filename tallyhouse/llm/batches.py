@@ -1,7 +1,7 @@
 """Running numpy code over documents inside Spark's tasks, a bounded amount of text at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ from tallyhouse.llm.rows import text_or_empty
 # A slice holds about this much text. A longer text is never cut; it makes a slice of its own size.
 SLICE_BYTES = 2 << 20
 
+ROWS_PER_BATCH = 1024
+
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -70,6 +72,18 @@ def map_slices(
     return rows.mapInArrow(task, declared)
 
 
+def map_stream(rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterator[dict]], schema: str) -> DataFrame:
+    """The rows that ``compute`` yields as it goes through each task's rows in order. Columns it omits are null."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = compute(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        while part := list(islice(results, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(part, arrow_schema)
+
+    return rows.mapInArrow(task, schema)
+
+
 def map_texts(documents: DataFrame, keep: Column, compute: Callable[[pa.Array], Columns], added: str) -> DataFrame:
     """One row per document: ``keep``, then the ``added`` columns that ``compute`` derives from the texts alone."""
     rows = documents.select(keep, text_or_empty())

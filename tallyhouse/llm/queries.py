@@ -1,12 +1,13 @@
 """Each operator applied, with production settings, to the whole tables of a corpus folder.
 
-The folder holds ``documents.parquet``, ``labels.parquet``, ``pages.parquet`` and ``embeddings.parquet``.
+The folder holds each of the tables declared here as ``<table>.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.extraction import extract_main_text
+from tallyhouse.llm.infilling import fill_in_middle, restored_text
 from tallyhouse.llm.language import fit_languages, identify_languages
 from tallyhouse.llm.mixing import Mix, cycling_weights, plan_mix
 from tallyhouse.llm.packing import cut_pieces, pack_pieces
@@ -15,6 +16,7 @@ from tallyhouse.llm.quality_classifier import fit_quality, score_quality
 from tallyhouse.llm.quality_rules import apply_quality_rules
 from tallyhouse.llm.rows import held_out
 from tallyhouse.llm.search import quantise, top_k
+from tallyhouse.llm.sharding import assign_shards, document_bytes
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from tallyhouse.sources.files import read_table
@@ -31,12 +33,22 @@ DOCUMENTS = Table(
 LABELS = Table("labels", required("doc_id", "bigint"), optional("quality", "int"), optional("toxic", "int"))
 PAGES = Table("pages", required("page_id", "bigint"), optional("url", "string"), optional("html", "string"))
 EMBEDDINGS = Table("embeddings", required("vec_id", "bigint"), optional("embedding", "array<double>"))
+CONVERSATIONS = Table(
+    "conversations",
+    required("conv_id", "bigint"),
+    optional("turn", "bigint"),
+    optional("role", "string"),
+    optional("text", "string"),
+    key=["conv_id", "turn"],
+)
 
 TRAINING_MIX = Mix(cycling_weights(5, 2, 1), max_epochs=3)
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
+SHARDS = 16
+
 
 def packed_documents(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in the 2,048-token training sequences."""
@@ -96,6 +108,32 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
+def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document lies in 16 shards of nearly equal bytes that keep equal texts together."""
+    return assign_shards(read_table(spark, source, DOCUMENTS).select("doc_id", "text"), SHARDS).select(
+        "doc_id",
+        document_bytes().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def infilled_documents(spark: SparkSession, source: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result and of its way back."""
+    return fill_in_middle(read_table(spark, source, DOCUMENTS)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
 def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
     """The model trained on the folder's labelled documents, but for the held-out third."""
     return fit_toxicity(read_table(spark, source, DOCUMENTS), _training_labels(spark, source))

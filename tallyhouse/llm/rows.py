@@ -1,8 +1,14 @@
 """What the operators share of Spark's own expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.numbering import dense_ids
+from tallyhouse.sources.scratch import materialize
+
 # A word, as a regular expression.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -12,6 +18,14 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def unpacked(rows: DataFrame, *names: str) -> DataFrame:
+    """The columns of ``whole_row`` again, and some of the operator's own, which replace any of the same name."""
+    row = F.col("row")
+    for name in names:
+        row = row.withField(name, F.col(name))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def text_or_empty(column: str = "text") -> Column:
     """A text column with null as the empty text and malformed UTF-8 replaced."""
     return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias(column)
@@ -35,3 +49,13 @@ def one_row_per(rows: DataFrame, *key: str) -> DataFrame:
     """
     copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
     return rows.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
+
+
+def ranks_within(rows: DataFrame, key: str, order_by: Sequence[str], out: str) -> DataFrame:
+    """Number the rows of each non-null ``key`` from 0 without gaps. Rows that tie get their numbers in any order.
+
+    Unlike a window, this has many tasks sort a large key, even one that consists of copies of a row.
+    """
+    numbered = dense_ids(rows.withColumn("_task", F.spark_partition_id()), [key, *order_by, "_task"], out)
+    firsts = materialize(numbered.groupBy(key).agg(F.min(out).alias("_first")))
+    return lookup(numbered, firsts, key, spread_by=out).select(*rows.columns, (F.col(out) - F.col("_first")).alias(out))
