@@ -1,6 +1,7 @@
 """Running numpy code over documents inside Spark's tasks, a bounded amount of text at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import islice, pairwise
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.rows import text_or_empty
+from tallyhouse.session import settings
 
 # A slice holds about this much text. A longer text is never cut; it makes a slice of its own size.
 SLICE_BYTES = 2 << 20
@@ -24,14 +26,12 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have Spark hand over about a slice at a time, unless the session says otherwise.
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """While the block runs, Spark hands over about a slice at a time, unless the session says otherwise.
 
-    By default it sends up to 64 MB, of which every task holds several copies outside the heap. Spark reads the setting
-    when a plan runs, so it has to stay set.
+    By default it sends up to 64 MB, of which every task holds several copies outside the heap.
     """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, SLICE_BYTES)
+    return settings(spark, {ARROW_BATCH_SETTING: spark.conf.get(ARROW_BATCH_SETTING, str(SLICE_BYTES))})
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -68,7 +68,6 @@ def map_slices(
         for batch in slices(batches, column):
             yield pa.record_batch(list(compute(batch)), schema=arrow_schema)
 
-    limit_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(task, declared)
 
 
@@ -98,5 +97,4 @@ def text_score(score: Callable[[pa.Array], np.ndarray]) -> Column:
         parts = slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([np.empty(0), *(score(part["text"]) for part in parts)]))
 
-    limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(of_batch, "double")(text_or_empty())
