@@ -4,7 +4,6 @@ Texts are read once, to 8 bytes each. Equal fingerprints are merged before anyth
 exact copies costs as much as one document.
 """
 
-from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -13,10 +12,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_lists
-from tallyhouse.llm.batches import Columns, map_texts
-from tallyhouse.llm.buckets import TILE_MEMBERS, cluster_collisions
-from tallyhouse.llm.golay import MAX_DISTANCE, fuzzy_keys
+from tallyhouse.llm.batches import Columns, map_texts, small_batches
+from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.golay import MAX_DISTANCE
+from tallyhouse.llm.hamming import BUCKET_MEMBERS, spanning_links
 from tallyhouse.llm.rows import one_row_per, whole_row
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.sources.scratch import materialize, materialize_steps
@@ -41,15 +40,16 @@ def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    tile_members: int = TILE_MEMBERS,
+    bucket_members: int = BUCKET_MEMBERS,
 ) -> DataFrame:
     """doc_id, ``fingerprint`` (as a signed long) and ``component_id`` for every row; other columns are ignored.
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and a component's id is its smallest doc_id. Null
-    and empty texts share the fingerprint zero. Repeated rows are repeated in the result. A row without an id links
-    like any other, and a component of only such rows has a null id.
+    and empty texts share the fingerprint zero. Every shingle of a text votes, however long it is, and a tied bit is 0.
+    Repeated rows are repeated in the result, and no rows give none. A row without an id links like any other, and a
+    component of only such rows has a null id.
     """
-    groups = _groups(documents, shingle_words, max_distance, tile_members)
+    groups = _groups(documents, shingle_words, max_distance, bucket_members)
     return groups.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -60,7 +60,7 @@ def drop_near_duplicates(
 
     Of repeated rows one stays, and a row without an id stays only if its group has no other.
     """
-    groups = _groups(documents, shingle_words, max_distance, TILE_MEMBERS)
+    groups = _groups(documents, shingle_words, max_distance, BUCKET_MEMBERS)
     keepers = groups.select(F.struct("first.doc_id", "first.digest").alias("identity")).distinct()
     rows = one_row_per(documents.select(_identity(), whole_row()), "identity")
     # Spark would move a semi join ahead of the step above, where a much repeated row would crowd one task.
@@ -71,7 +71,7 @@ def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, digest: long>").alias("identity")
 
 
-def _groups(documents: DataFrame, shingle_words: int, max_distance: int, tile_members: int) -> DataFrame:
+def _groups(documents: DataFrame, shingle_words: int, max_distance: int, bucket_members: int) -> DataFrame:
     """Each row's doc_id and fingerprint, and the identity of the ``first`` row of its component."""
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"a shingle needs a word, and the distance must be from 0 to {MAX_DISTANCE}")
@@ -80,17 +80,13 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, tile_me
         values = (fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist())
         return [np.fromiter(values, np.uint64).view(np.int64)]
 
-    def linked(payloads: pa.Array) -> np.ndarray:
-        values = payloads.to_numpy().view(np.uint64)
-        return np.bitwise_count(values[:, None] ^ values) <= max_distance
-
     def steps() -> DataFrame:
         rows = map_texts(documents, _identity(), fingerprints, "fingerprint long")
         rows = materialize(rows.select("identity.*", "fingerprint"))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
         distinct = materialize(rows.groupBy("fingerprint").agg(first))
-        items = distinct.select("fingerprint").mapInArrow(_with_keys, "node long, buckets array<int>, payload long")
-        components = cluster_collisions(materialize(items), linked, tile_members).toDF("fingerprint", "component")
+        links = spanning_links(distinct.select(F.col("fingerprint").alias("node")), max_distance, bucket_members)
+        components = connected_components(links).toDF("fingerprint", "component")
 
         firsts = components.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("joint_first"))
         joined = lookup(components, firsts, "component", spread_by="fingerprint")
@@ -98,11 +94,5 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, tile_me
         settled = settled.select("fingerprint", F.coalesce("joint_first", "first").alias("first"))
         return lookup(rows.drop("digest"), settled, "fingerprint", spread_by=spread_of_copies("doc_id"))
 
-    return materialize_steps(steps, documents.sparkSession)
-
-
-def _with_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values = batch["fingerprint"]
-        keys = as_lists(*fuzzy_keys(values.to_numpy().view(np.uint64)))
-        yield pa.record_batch({"node": values, "buckets": keys, "payload": values})
+    with small_batches(documents.sparkSession):
+        return materialize_steps(steps, documents.sparkSession)

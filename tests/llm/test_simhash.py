@@ -8,6 +8,8 @@ import xxhash
 
 from tallyhouse.llm import golay
 from tallyhouse.llm.arrays import group_sums
+from tallyhouse.llm.batches import ARROW_BATCH_SETTING
+from tallyhouse.llm.hamming import candidate_pairs, spanning_links
 from tallyhouse.llm.queries import near_duplicates
 from tallyhouse.llm.rows import WORD
 from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
@@ -44,16 +46,48 @@ def test_every_value_within_three_bits_shares_a_key(value):
     assert group_sums(np.isin(keys, keys[: counts[0]]).astype(int), counts).all()
 
 
-@pytest.mark.parametrize(("distance", "tile_members"), [(3, 8), (1, 512)])
-def test_groups_equal_those_of_comparing_all_pairs(frame, as_if_large, distance, tile_members):
+@pytest.mark.parametrize(("distance", "bucket_members"), [(3, 16), (1, 512)])
+def test_groups_equal_those_of_comparing_all_pairs(frame, as_if_large, distance, bucket_members):
     rows = [(n, " ".join([*words(n % 3, 400), *words(n, n % 41)])) for n in range(240)]
     rows += [(n, prose(n, 50)) for n in range(240, 300)]
     expected = all_pairs_groups({doc_id: fingerprint(text.encode()) for doc_id, text in rows}, distance)
-    groups = near_duplicate_groups(frame(TEXTS, *rows), max_distance=distance, tile_members=tile_members)
+    groups = near_duplicate_groups(frame(TEXTS, *rows), max_distance=distance, bucket_members=bucket_members)
     assert dict(rows_of(groups, "doc_id", "component_id")) == expected
     assert 63 < len(set(expected.values())) < 280
 
 
+def crowded_bucket(count):
+    """Unrelated values that share one key, as in a corpus of billions, and a near twin for every tenth."""
+    draw, values = random.Random(0), []
+    for _ in range(count):
+        segment = sum(1 << bit for bit in draw.sample(range(23), draw.choices([2, 3, 4], [253, 1771, 8855])[0]))
+        values.append(draw.getrandbits(25) << 39 | (segment ^ golay.GENERATOR) << 16 | 0xBEEF)
+    twins = [value ^ sum(1 << bit for bit in draw.sample(range(16, 64), 3)) for value in values[::10]]
+    return np.array(values, np.uint64), np.array(twins, np.uint64)
+
+
+def test_a_bucket_of_unrelated_members_costs_under_a_hundredth_of_its_pairs_and_loses_no_link():
+    unrelated, twins = crowded_bucket(1000)
+    assert np.unique(golay.fuzzy_keys(unrelated)[0], return_counts=True)[1].max() == 1000
+    values = np.concatenate([unrelated, twins])
+    compared = np.sort(np.hstack(list(candidate_pairs(np.zeros(len(values), np.int64), values))), axis=0)
+    assert compared.shape[1] < 0.01 * len(values) * (len(values) - 1) / 2
+    links = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 3, 1))
+    assert len(links) >= 100 and set(map(tuple, links)) <= set(map(tuple, compared.T))
+
+
+def test_splitting_crowded_buckets_among_tasks_loses_no_link(frame, as_if_large):
+    values = np.concatenate(crowded_bucket(1000))
+    prints = dict(zip(values.view(np.int64).tolist(), values.tolist()))
+    links = rows_of(spanning_links(frame("node long", *prints), 3, bucket_members=256))
+    assert smallest_connected(prints, links) == all_pairs_groups(prints)
+
+
+def test_the_arrow_batch_size_is_changed_only_while_the_operator_runs(spark, frame):
+    near_duplicate_groups(frame(TEXTS, (1, "a")))
+    assert spark.conf.get(ARROW_BATCH_SETTING, None) is None
+
+
 def test_odd_rows(frame):
     rows = [*odd_rows(1), (None, prose("repeated", 70)), (9, prose("repeated", 70).upper())]
     documents = with_clashes(frame(TEXTS, *rows))
