@@ -17,6 +17,9 @@ TOLERANCE = 1e-9
 
 NO_FLOOR = np.iinfo(np.int64).min
 
+# A score that does not fit 64 bits is given as this, or as its negative.
+MAX_SCORE = np.iinfo(np.int64).max
+
 
 def distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     offsets = points - centre
@@ -92,10 +95,8 @@ class DualTreeSearch:
         self._queries, self._data, self._k = CoverTree(queries), CoverTree(points), k
         self._query_ids, self._floors = query_ids[self._queries.order], floors[self._queries.order]
         self._ids, self._found, self.scanned = ids[self._data.order], [np.empty((3, 0), np.int64)], 0
-        # Doubles are much faster, and exact while every sum stays below 2 ** 53.
-        largest = distances(queries.astype(float), 0).max() * distances(points.astype(float), 0).max()
-        exact_type = np.float64 if largest < 2**52 else np.int64
-        self._left, self._right = self._queries.vectors.astype(exact_type), self._data.vectors.astype(exact_type)
+        self._left, self._right = self._queries.vectors.astype(np.float64), self._data.vectors.astype(np.float64)
+        self._left_norms, self._right_norms = distances(self._left, 0), distances(self._right, 0)
 
     def run(self) -> np.ndarray:
         """Three rows: query id, point id and score."""
@@ -140,8 +141,17 @@ class DualTreeSearch:
                 nodes = np.concatenate([nodes, front[is_small], self._data.children(front[~is_small])])
         self._found.append(np.vstack([self._query_ids[found[0]], found[1:]]))
 
+    def _products(self, members: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Inner products in the fastest type that is exact for vectors this long."""
+        largest = self._left_norms[members].max() * self._right_norms[points].max()
+        if largest < 2**52:
+            return (self._left[members] @ self._right.take(points, axis=0).T).astype(np.int64)
+        exact_type = np.int64 if largest < 2**62 else object
+        products = self._queries.vectors[members].astype(exact_type) @ self._data.vectors[points].T
+        return products.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
+
     def _score(self, members: np.ndarray, points: np.ndarray) -> np.ndarray:
-        scores = (self._left[members] @ self._right.take(points, axis=0).T).astype(np.int64)
+        scores = self._products(members, points)
         scores[self._query_ids[members, None] == self._ids[points]] = NO_FLOOR
         floors = np.maximum(self._floors[members], NO_FLOOR + 1)
         if len(points) > self._k:

@@ -1,154 +1,224 @@
-"""Exact top-k inner products by a dual-tree search whose top level Spark distributes.
+"""Exact top-k inner products by a dual-tree search whose upper levels Spark distributes.
 
-Queries and data are indexed together: both go to the cell of the nearest of a common set of centres. Each query first
-searches its own cell, which gives it a floor under its k-th score. A cell of queries is then sent only to the cells
-whose covering radius lets them reach its worst floor. Within a task, cover trees of one block of queries and one block
-of data prune in the same way.
+Queries and data are indexed together: both go to the block of the nearest of a common set of centres, and a block that
+is too large is split again by centres of its own. Each query first searches its own block, which gives it a floor under
+its k-th score. Pairs of a block of queries and a block of data are then pruned level by level: a pair survives only if
+the two covering radii let it reach the queries' worst floor. Within a task, cover trees prune in the same way.
 
 How much is pruned depends on the data. Vectors that fill many dimensions evenly leave nothing to prune, and then every
 block of queries meets every block of data.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import owners_of, ranges
-from tallyhouse.llm.cover_tree import NO_FLOOR, DualTreeSearch, distances, highest_products, net
+from tallyhouse.llm.cover_tree import MAX_SCORE, NO_FLOOR, DualTreeSearch, distances, highest_products, net
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import materialize, materialize_steps
 
-# A task holds about this many queries and this many data vectors; larger cells are split.
+# A task holds about this many queries and this many data vectors.
 BLOCK_ROWS = 8192
 
-# The centres come from a sample, which only affects the speed. Every row is indexed.
+# The most blocks at the top level, the most parts of one block, and the most levels. A block that is still too large,
+# such as the copies of one vector, is dealt to several tasks by id.
 MAX_CELLS = 512
-SAMPLE_ROWS_PER_CELL = 32
+MAX_PARTS = 512
+MAX_LEVELS = 4
 
-# The inner product of two vectors with a smaller squared length fits a long.
-MAX_SQUARED_LENGTH = 2.0**62
+# Centres come from a sample, which only affects the speed. Every row is indexed.
+SAMPLE_ROWS_PER_CENTRE = 32
+
+# A task prunes the pairs of this many blocks of queries and this many of data.
+BLOCKS_PER_TILE = 1024
+
+ROOT = 0
+PLACED = "vec_id long, vector array<long>, is_query boolean, path array<long>, part long, distance double"
 
 
 def quantise(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """vec_id and the integer ``vector`` floor(scale * x) of each ``embedding``; other columns are ignored.
 
-    Left out are rows without an id, vectors that are null or hold a null or non-finite component, and vectors so long
-    that their products would not fit 64 bits.
+    Left out are rows without an id, and vectors that are null or hold a null or non-finite component. A component that
+    does not fit 64 bits is an error, since no product with it would.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.isnotnull("vec_id") & (squared_length < MAX_SQUARED_LENGTH))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(_overflow("a component"))
+
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = embeddings.where(F.isnotnull("vec_id") & is_finite)
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("vector"))
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of each query's ``k`` highest inner products; all, if there are fewer.
 
     Both sides are as ``quantise`` returns them. Ties go to the smaller vec_id, and a query never finds its own id. An
-    id that is repeated counts once, with its greatest vector. Shorter vectors are padded with zeros. If either side is
-    empty, so is the result.
+    id that is repeated counts once, with its greatest vector. Shorter vectors are padded with zeros. Vectors of any
+    length are ranked exactly, and only a result whose score does not fit 64 bits is an error. If either side is empty,
+    so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, vectors = _one_per_id(queries), _one_per_id(vectors)
-    return materialize_steps(lambda: _top_k(queries, vectors, k, block_rows), vectors.sparkSession)
+    both = _one_per_id(queries, is_query=True).union(_one_per_id(vectors, is_query=False))
+    return materialize_steps(lambda: _top_k(materialize(both), k, block_rows), vectors.sparkSession)
 
 
-def _top_k(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int) -> DataFrame:
-    vectors = materialize(vectors)
-    centres = _centres(vectors, block_rows)
-    vectors, queries = (materialize(_in_cells(side, centres)) for side in (vectors, queries))
-    cells = _describe_cells(vectors.withColumn("floor", F.lit(NO_FLOOR)))
+def _top_k(both: DataFrame, k: int, block_rows: int) -> DataFrame:
+    placed, levels = _index(both, block_rows)
+    queries = placed.where("is_query").select("vec_id", "vector", "path", _block())
+    held = placed.where(~F.col("is_query")).select("vec_id", "vector", _block().alias("target"))
 
-    def search(asking: DataFrame, at_home: bool) -> DataFrame:
-        routes = _routes(_describe_cells(asking), cells, centres, at_home, block_rows)
-        return _search_blocks(asking, vectors, vectors.sparkSession.createDataFrame(routes), k)
+    def search(asking: pa.Table, data: pa.Table) -> pa.Table:
+        left, right = _matrices(asking, data)
+        query_ids, floors, ids = asking["vec_id"].to_numpy(), asking["floor"].to_numpy(), data["vec_id"].to_numpy()
+        found = DualTreeSearch(query_ids, left, floors, ids, right, k).run()
+        return pa.table(list(found), names=["query_id", "vec_id", "score"])
+
+    def along(routes: DataFrame, asking: DataFrame) -> DataFrame:
+        schema = "query_id long, vec_id long, score long"
+        return _tiles(asking.drop("path"), routes, held, (block_rows, block_rows), search, schema)
 
-    near = materialize(_ranked(search(queries.withColumn("floor", F.lit(NO_FLOOR)), at_home=True), k))
+    near = materialize(_ranked(along(_to_itself(levels[-1]), queries.withColumn("floor", F.lit(NO_FLOOR))), k))
     floors = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
     floored = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
-    return _ranked(near.drop("rank").unionByName(search(materialize(floored), at_home=False)), k)
+    floored = materialize(floored)
+    found = _ranked(near.drop("rank").union(along(_routes(levels, floored).where("block != target"), floored)), k)
+    return found.withColumn("score", F.when(F.abs("score") < MAX_SCORE, F.col("score")).otherwise(_overflow("a score")))
+
+
+def _index(both: DataFrame, block_rows: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Every row with its ``path`` of blocks from the root down, and the ``_balls`` of each level."""
+    shared = both.sparkSession.sparkContext.broadcast(_top_centres(both.where(~F.col("is_query")), block_rows))
+    rooted = both.withColumn("path", F.array(F.lit(ROOT).cast("long")))
+    parted, levels = rooted.mapInArrow(lambda batches: (_nearest(rows, shared.value) for rows in batches), PLACED), []
+    while True:
+        placed = materialize(parted.withColumn("path", F.array_append("path", F.xxhash64(_block(), "part"))))
+        levels.append(materialize(_balls(placed)))
+        large = levels[-1].where((F.col("rows") > 2 * block_rows) & (F.col("radius") > 0))
+        if len(levels) == MAX_LEVELS or large.isEmpty():
+            return placed, levels
+        parted = _split(placed.select("*", _block()), large.select("block", "rows"), block_rows)
+
+
+def _top_centres(vectors: DataFrame, block_rows: int) -> pa.Table:
+    cells = min(MAX_CELLS, math.ceil(vectors.count() / block_rows))
+    if not cells:
+        return pa.table({"vector": [[0]]})
+    return _spread_out(vectors.orderBy(F.xxhash64("vec_id")).limit(cells * SAMPLE_ROWS_PER_CENTRE).toArrow(), cells)
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return vectors.select("vec_id", "vector").dropna().groupBy("vec_id").agg(F.max("vector").alias("vector"))
+def _split(placed: DataFrame, large: DataFrame, block_rows: int) -> DataFrame:
+    """Give the rows of each large block a new ``part`` and ``distance``. Any other block is its own only part."""
 
+    def centres_of(sample: pa.Table) -> pa.Table:
+        return _spread_out(sample.sort_by("vec_id"), sample["parts"][0].as_py()).select(["block", "vec_id", "vector"])
 
-def _centres(vectors: DataFrame, block_rows: int) -> np.ndarray:
-    """The centres of the top level: a net over a bounded sample."""
-    cells = min(MAX_CELLS, math.ceil(vectors.count() / block_rows))
-    if not cells:
-        return np.zeros((1, 0))
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(cells * SAMPLE_ROWS_PER_CELL).toArrow()
-    points = _matrix(sample["vector"].combine_chunks()).astype(np.float64)
-    return points[net(points, 0, cells)[0]]
-
-
-def _in_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the ``cell`` of each vector's nearest centre, and its ``distance`` from it."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
-        points, around = _same_width(_matrix(batch["vector"]).astype(np.float64), shared.value)
-        cells = (distances(around, 0) ** 2 - 2 * points @ around.T).argmin(axis=1)
-        return batch.append_column("cell", pa.array(cells)).append_column("distance", distances(points, around[cells]))
-
-    schema = "vec_id long, vector array<long>, cell long, distance double"
-    return vectors.mapInArrow(lambda batches: map(place, batches), schema)
-
-
-def _describe_cells(placed: DataFrame) -> dict[str, np.ndarray]:
-    """The number, rows, covering radius and worst floor of each cell that has rows; at most ``MAX_CELLS`` of them."""
-    figures = F.count("*").alias("rows"), F.max("distance").alias("radius"), F.min("floor").alias("floor")
-    cells = placed.groupBy("cell").agg(*figures).toArrow()
-    return {name: cells[name].to_numpy() for name in cells.column_names}
-
-
-def _routes(
-    groups: dict[str, np.ndarray], cells: dict[str, np.ndarray], centres: np.ndarray, at_home: bool, block_rows: int
-) -> pa.Table:
-    """The pairs of a query ``cell`` and a ``target`` cell that survive, and into how many blocks each side is cut."""
-    visits = (groups["cell"][:, None] == cells["cell"]) == at_home
-    for row, (cell, radius, floor) in enumerate(zip(groups["cell"], groups["radius"], groups["floor"])):
-        visits[row] &= highest_products(centres[cell], radius, centres[cells["cell"]], cells["radius"]) >= floor
-    sources, targets = np.nonzero(visits)
-    return pa.table(
-        {
-            "cell": groups["cell"][sources],
-            "target": cells["cell"][targets],
-            "query_blocks": -(-(groups["rows"] @ visits)[targets] // block_rows),
-            "data_blocks": -(-cells["rows"][targets] // block_rows),
-        }
+    sized = large.withColumn("parts", F.least(F.ceil(F.col("rows") / block_rows), F.lit(MAX_PARTS)))
+    is_sampled = F.pmod(F.xxhash64("vec_id", "block"), "rows") < F.col("parts") * SAMPLE_ROWS_PER_CENTRE
+    sample = lookup(placed.where(~F.col("is_query")), sized, "block", spread_by="vec_id").where(is_sampled)
+    centres = sample.groupBy("block").applyInArrow(centres_of, "block long, vec_id long, vector array<long>")
+    centres = materialize(centres)
+
+    held, sizes = centres.withColumnRenamed("block", "target"), (block_rows, MAX_PARTS)
+    moved = _tiles(placed, _to_itself(centres).distinct(), held, sizes, _nearest, PLACED)
+    return moved.union(lookup(placed, centres, "block", "left_anti", spread_by="vec_id")[moved.columns])
+
+
+def _balls(placed: DataFrame) -> DataFrame:
+    """Per block: its ``parent``, its most central ``vector``, and around that the radii of its data and its queries."""
+    is_data, off_centre = ~F.col("is_query"), F.min("distance")
+    return placed.groupBy(F.element_at("path", -2).alias("parent"), _block()).agg(
+        F.min_by("vector", "distance").alias("vector"),
+        F.count_if(is_data).alias("rows"),
+        (F.max(F.when(is_data, F.col("distance"))) + off_centre).alias("radius"),
+        (F.max(F.when(~is_data, F.col("distance"))) + off_centre).alias("query_radius"),
     )
 
 
-def _search_blocks(queries: DataFrame, vectors: DataFrame, routes: DataFrame, k: int) -> DataFrame:
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), blocks)
+def _routes(levels: list[DataFrame], queries: DataFrame) -> DataFrame:
+    """The pairs of a ``block`` of queries and a ``target`` block of data that survive down to the last level."""
+    floors = queries.withColumn("block", F.explode("path")).groupBy("block").agg(F.min("floor").alias("floor"))
+    routes = _to_itself(queries.sparkSession.range(ROOT, ROOT + 1).toDF("block"))
+    for balls in levels:
+        asking = balls.join(floors, "block").withColumnRenamed("block", "vec_id").withColumnRenamed("parent", "block")
+        held = balls.where(F.col("rows") > 0).withColumnsRenamed({"block": "vec_id", "parent": "target"})
+        sizes = BLOCKS_PER_TILE, BLOCKS_PER_TILE
+        routes = materialize(_tiles(asking, routes, held, sizes, _surviving, "block long, target long"))
+    return routes
 
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    def search(asking: pa.Table, held: pa.Table) -> pa.Table:
-        found = np.empty((3, 0), np.int64)
-        if len(asking) and len(held):
-            left, right = _same_width(*(_matrix(side["vector"].combine_chunks()) for side in (asking, held)))
-            query_ids, floors, ids = asking["vec_id"].to_numpy(), asking["floor"].to_numpy(), held["vec_id"].to_numpy()
-            found = DualTreeSearch(query_ids, left, floors, ids, right, k).run()
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
+def _surviving(groups: pa.Table, balls: pa.Table) -> pa.Table:
+    own_centres, centres = (matrix.astype(np.float64) for matrix in _matrices(groups, balls))
+    asking = zip(own_centres, groups["query_radius"].to_numpy(), groups["floor"].to_numpy())
+    radii = balls["radius"].to_numpy()
+    rows, columns = np.nonzero([highest_products(own, reach, centres, radii) >= floor for own, reach, floor in asking])
+    return pa.table({"block": groups["vec_id"].take(rows), "target": balls["vec_id"].take(columns)})
 
-    targets = routes.drop("cell").distinct()
-    asking = queries.join(F.broadcast(routes), "cell").select(
-        "target", own("query_blocks").alias("row"), every("data_blocks").alias("column"), "vec_id", "vector", "floor"
-    )
-    held = vectors.withColumnRenamed("cell", "target").join(F.broadcast(targets), "target").select(
-        "target", every("query_blocks").alias("row"), own("data_blocks").alias("column"), "vec_id", "vector"
-    )
-    tile = ["target", "row", "column"]
-    tiles = asking.groupBy(*tile).cogroup(held.groupBy(*tile))
-    return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+
+def _tiles(
+    asking: DataFrame,
+    routes: DataFrame,
+    held: DataFrame,
+    sizes: tuple[int, int],
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """``compute`` on tiles of about ``sizes`` rows, so that each ``block`` meets every ``target`` on its routes."""
+    visiting = routes.join(asking.groupBy("block").count(), "block").groupBy("target")
+    heights = visiting.agg(F.ceil(F.sum("count") / sizes[0]).alias("height"))
+    widths = held.groupBy("target").agg(F.ceil(F.count("*") / sizes[1]).alias("width"))
+    grids = materialize(heights.join(widths, "target"))
+
+    def own(side: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), side)
+
+    def every(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(side) - 1))
+
+    def of_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        return compute(left, right) if len(left) and len(right) else pa.table({})
+
+    rows = lookup(asking, routes.join(grids, "target"), "block", spread_by="vec_id")
+    rows = rows.select("target", own("height").alias("row"), every("width").alias("column"), *asking.columns)
+    columns = lookup(held, grids, "target", spread_by="vec_id")
+    columns = columns.select(every("height").alias("row"), own("width").alias("column"), *held.columns)
+    # Both sides may come from one table, and Spark tells their columns apart only once they are named anew.
+    left, right = (side.toDF(*side.columns).groupBy("target", "row", "column") for side in (rows, columns))
+    return left.cogroup(right).applyInArrow(of_tile, schema)
+
+
+def _spread_out(sample: pa.Table, count: int) -> pa.Table:
+    (points,) = _matrices(sample)
+    return sample.take(net(points.astype(np.float64), 0, count)[0])
+
+
+def _nearest(rows: pa.Table | pa.RecordBatch, centres: pa.Table) -> pa.Table | pa.RecordBatch:
+    points, around = (matrix.astype(np.float64) for matrix in _matrices(rows, centres))
+    parts = (distances(around, 0) ** 2 - 2 * points @ around.T).argmin(axis=1)
+    rows = rows.select(["vec_id", "vector", "is_query", "path"]).append_column("part", pa.array(parts))
+    return rows.append_column("distance", pa.array(distances(points, around[parts])))
+
+
+def _one_per_id(vectors: DataFrame, is_query: bool) -> DataFrame:
+    unique = vectors.select("vec_id", "vector").dropna().groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    return unique.withColumn("is_query", F.lit(is_query))
+
+
+def _block() -> Column:
+    return F.element_at("path", -1).alias("block")
+
+
+def _to_itself(blocks: DataFrame) -> DataFrame:
+    return blocks.select("block", F.col("block").alias("target"))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -156,13 +226,14 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(sizes), sizes.max(initial=0)), np.int64)
-    matrix[owners_of(sizes), ranges(0, sizes)] = vectors.flatten().to_numpy()
-    return matrix
+def _overflow(what: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{what} does not fit 64 bits, at vec_id "), "vec_id"))
 
 
-def _same_width(*matrices: np.ndarray) -> list[np.ndarray]:
-    width = max(matrix.shape[1] for matrix in matrices)
-    return [np.pad(matrix, ((0, 0), (0, width - matrix.shape[1]))) for matrix in matrices]
+def _matrices(*sides: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """The ``vector``s of each side as a matrix, all padded to one width."""
+    sizes = [pc.list_value_length(side["vector"]).to_numpy() for side in sides]
+    matrices = [np.zeros((len(own), max(other.max(initial=0) for other in sizes)), np.int64) for own in sizes]
+    for side, own, matrix in zip(sides, sizes, matrices):
+        matrix[owners_of(own), ranges(0, own)] = pc.list_flatten(side["vector"]).to_numpy()
+    return matrices

@@ -58,19 +58,45 @@ def test_the_search_is_exact_and_prunes_clustered_data(points, most_scanned):
     assert tree_search.scanned <= most_scanned * len(asking) * len(points)
 
 
-def test_many_cells_and_a_hot_vector_give_the_exact_result_and_most_cells_are_skipped(frame, monkeypatch):
+@pytest.mark.parametrize("max_cells", [512, 1])
+def test_many_blocks_and_a_hot_vector_give_the_exact_result_and_most_blocks_are_skipped(frame, monkeypatch, max_cells):
     points, routes, plan_routes = clustered(1500), [], search._routes
     points[::3] = points[0]
-    monkeypatch.setattr(search, "_routes", lambda *arguments: routes.append(plan_routes(*arguments)) or routes[-1])
+
+    def recorded_routes(*arguments):
+        routes.extend(rows_of(planned := plan_routes(*arguments)))
+        return planned
+
+    for name, value in {"_routes": recorded_routes, "MAX_CELLS": max_cells, "BLOCKS_PER_TILE": 8}.items():
+        monkeypatch.setattr(search, name, value)
     vectors = frame(VECTORS, *enumerate(points.tolist()))
-    found = top_k(vectors.where("vec_id % 4 = 0"), vectors, 90, block_rows=80)
-    assert rows_of(found) == brute_force(points, range(0, 1500, 4), 90)
-    home, away = routes
-    assert 0 < len(away) < len(home) ** 2 * 0.9 and max(home["data_blocks"].to_pylist()) > 1
+    found = top_k(vectors.where("vec_id % 4 = 0"), vectors, 15, block_rows=80)
+    assert rows_of(found) == brute_force(points, range(0, 1500, 4), 15)
+    blocks, targets = (len(set(side)) for side in zip(*routes))
+    assert targets >= 12 and len(routes) < 0.4 * blocks * targets
+
+
+def test_a_block_with_fewer_vectors_than_results_searches_on(frame):
+    points = clustered(300)
+    vectors = frame(VECTORS, *enumerate(points.tolist()))
+    found = top_k(vectors.where("vec_id % 4 = 0"), vectors, 90, block_rows=25)
+    assert rows_of(found) == brute_force(points, range(0, 300, 4), 90)
+
+
+def test_very_long_vectors_are_ranked_exactly_and_only_a_result_that_overflows_is_an_error(frame):
+    rows = [[1.0, 0.0], [4e7, 0.0], [2.0, 0.0], [2.0**40, 2.0**40], [2.0**40, -(2.0**40)], [-(2.0**56), 0.0]]
+    vectors = quantise(frame(EMBEDDINGS, *enumerate(rows)))
+    points = np.array([[int(64 * x) for x in row] for row in rows], object)
+    assert rows_of(top_k(vectors.where("vec_id = 0"), vectors, 4)) == brute_force(points, [0], 4)
+    assert rows_of(top_k(vectors.where("vec_id = 3"), vectors.where("vec_id > 3"), 1)) == [(3, 1, 4, 0)]
+    with pytest.raises(Exception, match="a score does not fit 64 bits, at vec_id 5"):
+        top_k(vectors.where("vec_id = 0"), vectors, 5)
+    with pytest.raises(Exception, match="a component does not fit 64 bits, at vec_id 7"):
+        quantise(frame(EMBEDDINGS, (7, [3e38]))).collect()
 
 
 def test_odd_rows(frame):
-    unusable = [None, [1.0, None], [float("nan")], [float("-inf")], [3e38]]
+    unusable = [None, [1.0, None], [float("nan")], [float("-inf")]]
     rows = [(0, [1.0, -0.01]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.5, 0.0, 9.0]), (None, [1.0])]
     vectors = quantise(with_clashes(frame(EMBEDDINGS, *rows, *enumerate(unusable, 4))))
     assert rows_of(vectors)[0] == (0, [64, -1])
