@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import group_sums, owners_of
-from tallyhouse.llm.batches import Columns, map_slices, map_texts
+from tallyhouse.llm.batches import Columns, map_slices, map_texts, small_batches
 from tallyhouse.llm.rows import text_or_empty
 from tallyhouse.llm.words import Words, character_grams
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -25,20 +26,36 @@ LETTER = r"\p{L}"
 
 GRAM_LENGTHS = (2, 3, 4)
 
-# The filters take 4 MB for every eight languages.
-SLOTS = 1 << 22
 PROBES = 3
-MAX_LANGUAGES = 256
-
-# A language contains an n-gram that makes up at least MIN_SHARE of its n-grams, so a filter holds at most 500,000
-# whatever the size of the corpus. The share must also reach MIN_RELATIVE_SHARE of the n-gram's highest share in any
-# language; otherwise quotations and wrong labels would in time put every n-gram in every filter.
-MIN_SHARE = 2e-6
-MIN_RELATIVE_SHARE = 0.3
 
 Grams = TypeVar("Grams", np.ndarray, Column)
 
 
+@dataclass(frozen=True)
+class FilterDesign:
+    """Which n-grams a language contains, and how large the filters are.
+
+    An n-gram's share of a language's n-grams must reach ``min_relative_share`` of its highest share in any language;
+    otherwise quotations and wrong labels would in time put every n-gram in every filter. It must also reach
+    ``min_share``, which keeps filters sparse and is off by default. With both at 0, every n-gram that was seen counts.
+
+    Filters grow with the richest language, by ``slots_per_gram``, until all together take ``max_bytes``, which bounds
+    what is sent to the executors. Beyond that no language or n-gram is left out; false positives become more common,
+    and are corrected for.
+    """
+
+    min_relative_share: float = 0.3
+    min_share: float = 0.0
+    slots_per_gram: int = 16
+    min_slots: int = 1 << 22
+    max_bytes: int = 64 << 20
+
+    def slots(self, languages: int, grams: int) -> int:
+        """The size of each filter, in whole 64-bit words."""
+        affordable = self.max_bytes // max(1, -(-languages // 8))
+        return 64 * max(1, min(max(self.min_slots, self.slots_per_gram * grams), affordable) // 64)
+
+
 @dataclass
 class LanguageFilters:
     """``masks[slot]`` has a bit for each of the ``languages``, which are ordered by their amount of training text."""
@@ -49,7 +66,7 @@ class LanguageFilters:
 
     def containing(self, grams: np.ndarray) -> np.ndarray:
         """For each n-gram, the mask of the languages that may contain it."""
-        return np.bitwise_and.reduce([self.masks.take(slots, axis=0) for slots in probed_slots(grams)])
+        return np.bitwise_and.reduce([self.masks.take(slots, axis=0) for slots in probed_slots(grams, len(self.masks))])
 
     def identify(self, texts: pa.Array) -> Columns:
         """Each text's language, and the estimated share of its n-grams that this language contains."""
@@ -60,39 +77,39 @@ class LanguageFilters:
         best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         for bit, rate in enumerate(self.false_positive_rates):
             hits = group_sums((masks[:, bit // 8] >> bit % 8 & 1).astype(np.int64), gram_counts)
-            shares = (group_sums(hits[codes], words.counts) / totals - rate) / (1 - rate)
+            shares = (group_sums(hits[codes], words.counts) / totals - rate) / max(1 - rate, 1e-9)
             best[shares > scores] = bit
             scores = np.maximum(scores, shares)
         best[~_has_letter(texts)] = len(self.languages)
         return pa.array([*self.languages, UNDETERMINED]).take(best), np.minimum(scores, 1)
 
 
-def fit_languages(documents: DataFrame) -> LanguageFilters:
-    """Build the filters from the whole ``text`` of every row that has a ``lang``. Only the filters are collected."""
+def fit_languages(documents: DataFrame, design: FilterDesign = FilterDesign()) -> LanguageFilters:
+    """Build a filter for each ``lang`` from the whole ``text`` of all its rows. Only the filters are collected."""
     labelled = documents.where(F.isnotnull("lang")).select("lang", text_or_empty())
     partial = map_slices(labelled, _count_grams, "lang string, gram long, count long")
-    with scratch_scope():
+    with scratch_scope(), small_batches(documents.sparkSession):
         counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-        totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).orderBy(F.desc("total"), "lang")
-        totals = totals.limit(MAX_LANGUAGES + 1).toArrow()
-        if len(totals) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        counts = counts.join(F.broadcast(documents.sparkSession.createDataFrame(totals)), "lang")
-        return _sliced(totals["lang"].to_pylist(), _filter_words(counts).toArrow())
+        totals = materialize(counts.groupBy("lang").agg(F.sum("count").alias("total"), F.count("*").alias("grams")))
+        languages = sorted(totals.collect(), key=lambda row: (-row.total, row.lang))
+        slots = design.slots(len(languages), max((row.grams for row in languages), default=0))
+        words = _filter_words(lookup(counts, totals, "lang", spread_by="gram"), design, slots)
+        return _sliced([row.lang for row in languages], words.toArrow(), slots)
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """doc_id, ``lang_pred`` and a ``score`` from 0 to 1 for every row, repeated or not; other columns are ignored.
 
     A text that is null or has no letter is "und" with score 0, as is every text if no language was learned.
-    Ties go to the language with the most training text.
+    Every n-gram of a text counts, however long it is. Ties go to the language with the most training text. No rows
+    give none.
     """
     return map_texts(documents, F.col("doc_id"), filters.identify, "lang_pred string, score double")
 
 
-def probed_slots(grams: Grams) -> list[Grams]:
+def probed_slots(grams: Grams, slots: int) -> list[Grams]:
     """The slots of non-negative n-gram hashes, by arithmetic that Spark and numpy do alike."""
-    return [grams % (SLOTS - 2 * probe - 1) for probe in range(PROBES)]
+    return [grams % (slots - 2 * probe - 1) for probe in range(PROBES)]
 
 
 def _has_letter(strings: pa.Array) -> np.ndarray:
@@ -117,20 +134,20 @@ def _count_grams(batch: pa.RecordBatch) -> Columns:
     return [pa.concat_arrays(column) for column in zip(*parts)]
 
 
-def _filter_words(counts: DataFrame) -> DataFrame:
+def _filter_words(counts: DataFrame, design: FilterDesign, slots: int) -> DataFrame:
     """Each language's Bloom filter, as the ``bits`` of its non-zero 64-bit words."""
-    shares = counts.withColumn("share", F.col("count") / F.col("total")).where(F.col("share") >= MIN_SHARE)
+    shares = counts.withColumn("share", F.col("count") / F.col("total")).where(F.col("share") >= design.min_share)
     compared = shares.withColumn("highest", F.max("share").over(Window.partitionBy("gram")))
-    contained = compared.where(F.col("share") >= MIN_RELATIVE_SHARE * F.col("highest"))
-    slots = contained.select("lang", F.explode(F.array(*probed_slots(F.col("gram")))).alias("slot"))
+    contained = compared.where(F.col("share") >= design.min_relative_share * F.col("highest"))
+    probed = contained.select("lang", F.explode(F.array(*probed_slots(F.col("gram"), slots))).alias("slot"))
     bit = F.expr("shiftleft(1L, int(slot % 64))")
-    return slots.groupBy("lang", F.shiftright("slot", 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return probed.groupBy("lang", F.shiftright("slot", 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
 
 
-def _sliced(languages: list[str], filter_words: pa.Table) -> LanguageFilters:
-    masks, rates = np.zeros((SLOTS, -(-len(languages) // 8)), np.uint8), []
+def _sliced(languages: list[str], filter_words: pa.Table, slots: int) -> LanguageFilters:
+    masks, rates = np.zeros((slots, -(-len(languages) // 8)), np.uint8), []
     for bit, language in enumerate(languages):
-        own, words = filter_words.filter(pc.field("lang") == language), np.zeros(SLOTS // 64, "<i8")
+        own, words = filter_words.filter(pc.field("lang") == language), np.zeros(slots // 64, "<i8")
         words[own["word"].to_numpy()] = own["bits"].to_numpy()
         is_set = np.unpackbits(words.view(np.uint8), bitorder="little")
         masks[:, bit // 8] |= is_set << bit % 8

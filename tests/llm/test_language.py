@@ -1,13 +1,14 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language
-from tallyhouse.llm.language import PROBES, SLOTS, LanguageFilters, fit_languages, identify_languages
+from tallyhouse.llm.language import PROBES, FilterDesign, LanguageFilters, fit_languages, identify_languages
 from tallyhouse.llm.queries import DOCUMENTS, document_languages
 from tallyhouse.sources.files import read_table
-from tests.llm.support import TEXTS, odd_rows, prose, with_clashes
+from tests.llm.support import SYLLABLES, TEXTS, odd_rows, prose, with_clashes
 from tests.support import feed_folder, rows_of
 
 LABELLED = "text string, lang string"
@@ -36,7 +37,7 @@ def test_the_whole_text_decides(filters):
 
 def test_a_crowded_filter_does_not_win_by_false_positives(filters):
     masks, rates = filters.masks.copy(), filters.false_positive_rates.copy()
-    masks[:, 0] |= np.random.default_rng(0).random(SLOTS) < 0.95
+    masks[:, 0] |= np.random.default_rng(0).random(len(masks)) < 0.95
     text = pa.array([f"{prose(1, 400, LANGUAGES['l5'])} {prose(2, 200)}"])
     assert LanguageFilters(filters.languages, masks, rates).identify(text)[0].to_pylist() == ["l0"]
     rates[0] = 0.95**PROBES
@@ -56,10 +57,33 @@ def test_without_training_rows_nothing_is_determined(frame):
     assert identify_languages(frame(TEXTS), nothing).count() == 0
 
 
-def test_too_many_languages_are_refused(frame, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
-    with pytest.raises(ValueError, match="more than 1"):
-        fit_languages(frame(LABELLED, ("one", "a"), ("two", "b")))
+def test_hundreds_of_languages_are_learned_within_the_size_limit(frame):
+    scripts = {f"l{n:03}": [chr(0x4E00 + 3 * n + letter) for letter in range(3)] for n in range(300)}
+    rows = [(prose(name, 60, own), name) for name, own in scripts.items()]
+    learned = fit_languages(frame(LABELLED, *rows), FilterDesign(max_bytes=1 << 20))
+    assert learned.masks.nbytes <= 1 << 20
+    assert learned.identify(pa.array([prose("new", 9, own) for own in scripts.values()]))[0].to_pylist() == [*scripts]
+
+
+@pytest.mark.parametrize(("min_relative_share", "min_share"), [(0, 0), (0.3, 0), (0, 0.004)])
+def test_the_filters_decide_as_exact_sets_of_n_grams_do(frame, min_relative_share, min_share):
+    def grams(text):
+        return [f" {w} "[at : at + n] for w in text.split() for n in (2, 3, 4) for at in range(len(w) + 3 - n)]
+
+    texts = {name: prose(name, 400 - n, SYLLABLES[4 * n : 4 * n + 9]) for n, name in enumerate("abc")}
+    counts = {name: Counter(grams(text)) for name, text in texts.items()}
+    shares = {name: Counter({gram: uses / own.total() for gram, uses in own.items()}) for name, own in counts.items()}
+
+    def contains(name, gram):
+        least = max(min_share, min_relative_share * max(own[gram] for own in shares.values()))
+        return gram in shares[name] and shares[name][gram] >= least
+
+    unseen = [prose(n, 12, SYLLABLES[n : n + 6]) for n in range(14)]
+    design = FilterDesign(min_relative_share, min_share)
+    learned = fit_languages(frame(LABELLED, *((text, name) for name, text in texts.items())), design)
+    for text, found, score in zip(unseen, *learned.identify(pa.array(unseen))):
+        held = {name: np.mean([contains(name, gram) for gram in grams(text)]) for name in texts}
+        assert held[found.as_py()] == max(held.values()) == pytest.approx(score, abs=1e-6)
 
 
 def test_held_out_accuracy(spark):
