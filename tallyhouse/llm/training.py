@@ -17,10 +17,14 @@ Weights = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that a classifier is fitted on: documents of each label, and bytes of text in all."""
+    """The most that a classifier is fitted on: documents of each label, and bytes of text in all.
+
+    With ``thin_copies``, the sample also holds only one of any texts that seem to be copies; see ``first_of_copies``.
+    """
 
     documents_per_label: int = 3000
     text_bytes: int = 24 << 20
+    thin_copies: bool = True
 
 
 def labelled_sample(
@@ -45,7 +49,8 @@ def labelled_sample(
                 room -= size
         places = pa.table({"doc_id": np.array(fitting, np.int64), "place": np.arange(len(fitting))})
         sample = chosen.join(F.broadcast(spark.createDataFrame(places)), "doc_id").toArrow().sort_by("place")
-    sample = sample.take(first_of_copies(sample))
+    if bound.thin_copies:
+        sample = sample.take(first_of_copies(sample))
     return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.float32)
 
 

@@ -28,3 +28,5 @@ def test_copies_and_unusable_labels_are_left_out(frame):
     labels = frame(LABELS, (1, 0), (1, 1), (2, 1), (3, 0), (4, None), (5, 7), (None, 1))
     texts, marks = labelled_sample(documents, labels, "good", SampleBound())
     assert sorted(zip(texts.to_pylist(), marks)) == [("", 0), ("a b c d", 1)]
+    texts, _ = labelled_sample(documents, labels, "good", SampleBound(thin_copies=False))
+    assert sorted(texts.to_pylist()) == ["", "a b c d", "a b c d"]
