@@ -1,8 +1,8 @@
 """Removing long passages that repeat across documents, by paragraph MinHash banding.
 
-A paragraph is a long line, or consecutive short lines joined to at least ``min_words`` words. Paragraphs whose band
-keys collide are compared by the exact Jaccard similarity of their shingles, and similar ones are clustered into
-components. Of each component, only the earliest document keeps its paragraphs.
+A paragraph is a long line, or consecutive short lines joined to a bounded size. Paragraphs whose band keys collide are
+compared by the exact Jaccard similarity of their shingles, and similar ones are clustered into components. Of each
+component, only the earliest document keeps its paragraphs whole. A later one keeps just what it adds to them.
 
 A passage that was pasted into the middle of a paragraph, or that starts in one and ends in the next, makes no paragraph
 similar. So every window of ``min_words`` words gets a band too, of one row: its least shingle hash, which neighbouring
@@ -12,29 +12,30 @@ The corpus is first reduced to band keys. Whole copies are settled by a digest,
 with a different text are compared. Shingles, windows and digests are 64-bit hashes of their words.
 """
 
-from bisect import bisect_left
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import as_lists, bounds_of, distinct, owners_of, ranges, run_hashes, run_minima
-from tallyhouse.llm.batches import Columns, map_slices
+from tallyhouse.llm.batches import Columns, map_slices, small_batches
 from tallyhouse.llm.buckets import TILE_MEMBERS, cluster_collisions
 from tallyhouse.llm.minhash import similar_sets, tune_banding
-from tallyhouse.llm.rows import one_row_per
+from tallyhouse.llm.paragraphs import paragraph_spans
+from tallyhouse.llm.rows import one_row_per, with_marks
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.operators.merge import union_all
 from tallyhouse.sources.scratch import materialize, materialize_steps
 
 TRIMMED = "text string, removed_words long, removed_spans array<struct<start: long, end: long>>"
+PARAGRAPH = "struct<node: long, buckets: array<long>, payload: array<long>>"
+COLLIDING = f"doc_id long, windows array<long>, paragraphs array<{PARAGRAPH}>"
 
 
 @dataclass(frozen=True)
@@ -43,12 +44,14 @@ class Repeats:
 
     Nothing shorter than ``min_words`` is removed. Paragraphs are similar from a Jaccard ``similarity`` of their
     ``shingle_words``-word shingles; the bands are tuned so that a pair just that similar collides with ``recall``.
+    A similar paragraph goes with its small edits, but any ``new_words`` words in a row that are new in it stay.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
     recall: float = 0.999
+    new_words: int = 8
     tile_members: int = TILE_MEMBERS
 
     def __post_init__(self) -> None:
@@ -62,8 +65,7 @@ class Passages:
     def __init__(self, texts: pa.Array, repeats: Repeats) -> None:
         self.repeats, self.words = repeats, Words(pc.ascii_lower(texts))
         self.hashes, self.owners = self.words.hashes(), owners_of(self.words.counts)
-        lines = np.concatenate([[0], np.searchsorted(self.words.starts, np.flatnonzero(self.words.data == ord("\n")))])
-        self.paragraph_starts, self.paragraph_sizes = _paragraphs(distinct(lines), self.owners, repeats.min_words)
+        self.paragraph_starts, self.paragraph_sizes = paragraph_spans(self.words, self.hashes, repeats.min_words)
         is_long = self.words.counts >= repeats.min_words
         self.whole_starts, self.whole_sizes = bounds_of(self.words.counts)[:-1][is_long], self.words.counts[is_long]
         self.window_starts = ranges(self.whole_starts, self.whole_sizes - repeats.min_words + 1)
@@ -78,10 +80,10 @@ class Passages:
         return banding.keys(*self.paragraph_shingles()).view(np.int64)
 
     def paragraph_digests(self) -> np.ndarray:
-        return self._digests(self.paragraph_starts, self.paragraph_sizes)
+        return self._digests(self.paragraph_starts, self.paragraph_sizes, seed=0)
 
     def whole_digests(self) -> np.ndarray:
-        return self._digests(self.whole_starts, self.whole_sizes)
+        return self._digests(self.whole_starts, self.whole_sizes, seed=1)
 
     def window_keys(self) -> np.ndarray:
         # Shingles of two thirds of a window are rarely shared by chance, and still few windows need a key of their own.
@@ -92,54 +94,43 @@ class Passages:
     def window_digests(self) -> np.ndarray:
         return run_hashes(self.hashes, self.repeats.min_words)[self.window_starts].view(np.int64)
 
-    def words_in(self, digests: pa.ListArray) -> np.ndarray:
-        """Whether each word lies in a passage whose digest is in its own text's list."""
+    def repeated_words(self, digests: pa.ListArray) -> np.ndarray:
+        """Whether each word goes, given each text's list of repeated passages and of new shingles, those inverted."""
         # Adding the text's number keeps one text's list from applying to another.
         wanted = pa.array(digests.flatten().to_numpy() + owners_of(digests.value_lengths().to_numpy()))
-        cover = np.zeros(len(self.owners) + 1, np.int64)
-        for starts, sizes, own in (
-            (self.whole_starts, self.whole_sizes, self.whole_digests()),
-            (self.paragraph_starts, self.paragraph_sizes, self.paragraph_digests()),
-            (self.window_starts, self.repeats.min_words, self.window_digests()),
-        ):
-            is_wanted = pc.is_in(own + self.owners[starts], wanted).to_numpy(zero_copy_only=False)
-            np.add.at(cover, starts[is_wanted], 1)
-            np.add.at(cover, (starts + sizes)[is_wanted], -1)
-        return np.cumsum(cover)[:-1] > 0
-
-    def _digests(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        digests = (xxhash.xxh3_64_intdigest(self.hashes[start : start + size]) for start, size in zip(starts, sizes))
-        return np.fromiter(digests, np.uint64).view(np.int64)
-
 
-def _paragraphs(lines: np.ndarray, owners: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and sizes of the paragraphs, from the bounds of the lines that have words.
-
-    A run of short lines is cut at each line end that completes ``min_words`` words and leaves as many. A run that was
-    cut is also a paragraph as a whole, since one added word can move all later cuts. The parts do not overlap, or they
-    would be similar to each other and chain unrelated text into one component.
-    """
-    starts, is_long = lines[:-1], np.diff(lines) >= min_words
-    begins_run = is_long | np.roll(is_long, 1) | (np.diff(owners[starts], prepend=-1) > 0)
-    runs = np.append(starts[begins_run], lines[-1])
-    spans = np.stack([runs[:-1], runs[1:]], axis=1)[np.diff(runs) >= min_words]
-    ends, parts = lines.tolist(), []
-    for first, last in spans[spans[:, 1] - spans[:, 0] >= 2 * min_words].tolist():
-        cuts = [first]
-        while (cut := ends[bisect_left(ends, cuts[-1] + min_words)]) <= last - min_words:
-            cuts.append(cut)
-        if len(cuts) > 1:
-            parts += pairwise([*cuts, last])
-    spans = np.concatenate([spans, np.array(parts, np.int64).reshape(-1, 2)])
-    return spans[:, 0], spans[:, 1] - spans[:, 0]
+        def listed(starts: np.ndarray, own: np.ndarray) -> np.ndarray:
+            return pc.is_in(own + self.owners[starts], wanted).to_numpy(zero_copy_only=False)
+
+        is_similar, length = listed(self.paragraph_starts, self.paragraph_digests()), self.repeats.shingle_words
+        starts, sizes = self.paragraph_starts[is_similar], self.paragraph_sizes[is_similar]
+        shingles = ranges(starts, sizes - length + 1)
+        is_new = listed(shingles, ~run_hashes(self.hashes, length)[shingles].view(np.int64))
+        goes = self._covered(shingles[~is_new], length)
+        added = np.flatnonzero(self._covered(starts, sizes) & ~goes)
+        additions = np.cumsum(np.diff(added + self.owners[added], prepend=0) > 1)
+        goes[added] = np.bincount(additions)[additions] < self.repeats.new_words
+
+        is_copy = listed(self.whole_starts, self.whole_digests())
+        goes |= self._covered(self.whole_starts[is_copy], self.whole_sizes[is_copy])
+        windows = self.window_starts[listed(self.window_starts, self.window_digests())]
+        return goes | self._covered(windows, self.repeats.min_words)
+
+    def _covered(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        places = len(self.owners) + 1
+        return np.cumsum(np.bincount(starts, minlength=places) - np.bincount(starts + sizes, minlength=places))[:-1] > 0
+
+    def _digests(self, starts: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
+        digests = (xxhash.xxh3_64_intdigest(self.hashes[at : at + size], seed) for at, size in zip(starts, sizes))
+        return np.fromiter(digests, np.uint64).view(np.int64)
 
 
 def trim_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """For every row: doc_id, the remaining text, removed_words, and removed_spans in code points of the old text.
 
     The document with the smallest doc_id keeps a passage, however often it has it: a document never trims itself, and
-    repeated rows get the same result. Null and empty texts stay as they are, and so do rows without an id, which
-    take no part. Other columns are ignored.
+    repeated rows get the same result. Texts of any length are searched whole. Null and empty ones stay as they are, and
+    so do rows without an id, which take no part. No rows give none, and other columns are ignored.
     """
     return _trimmed(documents.select("doc_id", "text"), repeats).drop("row")
 
@@ -154,22 +145,23 @@ def _trimmed(documents: DataFrame, repeats: Repeats) -> DataFrame:
     without_text = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
     rows = documents.select(F.col("doc_id").cast("long"), without_text, F.make_valid_utf8("text").alias("text"))
     texts = rows.select("doc_id", "text").dropna()
-    cuts = materialize_steps(lambda: _cuts(texts, repeats), documents.sparkSession)
-    marked = lookup(rows, cuts, "doc_id", "left", spread_by=spread_of_copies("text"))
+    with small_batches(documents.sparkSession):
+        marked = with_marks(rows, materialize_steps(lambda: _cuts(texts, repeats), documents.sparkSession), "left")
     schema = StructType([rows.schema["doc_id"], rows.schema["row"], *StructType.fromDDL(TRIMMED)])
     return map_slices(marked, lambda batch: [batch["doc_id"], batch["row"], *_apply_cuts(batch, repeats)], schema)
 
 
 def _cuts(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per document, the ``digests`` of the whole text, the paragraphs and the windows that it must give up."""
+    """Per document, the ``digests`` that ``Passages.repeated_words`` takes."""
     spark = texts.sparkSession
     leads = materialize_steps(lambda: _leads(texts, repeats), spark)
-    shared = leads.select("doc_id", "keys").dropna()
-    suspects = materialize(lookup(texts, shared, "doc_id", spread_by=spread_of_copies("text")))
-    paragraphs = materialize_steps(lambda: _later_paragraphs(suspects, repeats), spark)
+    suspects = with_marks(texts, leads.select("doc_id", "keys").dropna(), "inner")
+    colliding = materialize(map_slices(suspects, lambda batch: _colliding(batch, repeats), COLLIDING))
+    paragraphs = colliding.select("doc_id", F.explode("paragraphs").alias("own")).select("doc_id", "own.*")
+    later = materialize_steps(lambda: _later_paragraphs(paragraphs, repeats), spark)
 
-    windows = map_slices(suspects, lambda batch: _colliding_windows(batch, repeats), "doc_id long, digest long")
-    cuts = leads.select("doc_id", "digest").dropna().union(paragraphs).union(_held_earlier(materialize(windows)))
+    windows = _held_earlier(colliding.select("doc_id", F.explode("windows").alias("digest")))
+    cuts = leads.select("doc_id", "digest").dropna().union(later).union(windows)
     return cuts.groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
 
 
@@ -177,29 +169,32 @@ def _leads(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """The ``digest`` of each document that copies an earlier one, and the ``keys`` that each shares with others."""
     schema = "doc_id long, digest long, keys array<long>"
     keyed = materialize(map_slices(texts, lambda batch: _band_keys(batch, repeats), schema))
-    keys = keyed.select("doc_id", F.hash("digest").alias("content"), F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg((F.min("content") < F.max("content")).alias("is_shared")).where("is_shared")
+    keys = keyed.select("doc_id", "digest", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg((F.min("digest") < F.max("digest")).alias("is_shared")).where("is_shared")
     held = lookup(keys, materialize(shared.select("key")), "key", "left_semi", spread_by=spread_of_copies("doc_id"))
     return union_all([_held_earlier(keyed), held.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))])
 
 
-def _later_paragraphs(suspects: DataFrame, repeats: Repeats) -> DataFrame:
-    """doc_id and digest of the paragraphs whose component begins in an earlier document."""
-    schema = "doc_id long, node long, buckets array<long>, payload array<long>"
-    paragraphs = materialize(map_slices(suspects, lambda batch: _colliding_paragraphs(batch, repeats), schema))
-    items = materialize(one_row_per(paragraphs.drop("doc_id"), "node"))
+def _later_paragraphs(paragraphs: DataFrame, repeats: Repeats) -> DataFrame:
+    """doc_id and digest of the paragraphs whose component begins in an earlier document, and of their new shingles."""
+    first_holder = F.row_number().over(Window.partitionBy("node").orderBy("doc_id"))
+    items = materialize(paragraphs.withColumn("holder", first_holder).where(F.col("holder") == 1))
     components = cluster_collisions(items, lambda sets: similar_sets(sets, repeats.similarity), repeats.tile_members)
 
     held = lookup(paragraphs.select("doc_id", "node"), components, "node", "left", spread_by="doc_id")
-    held = held.select("doc_id", F.col("node").alias("digest"), F.coalesce("component", "node").alias("component"))
-    return _held_earlier(materialize(held), "component")
+    held = materialize(held.withColumn("component", F.coalesce("component", "node")))
+    firsts = materialize(held.groupBy("component").agg(F.min("doc_id").alias("first")))
+    shingles = items.join(components, "node").select("doc_id", "component", F.explode("payload").alias("shingle"))
+    new = shingles.groupBy("component", F.bitwise_not("shingle").alias("node")).agg(F.min("doc_id").alias("doc_id"))
+    later = lookup(held.unionByName(new), firsts, "component", spread_by="doc_id", origin=held)
+    return later.where(F.col("doc_id") > F.col("first")).select("doc_id", F.col("node").alias("digest"))
 
 
-def _held_earlier(rows: DataFrame, column: str = "digest") -> DataFrame:
-    """doc_id and digest of the stored rows whose value in ``column`` an earlier document holds too."""
-    holders = rows.groupBy(column).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+def _held_earlier(rows: DataFrame) -> DataFrame:
+    """doc_id and digest of the stored rows whose digest an earlier document holds too."""
+    holders = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = materialize(holders.where(F.col("first") < F.col("last")).drop("last"))
-    matched = lookup(rows, shared, column, spread_by=spread_of_copies("doc_id"))
+    matched = lookup(rows, shared, "digest", spread_by=spread_of_copies("doc_id"))
     return matched.where(F.col("doc_id") > F.col("first")).select("doc_id", "digest")
 
 
@@ -213,23 +208,27 @@ def _band_keys(batch: pa.RecordBatch, repeats: Repeats) -> Columns:
     return batch["doc_id"].take(rows), passages.whole_digests(), lists
 
 
-def _colliding_windows(batch: pa.RecordBatch, repeats: Repeats) -> Columns:
+def _colliding(batch: pa.RecordBatch, repeats: Repeats) -> Columns:
+    """Each text's windows and paragraphs that have one of the shared ``keys``."""
     passages = Passages(batch["text"], repeats)
-    collides = _is_among(passages.window_keys(), batch["keys"])
-    return batch["doc_id"].take(passages.owners[passages.window_starts[collides]]), passages.window_digests()[collides]
 
+    def per_text(values: np.ndarray | pa.Array, starts: np.ndarray) -> pa.ListArray:
+        return as_lists(values, np.bincount(passages.owners[starts], minlength=len(batch)))
+
+    is_shared = _is_among(passages.window_keys(), batch["keys"])
+    windows = per_text(passages.window_digests()[is_shared], passages.window_starts[is_shared])
 
-def _colliding_paragraphs(batch: pa.RecordBatch, repeats: Repeats) -> Columns:
-    passages = Passages(batch["text"], repeats)
     keys, (shingles, counts) = passages.paragraph_keys(), passages.paragraph_shingles()
     collides = _is_among(keys.ravel(), batch["keys"]).reshape(keys.shape)
     chosen, bounds = np.flatnonzero(collides.any(axis=1)), bounds_of(counts)
-    return (
-        batch["doc_id"].take(passages.owners[passages.paragraph_starts[chosen]]),
-        passages.paragraph_digests()[chosen],
-        as_lists(keys[collides], collides.sum(axis=1)[chosen]),
-        [distinct(shingles[bounds[paragraph] : bounds[paragraph + 1]]).view(np.int64) for paragraph in chosen],
-    )
+    sets = [distinct(shingles[bounds[paragraph] : bounds[paragraph + 1]]).view(np.int64) for paragraph in chosen]
+    fields = {
+        "node": passages.paragraph_digests()[chosen],
+        "buckets": as_lists(keys[collides], collides.sum(axis=1)[chosen]),
+        "payload": pa.array(sets, pa.list_(pa.int64())),
+    }
+    paragraphs = per_text(pa.record_batch(fields).to_struct_array(), passages.paragraph_starts[chosen])
+    return batch["doc_id"], windows, paragraphs
 
 
 def _is_among(values: np.ndarray, lists: pa.ListArray) -> np.ndarray:
@@ -240,7 +239,8 @@ def _apply_cuts(batch: pa.RecordBatch, repeats: Repeats) -> Columns:
     is_marked = batch["digests"].is_valid()
     marked = batch.filter(is_marked)
     passages, texts = Passages(marked["text"], repeats), marked["text"].cast(pa.binary()).to_pylist()
-    removed, words, bounds = passages.words_in(marked["digests"]), passages.words, bounds_of(passages.words.counts)
+    removed, words = passages.repeated_words(marked["digests"]), passages.words
+    bounds = bounds_of(words.counts)
     lost, spans = np.zeros(len(batch), np.int64), [[]] * len(batch)
     for text, row in enumerate(pc.indices_nonzero(is_marked).to_pylist()):
         own = slice(bounds[text], bounds[text + 1])

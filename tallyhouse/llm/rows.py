@@ -5,13 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, spread_of_copies
+from tallyhouse.operators.merge import union_all
 from tallyhouse.operators.numbering import dense_ids
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import is_small
 
 # A word, as a regular expression.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A Bloom filter of ids has a 64-bit word for this many, and is broadcast only up to this many words, 16 MB.
+IDS_PER_WORD = 8
+MAX_FILTER_WORDS = 1 << 20
+
 
 def whole_row() -> Column:
     """All columns as one struct named ``row``, so that none can clash with an operator's own."""
@@ -59,3 +65,20 @@ def ranks_within(rows: DataFrame, key: str, order_by: Sequence[str], out: str) -
     numbered = dense_ids(rows.withColumn("_task", F.spark_partition_id()), [key, *order_by, "_task"], out)
     firsts = materialize(numbered.groupBy(key).agg(F.min(out).alias("_first")))
     return lookup(numbered, firsts, key, spread_by=out).select(*rows.columns, (F.col(out) - F.col("_first")).alias(out))
+
+
+def with_marks(texts: DataFrame, marks: DataFrame, how: str) -> DataFrame:
+    """An "inner" or "left" join of texts to stored ``marks`` by doc_id.
+
+    If the marks are too large to broadcast and a Bloom filter of their ids is not, it keeps nearly all unmarked texts
+    out of the shuffle.
+    """
+    if is_small(marks) or (words := 1 + marks.count() // IDS_PER_WORD) > MAX_FILTER_WORDS:
+        return lookup(texts, marks, "doc_id", how, spread_by=spread_of_copies("text"))
+    word = F.pmod(F.xxhash64("doc_id"), words).alias("_word")
+    bits = F.expr("shiftleft(1L, hash(doc_id)) | shiftleft(1L, hash(doc_id, 1))")
+    bloom = materialize(marks.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    probed = texts.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = lookup(probed.where(passes)[texts.columns], marks, "doc_id", how, spread_by=spread_of_copies("text"))
+    return joined if how == "inner" else union_all([joined, probed.where(~passes)[texts.columns]])

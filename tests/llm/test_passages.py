@@ -1,56 +1,59 @@
+import random
 from collections import Counter, defaultdict
 from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.minhash import similar_sets, tune_banding
-from tallyhouse.llm.passages import Repeats, drop_repeated_passages, trim_repeated_passages
+from tallyhouse.llm.passages import Passages, Repeats, drop_repeated_passages, trim_repeated_passages
 from tallyhouse.llm.queries import trimmed_documents
+from tallyhouse.llm.rows import with_marks
 from tests.llm.support import TEXTS, odd_rows, prose, smallest_connected, with_clashes, words
-from tests.support import feed_folder, rows_of, run_sql
-
-
-def paragraph_spans(text):
-    """The first word and size of each long line, each run of short lines, and each part of such a run."""
-    start = 0
-    for is_long, sizes in groupby((len(line.split()) for line in text.split(b"\n")), lambda size: size >= 50):
-        parts = [0]
-        for size in sizes:
-            parts[-1] += size
-            if parts[-1] >= 50:
-                parts.append(0)
-        parts[-2:] = [sum(parts[-2:])]
-        if not is_long:
-            yield start, sum(parts)
-        for size in parts:
-            yield start, size
-            start += size
+from tests.support import feed_folder, rows_of, run_sql, values_of
+
+
+def paragraphs_of(text):
+    passages = Passages(pa.array([text]), Repeats())
+    return list(zip(passages.paragraph_starts.tolist(), passages.paragraph_sizes.tolist()))
+
+
+def shingles_of(own):
+    return list(zip(*(own[skip:] for skip in range(5))))
 
 
 def remaining_words(rows):
     """What each document keeps, from all pairs of overlapping paragraphs and a dictionary of all windows."""
-    folded = {doc_id: text.encode().lower() for doc_id, text in sorted(rows)}
-    removed, first_holders, paragraphs = set(), {}, {}
-    for doc_id, text in folded.items():
-        own = text.split()
+    removed, first_holders, paragraphs, holders = defaultdict(set), {}, {}, defaultdict(list)
+    for doc_id, text in sorted(rows):
+        own = text.encode().lower().split()
         for place in range(len(own) - 49):
             if first_holders.setdefault(b" ".join(own[place : place + 50]), doc_id) < doc_id:
-                removed.update((doc_id, word) for word in range(place, place + 50))
-        for start, size in paragraph_spans(text):
-            if size >= 50:
-                paragraphs[doc_id, start, size] = set(zip(*(own[start + skip : start + size] for skip in range(5))))
-    holders = defaultdict(list)
-    for paragraph, shingles in paragraphs.items():
-        for shingle in shingles:
-            holders[shingle].append(paragraph)
+                removed[doc_id].update(range(place, place + 50))
+        for start, size in paragraphs_of(text):
+            paragraphs[doc_id, start, size] = shingles_of(own[start : start + size])
+            for shingle in set(paragraphs[doc_id, start, size]):
+                holders[shingle].append((doc_id, start, size))
     overlaps = Counter(pair for sharing in holders.values() for pair in combinations(sharing, 2))
-    links = [(a, b) for (a, b), common in overlaps.items() if 5 * common >= 4 * len(paragraphs[a] | paragraphs[b])]
-    for (doc_id, start, size), first in smallest_connected(paragraphs, links).items():
+    links = [(a, b) for (a, b), common in overlaps.items() if 5 * common >= 4 * len({*paragraphs[a], *paragraphs[b]})]
+    firsts, similar, known = smallest_connected(paragraphs, links), defaultdict(set), defaultdict(set)
+    for (doc_id, start, size), first in firsts.items():
         if first[0] < doc_id:
-            removed.update((doc_id, word) for word in range(start, start + size))
-    return {n: [word for place, word in enumerate(text.split()) if (n, place) not in removed] for n, text in rows}
+            similar[doc_id].update(range(start, start + size))
+            for place, shingle in enumerate(paragraphs[doc_id, start, size], start):
+                if any(holder[0] < doc_id and firsts[holder] == first for holder in holders[shingle]):
+                    known[doc_id].update(range(place, place + 5))
+    for doc_id, places in similar.items():
+        new = places - known[doc_id]
+        runs = (range(place, place + 8) for place in new)
+        removed[doc_id] |= places.difference(*filter(new.issuperset, runs))
+    return {n: [word for place, word in enumerate(text.split()) if place not in removed[n]] for n, text in rows}
+
+
+def in_lines(text, *cuts):
+    return "\n".join(" ".join(text.split()[start:end]) for start, end in pairwise([0, *cuts, None]))
 
 
 def edited(seed, count, *places):
@@ -92,9 +95,6 @@ def test_removals_equal_those_of_brute_force(frame, as_if_large):
 
 
 def test_an_edited_passage_of_short_lines_goes(frame):
-    def in_lines(text, *cuts):
-        return "\n".join(" ".join(text.split()[start:end]) for start, end in pairwise([0, *cuts, None]))
-
     # The texts and their edits are made up for the test.
     verse, opening = in_lines(prose("verse", 200), *range(10, 200, 10)), prose("opening", 60)
     shortened = [line.partition(" ")[2] if n % 4 == 3 else line for n, line in enumerate(verse.split("\n"))]
@@ -106,6 +106,55 @@ def test_an_edited_passage_of_short_lines_goes(frame):
     assert [text for _, text in trimmed] == [texts[0], "", verse, opening, ending, *texts[5:]]
 
 
+def test_paragraphs_worked_by_hand():
+    blocks = [in_lines(prose(1, 130), 10, 70, 100), in_lines(prose(2, 110), 30, 60, 90), prose(3, 30), prose(4, 30)]
+    assert paragraphs_of("\n\n".join(blocks)) == [(10, 60), (70, 60), (130, 60), (130, 110), (190, 50), (240, 60)]
+
+
+def test_joined_lines_are_bounded_and_an_insertion_moves_no_distant_cut():
+    lines = [prose(n, 5 + n % 30) for n in range(600)]
+    before, after = (set(paragraphs_of("\n".join(own))) for own in (lines, [*lines[:9], "two more", *lines[9:]]))
+    assert {(start + 2, size) for start, size in before if start > 800} == {span for span in after if span[0] > 802}
+    assert all(50 <= size <= 600 for _, size in [*before, *paragraphs_of("la la\n" * 5000)])
+
+
+def test_an_extended_document_keeps_all_that_is_new(frame):
+    rows, expected = [], []
+    for kind, joint in enumerate(["\n\n", "\n", " "]):
+        old, new = ([prose((kind, age, n), 40) for n in range(count)] for age, count in (("old", 100), ("new", 20)))
+        inserted = [f"{text}{joint}{prose((kind, n), 9)}" if n % 10 == 5 else text for n, text in enumerate(old)]
+        rows += [joint.join(old), joint.join(old + new), joint.join(inserted)]
+        expected += [joint.join(old), joint.join(new), joint.join(prose((kind, n), 9) for n in range(5, 100, 10))]
+    assert rows_of(trim_repeated_passages(frame(TEXTS, *enumerate(rows))), "doc_id", "text") == [*enumerate(expected)]
+
+
+def test_planted_edited_paragraphs_are_found(frame):
+    """An edit every 45 to 50 words leaves no identical window, so only the bands can find these."""
+    draw, rows, planted = random.Random(0), [], {}
+    for n in range(200):
+        size, step = draw.randint(60, 400), draw.randint(45, 50)
+        versions = [edited(n, size), edited(n, size, *range(step - 1, size, step))]
+        old, new = (set(shingles_of(text.split())) for text in versions)
+        if len(old & new) >= 0.8 * len(old | new):
+            for doc_id, text in zip((n, 1000 + n), versions):
+                body = in_lines(text, *range(12, size, 12)) if n % 2 else text
+                rows.append((doc_id, f"{prose(('head', doc_id), 30)}\n\n{body}\n\n{prose(('tail', doc_id), 30)}"))
+            planted[1000 + n] = size
+    removed = dict(rows_of(trim_repeated_passages(frame(TEXTS, *rows)), "doc_id", "removed_words"))
+    assert len(planted) > 150 and all(count <= planted.get(doc_id, 0) for doc_id, count in removed.items())
+    assert np.mean([removed[doc_id] == size for doc_id, size in planted.items()]) >= 0.9
+
+
+def test_unmarked_texts_stay_out_of_the_shuffle(spark, as_if_large):
+    texts = spark.range(4000).selectExpr("nullif(id, 7) AS doc_id", "string(id) AS text")
+    marks = spark.range(0, 4000, 10).selectExpr("id AS doc_id", "-id AS mark")
+    for how in ("inner", "left"):
+        assert rows_of(with_marks(texts, marks, how)) == rows_of(texts.join(marks, "doc_id", how))
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = values_of(with_marks(texts, marks, "left").withColumn("task", F.spark_partition_id()), "task")
+    assert 400 <= sum(task < shuffle_partitions for task in tasks) < 800
+
+
 def test_white_space_and_spans_around_a_cut(frame):
     passage = prose("passage", 50)
     first = passage.replace(" ", "\n")
