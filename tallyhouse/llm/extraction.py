@@ -7,16 +7,18 @@
 3. What fills the template's gaps are its slots. Pages that hold the same classes have one shape, which proposes as its
    article the innermost template element whose slots hold most of the prose.
 4. Shapes that differ only in optional parts form a layout, of which a host may have any number. Each has its own
-   article, whose text is what its slots hold. Text that belongs to the template is dropped.
+   article, whose text is what its slots hold. Text that belongs to the template is dropped, and so is a class that on
+   most pages repeats after the article's body, as reader comments do (``replies``).
 
 A page whose layout has too few pages, or which lacks that element, is its own template, without any fixed text.
 
-Text in a container whose class words call it furniture is veiled. It is left out, unless that container turns out to
-be or to hold the article; ``contending`` tells which ones compete for that.
+Text in an element that the page calls furniture is veiled. It counts in the vectors like any other, but is left out
+unless that element turns out to be or to hold the article. ``contending`` tells which ones compete for that, and all
+do where the template shows that the open text is the same on every page.
 """
 
 from collections import Counter
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,8 +27,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Columns, map_slices
-from tallyhouse.llm.markup import ROOT, Kind, Token, scan_veiled
+from tallyhouse.llm.batches import Columns, map_slices, small_batches
+from tallyhouse.llm.markup import OPENINGS, ROOT, Kind, Token, scan_veiled, within
+from tallyhouse.llm.replies import reply_votes
 from tallyhouse.llm.rows import one_row_per, text_or_empty
 from tallyhouse.operators.lookup import lookup, spread_of_copies
 from tallyhouse.sources.scratch import materialize, materialize_steps
@@ -45,10 +48,11 @@ SKELETON = np.dtype([("role", "<i8"), ("kind", "i1"), ("prose", "<i4")])
 Skeleton = Sequence[tuple[int, int, int]]
 VEILED_SKELETON = np.dtype([*SKELETON.descr, ("veil", "<i8")])
 
-PLACING = "struct<role: long, place: int, share: double, rank: int>"
+PLACING = "struct<role: long, place: int, share: double, rank: int, vote: int>"
 
-OPENINGS = (Kind.OPEN, Kind.OPEN_CONTAINER, Kind.OPEN_ARTICLE)
-PROSE = (Kind.TEXT, Kind.HEADLINE)
+CONTAINING = (Kind.OPEN_CONTAINER, Kind.OPEN_DIVISION, Kind.OPEN_ARTICLE)
+PROSE = (Kind.TEXT, Kind.HEADLINE, Kind.SUBHEAD)
+TITLES = (Kind.HEADLINE, Kind.OPEN_ARTICLE)
 
 # An element that is titled outranks any that is merely deep.
 TITLED_RANK = 1 << 30
@@ -59,10 +63,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by an empty line, with character references decoded and white space reduced to single blanks.
     Null or empty html, or a page without an article, gives the empty text. A page without a usable url has no host.
-    Repeated rows are repeated in the result, but count once towards the template. Other columns are ignored.
+    A page of any length or depth is read whole. If two elements tie for the prose, the one around both is the article.
+    Repeated rows are repeated in the result, but count once towards the template. No rows give none, and other columns
+    are ignored.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", host_of("url").alias("host"), text_or_empty("html"))
-    templates = materialize_steps(lambda: deduce_templates(rows), pages.sparkSession)
+    with small_batches(pages.sparkSession):
+        templates = materialize_steps(lambda: deduce_templates(rows), pages.sparkSession)
     parsed = map_slices(rows, _parse, "page_id long, url string, outline long, tokens binary, texts string", "html")
     matched = lookup(parsed, templates, "outline", "left", spread_by=spread_of_copies("page_id"))
     return map_slices(matched, _extract, "page_id long, url string, text string, by_template boolean", "texts")
@@ -75,12 +82,9 @@ def host_of(url: str) -> Column:
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Per ``outline`` of rows with host and html: the roles of its ``article``, ``fixed`` and ``optional`` texts."""
-    schema = "host string, outline long, skeleton binary, tokens array<struct<role: long, kind: byte, count: int>>"
-    scanned = map_slices(pages.select("host", "html").dropna(), _skeletons, schema, "html")
-    scanned = materialize(one_row_per(scanned.withColumn("page", F.xxhash64("skeleton")), "host", "page"))
-
-    tokens = materialize(_equivalence_classes(scanned))
+    """Per ``outline`` of rows with host and html: its ``article``, ``fixed`` and ``optional`` texts and ``replies``."""
+    scanned = materialize(distinct_pages(pages))
+    tokens = materialize(equivalence_classes(scanned))
     outlines = one_row_per(scanned.select("host", "outline", "tokens.role"), "outline")
     held = lookup(outlines.withColumn("role", F.explode("role")), tokens, ["host", "role"], spread_by="outline")
     classes = held.groupBy("outline").agg(F.collect_list(F.struct("role", "class")).alias("members"))
@@ -95,7 +99,14 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     return lookup(shapes, templates, "shape", spread_by="outline", origin=placed).drop("shape")
 
 
-def _equivalence_classes(scanned: DataFrame) -> DataFrame:
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """The skeleton and the counted tokens of each ``page``. One <article> amid changing furniture counts once."""
+    tokens = "array<struct<role: long, kind: byte, count: int>>"
+    schema = f"host string, page long, outline long, skeleton binary, tokens {tokens}"
+    return one_row_per(map_slices(pages.select("host", "html").dropna(), _skeletons, schema, "html"), "host", "page")
+
+
+def equivalence_classes(scanned: DataFrame) -> DataFrame:
     """host, role, kind, support, ``class`` and ``has_container`` of the tokens in frequent classes that hold markup."""
     vectors = (
         scanned.select("host", "page", F.inline("tokens"))
@@ -109,17 +120,20 @@ def _equivalence_classes(scanned: DataFrame) -> DataFrame:
     )
     kinds = F.collect_set("kind").over(Window.partitionBy("host", "class"))
     marked = vectors.withColumn("kinds", kinds).where(F.array_min("kinds") < Kind.TEXT.value)
-    has_container = F.exists("kinds", lambda kind: kind.isin(Kind.OPEN_CONTAINER.value, Kind.OPEN_ARTICLE.value))
+    has_container = F.exists("kinds", lambda kind: kind.isin(*map(int, CONTAINING)))
     return marked.withColumn("has_container", has_container).drop("kinds")
 
 
 def _template_parts(placed: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Per shape, the tokens that keep their place, with the shape's ``pages`` and their mean share and rank on them."""
+    """Per shape, the tokens that keep their place, with the shape's ``pages`` and their share, rank and votes."""
     placings = placed.select("host", "shape", F.inline("placings"))
     places = placings.dropna(subset="place").groupBy("host", "role", "place").agg(F.count("*").alias("agreeing"))
     valid = places.join(tokens, ["host", "role"]).where(F.col("agreeing") >= MIN_AGREEMENT * F.col("support"))
     parts = placings.groupBy("host", "shape", "role").agg(
-        F.count("*").alias("pages"), F.round(F.avg("share"), 9).alias("share"), F.avg("rank").alias("rank")
+        F.count("*").alias("pages"),
+        F.round(F.avg("share"), 9).alias("share"),
+        F.avg("rank").alias("rank"),
+        F.sum("vote").alias("votes"),
     )
     valid = valid.select("host", "role", "kind", "has_container")
     return lookup(parts, valid, ["host", "role"], spread_by="shape", origin=placings)
@@ -162,28 +176,33 @@ def _best_offers(offers: DataFrame, among: DataFrame) -> DataFrame:
 
 
 def _templates(parts: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per shape: its ``article``, its layout's ``fixed`` texts, and the texts that come with ``optional`` parts."""
+    """Per shape: its ``article``, its layout's ``fixed`` texts and ``replies``, and the texts of ``optional`` parts."""
     sizes = layouts.groupBy("host", "article").agg(F.sum("pages").alias("size"))
-    texts = parts.where(F.col("kind") >= Kind.TEXT.value).join(layouts.select("shape", "article"), "shape")
-    uses = texts.groupBy("host", "article", "role").agg(F.sum("pages").alias("uses")).join(sizes, ["host", "article"])
-    is_usual = F.col("uses") > MIN_SHARE * F.col("size")
-    texts = lookup(texts, uses, ["host", "article", "role"], spread_by="shape")
-    roles = texts.groupBy("shape").agg(
-        F.collect_list(F.when(is_usual, F.col("role"))).alias("fixed"),
-        F.collect_list(F.when(~is_usual & F.col("has_container"), F.col("role"))).alias("optional"),
+    parts = parts.join(layouts.select("shape", "article"), "shape")
+    sums = F.sum("pages").alias("uses"), (F.sum("votes") > 0).alias("is_reply")
+    uses = parts.groupBy("host", "article", "role").agg(*sums).join(sizes, ["host", "article"])
+    is_text, is_usual = F.col("kind") >= Kind.TEXT.value, F.col("uses") > MIN_SHARE * F.col("size")
+    parts = lookup(parts, uses, ["host", "article", "role"], spread_by="shape")
+    roles = parts.groupBy("shape").agg(
+        F.collect_list(F.when(is_text & is_usual, F.col("role"))).alias("fixed"),
+        F.collect_list(F.when(is_text & ~is_usual & F.col("has_container"), F.col("role"))).alias("optional"),
+        F.collect_list(F.when(F.col("is_reply"), F.col("role"))).alias("replies"),
     )
     return layouts.select("shape", "article").join(roles, "shape", "left")
 
 
 def _skeletons(batch: pa.RecordBatch) -> Columns:
-    outlines, skeletons, counted = [], [], []
+    pages, outlines, skeletons, counted = [], [], [], []
     for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-        skeleton = _skeleton(contending(scan_veiled(page)))
+        skeleton = _skeleton(_with_banner(contending(scan_veiled(page))))
         counts, kinds = Counter(role for role, _, _ in skeleton), {role: kind for role, kind, _ in skeleton}
+        packed = np.array(skeleton, SKELETON)
+        is_own = (packed["kind"] != Kind.VEILED) | (Kind.OPEN_ARTICLE not in kinds.values())
+        pages.append(xxhash.xxh3_64_intdigest(packed[is_own].tobytes()) >> 1)
         outlines.append(_outline(host, skeleton))
-        skeletons.append(np.array(skeleton, SKELETON).tobytes())
+        skeletons.append(packed.tobytes())
         counted.append([(role, kinds[role], count) for role, count in counts.items()])
-    return batch["host"], outlines, skeletons, counted
+    return batch["host"], pages, outlines, skeletons, counted
 
 
 def _outline(host: str | None, tokens: Sequence[tuple]) -> int:
@@ -193,7 +212,7 @@ def _outline(host: str | None, tokens: Sequence[tuple]) -> int:
 
 
 def contending(tokens: list[Token]) -> list[Token]:
-    """The tokens less the veiled texts that cannot be the article.
+    """The tokens, with the kind VEILED for the veiled texts that do not compete to be the article.
 
     A doubtful container competes if it is titled, by a headline or an <article>. If the open text is not titled, every
     doubtful one does, and any other that has a headline. If the open text is a title without a body, doubtful ones
@@ -201,13 +220,20 @@ def contending(tokens: list[Token]) -> list[Token]:
     """
     kinds = {(token.veil, token.kind) for token in tokens}
     doubtful = {token.role for token in tokens if token.is_doubtful}
-    titled = {veil for veil, kind in kinds if kind in (Kind.HEADLINE, Kind.OPEN_ARTICLE)}
+    titled = {veil for veil, kind in kinds if kind in TITLES}
     rivals = {ROOT} | (doubtful & titled)
     if ROOT not in titled:
         rivals |= doubtful | {veil for veil, kind in kinds if kind == Kind.HEADLINE}
     elif (ROOT, Kind.TEXT) not in kinds:
         tokens = [token._replace(veil=ROOT) if token.veil in doubtful else token for token in tokens]
-    return [token for token in tokens if token.veil in rivals or not token.text]
+    return [Token(t.role, Kind.VEILED, *t[2:]) if t.kind in PROSE and t.veil not in rivals else t for t in tokens]
+
+
+def _with_banner(tokens: list[Token]) -> list[Token]:
+    """Let the header's headline title a page that has no other. Only a template can tell if it is the site's name."""
+    if any(token.kind in TITLES for token in tokens):
+        return tokens
+    return [token._replace(kind=Kind.HEADLINE, veil=ROOT) if token.kind == Kind.BANNER else token for token in tokens]
 
 
 def _skeleton(tokens: list[Token]) -> Skeleton:
@@ -218,12 +244,16 @@ def _placings(batch: pa.RecordBatch) -> Columns:
     shapes, placings = [], []
     for host, packed, *members in zip(*(batch[name].to_pylist() for name in ("host", "skeleton", "roles", "class"))):
         classes, skeleton = dict(zip(*members)), np.frombuffer(packed, SKELETON).tolist()
+        if not any(kind == Kind.OPEN_ARTICLE or (kind in PROSE and role not in classes) for role, kind, _ in skeleton):
+            skeleton = [(role, Kind.TEXT if kind == Kind.VEILED else kind, prose) for role, kind, prose in skeleton]
         places, holdings = nest(skeleton, classes), weigh_elements(skeleton, fixed=classes)
+        article = _best_element(holdings)
+        votes = reply_votes(within(skeleton, article), fixed=classes)
         # Prose in an element that the template does not know speaks for none of the wrappers around it.
-        if _best_element(holdings) not in classes:
+        if article not in classes:
             holdings = {role: (0.0, rank) for role, (_, rank) in holdings.items()}
         shapes.append(xxhash.xxh3_64_intdigest(f"{host} {sorted(classes)}".encode()) >> 1)
-        placings.append([(role, place, *holdings.get(role, (0.0, 0))) for role, place in places.items()])
+        placings.append([(role, at, *holdings.get(role, (0.0, 0)), votes.get(role, 0)) for role, at in places.items()])
     return batch["host"], batch["outline"], shapes, placings
 
 
@@ -271,7 +301,7 @@ def weigh_elements(skeleton: Skeleton, fixed: Container[int]) -> dict[int, tuple
         elif kind == Kind.CLOSE:
             ended = path.pop()
             weight = ended.prose + sum(ended.containers.values())
-            if ended.kind == Kind.OPEN:
+            if ended.kind not in CONTAINING:
                 path[-1].prose += weight
                 path[-1].is_titled |= ended.is_titled
                 continue
@@ -299,31 +329,34 @@ def _parse(batch: pa.RecordBatch) -> Columns:
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
-    texts, by_template, names = [], [], ("tokens", "texts", "article", "fixed", "optional")
+    texts, by_template, names = [], [], ("tokens", "texts", "article", "fixed", "optional", "replies")
     for packed, joined, article, *lists in zip(*(batch[name].to_pylist() for name in names)):
         stored = zip(np.frombuffer(packed, VEILED_SKELETON).tolist(), joined.split("\n"))
         tokens = [Token(role, kind, text, prose, veil) for (role, kind, prose, veil), text in stored]
-        fixed, optional = (set(roles or ()) for roles in lists)
-        blocks = _without_optional(list(_slots(tokens, article, fixed)), optional)
+        fixed, optional, replies = (set(roles or ()) for roles in lists)
+        blocks = _without_optional(_slots(_with_banner(tokens), article, fixed, replies), optional)
         by_template.append(bool(blocks))
         if not blocks:
-            blocks = _slots(tokens, _best_element(weigh_elements(_skeleton(tokens), fixed=())), set())
+            blocks = _slots(tokens, _best_element(weigh_elements(_skeleton(tokens), fixed=())))
         texts.append("\n\n".join(block.text for block in blocks))
     return batch["page_id"], batch["url"], texts, by_template
 
 
-def _slots(tokens: list[Token], article: int | None, fixed: set[int]) -> Iterator[Token]:
-    """The article's texts. It overrules its own veil and those around it, but not those inside it."""
-    depth, inner = 0, set()
-    for token in tokens:
-        if token.kind in OPENINGS and (depth or token.role == article):
-            if depth:
-                inner.add(token.role)
-            depth += 1
-        elif depth and token.kind == Kind.CLOSE:
-            depth -= 1
-        elif depth and token.kind in PROSE and token.role not in fixed and token.veil not in inner:
-            yield token
+def _slots(
+    tokens: list[Token], article: int | None, fixed: Container[int] = (), replies: Container[int] = ()
+) -> list[Token]:
+    """The article's texts, up to the replies that end it. It overrules the veils around it, but not those inside it."""
+    blocks, body, inner, is_reply = [], 0, set(), [False]
+    for token in within(tokens, article):
+        if token.kind in OPENINGS:
+            inner.add(token.role)
+            is_reply.append(is_reply[-1] or token.role in replies)
+        elif token.kind == Kind.CLOSE:
+            is_reply.pop()
+        elif token.kind in (*PROSE, Kind.VEILED) and token.role not in fixed and token.veil not in inner:
+            blocks.append(token)
+            body = body if is_reply[-1] else len(blocks)
+    return blocks[:body] if any(block.kind != Kind.HEADLINE for block in blocks[:body]) else blocks
 
 
 def _without_optional(blocks: list[Token], optional: set[int]) -> list[Token]:

@@ -1,10 +1,15 @@
-"""The tokens of an HTML page: the opening and closing of each block element, and the blocks of text between them."""
+"""The tokens of an HTML page: the opening and closing of each block element, and the blocks of text between them.
+
+All text that a reader sees, other than the labels of controls, becomes a token. What the page declares to be furniture
+is only marked as veiled, so that the template can overrule it.
+"""
 
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from enum import IntEnum
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import xxhash
 
@@ -18,18 +23,22 @@ TAG = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 # Kinds of HTML elements.
-CONTAINERS = frozenset("article main section div td center".split())
+CONTAINERS = frozenset("article main section div td center form".split())
 BLOCKS = CONTAINERS | frozenset(
-    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer h1 h2 h3 h4 h5 h6 "
     "header hr li menu nav ol p pre summary table th tr ul".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 IMPLIED = frozenset("html head body".split())
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 ENDED_BY |= {"tr": {"tr"}, "p": BLOCKS}
+CONTROLS = frozenset("button select svg template".split())
+
+# An id on one of these is an anchor for links, often made of the text's own words.
+ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 p li dd dt".split())
 
 # The elements, and the words in a class, id or role, by which a page declares something not to be its article.
-FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad advert advertisement adverts breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies newsletter notice popup promo related replies share social sponsor sponsored subscribe".split()
@@ -39,28 +48,53 @@ FURNITURE_WORDS = frozenset(
 LAYOUT_TAGS = frozenset(["form"])
 LAYOUT_WORDS = frozenset("ads banner footer masthead menu modal nav navbar navigation sidebar".split())
 
+# A name declares something only if its other words tell no more than place or form: "share-bar", not "market-share".
+NEUTRAL_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container entry form icons inner item left links list "
+    "main page panel post posts primary reader right section site slot stories thread top unit user widget wrap "
+    "wrapper".split()
+)
+
 # Classes that tell an element's state or topic, such as "has-sidebar", and not what it is.
 STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
-LETTERS = re.compile(r"[a-z]+")
+NAME_WORD = re.compile(r"(?<![^-_])(?!\d+(?![^-_]))[^-_]+")
+
+# A form wraps the page if it holds this many times the prose that lies outside it.
+WRAPPER_RATIO = 4
 
 ROOT = 0
 
+# Any tuple that starts with a token's role and kind.
+TokenLike = TypeVar("TokenLike", bound=tuple)
+
 
 class Kind(IntEnum):
+    """Markup comes before text. A BANNER is a headline in the page's header, which may be the site's name."""
+
     CLOSE = 0
     OPEN = 1
-    OPEN_CONTAINER = 2
-    OPEN_ARTICLE = 3
-    TEXT = 4
-    HEADLINE = 5
-    MENU = 6
+    OPEN_PARAGRAPH = 2
+    OPEN_CONTAINER = 3
+    OPEN_DIVISION = 4
+    OPEN_ARTICLE = 5
+    TEXT = 6
+    HEADLINE = 7
+    SUBHEAD = 8
+    BANNER = 9
+    MENU = 10
+    VEILED = 11
+
+
+OPENING_KINDS = dict.fromkeys(CONTAINERS, Kind.OPEN_CONTAINER)
+OPENING_KINDS |= {"p": Kind.OPEN_PARAGRAPH, "div": Kind.OPEN_DIVISION, "article": Kind.OPEN_ARTICLE}
+OPENINGS = frozenset([Kind.OPEN, *OPENING_KINDS.values()])
 
 
 class Token(NamedTuple):
     """``role`` is a hash of the token and the path of elements above it; ``prose`` counts characters outside links.
 
-    ``veil`` is the role of the innermost container whose class words declare the token not to be article, or else
-    ``ROOT``. A container ``is_doubtful`` if it has such words, but not in its first class, as in "post comments-open".
+    ``veil`` is the role of the innermost element that declares the token not to be article, or else ``ROOT``. Such an
+    element ``is_doubtful`` if only a later class says so, as in "story sponsored".
     """
 
     role: int
@@ -73,9 +107,8 @@ class Token(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
-    role: int
-    is_furniture: bool = False
-    is_layout: bool = False
+    is_unseen: bool = False
+    role: int = ROOT
     furniture_veil: int = ROOT
     veil: int = ROOT
 
@@ -99,14 +132,25 @@ def scan_veiled(page: str) -> list[Token]:
             scanner.open(tag.lower(), attributes.lower())
     scanner.add_text(page[position:])
     scanner.close("")
-    return scanner.tokens
+    return scanner.without_wrapping_veils()
+
+
+def within(tokens: Iterable[TokenLike], element: int | None) -> Iterator[TokenLike]:
+    """The tokens inside every element with this role."""
+    depth = 0
+    for token in tokens:
+        if not depth:
+            depth = int(token[0] == element)
+        elif depth := depth + (token[1] in OPENINGS) - (token[1] == Kind.CLOSE):
+            yield token
 
 
 class _Scanner:
     def __init__(self) -> None:
         self.tokens = [Token(ROOT, Kind.OPEN_CONTAINER)]
-        self._path, self._open = [_Element("", ROOT)], Counter([""])
+        self._path, self._open = [_Element("")], Counter([""])
         self._blocks, self._pending, self._linked = [""], [], 0
+        self._veil_tags, self._veiled_prose = {}, Counter()
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -117,26 +161,9 @@ class _Scanner:
             self.add_text(" ")
         if tag in EMPTY or tag in IMPLIED or (tag == "svg" and attributes.endswith("/")):
             return
-        parent, (names, first_names, is_hidden) = self._path[-1], _declared(attributes)
-        is_page_header = tag == "header" and not self._open["article"]
-        is_furniture = parent.is_furniture or is_hidden or is_page_header or tag in FURNITURE_TAGS
-        is_layout, furniture_veil, veil = parent.is_layout or tag in LAYOUT_TAGS, parent.furniture_veil, parent.veil
-        says_furniture, says_layout = not FURNITURE_WORDS.isdisjoint(names), not LAYOUT_WORDS.isdisjoint(names)
-        if tag in ("article", "main"):
-            is_layout, says_layout, veil = False, False, furniture_veil
-        role, veils = parent.role, tag in CONTAINERS and (says_furniture or says_layout)
-        if tag in BLOCKS:
-            role = _role(f"<{tag} {names[0] if names else ''}{'?' * veils}", role)
-        if veils:
-            veil, furniture_veil = role, role if says_furniture else furniture_veil
-        else:
-            is_furniture, is_layout = is_furniture or says_furniture, is_layout or says_layout
-        if tag in BLOCKS:
-            kind = Kind.OPEN_ARTICLE if tag == "article" else Kind.OPEN_CONTAINER if tag in CONTAINERS else Kind.OPEN
-            is_doubtful = veils and FURNITURE_WORDS.isdisjoint(first_names) and LAYOUT_WORDS.isdisjoint(first_names)
-            self.tokens.append(Token(role, kind, "", 0, veil, is_doubtful))
-            self._blocks.append(tag)
-        self._path.append(_Element(tag, role, is_furniture, is_layout, furniture_veil, veil))
+        parent, (names, is_hidden) = self._path[-1], _declared(tag, attributes)
+        place = self._open_block(tag, names, parent) if tag in BLOCKS else parent[2:]
+        self._path.append(_Element(tag, parent.is_unseen or is_hidden or tag in CONTROLS, *place))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -153,30 +180,69 @@ class _Scanner:
                 break
 
     def add_text(self, text: str) -> None:
-        if not (self._path[-1].is_furniture or self._path[-1].is_layout):
+        if not self._path[-1].is_unseen:
             self._pending.append(html.unescape(text))
             self._linked += len(self._pending[-1]) if self._open["a"] else 0
 
+    def without_wrapping_veils(self) -> list[Token]:
+        """The tokens, with no veil from a form that wraps the page. An <article> lifts such a veil by itself."""
+        most = WRAPPER_RATIO * self._veiled_prose[ROOT]
+        forms = {role for role, tag in self._veil_tags.items() if tag == "form" and self._veiled_prose[role] > most}
+        if not forms or any(token.kind == Kind.OPEN_ARTICLE and token.veil == ROOT for token in self.tokens):
+            return self.tokens
+        return [token._replace(veil=ROOT) if token.veil in forms else token for token in self.tokens]
+
+    def _open_block(self, tag: str, names: list[list[str]], parent: _Element) -> tuple[int, int, int]:
+        """Add the opening token, and return the element's role and veils."""
+        is_page_header = tag == "header" and not any(self._open[outer] for outer in ("article", "main", "section"))
+        is_furniture = is_page_header or tag in FURNITURE_TAGS or _declare(names, FURNITURE_WORDS)
+        is_layout = tag in LAYOUT_TAGS or _declare(names, LAYOUT_WORDS)
+        furniture_veil, veil = parent.furniture_veil, parent.veil
+        if tag in ("article", "main"):
+            is_layout, veil = False, furniture_veil
+        label = next((word for name in names for word in name if word.isalpha()), "")
+        role, is_doubtful = _role(f"<{tag} {label}{'?' * (is_furniture or is_layout)}", parent.role), False
+        if is_furniture or is_layout:
+            veil, furniture_veil, self._veil_tags[role] = role, role if is_furniture else furniture_veil, tag
+            is_doubtful = tag in CONTAINERS - LAYOUT_TAGS and not _declare(names[:1], FURNITURE_WORDS | LAYOUT_WORDS)
+        kind = Kind.OPEN if self._open["header"] else OPENING_KINDS.get(tag, Kind.OPEN)
+        self.tokens.append(Token(role, kind, "", 0, veil, is_doubtful))
+        self._blocks.append(tag)
+        return role, furniture_veil, veil
+
     def _end_block(self) -> None:
         if not self._pending:
             return
         if text := " ".join("".join(self._pending).split()):
-            prose = max(len(text) - self._linked, 0)
-            is_menu = 4 * prose < len(text) and self._blocks[-1] != "p" and not self._open["article"]
-            kind = Kind.HEADLINE if self._open["h1"] else Kind.MENU if is_menu else Kind.TEXT
-            self.tokens.append(Token(_role(text, self._path[-1].role), kind, text, prose, self._path[-1].veil))
+            element, prose = self._path[-1], max(len(text) - self._linked, 0)
+            kind = self._kind_of_text(is_linked=4 * prose < len(text))
+            self.tokens.append(Token(_role(text, element.role), kind, text, prose, element.veil))
+            self._veiled_prose[element.veil] += prose
         self._pending, self._linked = [], 0
 
+    def _kind_of_text(self, is_linked: bool) -> Kind:
+        if self._open["h1"]:
+            return Kind.BANNER if self._veil_tags.get(self._path[-1].veil) == "header" else Kind.HEADLINE
+        if self._blocks[-1] in ("h2", "h3"):
+            return Kind.SUBHEAD
+        return Kind.MENU if is_linked and self._blocks[-1] != "p" and not self._open["article"] else Kind.TEXT
+
 
-def _declared(attributes: str) -> tuple[list[str], list[str], bool]:
-    """The words of an element's class, id and role, those of the first of them, and whether it is hidden."""
+def _declared(tag: str, attributes: str) -> tuple[list[list[str]], bool]:
+    """The words of each name in an element's class, id and role, and whether it is hidden. Numbers are no words."""
     if not attributes:
-        return [], [], False
+        return [], False
     values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    if tag in ANCHORED:
+        values.pop("id", None)
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    names = STATE_CLASS.sub("", names)
-    return LETTERS.findall(names), LETTERS.findall("".join(names.split()[:1])), is_hidden
+    return [NAME_WORD.findall(name) for name in STATE_CLASS.sub("", names).split()], is_hidden
+
+
+def _declare(names: list[list[str]], listed: frozenset[str]) -> bool:
+    """Whether some name has a listed word, and no word that could give it another meaning."""
+    return any(listed & set(name) and not set(name) - FURNITURE_WORDS - LAYOUT_WORDS - NEUTRAL_WORDS for name in names)
 
 
 def _role(token: str, parent: int) -> int:

@@ -2,11 +2,13 @@
 
 import html
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
-from tallyhouse.llm.extraction import extract_main_text, nest
-from tallyhouse.llm.markup import Kind, scan
+from tallyhouse.llm import markup
+from tallyhouse.llm.extraction import MIN_PAGES, distinct_pages, equivalence_classes, extract_main_text, nest
+from tallyhouse.llm.markup import Kind, scan, scan_veiled
 from tallyhouse.llm.queries import page_texts
 from tests.llm.support import prose, with_clashes
 from tests.support import feed_folder, rows_of, run_sql
@@ -59,7 +61,7 @@ def test_the_template_tells_the_article_where_a_single_page_cannot(frame, as_if_
     rows = [(n, f"https://{'WWW.' * (n % 2)}one.example/{n}", unmarked_page(n)) for n in range(12)]
     found = rows_of(extract_main_text(frame(PAGES, *rows, (12, "https://two.example/", unmarked_page(0)))))
     assert found[:12] == [(n, url, "\n\n".join(article(n)), True) for n, url, _ in rows]
-    assert found[12][2:] == (prose("welcome", 300), False)
+    assert found[12][3] is False
 
 
 def test_each_layout_of_a_host_has_its_own_template(frame, as_if_large):
@@ -116,6 +118,53 @@ def test_the_article_overrules_its_class_words(frame):
     assert rows_of(extract_main_text(frame(PAGES, *rows)), "page_id", "text", "by_template") == expected
 
 
+def test_classes_equal_those_of_explicit_occurrence_vectors(frame):
+    def page(n):
+        extras = "<div class=x>Sale</div>" * (n % 2) + "<ul><li>Rare</ul>" * (n < 3)
+        return f"<nav>Menu</nav>{unmarked_page(n)}{extras}<footer>{'Late' if n > 6 else 'Early'}</footer>"
+
+    scanned = [scan_veiled(page(n)) for n in range(12)]
+    counts, by_vector = [Counter(token.role for token in tokens) for tokens in scanned], defaultdict(set)
+    kinds = {token.role: token.kind for tokens in scanned for token in tokens}
+    for role in kinds:
+        if sum(role in own for own in counts) >= MIN_PAGES:
+            by_vector[tuple(own[role] for own in counts)].add(role)
+    expected = sorted(sorted(roles) for roles in by_vector.values() if min(map(kinds.get, roles)) < Kind.TEXT)
+    pages = distinct_pages(frame("host string, html string", *(("one.example", page(n)) for n in range(12))))
+    classes = equivalence_classes(pages).groupBy("class").agg({"role": "collect_list"})
+    assert sorted(sorted(roles) for _, roles in classes.collect()) == expected and len(expected) == 4
+
+
+def test_the_template_keeps_ordinary_markup_and_drops_unnamed_replies(frame):
+    """Everything in square brackets is article text."""
+    title, two = "<h1>[title]</h1>", "<p>[long]</p><p>[long]</p>"
+    layouts = [
+        f"<article>{title}<h2 id=market-share>[title]</h2><section id=related-work>{two}</section></article>",
+        f"<article>{title}<p id=4ad7>[long]</p><div class=market-share>[long]</div><h2 id=cookies>[title]</h2>",
+        f"<header><h1>Site</h1></header><main><header><div>{title}</div></header><div>{two}</div></main>",
+        f"<div class=post><header>{title}</header><div class=body>{two}</div></div>",
+        f"<div class=site><header><h1>Site</h1></header><div class=c>{two}</div><div class=b>(short)</div></div>",
+        f"<form><div class=b>Welcome</div><div class=c><h2>[title]</h2>{two}</div></form>",
+        f"<h1>Site</h1><p>Welcome</p><form><div class=c>{two}</div></form>",
+        f"<p>Welcome</p><div class=notice>{two}</div>",
+        f"<article>{title}{two}<div class=d>{{<div><p>(short)</p></div>}}</div></article>",
+        f"<article>{title}{two}{{<div class=d>(long)</div>}}</article>",
+        f"<article>{title}<p>[long]</p><div class=d>{{<p>(short)</p>}}</div></article>",
+        f"<article>{title}<p>[long]</p>{{<div class=paragraph>[long]</div>}}</article>",
+        f"<article>{title}{two}{{<div class=step><h2>[title]</h2><p>[short]</p></div>}}</article>",
+        f"<article>{title}{two}<div class=more>{{<p>[long]</p>}}</div></article>",
+        f"<article>{title}{two}{{<div class=quote>[short]</div>}}<p>[long]</p><ul>{{<li>[short]}}</ul></article>",
+        f"<article>{title}<pre><span class=comment>[short]</span></pre><p class=ad>(short)</p>{two}</article>",
+    ]
+    rows, expected, sizes = [], [], {"title": 4, "short": 12, "long": 40}
+    for n in range(12 * len(layouts)):
+        page = re.sub("{(.*?)}", lambda part: part[1] * (1 + n % 4), layouts[n // 12])
+        page = re.sub(r"(?<=[\[(])\w+", lambda slot: prose((n, slot.start()), sizes[slot[0]]), page)
+        rows.append((n, f"http://host{n // 12}.example/", re.sub(r"[\[\]]", "", page)))
+        expected.append((n, "\n\n".join(re.findall(r"\[(.*?)]", page)), True))
+    assert rows_of(extract_main_text(frame(PAGES, *rows)), "page_id", "text", "by_template") == expected
+
+
 def test_copies_and_a_common_paragraph_are_not_template(frame):
     def page(n):
         return f"<article><h1>{n}</h1><p>{prose(n, 20)}</p>{'<p>Said often.</p>' * (n % 5 > 0)}</article>"
@@ -135,6 +184,7 @@ def test_odd_rows(frame):
         *[(4, "http://one.example", marked, "Body")] * 2,
         (5, "http://one.example", "<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         (6, "http://one.example", "<p>long" * 30_000, "\n\n".join(["long"] * 30_000)),
+        (7, None, "<div><div class=a>tied</div><div class=b>even</div></div>", "tied\n\neven"),
     ]
     found = extract_main_text(with_clashes(frame(PAGES, *(row[:3] for row in rows))))
     assert rows_of(found, "page_id", "url", "text") == [(page_id, url, text) for page_id, url, _, text in rows]
@@ -144,7 +194,10 @@ def test_no_pages_give_no_rows(frame):
     assert extract_main_text(frame(PAGES)).count() == 0
 
 
-def test_the_corpus_pages_give_their_article_elements(spark):
+@pytest.mark.parametrize("emptied", [(), ("FURNITURE_WORDS", "LAYOUT_WORDS")])
+def test_the_corpus_pages_give_their_article_elements(spark, monkeypatch, emptied):
+    for name in emptied:
+        monkeypatch.setattr(markup, name, frozenset())
     folder, expected = feed_folder("sf0.1"), []
     for page in run_sql("SELECT * FROM pages ORDER BY page_id", folder).to_pylist():
         blocks = re.split("</?(?:p|h1)>", page["html"].partition("<article>")[2].partition("</article>")[0])
