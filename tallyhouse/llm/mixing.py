@@ -68,7 +68,8 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     Null and empty texts have size 0, and the null source is a source. A source without words or without a positive
     weight gets nothing. If the budget exceeds all caps together, every source stops at its cap. What is taken of a
     source misses its target by at most half a document, where repeated rows count as one large document, since they
-    are drawn together. Other columns are ignored.
+    are drawn together; even a very long text is never cut. Of documents that fill the last gap equally well, the first
+    in the seeded order is taken. No rows give none, and other columns are ignored.
     """
     sizes = materialize(_sizes(documents, mix))
     planned = _with_copies(sizes, materialize_steps(lambda: _source_plans(sizes, mix), documents.sparkSession))

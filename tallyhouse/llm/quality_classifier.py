@@ -75,7 +75,8 @@ def fit_quality(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id, ``score`` from 0 to 1, and the ``attention`` of each passage, for every row, repeated or not.
 
-    A null or empty text is scored as one passage without words. Other columns are ignored.
+    A null or empty text is scored as one passage without words. Every passage of a text is weighed, however long it is,
+    and equal passages get equal attention. No rows give none, and other columns are ignored.
     """
     return map_texts(documents, F.col("doc_id"), model.score, "score double, attention array<float>")
 

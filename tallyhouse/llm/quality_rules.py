@@ -88,7 +88,9 @@ def apply_quality_rules(
 
     ``labels`` marks documents 1 for good and 0 for bad; an id counts once, and other labels are ignored. A null
     stratum is a stratum. One with too few good documents in the holdout for any guarantee, or with none, is held to
-    the fixed rules only. Null and empty texts fail those. Repeated rows are repeated; other columns are ignored.
+    the fixed rules only. Null and empty texts fail those, and texts of any length are measured whole. A document that
+    lies exactly on a cutoff is kept, and of equally useful cutoffs the middle one is proposed. Repeated rows are
+    repeated, no rows give none, and other columns are ignored.
     """
     measured = measure_texts(documents, "doc_id", F.struct(F.col(stratum).alias("name")).alias("stratum"))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")

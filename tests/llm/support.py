@@ -1,6 +1,7 @@
 """Helpers shared by the tests of the corpus operators. All prose here is made up for the tests."""
 
 import random
+import re
 from collections.abc import Hashable, Iterable
 from itertools import cycle
 from pathlib import Path
@@ -14,6 +15,9 @@ from tallyhouse.plans.statements import load_statements
 TEXTS = "doc_id long, text string"
 STATEMENTS = load_statements(Path(llm.__file__).parent)
 
+# The names of the plan nodes that hand rows to Python.
+PYTHON_NODE = re.compile("EvalPython|InArrow|InPandas|AggregatePython|WindowPython|ExistingRDD")
+
 SYLLABLES = "ba de ki lo mu na pe ri so tu va we xi yo zu an el ir om us".split()
 
 # Names that the operators use for columns of their own, and one that needs quoting.

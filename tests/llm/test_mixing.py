@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import Mix, cycling_weights, mix_documents, named_weights, plan_mix
 from tallyhouse.llm.queries import source_mix
-from tests.llm.support import STATEMENTS, TEXTS, odd_rows, with_clashes
+from tests.llm.support import PYTHON_NODE, STATEMENTS, TEXTS, odd_rows, with_clashes
 from tests.support import assert_matches_sql, feed_folder, plan_of, rows_of
 
 DOCUMENTS = f"{TEXTS}, source string"
@@ -45,6 +45,26 @@ def test_the_seed_alone_decides_which_documents_of_a_hot_source_are_taken(frame,
     assert rows_of(plan_mix(documents, Mix(cycling_weights(5, 2, 1), seed=1))) != rows_of(plan)
 
 
+def test_the_selection_equals_a_walk_along_the_seeded_order(frame):
+    rows = [(n, "w " * (3 + n % 7 * 6), f"s{n % 11 % 6}") for n in range(900)]
+    documents = frame(DOCUMENTS, *rows)
+    plan = plan_mix(documents, Mix(cycling_weights(5, 2, 1), seed=4))
+    draws = dict(rows_of(documents.select("doc_id", F.xxhash64(F.lit(4), "doc_id", "text"))))
+    sizes, expected, tied_fillers = {n: len(text.split()) for n, text, _ in rows}, {}, 0
+    for source, target in set(rows_of(plan, "source", "target")):
+        waiting = sorted((n for n, _, own in rows if own == source), key=lambda n: draws[n] % 2**64)
+        whole, rest = divmod(target, sum(map(sizes.get, waiting)))
+        expected |= dict.fromkeys(waiting, whole)
+        while sizes[waiting[0]] <= rest:
+            rest -= sizes[waiting[0]]
+            expected[waiting.pop(0)] += 1
+        misses = [abs(sizes[n] - rest) for n in waiting]
+        if min(misses) < rest:
+            expected[waiting[misses.index(min(misses))]] += 1
+            tied_fillers += misses.count(min(misses)) > 1
+    assert dict(rows_of(plan, "doc_id", "copies")) == expected and tied_fillers
+
+
 def test_odd_rows_are_planned_and_repeated_as_planned(frame, tmp_path):
     sources = ["empty", "empty", "Z", "😀", "￿", None, "a", "a", None]
     documents = frame(DOCUMENTS, *((*row, source) for row, source in zip(odd_rows(1), sources, strict=True)))
@@ -62,10 +82,10 @@ def test_no_documents_give_an_empty_mix(frame):
     assert mix_documents(frame(DOCUMENTS), Mix(cycling_weights(1))).count() == 0
 
 
-def test_the_corpus_targets_match_the_statement_without_python(spark):
+def test_the_corpus_targets_match_the_statement_without_python(spark, written_plans):
     plan = source_mix(spark, feed_folder("sf0.01"))
     assert_matches_sql(plan.select(plan.columns[:4]).toArrow(), STATEMENTS["source_targets"], feed_folder("sf0.01"))
     assert_near_targets(plan)
     misses = plan.groupBy("source", "target").agg(F.abs(F.sum("taken") / F.col("target") - 1).alias("miss"))
     assert misses.agg(F.avg("miss")).first()[0] < 0.005
-    assert "Python" not in plan_of(plan)
+    assert len(written_plans) > 3 and not any(map(PYTHON_NODE.search, [*written_plans, plan_of(plan)]))

@@ -129,3 +129,23 @@ def test_the_corpus_fills_nearly_the_fewest_possible_sequences(spark):
     assert rows_of(packed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     totals = list(map(sum, lengths_by_sequence(packed)))
     assert max(totals) <= 2048 and len(totals) <= math.ceil(sum(totals) / 2048) + 1
+
+
+@given(st.lists(st.integers(1, 64), max_size=60), st.sampled_from(["norm", "dot"]))
+def test_each_piece_takes_the_best_sequence_that_has_room(lengths, rule):
+    weights, limits, rooms = (1.0, 0.5, 0.7), (64, 4, 27), []
+    capacity = Capacity(tokens=64, documents=4, attention_share=0.75, tile=8, weights=weights, rule=rule)
+    for length, chosen, offset in zip(lengths, *best_fit(np.array(lengths, np.int64), capacity)):
+        demand, misfits = (length, 1, sum(range(math.ceil(length / 8) + 1))), {}
+        for sequence, room in enumerate(rooms):
+            left = [has - needs for has, needs in zip(room, demand)]
+            if min(left) >= 0:
+                terms = zip(weights, left, left if rule == "norm" else demand, limits)
+                misfits[sequence] = sum(weight * a * b / limit**2 for weight, a, b, limit in terms)
+        if misfits:
+            assert misfits[chosen] == pytest.approx(min(misfits.values()))
+        else:
+            assert chosen == len(rooms)
+            rooms.append(limits)
+        assert offset == 64 - rooms[chosen][0]
+        rooms[chosen] = [has - needs for has, needs in zip(rooms[chosen], demand)]

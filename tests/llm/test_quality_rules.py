@@ -4,14 +4,15 @@ import random
 from fractions import Fraction
 from itertools import accumulate
 from math import comb
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.quality_rules import Risk, apply_quality_rules, measure_texts, tolerable_failures
 from tallyhouse.llm.queries import quality_verdicts
-from tests.llm.support import STATEMENTS, TEXTS, odd_rows, prose, with_clashes, words
-from tests.support import assert_matches_sql, feed_folder, plan_of, rows_of
+from tests.llm.support import PYTHON_NODE, STATEMENTS, TEXTS, odd_rows, prose, with_clashes, words
+from tests.support import assert_matches_sql, feed_folder, plan_of, rows_of, values_of
 
 DOCUMENTS = f"{TEXTS}, lang string"
 LABELS = "doc_id long, quality int"
@@ -61,6 +62,36 @@ def test_each_stratum_keeps_its_guarantee_on_unlabelled_documents(frame, as_if_l
     assert lost["rare", 1] == lost["rare", 0] == 0
 
 
+def test_cutoffs_equal_those_of_trying_each_one_under_the_correction(frame):
+    def text(symbols):
+        """Twenty different words and a hundred characters, so that only the percentage of symbols varies."""
+        filling = ("#" * symbols).ljust(80, "x")
+        return " ".join(chr(ord("a") + n) + filling[4 * n : 4 * n + 4] for n in range(20))
+
+    def certified(values, start, level):
+        def tail(lost):
+            return sum(comb(len(values), k) * 0.2**k * 0.8 ** (len(values) - k) for k in range(lost + 1))
+
+        return next((at for at in range(start, 100) if tail(sum(value > at for value in values)) <= level), 100)
+
+    draw, rows = random.Random(0), []
+    for lang, count, most in (("a", 500, 20), ("b", 300, 60), ("c", 200, 70), ("rare", 12, 20)):
+        for good in draw.choices((0, 1), k=count):
+            rows.append((len(rows), lang, good, draw.randint(*((0, most) if good else (25, 80)))))
+    labels = frame(LABELS, *((n, good) for n, _, good, _ in rows))
+    proposing = set(values_of(labels.where("pmod(xxhash64(doc_id), 3) = 0"), "doc_id"))
+    gains = [sum(1 - 2 * good for n, _, good, value in rows if n in proposing and value > at) for at in range(100)]
+    start = median_low(at for at, gain in enumerate(gains) if gain == max(gains))
+    holdouts = {own: [v for n, lang, good, v in rows if lang == own and good and n not in proposing] for own in "abc"}
+    cutoffs = {lang: certified(values, start, 0.1 / 4) for lang, values in holdouts.items()}
+    assert cutoffs != {lang: certified(values, start, 0.1) for lang, values in holdouts.items()}
+    assert any(value == cutoffs.get(lang) for _, lang, _, value in rows)
+
+    documents = frame(DOCUMENTS, *((n, text(value), lang) for n, lang, _, value in rows))
+    verdicts = apply_quality_rules(documents, labels, risk=Risk(0.2, 0.9))
+    assert rows_of(verdicts, "doc_id", "kept") == [(n, value <= cutoffs.get(lang, 100)) for n, lang, _, value in rows]
+
+
 def test_odd_rows_match_the_statement(frame, tmp_path):
     rows = [(*row, None) for row in [*odd_rows(1)[:-2], (8, "la " * 30_000), (9, f"{prose(9, 12)}\n" * 3)]]
     frame(DOCUMENTS, *rows).write.parquet(str(tmp_path / "documents.parquet"))
@@ -82,10 +113,10 @@ def test_impossible_risks_are_refused():
         Risk(false_rejection=0)
 
 
-def test_the_corpus_measures_match_the_statement_without_python(spark):
+def test_the_corpus_measures_match_the_statement_without_python(spark, written_plans):
     verdicts = quality_verdicts(spark, feed_folder("sf0.01"))
     assert_matches_sql(verdicts.select(*MEASURES).toArrow(), STATEMENTS["text_measures"], feed_folder("sf0.01"))
-    assert "Python" not in plan_of(verdicts)
+    assert len(written_plans) > 3 and not any(map(PYTHON_NODE.search, [*written_plans, plan_of(verdicts)]))
 
 
 def test_the_corpus_loses_its_junk_and_keeps_its_good_documents(spark):
