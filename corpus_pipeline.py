@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes the session, what the stage before it kept, and the corpus folder. All but the last return documents.
+A stage takes the session, what the stage before it kept, and the corpus folder. All but the last return documents,
+with any other columns that they had, whatever those are named. Every stage reads texts of any length whole, and gives
+no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +19,42 @@ from tallyhouse.sources.scratch import materialize_steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model, trained on the folder's labels, rejects."""
+    """Drop the documents that the model, trained on the folder's labels, rejects.
+
+    A score of exactly 0.7 is rejected. Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes of 3-word shingles differ in at most 3 bits."""
+    """Keep the first document of each group whose SimHashes of 3-word shingles differ in at most 3 bits.
+
+    Null and empty texts form one group. Of repeated rows one stays, and a row without an id comes last.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages out of all documents but the first that has them; a document with nothing left goes."""
+    """Cut long passages out of all documents but the first that has them; a document with nothing left goes.
+
+    Null and empty texts and rows without an id stay as they are. Rows that share an id do not trim each other.
+    """
     return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source reaches its target. Copies keep their doc_id."""
+    """Leave out or repeat documents so that each source reaches its target. Copies keep their doc_id.
+
+    The null source is a source. Null and empty texts weigh nothing, and repeated rows are drawn together.
+    """
     return mix_documents(docs, TRAINING_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every copy, and give each piece, with its token ids, a place in a 2,048-token sequence."""
+    """Tokenize every copy, and give each piece, with its token ids, a place in a 2,048-token sequence.
+
+    A null or empty text gives one piece that holds the end token. Pieces of equal length are placed in id order.
+    """
     return pack_pieces(checked_pieces(docs))
 
 
