@@ -71,7 +71,9 @@ def schedule(sizes: Iterable[tuple[int, int]], shards: int) -> Iterator[tuple[in
 
 def _identity() -> Column:
     """128 bits that only copies of a row share. Going through text admits columns that Spark cannot hash."""
-    return F.struct(F.xxhash64("doc_id", "text"), F.xxhash64(F.struct("*").cast("string"))).alias("identity")
+    halves = F.struct(F.xxhash64("doc_id", "text"), F.xxhash64(F.struct("*").cast("string")))
+    # With the type that a stored struct has, the join needs no cast, and so no shuffle of its own.
+    return halves.cast("struct<text: long, row: long>").alias("identity")
 
 
 def _slots(members: DataFrame, shards: int) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.llm.queries import shard_manifest
 from tallyhouse.llm.sharding import assign_shards, schedule, write_shards
 from tallyhouse.operators import lookup
 from tests.llm.support import TEXTS, odd_rows, prose, with_clashes
-from tests.support import feed_folder, rows_of, run_sql
+from tests.support import feed_folder, nodes_above, plan_of, rows_of, run_sql
 
 
 def dealt_one_by_one(sizes, shards):
@@ -86,6 +86,12 @@ def test_odd_rows_keep_their_columns(frame):
     assert rows_of(sharded.drop("shard", "slot", "tags")) == rows_of(documents)
 
 
+def test_the_texts_are_shuffled_once(spark, as_if_large):
+    documents = spark.read.parquet(f"{feed_folder('sf0.001')}/documents.parquet")
+    above_texts = nodes_above(plan_of(assign_shards(documents, 4)), r"FileScan parquet \[doc_id#\d+L,text")
+    assert sum("Exchange" in node for node in above_texts) == 1
+
+
 def test_no_documents_give_no_rows_and_no_shards_are_refused(frame):
     assert assign_shards(frame(TEXTS), 4).count() == 0
     with pytest.raises(ValueError, match="at least one shard"):
