@@ -2,12 +2,14 @@
 
 Each word enters as two learned vectors: one of the word itself and one of its character n-grams, which carries over
 to forms that training never saw. The network gives every window an amount of evidence, never negative, and a text's
-log-odds rise with the evidence of its worst few windows. So length cannot dilute an insult, and one doubtful word
-need not condemn a text.
+log-odds rise with the evidence of its worst few windows. The more windows a text has, the worse its worst look by
+chance alone, so each is discounted by a learned multiple of the logarithm of their number. A plain insult outweighs
+that discount, and a few doubtful words in a long text do not.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ THRESHOLD = 0.7
 WINDOW_WORDS = 48
 WINDOW_STRIDE = 40
 
-WORST_WINDOWS = 4
-LOG_ODDS_WITHOUT_EVIDENCE = -6.0
+WORST_WINDOWS = 6
+LOG_ODDS_WITHOUT_EVIDENCE = -4.0
 
 GRAM_LENGTHS = (4, 6, 8)
 
@@ -44,8 +46,15 @@ DOCUMENTS_PER_STEP = 30
 NETWORK_RATE = 0.01
 VECTOR_RATE = 0.03
 
-# This share of the toxic examples shows only its worst window, so that one plain insult comes to be enough.
-LONE_WINDOW_SHARE = 0.3
+# A plain insult is a word that leans to toxic documents at least this surely, relative to the surest. Each step also
+# shows a few windows with one, each as if alone among very many, so that it comes to be enough even in a long text.
+PLAIN_SHARE = 0.75
+LONE_WINDOWS = 3
+LONE_AMONG = 256
+
+# Where the learned discount for length starts, and about how many windows a text may have before it sets in.
+START_DISCOUNT = 3.5
+FREE_WINDOWS = 16
 
 # The standard deviations by which a word or n-gram must lean to toxic documents for its vector not to start at zero.
 START_SIGMAS = 4
@@ -96,9 +105,23 @@ class Windows:
         return ratings
 
     def worst(self, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's ``WORST_WINDOWS`` highest rated windows, and their number per text."""
+        """Each text's ``WORST_WINDOWS`` highest rated windows, and their number per text.
+
+        A window beside a worse one comes last, since it may owe its rating to a word in their overlap.
+        """
+        rises = np.diff(ratings) * (np.diff(self.owners) == 0)
+        is_echo = (np.append(rises > 0, False) | np.append(False, rises < 0))[: len(ratings)]
         counts = np.minimum(self.counts, WORST_WINDOWS)
-        return np.lexsort((-ratings, self.owners))[ranges(bounds_of(self.counts)[:-1], counts)], counts
+        return np.lexsort((-ratings, is_echo, self.owners))[ranges(bounds_of(self.counts)[:-1], counts)], counts
+
+
+class Examples(NamedTuple):
+    """Labelled documents, each shown by ``counts`` of the ``chosen`` windows, which are the worst ``among`` so many."""
+
+    chosen: np.ndarray
+    counts: np.ndarray
+    among: np.ndarray
+    labels: np.ndarray
 
 
 @dataclass
@@ -111,12 +134,16 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
         windows = Windows(texts)
-        evidence = windows.rate_all(self.vectors, self.evidence)
-        worst, counts = windows.worst(evidence)
-        return _probability(evidence[worst], counts)
+        logits = windows.rate_all(self.vectors, self.logits)
+        worst, counts = windows.worst(logits)
+        return _probability(self.discounted(logits[worst], np.repeat(windows.counts, counts)), counts)
 
-    def evidence(self, inputs: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        return np.logaddexp(0, forward(self.network, inputs, mask)[0])
+    def logits(self, inputs: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        return forward(self.network, inputs, mask)[0]
+
+    def discounted(self, logits: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """The logits of windows that were picked as the worst ``among`` so many."""
+        return logits - self.network["length"] * _log_length(among)
 
 
 def fit_toxicity(
@@ -132,7 +159,8 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and ``score``, from 0 to 1, for every row, repeated or not; other columns are ignored.
 
-    Null and empty texts hold no evidence, and get the lowest score there is.
+    Null and empty texts hold no evidence, and get the lowest score there is. Every window of a text is rated, however
+    long it is, and windows that tie count alike. No rows give none.
     """
     return documents.select("doc_id", text_score(model.score).alias("score"))
 
@@ -146,45 +174,44 @@ def train_toxicity(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> Toxici
     """Fit a model to texts that are at hand.
 
     Labels say nothing of single windows, so each epoch first finds every document's worst windows and then learns
-    from those. A batch is a third toxic, a third clean, and a third clean documents drawn by their false evidence.
+    from those. A batch is half toxic and half clean, and half of each is drawn by how wrongly it is scored.
     """
     random, windows = np.random.default_rng(seed), Windows(texts)
     vectors = np.zeros((2 * TABLE_ROWS, VECTOR_SIZE), np.float32)
     model = ToxicityModel(vectors, initial_weights(random, 2 * VECTOR_SIZE, UNITS))
+    model.network["length"] = np.full(1, START_DISCOUNT, np.float32)
     toxic, clean = ((labels == label) & (windows.counts > 0) for label in (1, 0))
     if not toxic.any():
         return model
 
     vectors[:, 0] = _toxic_leanings(windows, toxic)
-    adam = Adam(model.network, decay=0.01)
+    adam, ones = Adam(model.network, decay=0.01), np.ones(LONE_WINDOWS, np.int64)
+    plain = _plain_windows(windows, toxic, vectors[windows.word_rows, 0])
     for done in range(EPOCHS):
-        evidence = windows.rate_all(vectors, model.evidence if done else _summed_inputs)
-        worst, counts = windows.worst(evidence)
-        pools = [toxic, clean, clean * _probability(evidence[worst], counts)]
+        logits = windows.rate_all(vectors, model.logits if done else _summed_inputs)
+        worst, counts = windows.worst(logits)
+        alarms = _probability(model.discounted(logits[worst], np.repeat(windows.counts, counts)), counts)
+        pools = [toxic, clean, clean * alarms, toxic * (1 - alarms)]
         chances = np.mean([pool / pool.sum() for pool in pools if pool.any()], axis=0)
         for batch in random.choice(len(labels), (STEPS_PER_EPOCH, DOCUMENTS_PER_STEP), p=chances):
-            shown = np.where(toxic[batch] & (random.random(len(batch)) < LONE_WINDOW_SHARE), 1, counts[batch])
-            chosen = worst[ranges(bounds_of(counts)[batch], shown)]
-            _learn(model, adam, windows, chosen, shown, labels[batch], pace=1 - done / EPOCHS)
+            chosen = worst[ranges(bounds_of(counts)[batch], counts[batch])]
+            whole = Examples(chosen, counts[batch], windows.counts[batch], labels[batch])
+            lone = Examples(random.choice(plain, LONE_WINDOWS), ones, ones * LONE_AMONG, ones.astype(labels.dtype))
+            _learn(model, adam, windows, Examples(*map(np.concatenate, zip(whole, lone))), pace=1 - done / EPOCHS)
     return model
 
 
-def _learn(
-    model: ToxicityModel,
-    adam: Adam,
-    windows: Windows,
-    chosen: np.ndarray,
-    counts: np.ndarray,
-    labels: np.ndarray,
-    pace: float,
-) -> None:
-    """One step down the log loss of some documents, each represented by ``counts`` of the ``chosen`` windows."""
+def _learn(model: ToxicityModel, adam: Adam, windows: Windows, examples: Examples, pace: float) -> None:
+    """One step down the log loss of some documents."""
+    chosen, counts, among, labels = examples
     words, mask = windows.words_in(chosen)
     codes, places = np.unique(words.ravel(), return_inverse=True)
     logits, trace = forward(model.network, windows.embed(model.vectors, codes)[places].reshape(*words.shape, -1), mask)
-    errors = (_probability(np.logaddexp(0, logits), counts) - labels) / len(labels)
-    gradients, d_inputs = backward(model.network, trace, np.repeat(errors, counts) * sigmoid(logits))
-    adam.step(gradients, NETWORK_RATE * pace)
+    among = np.repeat(among, counts).astype(np.float32)
+    logits = model.discounted(logits, among)
+    d_logits = np.repeat((_probability(logits, counts) - labels) / len(labels), counts) * sigmoid(logits)
+    gradients, d_inputs = backward(model.network, trace, d_logits)
+    adam.step(gradients | {"length": -d_logits @ _log_length(among)}, NETWORK_RATE * pace)
 
     per_word = np.stack([np.bincount(places, column) for column in d_inputs.reshape(len(places), -1).T], axis=1)
     d_words, d_spelling = np.hsplit((VECTOR_RATE * pace * per_word).astype(np.float32), 2)
@@ -217,9 +244,20 @@ def _toxic_leanings(windows: Windows, toxic: np.ndarray) -> np.ndarray:
     return np.maximum(least_share - usual_share, 0) / max(1 - usual_share, 1e-9)
 
 
+def _plain_windows(windows: Windows, toxic: np.ndarray, leanings: np.ndarray) -> np.ndarray:
+    """The windows of toxic documents that hold a plain insult, given the leaning of each distinct word."""
+    insults_before = bounds_of((leanings >= PLAIN_SHARE * leanings.max())[windows.codes])
+    ends = np.minimum(windows.starts + WINDOW_WORDS, windows.ends)
+    return np.flatnonzero(toxic[windows.owners] & (insults_before[ends] > insults_before[windows.starts]))
+
+
+def _log_length(among: np.ndarray) -> np.ndarray:
+    return np.log1p(among / FREE_WINDOWS)
+
+
 def _summed_inputs(inputs: np.ndarray, mask: np.ndarray) -> np.ndarray:
     return np.einsum("twf,tw->w", inputs, mask.astype(inputs.dtype))
 
 
-def _probability(evidence: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return sigmoid(LOG_ODDS_WITHOUT_EVIDENCE + group_sums(evidence, counts))
+def _probability(logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return sigmoid(LOG_ODDS_WITHOUT_EVIDENCE + group_sums(np.logaddexp(0, logits), counts))

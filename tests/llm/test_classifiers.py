@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import quality_classifier, recurrent
 from tallyhouse.llm.quality_classifier import Bags, fit_quality, score_quality, train_quality
-from tallyhouse.llm.queries import LABELS, quality_scores, toxicity_scores
+from tallyhouse.llm.queries import DOCUMENTS, LABELS, quality_scores, toxicity_scores
+from tallyhouse.llm.rows import WORD
 from tallyhouse.llm.toxicity import THRESHOLD, Windows, drop_toxic, fit_toxicity, score_toxicity, train_toxicity
 from tallyhouse.sources.files import read_table
 from tests.llm.support import SYLLABLES, TEXTS, odd_rows, prose, with_clashes, words
-from tests.support import feed_folder, rows_of
+from tests.support import feed_folder, rows_of, values_of
 
 
 def with_insert(seed, count, insert, place):
@@ -71,6 +72,47 @@ def test_the_recurrent_gradients_match_finite_differences_and_padding_has_no_eff
     assert recurrent.forward(weights, inputs[:4, 2:], mask[:4, 2:])[0] == pytest.approx(logits[2:])
 
 
+def logistic(values):
+    return 1 / (1 + np.exp(-values))
+
+
+def pooled_logit(weights, states, energies):
+    attention = np.exp(energies) / np.exp(energies).sum()
+    return sum(share * (weights["output"] @ state) for share, state in zip(attention, states)) + weights["bias"][0]
+
+
+def test_gated_attention_equals_a_loop_over_bags_and_passages():
+    random = np.random.default_rng(0)
+    weights, expected = drawn_like(quality_classifier.initial_weights(random, 5), random), []
+    bags = [random.standard_normal((size, 5)) for size in (1, 5, 3)]
+    for bag in bags:
+        encodings = [np.tanh(weights["encoder"] @ passage + weights["encoder_bias"]) for passage in bag]
+        gated = [np.tanh(weights["content"] @ own) * logistic(weights["gate"] @ own) for own in encodings]
+        expected.append(pooled_logit(weights, encodings, [weights["query"] @ own for own in gated]))
+    assert quality_classifier.forward(weights, Bags(np.vstack(bags), np.array([1, 5, 3])))[0] == pytest.approx(expected)
+
+
+def test_the_recurrent_network_equals_a_loop_over_windows_directions_and_words():
+    random = np.random.default_rng(0)
+    weights, inputs = drawn_like(recurrent.initial_weights(random, 3, 4), random), random.standard_normal((6, 3, 3))
+
+    def states_of(direction, sequence):
+        state = np.zeros(4)
+        for word in sequence:
+            fed = np.split(weights["input"][direction] @ word + weights["gate_bias"][direction, :, 0], 3)
+            recalled = np.split(weights["recurrent"][direction] @ state, 3)
+            update, reset = logistic(fed[0] + recalled[0]), logistic(fed[1] + recalled[1])
+            state = (1 - update) * state + update * np.tanh(fed[2] + reset * recalled[2])
+            yield state
+
+    lengths, expected = [6, 1, 4], []
+    for window, length in enumerate(lengths):
+        own = inputs[:length, window]
+        states = np.hstack([[*states_of(0, own)], [*states_of(1, own[::-1])][::-1]])
+        expected.append(pooled_logit(weights, states, [weights["query"] @ np.tanh(weights["key"] @ s) for s in states]))
+    assert recurrent.forward(weights, inputs, np.arange(6)[:, None] < lengths)[0] == pytest.approx(expected)
+
+
 def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text(quality_model):
     scores, attention = quality_model.score(pa.array([prose("new", 1500), f"{prose('new', 1500)} {junk('new')}"]))
     assert scores[0] > 0.9 and scores[1] < 0.1
@@ -121,6 +163,14 @@ def test_held_out_accuracy_on_each_label(spark, query, label, least):
     assert len(accuracies) == 2 and all(accuracy >= least for _, accuracy in accuracies)
 
 
+def test_long_clean_texts_are_rarely_called_toxic(spark):
+    folder = feed_folder("sf0.1")
+    judged = toxicity_scores(spark, folder).join(read_table(spark, folder, LABELS), "doc_id")
+    long_ones = read_table(spark, folder, DOCUMENTS).where(F.regexp_count("text", F.lit(WORD)) >= 1000)
+    verdicts = values_of(judged.where("held_out AND toxic = 0").join(long_ones, "doc_id"), "predicted")
+    assert len(verdicts) > 50 and np.mean(verdicts) < 0.02
+
+
 @pytest.mark.parametrize("query", [quality_scores, toxicity_scores])
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path, query):
     folder = feed_folder("sf0.001")
