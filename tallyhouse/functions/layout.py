@@ -41,8 +41,3 @@ class InBlocks:
     def index_of(self, child: ColumnOrName) -> Column:
         """The child's number within its parent, from 0."""
         return F.pmod(as_column(child) - 1, self.size)
-
-
-def id_block(key: ColumnOrName) -> Column:
-    """A partition for an id. Neighbouring ids share one, and there are at most 1,024 however the ids are spread."""
-    return F.pmod(F.shiftright(as_column(key).cast("bigint"), 20), F.lit(1024)).cast("int")

@@ -107,15 +107,3 @@ def mismatches(rows: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
 def header_mismatches(headers: DataFrame, gross: str, discount: str, total: str) -> DataFrame:
     """Of headers that carry their lines' figures, those whose stored amounts differ, as in ``HEADER_FIGURES``."""
     return mismatches(headers.withColumnsRenamed(dict(zip((gross, discount, total), HEADER_FIGURES))), HEADER_FIGURES)
-
-
-def table_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that occur unequally often in two tables, with ``old_count`` and ``new_count``.
-
-    Null equals null, and equal tables give nothing. Both directions come from a single shuffle.
-    """
-    both = old.withColumn("_is_old", F.lit(True)).unionByName(new.withColumn("_is_old", F.lit(False)))
-    counted = both.groupBy(*old.columns).agg(
-        F.count_if("_is_old").alias("old_count"), F.count_if(~F.col("_is_old")).alias("new_count")
-    )
-    return mismatches(counted, {"old_count": "new_count"})

@@ -1,20 +1,24 @@
 """Audits that follow from the declarations of any set of tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 from operator import or_
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import or_zero
 from tallyhouse.functions.rules import Rule
 from tallyhouse.operators.audit import crowded_id_blocks, duplicate_keys, orphans, require_none, rule_violations
 from tallyhouse.operators.merge import union_all
 from tallyhouse.session import concurrently
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Field, Table
+from tallyhouse.sources.warehouse import Run, Warehouse
 
 Dataset = Mapping[Table, DataFrame]
+Profiles = Mapping[Table, Mapping[str, Any]]
 
 
 class Relation(NamedTuple):
@@ -66,20 +70,58 @@ def rule_findings(dataset: Dataset, rules: Mapping[Table, Sequence[Rule]]) -> Da
     )
 
 
+def column_checksums(dataset: Dataset) -> DataFrame:
+    """The position, type, rows, nulls and ``checksum`` of every column, to compare tables across systems.
+
+    The checksum is the sum, modulo 2 ** 32, of the CRC-32 of ``key:value`` for every value, where the key is the row's
+    first column and a time is its microseconds since 1970. So it depends on no order, yet ties each value to its row.
+    """
+
+    def of_column(table: Table, position: int, field: Field) -> Column:
+        value = F.col(field.name)
+        if field.type == "timestamp_ntz":
+            value = ((value - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(20,6)") * 10**6).cast("bigint")
+        entry = F.concat(F.col(table.columns[0]).cast("string"), F.lit(":"), value.cast("string"))
+        return F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(field.type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(field.name)).alias("null_count"),
+            (or_zero(F.sum(F.crc32(entry).cast("decimal(10,0)"))) % 2**32).cast("bigint").alias("checksum"),
+        )
+
+    def of_table(table: Table, rows: DataFrame) -> DataFrame:
+        columns = (of_column(table, *entry) for entry in enumerate(table.fields, 1))
+        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return union_all(of_table(*entry) for entry in dataset.items())
+
+
 def require_unique_keys(dataset: Dataset) -> None:
     """Raise an ``AuditError`` if any table's key repeats or is null."""
     require_none(key_findings(dataset), "keys repeat or are null")
 
 
-def require_sound(dataset: Dataset) -> None:
+@contextmanager
+def audited_run(warehouse: Warehouse) -> Iterator[Run]:
+    """A run that is published only if ``require_sound`` holds. Its tables are profiled while they are written."""
+    with warehouse.run(metrics=profile_figures) as run:
+        yield run
+        require_sound(run.written, run.observed)
+
+
+def require_sound(dataset: Dataset, profiles: Profiles | None = None) -> None:
     """Raise an ``AuditError`` unless keys are unique, every column keeps its rules and all parents exist.
 
-    A one-row profile of each table settles most of this; the detailed audits run only where it leaves a doubt.
+    A one-row profile of each table settles most of this; the detailed audits run only where it leaves a doubt. Given
+    the ``profiles``, nothing but the keys is read of sound tables.
     """
     spark = next(iter(dataset.values())).sparkSession
-    profiling = (partial(_profile, table, rows) for table, rows in dataset.items())
+    profiling = () if profiles else (rows.agg(*profile_figures(table)).first for table, rows in dataset.items())
     _, *found = concurrently(spark, partial(require_unique_keys, dataset), *profiling)
-    profiles = dict(zip(dataset, found))
+    profiles = profiles or dict(zip(dataset, found))
 
     unruly = {table: table.rules for table in dataset if profiles[table]["rows_breaking_rules"]}
     if unruly:
@@ -89,15 +131,15 @@ def require_sound(dataset: Dataset) -> None:
         require_none(orphan_findings(dataset, doubtful), "parents are missing")
 
 
-def _profile(table: Table, rows: DataFrame) -> Row:
+def profile_figures(table: Table) -> list[Column]:
     """``rows_breaking_rules``, and the span (lowest, highest, non-null count) of the key and each foreign key."""
     ids = [field.name for field in table.fields if field.parent or field.name in table.key]
     spans = (F.struct(F.min(name), F.max(name), F.count(name)).alias(name) for name in ids)
     broken = reduce(or_, (rule.broken() for rule in table.rules), F.lit(False))
-    return rows.agg(F.count_if(broken).alias("rows_breaking_rules"), *spans).first()
+    return [F.count(F.when(broken, True)).alias("rows_breaking_rules"), *spans]
 
 
-def _follows_from_spans(relation: Relation, profiles: Mapping[Table, Row]) -> bool:
+def _follows_from_spans(relation: Relation, profiles: Profiles) -> bool:
     """A parent whose unique ids have no gaps holds every id in its span, so no join is needed to know that."""
     lowest_used, highest_used, uses = profiles[relation.child][relation.column]
     lowest, highest, count = profiles[relation.parent][relation.parent.key[0]]

@@ -20,7 +20,7 @@ from tallyhouse.sources.warehouse import Run, Warehouse
 def quarantine_of(table: Table) -> Table:
     """Where the rows that a table refused are kept: each once, with the reason and its number of copies."""
     verdict = required("failed_column", "string"), required("reason", "string"), required("copies", "bigint")
-    return table.extended(*verdict, name=f"{table.name}_rejected")
+    return Table(f"{table.name}_rejected", *table.fields, *verdict, key=table.key)
 
 
 def write_screened(run: Run, table: Table, screened: Screened) -> DataFrame:

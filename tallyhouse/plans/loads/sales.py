@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import month_of
-from tallyhouse.operators.audit import require_none, table_diff
+from tallyhouse.operators.audit import require_none
+from tallyhouse.operators.diff import table_diff
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.table import Table, required

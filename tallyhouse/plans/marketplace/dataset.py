@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import labels
 from tallyhouse.operators.compare import totals_for
-from tallyhouse.plans.audits.datasets import require_sound
+from tallyhouse.plans.audits.datasets import audited_run
 from tallyhouse.plans.marketplace.catalog import write_catalog
 from tallyhouse.plans.marketplace.customers import addresses, coupons, customers
 from tallyhouse.plans.marketplace.fulfilment import write_fulfilment
@@ -27,11 +27,11 @@ from tallyhouse.sources.warehouse import Run, Warehouse
 
 
 def build_marketplace(warehouse: Warehouse, size: MarketplaceSize) -> None:
-    """Write the sixteen tables, audit their keys, rules and relations, and publish them together."""
+    """Write the sixteen tables, audit their keys, rules and relations, and only then publish them."""
     if min(size.customers, size.products) < 1:
         raise ValueError("a marketplace needs at least one customer and one product")
     spark = warehouse.spark
-    with scratch_scope(), warehouse.run() as run:
+    with scratch_scope(), audited_run(warehouse) as run:
         concurrently(
             spark,
             lambda: _write_trade(run, size),
@@ -40,7 +40,6 @@ def build_marketplace(warehouse: Warehouse, size: MarketplaceSize) -> None:
             lambda: run.replace(marketplace.ADDRESSES, addresses(spark, size.customers)),
             lambda: run.replace(marketplace.COUPONS, coupons(spark)),
         )
-        require_sound(run.written)
 
 
 def _write_trade(run: Run, size: MarketplaceSize) -> None:

@@ -15,9 +15,11 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.merge import update_where
 from tallyhouse.plans.marketplace.catalog import BOOKS_ROOT, ELECTRONICS_ROOT, with_category_path
 from tallyhouse.sources.files import read_table, read_tables
+from tallyhouse.sources.filing import bucketed_alike
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.sizes import is_small, measured
+from tallyhouse.sources.table import optional, required
 from tallyhouse.sources.warehouse import Warehouse
 
 FREE_SHIPPING_FROM = 50_000
@@ -156,43 +158,46 @@ def reprice_order_items(spark: SparkSession, source: str, target: str | None = N
     lines, products = read_tables(spark, source, feed.ORDER_ITEMS, feed.PRODUCTS)
     prices = products.select("product_id", "list_price")
     repriced = reprice_lines(lookup(lines, prices, "product_id", "left", spread_by="order_item_id"))
-    Warehouse(spark, target).replace(SETTLED_LINES, repriced)
-    return repriced.select("order_item_id", "product_id", "matched", "unit_price")
+    stored = Warehouse(spark, target).replace(SETTLED_LINES.extended(required("matched", "boolean")), repriced)
+    return stored.select("order_item_id", "product_id", "matched", "unit_price")
 
 
 def discount_order_items(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the order lines with a new discount on a repeatable 30% of them."""
     discounted = discount_lines(read_table(spark, source, feed.ORDER_ITEMS))
-    Warehouse(spark, target).replace(SETTLED_LINES, discounted)
-    return discounted.select("order_item_id", "chosen", "item_discount")
+    stored = Warehouse(spark, target).replace(SETTLED_LINES.extended(required("chosen", "boolean")), discounted)
+    return stored.select("order_item_id", "chosen", "item_discount")
 
 
 def adjust_quantity_by_category(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the order lines with more electronics and fewer books in the orders of 2025."""
     lines, *parents = read_tables(spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS, feed.PRODUCTS, feed.CATEGORIES)
     adjusted = adjust_quantities(with_context(lines, *parents).withColumn("old_quantity", F.col("quantity")))
-    Warehouse(spark, target).replace(SETTLED_LINES, adjusted)
-    return adjusted.select("order_item_id", "root_id", "old_quantity", "quantity")
+    table = SETTLED_LINES.extended(optional("root_id", "bigint"), required("old_quantity", "int"))
+    stored = Warehouse(spark, target).replace(table, adjusted)
+    return stored.select("order_item_id", "root_id", "old_quantity", "quantity")
 
 
 def reconcile_web_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the orders with totals recomputed from their lines and free shipping applied."""
     reconciled = reconcile_orders(*read_tables(spark, source, feed.WEB_ORDERS, feed.ORDER_ITEMS))
-    Warehouse(spark, target).replace(SETTLED_ORDERS, reconciled)
-    return reconciled.select("order_id", *(F.col(name).cast("bigint") for name in AMOUNTS), "waived")
+    stored = Warehouse(spark, target).replace(SETTLED_ORDERS.extended(required("waived", "boolean")), reconciled)
+    return stored.select("order_id", *(F.col(name).cast("bigint") for name in AMOUNTS), "waived")
 
 
 def marketplace_order_settlement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Correct all order lines and settle the orders; publish both tables once they are shown to agree.
 
-    Corrections always start from the feed, so a rerun after a stop cannot apply one twice.
+    Corrections always start from the feed, so a rerun after a stop cannot apply one twice. Both tables are
+    bucketed by order, so summing the lines, this audit and any later one shuffle neither.
     """
     lines, orders, products, categories = read_tables(
         spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS, feed.PRODUCTS, feed.CATEGORIES
     )
     with scratch_scope(), Warehouse(spark, target).run() as run:
-        corrected = run.replace(SETTLED_LINES, correct_lines(with_context(lines, orders, products, categories)))
-        settled = run.replace(SETTLED_ORDERS, reconcile_orders(orders, corrected))
+        order_table, line_table = bucketed_alike([SETTLED_ORDERS, SETTLED_LINES], "order_id", lines)
+        corrected = run.replace(line_table, correct_lines(with_context(lines, orders, products, categories)))
+        settled = run.replace(order_table, reconcile_orders(orders, corrected))
         unsettled = order_mismatches(settled, corrected).where(F.col("line_count") > 0)
         require_none(unsettled, "orders differ from their lines")
-    return run.written[SETTLED_ORDERS].select("order_id", *AMOUNTS)
+    return run.written[order_table].select("order_id", *AMOUNTS)

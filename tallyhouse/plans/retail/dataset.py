@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.audits.datasets import require_sound
+from tallyhouse.plans.audits.datasets import audited_run
 from tallyhouse.plans.retail import catalog, geography, people
 from tallyhouse.plans.retail.sales import AMOUNTS, sale_headers, sale_lines, visits
 from tallyhouse.plans.retail.settlement import reconcile_sales, with_line_totals
@@ -32,13 +32,12 @@ INDEPENDENT_TABLES = {
 
 
 def build_retail(warehouse: Warehouse, size: RetailSize) -> None:
-    """Write the fourteen tables, audit their keys, rules and relations, and publish them together."""
+    """Write the fourteen tables, audit their keys, rules and relations, and only then publish them."""
     if min(size.members, size.districts, size.stores, size.departments, size.tenants, size.employees) < 1:
         raise ValueError("only sales, products and promotions may number 0")
-    with scratch_scope(), warehouse.run() as run:
+    with scratch_scope(), audited_run(warehouse) as run:
         independent = (partial(_write_independent, run, size, table) for table in INDEPENDENT_TABLES)
         concurrently(run.spark, partial(_write_trade, run, size), *independent)
-        require_sound(run.written)
 
 
 def _write_independent(run: Run, size: RetailSize, table: Table) -> None:

@@ -9,6 +9,7 @@ from tallyhouse.operators.audit import header_mismatches, require_none
 from tallyhouse.operators.compare import totals_for
 from tallyhouse.plans.retail.sales import AMOUNTS, sale_lines
 from tallyhouse.sources.files import read_tables
+from tallyhouse.sources.filing import bucketed_alike
 from tallyhouse.sources.schemas import feed, retail
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -62,11 +63,14 @@ def reconcile_store_sales(spark: SparkSession, source: str, target: str | None =
 
 
 def retail_sales_settlement(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Expand sales into drawn lines and settle them; publish both tables once they are shown to agree."""
+    """Expand sales into drawn lines and settle them; publish both tables once they are shown to agree.
+
+    Both are bucketed by sale, so summing the lines, this audit and any later one shuffle neither.
+    """
     sales, products = read_tables(spark, source, feed.STORE_SALES, feed.STORE_PRODUCTS)
+    sale_table, line_table = bucketed_alike([SETTLED_SALES, retail.SALE_ITEMS], "sale_id", sales)
     with Warehouse(spark, target).run() as run:
-        lines = run.replace(retail.SALE_ITEMS, sale_lines(sales, products))
-        settled = run.replace(SETTLED_SALES, reconcile_sales(sales, lines))
+        lines = run.replace(line_table, sale_lines(sales, products))
+        settled = run.replace(sale_table, reconcile_sales(sales, lines))
         require_none(sale_mismatches(settled, lines), "sales differ from their lines")
-    settled = with_line_totals(run.written[SETTLED_SALES], run.written[retail.SALE_ITEMS])
-    return settled.select("sale_id", "line_count", *AMOUNTS)
+    return with_line_totals(run.written[sale_table], run.written[line_table]).select("sale_id", "line_count", *AMOUNTS)

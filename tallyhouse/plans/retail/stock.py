@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import by_label
-from tallyhouse.functions.layout import id_block
 from tallyhouse.operators.merge import latest_per_key, newer_rows
 from tallyhouse.operators.numbering import with_positions
 from tallyhouse.plans.retail.size import SNAPSHOTS_PER_PRODUCT, new_rows
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.schemas import feed, retail
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.table import Table, required
+from tallyhouse.sources.table import Filing, Table, required
 from tallyhouse.sources.warehouse import Warehouse
 
 # Percentages of snapshots that find a product nearly sold out.
@@ -36,9 +35,7 @@ CURRENT_STOCK = Table(
     required("safety_qty", "int"),
     required("at_risk", "boolean"),
     required("entry_no", "int"),
-    required("block", "int"),
-    key=["block", "product_id"],
-    partition_by=["block"],
+    filing=Filing(blocks=1),
 )
 
 
@@ -90,8 +87,7 @@ def merge_stock(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """
     warehouse.create(CURRENT_STOCK)
     with scratch_scope(), warehouse.run() as run:
-        filed = snapshots.withColumn("block", id_block("product_id"))
-        latest = materialize(latest_per_key(filed, CURRENT_STOCK.key, RECENCY))
+        latest = materialize(latest_per_key(snapshots, CURRENT_STOCK.key, RECENCY))
         news = newer_rows(latest, warehouse.read_keys(CURRENT_STOCK, latest), CURRENT_STOCK.key, RECENCY)
         run.upsert(CURRENT_STOCK, news.withColumn("at_risk", F.col("on_hand_qty") < F.col("safety_qty")))
 
@@ -106,4 +102,4 @@ def update_current_stock(spark: SparkSession, source: str, target: str | None =
     """Merge the feed's stock counts into the stored current stock, and return all of it."""
     warehouse = Warehouse(spark, target)
     merge_stock(warehouse, recorded_snapshots(read_table(spark, source, feed.STORE_PRODUCTS)))
-    return warehouse.read(CURRENT_STOCK).drop("entry_no", "block")
+    return warehouse.read(CURRENT_STOCK).drop("entry_no")

@@ -1,10 +1,9 @@
 """Folders on any file system that Spark can reach, through Hadoop's file API."""
 
 import uuid
-from contextlib import closing, suppress
+from contextlib import closing
 from typing import Any
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -19,15 +18,11 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The sorted names of a folder's entries; none if it does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries(name))
+        return self._list(name)
 
     def matching(self, name: str, pattern: str) -> list[str]:
-        """The names in a folder that match a pattern with stars."""
-        return [entry.getPath().getName() for entry in self._entries(name, self._as_filter(pattern))]
-
-    def sizes(self, name: str = "") -> dict[str, int]:
-        """The sizes in bytes of a folder's entries, by name."""
-        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(name)}
+        """The sorted names in a folder that match a pattern with stars."""
+        return self._list(name, self._as_filter(pattern))
 
     def contains(self, name: str) -> bool:
         return self._files.exists(self._at(name))
@@ -35,10 +30,6 @@ class Folder:
     def add_folder(self, name: str) -> None:
         self._files.mkdirs(self._at(name))
 
-    def add_marker(self, name: str) -> bool:
-        """Create an empty file. Returns False, changing nothing, if the name is taken."""
-        return self._files.createNewFile(self._at(name))
-
     def add_text(self, name: str, text: str) -> None:
         """Create a small file. A name that is taken is an error."""
         with closing(self._files.create(self._at(name), False)) as stream:
@@ -48,20 +39,17 @@ class Folder:
         with closing(self._files.open(self._at(name))) as stream:
             return stream.readAllBytes().decode()
 
-    def move(self, name: str, new_name: str) -> bool:
-        """Rename an entry into a folder that exists. Returns False if the entry was no longer there."""
-        with suppress(Py4JJavaError):
-            if self._files.rename(self._at(name), self._at(new_name)):
-                return True
-        if self.contains(name):
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry, if there is one, into a folder that exists."""
+        if self.contains(name) and not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
-        return False
 
     def _remove(self, name: str) -> None:
         self._files.delete(self._at(name), True)
 
-    def _entries(self, name: str, *filters: Any) -> list[Any]:
-        return list(self._files.listStatus(self._at(name), *filters)) if self.contains(name) else []
+    def _list(self, name: str, *filters: Any) -> list[str]:
+        entries = self._files.listStatus(self._at(name), *filters) if self.contains(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def _at(self, name: str) -> Any:
         return self._as_path(f"{self.path}/{name}")

@@ -1,7 +1,7 @@
 """The online marketplace: sixteen tables, from the catalogue through orders to fulfilment."""
 
 from tallyhouse import labels
-from tallyhouse.sources.table import Table, optional, required
+from tallyhouse.sources.table import Filing, Table, optional, required
 
 CATEGORY = Table(
     "category",
@@ -80,6 +80,7 @@ SESSIONS = Table(
     required("duration_sec", "int"),
     required("is_bounce", "tinyint", values=(0, 1)),
     required("did_order", "tinyint", values=(0, 1)),
+    filing=Filing(month_of="started_at"),
 )
 
 ORDERS = Table(
@@ -94,6 +95,7 @@ ORDERS = Table(
     required("discount_amount", "bigint", default=0),
     required("shipping_fee", "int", default=0),
     required("total_amount", "bigint", default=0),
+    filing=Filing(month_of="ordered_at"),
 )
 
 ORDER_ITEMS = Table(
@@ -159,6 +161,7 @@ CARTS = Table(
     required("status", "string", width=10, values=labels.CART_STATUSES),
     required("created_at", "timestamp_ntz"),
     optional("order_id", "bigint", parent="orders"),
+    filing=Filing(month_of="created_at"),
 )
 
 CART_ITEMS = Table(

@@ -1,7 +1,7 @@
 """The national store chain: fourteen tables, from geography through sales to stock and promotions."""
 
 from tallyhouse import labels
-from tallyhouse.sources.table import Table, optional, required
+from tallyhouse.sources.table import Filing, Table, optional, required
 
 REGIONS = Table(
     "regions",
@@ -100,6 +100,7 @@ VISITS = Table(
     required("visited_at", "timestamp_ntz"),
     required("dwell_min", "int"),
     required("channel", "string", width=20),
+    filing=Filing(month_of="visited_at"),
 )
 
 SALES = Table(
@@ -116,6 +117,7 @@ SALES = Table(
     required("discount_amount", "decimal(14,2)"),
     required("net_amount", "decimal(14,2)"),
     required("point_earned", "decimal(12,2)"),
+    filing=Filing(month_of="sold_at"),
 )
 
 SALE_ITEMS = Table(

@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.scratch import materialize
 
@@ -10,9 +10,18 @@ from tallyhouse.sources.scratch import materialize
 WORTH_MEASURING = 8
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    return _bytes(_plan(rows))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold."""
-    return _bytes(_plan(rows)) <= _broadcast_threshold(rows)
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def measured(rows: DataFrame) -> DataFrame:

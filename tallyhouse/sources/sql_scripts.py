@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.numbering import dense_ids
 from tallyhouse.session import concurrently
-from tallyhouse.sources.publishing import Change, Publication
+from tallyhouse.sources.ownership import Root, checked_name
 from tallyhouse.sources.scratch import materialize_steps
 from tallyhouse.sources.table import Field, Table
 
@@ -23,9 +23,8 @@ NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "decimal")
 def write_scripts(tables: Mapping[Table, DataFrame], target: str) -> dict[Table, DataFrame]:
     """Write ``<target>/<table>/*.sql``, to be run in name order, in place of earlier scripts; return the statements."""
     spark = next(iter(tables.values())).sparkSession
-    with Publication(spark, target.rstrip("/")).change() as change:
-        written = concurrently(spark, *(partial(_stage_script, change, table, rows) for table, rows in tables.items()))
-    return dict(zip(tables, written))
+    root = Root(spark, target.rstrip("/"))
+    return dict(zip(tables, concurrently(spark, *(partial(_write_script, root, *entry) for entry in tables.items()))))
 
 
 def create_statements(table: Table) -> str:
@@ -52,15 +51,18 @@ def insert_statements(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def _stage_script(change: Change, table: Table, rows: DataFrame) -> DataFrame:
-    spark, root, staged = rows.sparkSession, change.root, change.staged(table.name)
+def _write_script(root: Root, table: Table, rows: DataFrame) -> DataFrame:
+    spark, staged = rows.sparkSession, root.staging_name()
+    if root.declaration(checked_name(table.name)):
+        raise ValueError(f"{root.path}/{table.name} holds a stored table")
     opening = spark.range(1).toDF("statement_no").withColumn("statement", F.lit(create_statements(table)))
     statements = materialize_steps(lambda: insert_statements(table, rows), spark)
     script = opening.unionByName(statements.select(*opening.columns)).orderBy("statement_no")
     script.select("statement").write.text(f"{root.path}/{staged}")
-    for name in root.data_files(staged):
-        root.move(f"{staged}/{name}", f"{staged}/part-{int(name.split('-')[1]):07d}-{change.id}.sql")
-    change.include(table.name, replacing=[name for name in root.data_files(table.name) if name.endswith(".sql")])
+    for name in root.matching(staged, "part-*"):
+        root.move(f"{staged}/{name}", f"{staged}/part-{int(name.split('-')[1]):07d}.sql")
+    root.sign(staged, "")
+    root.replace(table.name, staged)
     return statements
 
 

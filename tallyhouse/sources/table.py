@@ -46,16 +46,39 @@ def optional(name: str, sql_type: str, **options: Any) -> Field:
     return Field(name, sql_type, nullable=True, **options)
 
 
+@dataclass(frozen=True)
+class Filing:
+    """How a stored table's rows are spread over files. It changes no result, only what has to be read and rewritten.
+
+    ``month_of`` names a time; the table is partitioned by its month. With ``blocks``, it is partitioned by its key,
+    whose first column must be an integer, and gets more blocks whenever they outgrow ``block_rows``. With ``buckets``,
+    it is bucketed and sorted by the column ``bucket_by``. ``key_filter`` keeps Parquet Bloom filters of an integer key.
+    """
+
+    month_of: str | None = None
+    blocks: int = 0
+    block_rows: int = 1 << 20
+    bucket_by: str | None = None
+    buckets: int = 0
+    key_filter: bool = True
+
+
 class Table:
     """A named list of fields. The key is the first field unless ``key`` names others."""
 
     def __init__(
-        self, name: str, *fields: Field, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        *fields: Field,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        filing: Filing = Filing(),
     ) -> None:
         self.name = name
         self.fields = fields
         self.key = list(key) or [fields[0].name]
         self.partition_by = list(partition_by)
+        self.filing = filing
 
     def __repr__(self) -> str:
         return f"Table({self.name})"
@@ -83,21 +106,26 @@ class Table:
 
     def extended(self, *fields: Field, name: str | None = None) -> Table:
         """This table with more columns, and perhaps under another name."""
-        return Table(name or self.name, *self.fields, *fields, key=self.key, partition_by=self.partition_by)
+        return self._like(name or self.name, (*self.fields, *fields), self.filing)
 
     def widened(self, sql_type: str, *columns: str) -> Table:
         """This table with some columns held in a larger type."""
         fields = [replace(field, type=sql_type) if field.name in columns else field for field in self.fields]
-        return Table(self.name, *fields, key=self.key, partition_by=self.partition_by)
+        return self._like(self.name, fields, self.filing)
+
+    def filed(self, **changes: Any) -> Table:
+        """This table with some settings of its ``Filing`` changed."""
+        return self._like(self.name, self.fields, replace(self.filing, **changes))
 
     def to_json(self) -> str:
         fields = [asdict(field) for field in self.fields]
         declaration = {"name": self.name, "fields": fields, "key": self.key, "partition_by": self.partition_by}
-        return json.dumps(declaration, ensure_ascii=False, default=list)
+        return json.dumps(declaration | {"filing": asdict(self.filing)}, ensure_ascii=False, default=list)
 
     @staticmethod
     def from_json(text: str) -> Table:
         declaration = json.loads(text)
+        declaration["filing"] = Filing(**declaration.get("filing", {}))
         return Table(declaration.pop("name"), *(Field(**field) for field in declaration.pop("fields")), **declaration)
 
     def empty(self, spark: SparkSession) -> DataFrame:
@@ -119,6 +147,9 @@ class Table:
             raise ValueError(f"{self.name} has no column {', '.join(sorted(unknown))}")
         return batch.select(*(self._coerced(f, supplied.get(f.name)).alias(f.name) for f in self.fields))
 
+    def _like(self, name: str, fields: Sequence[Field], filing: Filing) -> Table:
+        return Table(name, *fields, key=self.key, partition_by=self.partition_by, filing=filing)
+
     def _coerced(self, field: Field, supplied: DataType | None) -> Column:
         if supplied is None:
             if field.default is None and not field.nullable:

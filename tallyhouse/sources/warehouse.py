@@ -1,58 +1,70 @@
-"""A folder of declared tables that changes only by whole, committed runs.
+"""A folder of declared tables, kept as a database of Spark's session catalog.
 
 Each table is an ordinary Parquet folder, ``<root>/<table>``, that holds exactly its current rows, so any tool can read
-it. ``publishing`` explains how runs are committed and what becomes of the files that they replace.
+it. All changes are Spark's own: a new version is saved under another name and then renamed, a batch is inserted, and
+partitions are overwritten. What another application wrote is attached as an external table; ``ownership`` tells how its
+files are kept from being deleted. A warehouse takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections import Counter
-from collections.abc import Collection, Iterator
+import math
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
+from datetime import date
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.audit import require_admissible
-from tallyhouse.operators.merge import having_keys, lacking_keys
-from tallyhouse.sources.publishing import DECLARATION, SUPERSEDED, Change, Publication
+from tallyhouse.operators.merge import lacking_keys
+from tallyhouse.session import concurrently
+from tallyhouse.sources import filing
+from tallyhouse.sources.ownership import TABLE_NAME, Root, checked_name, short_digest
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.sizes import is_small
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Filing, Table
 
-# A write that finds more small files than this in a partition it touches merges them, so their number stays bounded.
-SMALL_FILE_BYTES = 8 << 20
-SMALL_FILES_PER_PARTITION = 16
+# The aggregates to take of a table's rows while they are written.
+Metrics = Callable[[Table], Sequence[Column]]
 
 
 class Warehouse:
     """The tables under ``root``. Without a root they last only as long as the Spark application.
 
-    A scan lists its files when it is made, so read a table anew after changing it.
+    A scan lists its files only once, so read a table anew after changing it.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
-        self.files = Publication(spark, self.root)
+        self._folder = Root(spark, self.root)
+        self.database = f"tallyhouse_{short_digest(self._folder.uri)}"
+        # Of each table that others have signed too, the partitions that were since written anew from here.
+        self._renewed: dict[tuple[str, ...], set] = {}
 
     @contextmanager
-    def run(self) -> Iterator[Run]:
-        """Write and check any number of tables; they are published together if the block ends normally.
+    def run(self, metrics: Metrics | None = None) -> Iterator[Run]:
+        """Write and check any number of tables; none is published unless the block ends normally.
 
-        The run fails if another writer commits first, so read a table that is to be changed inside the block.
+        Each table is then published on its own. If the job stops between two, running it again completes it.
         """
-        with self.files.change() as change:
-            run = Run(self, change)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self._folder.uri)}")
+        run = Run(self, metrics)
+        try:
             yield run
-        run.written = {table: _scan(self.spark, table, f"{self.root}/{table.name}") for table in run.written}
+        except BaseException:
+            self._drop_staged(run)
+            raise
+        concurrently(self.spark, *run.publications.values())
+        self._drop_staged(run)
+        run.written = {table: self.read(table) for table in run.written}
 
     def create(self, table: Table) -> None:
         """Start a table with no rows, unless it exists."""
         if not self.exists(table):
-            self.truncate(table)
+            self.replace(table, table.empty(self.spark))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return a scan of it. They may derive from the table itself."""
@@ -60,85 +72,190 @@ class Warehouse:
             run.replace(table, rows)
         return run.written[table]
 
+    def replace_partitions(self, table: Table, rows: DataFrame, values: Collection[int | date]) -> int:
+        """Make ``rows``, which must lie in these partitions, all that those hold, and return their number."""
+        stored = self.declared(table.name)
+        (column,) = filing.partitions_of(stored)
+        name, rows = self._attached(stored), filing.arranged(stored, stored.project(rows))
+        self._folder.sign(table.name, stored.to_json())
+        figures = Observation()
+        rows = rows.observe(figures, F.count("*").alias("rows"), F.collect_set(column).alias("values"))
+        renewed = self._renewed.setdefault((table.name, *self._folder.signatures(table.name)), set())
+        if name == table.name or renewed.issuperset(values):
+            rows.write.insertInto(f"{self.database}.{name}", overwrite=True)
+            for emptied in set(values).difference(figures.get["values"]):
+                self._execute(f"ALTER TABLE {{}} DROP IF EXISTS PARTITION (`{column}` = '{emptied}')", name)
+                self._folder.set_aside(f"{table.name}/{column}={emptied}")
+        else:
+            self._exchange_partitions(stored, rows, {f"{column}={value}" for value in values})
+            renewed.update(values)
+        return figures.get["rows"]
+
     def append(self, table: Table, batch: DataFrame) -> int:
         """Add a batch by column name; see ``Run.append``."""
         with self.run() as run:
             return run.append(table, batch)
 
-    def upsert(self, table: Table, rows: DataFrame) -> int:
+    def upsert(self, table: Table, batch: DataFrame) -> int:
         """Insert or overwrite rows by key; see ``Run.upsert``."""
         with self.run() as run:
-            return run.upsert(table, rows)
+            return run.upsert(table, batch)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as few files, by partition or else by key, so that neighbouring keys share a file."""
-        with self.run() as run:
-            rows = self.read(table)
-            run.replace(table, rows if table.partition_by else rows.orderBy(*table.key))
+        stored, rows = self.declared(table.name), self._scan(table.name)
+        self.replace(stored, rows if filing.partitions_of(stored) else rows.orderBy(*stored.key))
 
     def truncate(self, table: Table) -> None:
         """Leave the table with its columns and no rows."""
-        self.replace(table, table.empty(self.spark))
-
-    def drop(self, table: Table) -> None:
+        if not self._folder.is_own(checked_name(table.name)):
+            self.replace(table, table.empty(self.spark))
+            return
+        stored = self.declared(table.name)
+        with self._folder.vacating(table.name):
+            self._execute("TRUNCATE TABLE {}", table.name)
+        # An empty file tells other tools the columns.
+        self._insert(stored, stored.empty(self.spark))
+
+    def drop(self, table: Table | str) -> None:
         """Remove the table, if it exists. Files in its folder that are not part of it stay."""
-        with self.files.change() as change:
-            if self.exists(table):
-                change.include(table.name, replacing=self.files.own_files(table.name))
+        name = checked_name(table if isinstance(table, str) else table.name)
+        if self._folder.declaration(name):
+            with self._folder.vacating(name):
+                self._execute("DROP TABLE IF EXISTS {}", name)
 
     def exists(self, table: Table) -> bool:
-        self.files.settle()
-        return bool(self.files.matching(table.name, DECLARATION))
+        return bool(self._folder.declaration(table.name))
 
     def read(self, table: Table) -> DataFrame:
-        """The table as of the last committed run."""
-        if not self.exists(table):
-            raise FileNotFoundError(f"no committed table {table.name} in {self.root}")
-        return _scan(self.spark, table, f"{self.root}/{table.name}")
+        return self._scan(table.name).select(*table.columns)
 
-    def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key is among ``keys``, which are read several times, so keep them at hand.
+    def read_months(self, table: Table, months: Collection[date] | DataFrame) -> DataFrame:
+        """The rows of a table that is partitioned by month, reading only the months whose first days are given.
 
-        Partitions without such a key are skipped, and while the keys are few the table is not shuffled.
+        If those are the one column of a DataFrame, Spark finds them while the query runs and skips the others then.
         """
-        rows = self.read(table)
-        if names := [name for name in table.partition_by if name in table.key]:
-            for name, values in zip(names, keys.agg(*map(F.collect_set, names)).first()):
-                rows = rows.where(F.col(name).isin(values) | F.isnull(name))
-        return _matching(table, rows, keys)
+        (column,) = filing.partitions_of(self.declared(table.name))
+        if not isinstance(months, DataFrame):
+            return self._scan(table.name).where(F.col(column).isin(*months)).select(*table.columns)
+        # The calendar bounds what is broadcast. Spark prunes only by a side that has a filter.
+        wanted = months.toDF(column).where(F.col(column) >= "0001-01-01").distinct()
+        return self._scan(table.name).join(F.broadcast(wanted), column, "left_semi").select(*table.columns)
+
+    def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key is among ``keys``; see ``filing.with_keys``. Blocks without one are skipped."""
+        stored, rows = self.declared(table.name), self._scan(table.name)
+        if stored.filing.blocks:
+            rows = rows.where(F.col(filing.BLOCK).isin(_blocks_of(stored, keys)))
+        return filing.with_keys(rows.select(*table.columns), keys, table.key)
 
     def tables(self) -> dict[str, Table]:
-        """The committed tables by name, as they were declared when they were last replaced."""
-        self.files.settle()
-        found = (f"{name}/{file}" for name in self.files.names() for file in self.files.matching(name, DECLARATION))
-        return {table.name: table for table in map(Table.from_json, map(self.files.read_text, found))}
+        """The published tables by name, as they were declared when they were last replaced."""
+        found = (self._folder.declaration(name) for name in self._folder.names() if TABLE_NAME.fullmatch(name))
+        return {table.name: table for table in map(Table.from_json, filter(None, found))}
 
     def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for name, table in self.tables().items():
-            self.read(table).createOrReplaceTempView(name)
+        """Make every table, with the columns that it is partitioned by, available to ``spark.sql`` under its name."""
+        for name in self.tables():
+            self._scan(name).createOrReplaceTempView(name)
 
     def superseded(self) -> list[str]:
-        """The folders that keep the replaced or unfinished output of earlier applications. No table needs them."""
-        return [f"{self.root}/{SUPERSEDED}/{name}" for name in self.files.names(SUPERSEDED)]
+        """The folders that keep the replaced or unfinished output of other applications. No table needs them."""
+        return [f"{self.root}/{name}" for name in self._folder.leftovers()]
+
+    def declared(self, name: str) -> Table:
+        """A published table's declaration, with the filing that it really has."""
+        if declaration := self._folder.declaration(checked_name(name)):
+            return Table.from_json(declaration)
+        raise FileNotFoundError(f"no committed table {name} in {self.root}")
+
+    def _scan(self, name: str) -> DataFrame:
+        stored = self.declared(name)
+        rows = self.spark.table(f"{self.database}.{self._attached(stored)}")
+        return rows.select(*stored.columns, *filing.derived_partitions(stored))
+
+    def _attached(self, stored: Table) -> str:
+        """The table's name in the catalog, which is brought up to date with its folder."""
+        name = stored.name
+        if not self._folder.is_own(name):
+            location = _quoted(f"{self._folder.uri}/{name}")
+            name = f"{name}_{short_digest(stored.to_json())}"
+            creation = f"CREATE TABLE IF NOT EXISTS {self.database}.{name} {filing.definition(stored)}"
+            self.spark.sql(f"{creation} LOCATION {location}")
+            self._find_partitions(stored, name)
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        return name
+
+    def _find_partitions(self, stored: Table, name: str) -> None:
+        if filing.partitions_of(stored):
+            self._execute("REPAIR TABLE {} SYNC PARTITIONS", name)
+
+    def _rename_into_place(self, staged: str, table: Table) -> None:
+        with self._folder.vacating(table.name):
+            self._execute("DROP TABLE IF EXISTS {}", table.name)
+            self._execute("ALTER TABLE {} RENAME TO {}", staged, table.name)
+        self._find_partitions(table, table.name)
+
+    def _drop_staged(self, run: Run) -> None:
+        for name in run.staged:
+            self._execute("DROP TABLE IF EXISTS {}", name)
+
+    def _insert(self, stored: Table, batch: DataFrame) -> None:
+        self._folder.sign(stored.name, stored.to_json())
+        filing.arranged(stored, batch).write.insertInto(f"{self.database}.{self._attached(stored)}")
+
+    def _overwrite_keys(self, stored: Table, batch: DataFrame) -> None:
+        def merged(rows: DataFrame) -> DataFrame:
+            return lacking_keys(rows.select(*stored.columns), batch, stored.key).union(batch)
+
+        if not stored.filing.blocks:
+            self.replace(stored, merged(self._scan(stored.name)))
+            return
+        blocks, block_rows = _blocks_of(stored, batch), stored.filing.block_rows
+        touched = self._scan(stored.name).where(F.col(filing.BLOCK).isin(blocks))
+        if self.replace_partitions(stored, merged(touched), blocks) > len(blocks) * block_rows:
+            rows = self.read(stored)
+            half_full = math.ceil(2 * rows.count() / block_rows)
+            if half_full > 1.5 * stored.filing.blocks:
+                self.replace(stored.filed(blocks=half_full), rows)
+
+    def _exchange_partitions(self, stored: Table, rows: DataFrame, folders: set[str]) -> None:
+        """What overwriting partitions does, but for setting their folders aside instead of deleting them."""
+        staged = self._folder.staging_name()
+        filing.save_table(stored, rows, f"{self.database}.{staged}")
+        for folder in folders:
+            self._folder.set_aside(f"{stored.name}/{folder}")
+            self._folder.move(f"{staged}/{folder}", f"{stored.name}/{folder}")
+        self._execute("DROP TABLE {}", staged)
+
+    def _execute(self, statement: str, *names: str) -> None:
+        self.spark.sql(statement.format(*(f"{self.database}.{name}" for name in names)))
 
 
 class Run:
-    """The uncommitted writes of one job, at most one per table. Tables may be written concurrently.
+    """The unpublished writes of one job, at most one per table. Tables may be written concurrently.
 
-    ``written`` holds a scan of each replaced table: of its staged files during the run, of the table afterwards.
+    ``written`` holds a scan of each replaced table: of its staged version during the run, of the table afterwards.
+    ``observed`` holds the metrics that were taken while it was written.
     """
 
-    def __init__(self, warehouse: Warehouse, change: Change) -> None:
+    def __init__(self, warehouse: Warehouse, metrics: Metrics | None = None) -> None:
         self.spark = warehouse.spark
         self.written: dict[Table, DataFrame] = {}
-        self._files, self._change = warehouse.files, change
+        self.observed: dict[Table, dict[str, Any]] = {}
+        self.staged: list[str] = []
+        self.publications: dict[str, Callable[[], object]] = {}
+        self._warehouse, self._metrics = warehouse, metrics
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write the table's new content. The scan that is returned serves later steps and checks of the same run."""
-        self.written[table] = self._stage(table, table.project(rows))
-        self._declare(table)
-        self._change.include(table.name, replacing=self._files.own_files(table.name))
+        rows, figures = filing.arranged(table, table.project(rows)), Observation()
+        staged = self._stage(table, rows.observe(figures, *self._metrics(table)) if self._metrics else rows)
+        if self._metrics:
+            self.observed[table] = figures.get
+        self._warehouse._folder.sign(staged, table.to_json())
+        self.publications[table.name] = partial(self._warehouse._rename_into_place, staged, table)
+        self.written[table] = self.spark.table(f"{self._warehouse.database}.{staged}").select(*table.columns)
         return self.written[table]
 
     def append(self, table: Table, batch: DataFrame) -> int:
@@ -147,86 +264,41 @@ class Run:
         It is refused whole, with ``BatchRefused``, if a row lacks a required value, has text that is too long, or
         shares its key with another row of the batch or of the table.
         """
-        return self._merge(table, table.coerce(batch), overwrites=False)
+        return self._admit(table, batch, overwrites=False)
 
-    def upsert(self, table: Table, rows: DataFrame) -> int:
+    def upsert(self, table: Table, batch: DataFrame) -> int:
         """Like ``append``, but a row takes the place of the stored one with its key.
 
-        Only the files that hold such keys are written again, and an empty batch changes nothing.
+        A table that is filed in blocks has only those of the batch's keys written again, any other all its rows. An
+        empty batch changes nothing.
         """
-        return self._merge(table, table.project(rows), overwrites=True)
-
-    def _merge(self, table: Table, rows: DataFrame, overwrites: bool) -> int:
-        batch, folder = self._stage(table, rows), f"{self._files.path}/{table.name}"
-        nearby, matches = self._files_near_batch(table), None
-        if nearby:
-            stored = _scan(self.spark, table, folder, nearby).withColumn("_file", F.col("_metadata.file_path"))
-            matches = _matching(table, stored, batch)
-        offered = require_admissible(batch, table.key, table.enforced_rules, None if overwrites else matches)
-        if not self._files.matching(table.name, DECLARATION):
-            self._declare(table)
-        elif not offered:
-            return 0
-
-        crowding, stale = _crowding(nearby), set()
-        if overwrites and nearby:
-            stale = {_within_table(table, path) for (path,) in matches.select("_file").distinct().collect()} - crowding
-        if stale:
-            self._write(table, lacking_keys(_scan(self.spark, table, folder, stale), batch, table.key))
-        if crowding:
-            survivors = lacking_keys(_scan(self.spark, table, folder, crowding), batch, table.key)
-            files = 1 + sum(map(nearby.get, crowding)) // (SMALL_FILE_BYTES * SMALL_FILES_PER_PARTITION)
-            self._write(table, _gathered(table, survivors) if table.partition_by else survivors.coalesce(files))
-        self._change.include(table.name, replacing=stale | crowding)
+        return self._admit(table, batch, overwrites=True)
+
+    def _admit(self, table: Table, batch: DataFrame, overwrites: bool) -> int:
+        warehouse, exists = self._warehouse, self._warehouse.exists(table)
+        stored = warehouse.declared(table.name) if exists else table
+        staged = self._stage(Table(table.name, *stored.fields, filing=Filing(key_filter=False)), stored.coerce(batch))
+        batch = self.spark.table(f"{warehouse.database}.{staged}")
+        taken = warehouse.read_keys(stored, batch) if exists and not overwrites else None
+        offered = require_admissible(batch, stored.key, stored.enforced_rules, taken)
+        if offered or not exists:
+            merge = warehouse._overwrite_keys if overwrites else warehouse._insert
+            self.publications[table.name] = partial(merge if exists else warehouse.replace, stored, batch)
         return offered
 
-    def _files_near_batch(self, table: Table) -> dict[str, int]:
-        """The table's files that may hold a key of the staged batch: those of its partitions, if the key tells them."""
-        if not set(table.partition_by) <= set(table.key):
-            return self._files.data_files(table.name)
-        parts = set(map(posixpath.dirname, self._files.data_files(self._change.staged(table.name))))
-        return {name: size for part in parts for name, size in self._files.data_files(table.name, part).items()}
-
-    def _stage(self, table: Table, rows: DataFrame) -> DataFrame:
-        if self._files.contains(self._change.staged(table.name)):
+    def _stage(self, table: Table, rows: DataFrame) -> str:
+        if checked_name(table.name) in self.publications:
             raise ValueError(f"this run has already written {table.name}")
-        return _scan(self.spark, table, self._write(table, _gathered(table, rows) if table.partition_by else rows))
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        path = f"{self._files.path}/{self._change.staged(table.name)}"
-        rows.write.mode("append").parquet(path, partitionBy=table.partition_by or None)
-        return path
-
-    def _declare(self, table: Table) -> None:
-        name = DECLARATION.replace("*", self._change.id)
-        self._files.add_text(f"{self._change.staged(table.name)}/{name}", table.to_json())
-
-
-def _scan(spark: SparkSession, table: Table, folder: str, files: Collection[str] = ("",)) -> DataFrame:
-    reader = spark.read.schema(table.ddl).option("basePath", folder)
-    rows = reader.parquet(*(f"{folder}/{name}" for name in files))
-    return rows.select(*table.columns) if table.partition_by else rows
-
-
-def _matching(table: Table, stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows with some keys. A large table is first cut to their range, so that Parquet can skip files."""
-    name = next((name for name in table.key if name not in table.partition_by), None)
-    if name and not is_small(stored):
-        lowest, highest = (keys.agg(bound(name)).scalar() for bound in (F.min, F.max))
-        stored = stored.where(F.col(name).between(lowest, highest) | F.isnull(name))
-    return having_keys(stored, keys, table.key)
-
-
-def _gathered(table: Table, rows: DataFrame) -> DataFrame:
-    """Gathers each partition into few files, yet lets Spark split one that is too large for a task."""
-    return rows.hint("rebalance", *table.partition_by)
+        self.staged.append(name := self._warehouse._folder.staging_name())
+        filing.save_table(table, rows, f"{self._warehouse.database}.{name}")
+        return name
 
 
-def _within_table(table: Table, uri: str) -> str:
-    return "/".join(unquote(uri).split("/")[-1 - len(table.partition_by) :])
+def _blocks_of(stored: Table, keys: DataFrame) -> list[int]:
+    if stored.filing.blocks == 1:
+        return [0]
+    return keys.agg(F.collect_set(filing.derived_partitions(stored)[filing.BLOCK])).first()[0]
 
 
-def _crowding(files: dict[str, int]) -> set[str]:
-    small = [name for name, size in files.items() if size < SMALL_FILE_BYTES]
-    per_partition = Counter(map(posixpath.dirname, small))
-    return {name for name in small if per_partition[posixpath.dirname(name)] > SMALL_FILES_PER_PARTITION}
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -29,9 +29,10 @@ def start_merging(
     merge: Callable[[Run, DataFrame, int], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Call ``merge(run, batch, batch_id)`` for every batch, and publish what it writes to ``tables`` together.
+    """Call ``merge(run, batch, batch_id)`` for every batch, and publish what it writes to ``tables``.
 
-    After a crash Spark hands over the last batch again, under the same id, and ``merge`` must not count it twice.
+    After a crash Spark hands over the last batch again, under the same id. Any part of it may have been published, so
+    ``merge`` must complete it without counting a row twice.
 
     With an ``interval`` such as "1 minute" the stream runs until it is stopped. Without one it ends when it has
     caught up, which suits a scheduled job. Its checkpoint lies in the warehouse, under the first table's name.
@@ -41,8 +42,7 @@ def start_merging(
         with scratch_scope(), warehouse.run() as run:
             merge(run, batch, batch_id)
 
-    for table in tables:
-        warehouse.create(table)
+    create_tables(warehouse, tables)
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=_checkpoint(warehouse, tables[0]).path)
@@ -53,5 +53,21 @@ def has_started(warehouse: Warehouse, table: Table) -> bool:
     return bool(_checkpoint(warehouse, table).names())
 
 
+def create_tables(warehouse: Warehouse, tables: Sequence[Table]) -> None:
+    """Create those of a stream's tables that are missing. Once it has started, that would silently lose rows."""
+    missing = [table for table in tables if not warehouse.exists(table)]
+    if missing and has_started(warehouse, tables[0]):
+        raise FileNotFoundError(f"{missing[0].name} is gone from {warehouse.root}, but its stream has a checkpoint")
+    for table in missing:
+        warehouse.create(table)
+
+
+def start_afresh_without_checkpoint(warehouse: Warehouse, tables: Sequence[Table]) -> None:
+    """Empty tables that remember batch ids if their stream, named by the first, will count those from 0 again."""
+    if not has_started(warehouse, tables[0]):
+        for table in filter(warehouse.exists, tables):
+            warehouse.truncate(table)
+
+
 def _checkpoint(warehouse: Warehouse, table: Table) -> Folder:
     return Folder(warehouse.spark, f"{warehouse.root}/_streams/{table.name}")

@@ -2,8 +2,8 @@
 
 A row counts however late it is, so no watermark may let Spark forget anything. Only the store revenue, with one
 entry per store and day, is therefore kept in Spark's state store. The other streams would need an entry for
-every order, session or rating, and use stored tables as their state instead. Those are partitioned by a ``block`` of
-ids, and a batch reads only the blocks that it touches.
+every order, session or rating, and use stored tables as their state instead. Those are filed in blocks of bounded
+size, and a batch reads and rewrites only the blocks that it touches.
 
 Each function takes a streaming DataFrame from any source and returns the running query; ``interval`` is as in
 ``start_merging``. Give every stream a warehouse of its own, since a warehouse takes one writer at a time.
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import or_zero
-from tallyhouse.functions.layout import id_block
 from tallyhouse.functions.periods import day_of
 from tallyhouse.operators.merge import added_to, having_keys, lacking_keys, latest_per_key, newer_rows, union_all
 from tallyhouse.plans.marketplace.settlement import SETTLED_ORDERS, line_sums, post_totals
@@ -25,30 +24,29 @@ from tallyhouse.plans.reports.traffic import funnel_counts
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.table import Field, Table, optional, required
+from tallyhouse.sources.table import Filing, Table, optional, required
 from tallyhouse.sources.warehouse import Run, Warehouse
-from tallyhouse.streaming.batches import has_started, start_merging
+from tallyhouse.streaming.batches import create_tables, start_afresh_without_checkpoint, start_merging
 
 # All that the order totals need of a line.
 LINE_COLUMNS = ("order_id", "quantity", "unit_price", "item_discount", "item_status")
 
+IN_BLOCKS = Filing(blocks=1)
 
-def _in_blocks(name: str, *fields: Field, key: list[str]) -> Table:
-    return Table(name, *fields, required("block", "int"), key=["block", *key], partition_by=["block"])
-
-
-ORDER_TOTALS = _in_blocks("order_totals", *SETTLED_ORDERS.fields, required("line_count", "bigint"), key=["order_id"])
+ORDER_TOTALS = Table("order_totals", *SETTLED_ORDERS.fields, required("line_count", "bigint"), filing=IN_BLOCKS)
 
 # What the lines of each order add up to, whether or not the order has come yet.
-LINE_SUMS = _in_blocks(
+LINE_SUMS = Table(
     "order_line_sums",
     *(required(name, "bigint") for name in ("order_id", "line_count", "line_gross", "line_discount", "last_batch")),
-    key=["order_id"],
+    filing=IN_BLOCKS,
 )
 
-ORDER_STATE = (LINE_SUMS, ORDER_TOTALS)
+ORDER_STATE = (ORDER_TOTALS, LINE_SUMS)
 
-COUNTED_SESSIONS = _in_blocks("counted_sessions", required("session_id", "bigint"), key=["session_id"])
+COUNTED_SESSIONS = Table(
+    "counted_sessions", required("session_id", "bigint"), required("first_batch", "bigint"), filing=IN_BLOCKS
+)
 
 DAILY_FUNNEL = Table(
     "daily_funnel",
@@ -57,6 +55,7 @@ DAILY_FUNNEL = Table(
     required("sessions", "bigint"),
     required("bounces", "bigint"),
     required("conversions", "bigint"),
+    required("last_batch", "bigint"),
     key=["session_date", "channel"],
 )
 
@@ -71,7 +70,7 @@ DAILY_STORE_REVENUE = Table(
     key=["store_id", "sale_date"],
 )
 
-LATEST_RATINGS = _in_blocks(
+LATEST_RATINGS = Table(
     "latest_ratings",
     required("user_id", "bigint"),
     required("content_id", "bigint"),
@@ -79,6 +78,7 @@ LATEST_RATINGS = _in_blocks(
     required("score", "int"),
     required("rated_date", "date"),
     key=["user_id", "content_id"],
+    filing=IN_BLOCKS,
 )
 
 
@@ -90,20 +90,19 @@ def keep_order_totals(
     If ``orders`` is a stream, new orders are added as they arrive; if it is a table, at every start. Lines may come
     before their order. Each order's sums remember the ``last_batch`` that was added, so a replay leaves them alone.
     """
-    if not has_started(warehouse, ORDER_TOTALS):
-        for table in ORDER_STATE:
-            warehouse.truncate(table)
+    start_afresh_without_checkpoint(warehouse, ORDER_STATE)
     arriving = lines.select(*LINE_COLUMNS, F.lit(None).cast(orders.schema).alias("order"))
     if orders.isStreaming:
         arriving = union_all([arriving, orders.select("order_id", F.struct("*").alias("order"))])
     else:
         _add_unseen_orders(warehouse, orders)
-    return start_merging(arriving, warehouse, [ORDER_TOTALS, LINE_SUMS], partial(_merge_orders, warehouse), interval)
+    return start_merging(arriving, warehouse, ORDER_STATE, partial(_merge_orders, warehouse), interval)
 
 
 def _add_unseen_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     """Only ids are compared with the whole table; the new orders then cost what a batch of them would."""
-    key, filed = ORDER_TOTALS.key, _filed_orders(orders)
+    key, filed = ORDER_TOTALS.key, SETTLED_ORDERS.project(orders)
+    create_tables(warehouse, ORDER_STATE)
     with scratch_scope(), warehouse.run() as run:
         new = materialize(lacking_keys(filed.select(*key), warehouse.read(ORDER_TOTALS), key))
         run.upsert(ORDER_TOTALS, _with_totals(having_keys(filed, new, key), warehouse.read_keys(LINE_SUMS, new)))
@@ -112,51 +111,51 @@ def _add_unseen_orders(warehouse: Warehouse, orders: DataFrame) -> None:
 def _merge_orders(warehouse: Warehouse, run: Run, batch: DataFrame, batch_id: int) -> None:
     """Merge a batch in which each row is either a line or, in the struct ``order``, an order."""
     key, sums = ORDER_TOTALS.key, line_sums()
-    groups = batch.groupBy(id_block("order_id").alias("block"), "order_id", "order")
+    groups = batch.groupBy("order_id", "order")
     arrivals = materialize(groups.agg(*(total.alias(name) for name, total in sums.items())))
-    known, headers = concurrently(run.spark, *(partial(warehouse.read_keys, t, arrivals) for t in ORDER_STATE))
+    headers, known = concurrently(run.spark, *(partial(warehouse.read_keys, t, arrivals) for t in ORDER_STATE))
 
     new = arrivals.where(F.isnull("order")).select(*key, F.struct(*sums).alias("new"))
     adds = F.isnotnull("new") & (F.isnull("last_batch") | (F.col("last_batch") < batch_id))
     totals = {name: or_zero(name) + F.when(adds, F.col("new")[name]).otherwise(0) for name in sums}
     current = known.join(new, key, "full").withColumns(totals | {"has_changed": adds}).drop("new")
-    changed = current.where("has_changed").withColumn("last_batch", F.lit(batch_id))
+    changed = current.where("has_changed").withColumn("last_batch", F.lit(batch_id)).select(*LINE_SUMS.columns)
 
-    placed = _filed_orders(arrivals.where(F.isnotnull("order")).select("order.*"))
-    touched = union_all([headers, lacking_keys(placed, headers, key).withColumn("is_new", F.lit(True))])
-    due = _with_totals(touched, current).where("has_changed OR is_new")
+    placed = SETTLED_ORDERS.project(arrivals.where(F.isnotnull("order")).select("order.*"))
+    due = _with_totals(union_all([headers, lacking_keys(placed, headers, key)]), current)
     concurrently(run.spark, lambda: run.upsert(LINE_SUMS, changed), lambda: run.upsert(ORDER_TOTALS, due))
 
 
-def _filed_orders(orders: DataFrame) -> DataFrame:
-    return SETTLED_ORDERS.project(orders).withColumn("block", id_block("order_id"))
-
-
 def _with_totals(headers: DataFrame, sums: DataFrame) -> DataFrame:
     posted = post_totals(headers.drop("line_count").join(sums, ORDER_TOTALS.key, "left"))
-    return posted.withColumn("line_count", or_zero("line_count"))
+    return posted.withColumn("line_count", or_zero("line_count")).select(*ORDER_TOTALS.columns)
 
 
 def keep_daily_funnel(sessions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Count sessions, bounces and conversions per day and channel.
 
-    The counted ids are published together with the counts, so a copy or a replayed batch adds nothing.
+    Each session remembers the batch that first brought it, and each day's counts the last batch that was added, so a
+    copy or a replayed batch adds nothing.
     """
+    state, key = (DAILY_FUNNEL, COUNTED_SESSIONS), DAILY_FUNNEL.key
 
     def merge(run: Run, batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(batch.distinct().withColumn("block", id_block("session_id")))
-        new = lacking_keys(arrivals, warehouse.read_keys(COUNTED_SESSIONS, arrivals), COUNTED_SESSIONS.key)
+        arrivals = materialize(batch.distinct().withColumn("first_batch", F.lit(batch_id)))
+        earlier = warehouse.read_keys(COUNTED_SESSIONS, arrivals).where(F.col("first_batch") < batch_id)
+        new = lacking_keys(arrivals, earlier, COUNTED_SESSIONS.key)
 
         def add_counts() -> None:
-            counts = materialize(funnel_counts(new, *DAILY_FUNNEL.key))
-            run.upsert(DAILY_FUNNEL, added_to(warehouse.read_keys(DAILY_FUNNEL, counts), counts, DAILY_FUNNEL.key))
+            stored = warehouse.read_keys(DAILY_FUNNEL, counts := materialize(funnel_counts(new, *key)))
+            due = lacking_keys(added_to(stored, counts, key), stored.where(F.col("last_batch") >= batch_id), key)
+            run.upsert(DAILY_FUNNEL, due.withColumn("last_batch", F.lit(batch_id)))
 
-        concurrently(run.spark, add_counts, lambda: run.append(COUNTED_SESSIONS, new.select(*COUNTED_SESSIONS.columns)))
+        concurrently(run.spark, add_counts, lambda: run.upsert(COUNTED_SESSIONS, new.select(*COUNTED_SESSIONS.columns)))
 
+    start_afresh_without_checkpoint(warehouse, state)
     dated = sessions.where(F.isnotnull("started_at")).select(
         "session_id", day_of("started_at").alias("session_date"), "channel", "is_bounce", "did_order"
     )
-    return start_merging(dated, warehouse, [DAILY_FUNNEL, COUNTED_SESSIONS], merge, interval)
+    return start_merging(dated, warehouse, state, merge, interval)
 
 
 def keep_store_revenue(
@@ -193,5 +192,5 @@ def keep_latest_ratings(viewings: DataFrame, warehouse: Warehouse, interval: str
         arrivals = materialize(latest_per_key(batch, key, recency))
         run.upsert(LATEST_RATINGS, newer_rows(arrivals, warehouse.read_keys(LATEST_RATINGS, arrivals), key, recency))
 
-    filed = viewings.withColumns({"rated_date": F.col("watch_date"), "block": id_block("user_id")})
+    filed = viewings.withColumn("rated_date", F.col("watch_date"))
     return start_merging(filed.select(*LATEST_RATINGS.columns).dropna(), warehouse, [LATEST_RATINGS], merge, interval)

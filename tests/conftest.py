@@ -1,12 +1,14 @@
+import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import settings, start_session
+from tallyhouse.sources import ownership
 from tallyhouse.sources.warehouse import Warehouse
 from tests.awkward_feed import write_awkward_feed
-from tests.support import AS_IF_LARGE, arrow_table, plan_of
+from tests.support import AS_IF_LARGE, arrow_table, record_writes
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = start_session("local[*]", options)
@@ -55,13 +58,25 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def written_plans(spark: SparkSession, monkeypatch) -> Iterator[list[str]]:
-    """The plan of everything that is written as Parquet during the test, in order."""
-    plans, write = [], DataFrameWriter.parquet
+    """The plan of everything that is written during the test, in order."""
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield record_writes(monkeypatch)
 
-    def recorded_write(writer, *args, **kwargs):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **kwargs)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        yield plans
+@pytest.fixture
+def fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """Without adaptive execution a plan runs as it is printed, and its scans can be asked what they read."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def reopened(spark: SparkSession, monkeypatch) -> Callable[[Warehouse], Warehouse]:
+    """Opens a warehouse as a later application would."""
+
+    def reopen(warehouse: Warehouse) -> Warehouse:
+        with monkeypatch.context() as patch:
+            patch.setattr(ownership, "application_id", lambda _: uuid.uuid4().hex)
+            return Warehouse(spark, warehouse.root)
+
+    return reopen

@@ -4,16 +4,20 @@ import os
 import re
 import zlib
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.table import Table
+
 # Makes small tables take the plans that large ones would: shuffled joins over several partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -49,6 +53,47 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def record_writes(patch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gets the plan of everything that is written as Parquet or as a table, in order."""
+    plans = []
+
+    def recorded(write):
+        def recorded_write(writer, *args, **kwargs):
+            plans.append(plan_of(writer._df))
+            write(writer, *args, **kwargs)
+
+        return recorded_write
+
+    for name in ("parquet", "saveAsTable", "insertInto"):
+        patch.setattr(DataFrameWriter, name, recorded(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def scanned(frame: DataFrame, table: str, metric: str) -> int:
+    """Run a query that was made without adaptive execution, and sum a metric of its scans of one stored table."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply(metric).value() for scan in scans if f".{table}" in scan.nodeName())
+
+
+def plain_checksums(folder: str, tables: Iterable[Table]) -> list[tuple]:
+    """The rows that ``column_checksums`` should give for Parquet tables, worked out in plain Python."""
+
+    def spelled(value):
+        return (value - datetime(1970, 1, 1)) // timedelta(microseconds=1) if isinstance(value, datetime) else value
+
+    rows = []
+    for table in tables:
+        columns = pq.read_table(f"{folder}/{table.name}.parquet").to_pydict()
+        for position, field in enumerate(table.fields, 1):
+            keys, values = columns[table.columns[0]], columns[field.name]
+            entries = (f"{key}:{spelled(value)}".encode() for key, value in zip(keys, values) if value is not None)
+            figures = len(values), values.count(None), sum(map(zlib.crc32, entries)) % 2**32
+            rows.append((table.name, field.name, position, field.type, *figures))
+    return sorted(rows)
+
+
 def nodes_above(plan: str, pattern: str) -> list[str]:
     """The ancestors of the one node of a printed plan that matches."""
     lines = plan.splitlines()

@@ -1,19 +1,17 @@
+import random
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import at_most, not_null, one_of
-from tallyhouse.operators.audit import (
-    AuditError,
-    crowded_id_blocks,
-    duplicate_keys,
-    orphans,
-    rule_violations,
-    table_diff,
-)
+from tallyhouse.operators.audit import AuditError, crowded_id_blocks, duplicate_keys, orphans, rule_violations
+from tallyhouse.operators.diff import table_diff
 from tallyhouse.operators.screening import screen
-from tallyhouse.plans.audits.datasets import require_sound
+from tallyhouse.plans.audits.datasets import audited_run, require_sound
 from tallyhouse.sources.table import Table, optional, required
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 PARENT = Table("parent", required("id", "bigint"), optional("name", "string", width=2))
 CHILD = Table("child", required("id", "bigint"), optional("parent_id", "bigint", parent="parent"))
@@ -45,6 +43,41 @@ def test_a_diff_counts_repeats_and_equates_nulls(frame):
     assert rows_of(table_diff(old, old.repartition(3))) == []
 
 
+@pytest.mark.parametrize("buckets", [1, 64])
+def test_a_diff_equals_one_of_counters(frame, buckets):
+    draw = random.Random(buckets)
+    old = [(draw.randrange(300), draw.choice(["a", "", None])) for _ in range(2000)]
+    new = [*old[5:], *[old[9]] * 2, (None, "new"), (None, "new")]
+    before, after = Counter(old), Counter(new)
+    expected = {(*row, before[row], after[row]) for row in before | after if before[row] != after[row]}
+    found = table_diff(frame("a int, `b.c` string", *old), frame("a int, `b.c` string", *new), buckets)
+    assert set(rows_of(found)) == expected
+
+
+@pytest.mark.parametrize(
+    ("ddl", "old", "new"),
+    [
+        ("a int, b int", (1, None), (None, 1)),
+        ("a array<int>, b array<int>", ([1, 2], []), ([1], [2])),
+        ("a array<int>, b int", ([1, None], 1), ([None, 1], 1)),
+        ("a struct<x: int, y: int>, b int", ((1, None), 1), ((None, 1), 1)),
+    ],
+)
+def test_a_diff_sees_values_that_only_changed_places(frame, ddl, old, new):
+    assert table_diff(frame(ddl, old), frame(ddl, new)).count() == 2
+
+
+def test_only_the_rows_of_differing_buckets_are_shuffled(spark, fixed_plans):
+    old = spark.range(100_000)
+    assert "Exchange" not in plan_of(table_diff(old, old.selectExpr("int(99999 - id) AS id")))
+    changed = table_diff(old, old.where("id != 7"))
+    assert rows_of(changed) == [(7, 1, 0)]
+    node = changed._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert node.metrics().apply("shuffleRecordsWritten").value() < 100
+
+
 @pytest.mark.parametrize(
     ("parents", "used", "problem"),
     [
@@ -67,6 +100,24 @@ def test_a_dataset_is_sound_only_without_any_fault(frame, parents, used, problem
             require_sound(dataset)
 
 
+def test_an_audited_run_reads_back_nothing_but_keys(frame, warehouse, monkeypatch):
+    plans, rows = [], frame(PARENT.ddl, (1, "a"), (2, "b"))
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda query: plans.append(plan_of(query)) or collect(query))
+    with audited_run(warehouse) as run:
+        run.replace(PARENT, rows)
+        run.replace(CHILD, frame(CHILD.ddl, (1, 2)))
+    assert set(re.findall("ReadSchema: (\\S*)", " ".join(plans))) == {"struct<id:bigint>"}
+
+
+@pytest.mark.parametrize(("name", "used", "problem"), [("long", 1, "column rules"), ("a", 2, "parents are missing")])
+def test_an_audited_run_publishes_nothing_unsound(frame, warehouse, name, used, problem):
+    with pytest.raises(AuditError, match=problem), audited_run(warehouse) as run:
+        run.replace(PARENT, frame(PARENT.ddl, (1, name)))
+        run.replace(CHILD, frame(CHILD.ddl, (1, used)))
+    assert warehouse.tables() == {}
+
+
 def test_screening_accounts_for_every_row(frame):
     rows = [(1, "a"), (2, "b"), (2, "b"), (2, "c"), (3, "long"), (3, "z")]
     rows += [(None, "a"), (None, "a"), (4, None), (4, None)]

@@ -5,7 +5,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tallyhouse.operators import lookup
 from tallyhouse.plans.registry import feed_jobs
@@ -13,7 +12,7 @@ from tallyhouse.plans.statements import load_statements
 from tallyhouse.session import settings
 from tallyhouse.sources.schemas import feed
 from tests.awkward_feed import write_table
-from tests.support import AS_IF_LARGE, assert_matches_sql, feed_folder, plan_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, feed_folder, plan_of, record_writes
 
 JOBS = feed_jobs()
 STATEMENTS = load_statements()
@@ -50,19 +49,13 @@ def outcome(request, spark, tmp_path_factory) -> Outcome:
         for table in feed.TABLES:
             write_table(folder, table, [])
 
-    plans, write = [], DataFrameWriter.parquet
-
-    def recorded_write(writer, *args, **kwargs):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **kwargs)
-
     def run(name):
         result = JOBS[name](spark, str(folder))
         plans.append(plan_of(result))
         return result.toArrow()
 
     with pytest.MonkeyPatch.context() as patch, settings(spark, changes), ThreadPoolExecutor(6) as pool:
-        patch.setattr(DataFrameWriter, "parquet", recorded_write)
+        plans = record_writes(patch)
         # The usual sample is too thin to notice the hot keys of so small a feed.
         patch.setattr(lookup, "SAMPLE_FRACTION", 1.0)
         results = {name: pool.submit(run, name) for name in JOBS}

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.audit import table_diff
+from tallyhouse.operators.diff import table_diff
 from tallyhouse.operators.lookup import JOIN_TYPES, hot_keys, lookup
 from tallyhouse.operators.matching import not_in, with_match, without_match
 from tallyhouse.session import settings

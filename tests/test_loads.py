@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.audit import AuditError, table_diff
+from tallyhouse.operators.audit import AuditError
+from tallyhouse.operators.diff import table_diff
 from tallyhouse.plans.audits.datasets import require_sound
 from tallyhouse.plans.exercises.shop import store_dataset_exercises
 from tallyhouse.plans.loads.datasets import load_dataset, quarantine_of
@@ -15,7 +16,6 @@ from tallyhouse.plans.loads.video import CAST_ENTRIES, GENRE_ENTRIES, LOADED_TAB
 from tallyhouse.plans.retail.stock import CURRENT_STOCK, merge_stock
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.schemas import clinic, feed, video
-from tallyhouse.sources.warehouse import Run
 from tests.awkward_feed import write_table
 from tests.support import rows_of, rows_on_disk, values_of
 
@@ -74,7 +74,9 @@ def test_a_rebuild_leaves_nothing_of_a_stopped_or_an_earlier_run(spark, awkward_
     sales, stray = read_table(spark, awkward_feed, feed.STORE_SALES), date(1900, 1, 1)
     misfiled = sales.withColumn("sale_month", F.lit(stray))
     warehouse.append(SALES_BY_MONTH, misfiled)
-    Run(warehouse, warehouse.files.begin()).replace(SALES_BY_MONTH, misfiled)
+    with pytest.raises(InterruptedError), warehouse.run() as run:
+        run.replace(SALES_BY_MONTH, misfiled)
+        raise InterruptedError
     assert values_of(stored_months(warehouse), "sale_month") == [stray]
     for _ in range(2):
         rebuild_sales(warehouse, sales)

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.labels import CANCELLED, DELIVERED, IN_TRANSIT, NORMAL, RETURNED
-from tallyhouse.operators.audit import AuditError, table_diff
+from tallyhouse.operators.audit import AuditError
+from tallyhouse.operators.diff import table_diff
 from tallyhouse.plans.marketplace import settlement
 from tallyhouse.plans.marketplace.catalog import backfill_product_cost
 from tallyhouse.plans.marketplace.fulfilment import returns, reviews, shipments

@@ -45,15 +45,24 @@ def landing(spark, tmp_path):
 
 @pytest.fixture
 def crash_after_commit(monkeypatch):
-    """Within this block a batch is published, and the stream then fails before it can record that."""
+    """Within this block a batch is published, but for any ``unpublished`` table, and the stream then fails."""
 
     @contextmanager
-    def run_then_crash():
-        yield
-        raise OSError("made-up crash")
+    def block(unpublished=None):
+        whole_run = Warehouse.run
+
+        @contextmanager
+        def partial_run(warehouse):
+            with whole_run(warehouse) as run:
+                yield run
+                run.publications.pop(unpublished, None)
+
+        @contextmanager
+        def run_then_crash():
+            patch.setattr(Warehouse, "run", partial_run)
+            yield
+            raise OSError("made-up crash")
 
-    @contextmanager
-    def block():
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
             patch.setattr(batches, "scratch_scope", run_then_crash)
             yield
@@ -61,7 +70,8 @@ def crash_after_commit(monkeypatch):
     return block
 
 
-def test_order_totals_add_each_batch_once(frame, landing, warehouse, crash_after_commit):
+@pytest.mark.parametrize("unpublished", [None, "order_totals", "order_line_sums"])
+def test_order_totals_add_each_batch_once(frame, landing, warehouse, crash_after_commit, unpublished):
     orders = frame(feed.WEB_ORDERS.ddl, *((key, *ENTERED_ORDER) for key in (1, 2, 3)))
 
     def catch_up():
@@ -72,7 +82,7 @@ def test_order_totals_add_each_batch_once(frame, landing, warehouse, crash_after
     assert catch_up() == [(1, 1, 200, 3190), (2, 0, 7, 3007), (3, 0, 7, 3007)]
     landing.deliver(frame(LINES, (1, 10**6, 10**6, 0, NORMAL), (2, 1, 500, 0, CANCELLED)))
     landing.backdate()
-    with crash_after_commit():
+    with crash_after_commit(unpublished):
         catch_up()
     assert catch_up() == [(1, 2, 10**12 + 200, 10**12 + 3190), (2, 1, 0, 3000), (3, 0, 7, 3007)]
 
@@ -133,17 +143,18 @@ def test_order_totals_start_over_when_restored_without_their_checkpoint(spark, f
     assert add_line(Warehouse(spark, str(restored))) == [(2, 200)]
 
 
-def test_a_session_counts_once_despite_late_copies_and_a_replay(frame, landing, warehouse, crash_after_commit):
+@pytest.mark.parametrize("unpublished", [None, "daily_funnel", "counted_sessions"])
+def test_a_session_counts_once_despite_copies_and_a_replay(frame, landing, warehouse, crash_after_commit, unpublished):
     def catch_up():
         tables.keep_daily_funnel(landing.stream(feed.WEB_SESSIONS), warehouse).awaitTermination()
-        return rows_of(warehouse.read(tables.DAILY_FUNNEL))
+        return rows_of(warehouse.read(tables.DAILY_FUNNEL).drop("last_batch"))
 
     ddl = "session_id bigint, started_at timestamp_ntz, channel string, is_bounce tinyint, did_order tinyint"
     first = (1, OLD, None, 1, 1)
     landing.deliver(frame(ddl, (3, None, "a", 1, 1)))
     assert catch_up() == []
     landing.deliver(frame(ddl, *[first] * 50, (2, NEW, "a", 2, None)))
-    with crash_after_commit():
+    with crash_after_commit(unpublished):
         catch_up()
     landing.deliver(frame(ddl, first, (4, OLD, None, 0, 1)))
     assert catch_up() == [(OLD.date(), None, 2, 1, 2), (NEW.date(), "a", 1, 0, 0)]
@@ -169,5 +180,15 @@ def test_a_late_older_rating_loses_and_a_replaced_one_is_freed(frame, landing, w
     landing.deliver(frame(VIEWINGS, (5, 1, 1, new, 5), (6, 2, 1, new, 2), (7, None, 1, new, 1)))
     landing.deliver(frame(VIEWINGS, (8, 1, 1, old, 1), (9, 2, 1, new, 1), (10, 1, 1, new, None)))
     tables.keep_latest_ratings(landing.stream(feed.WATCH_HISTORY), warehouse).awaitTermination()
-    assert rows_of(warehouse.read(tables.LATEST_RATINGS).drop("block")) == [(1, 1, 5, 5, new), (2, 1, 9, 1, new)]
+    assert rows_of(warehouse.read(tables.LATEST_RATINGS)) == [(1, 1, 5, 5, new), (2, 1, 9, 1, new)]
     assert rows_on_disk(warehouse.root) == 2
+
+
+def test_a_later_application_resumes_a_stream_unless_its_table_is_gone(frame, landing, warehouse, reopened):
+    for number, writer in enumerate([warehouse, reopened(warehouse)]):
+        landing.deliver(frame(VIEWINGS, (number, number, 1, NEW.date(), 5)))
+        tables.keep_latest_ratings(landing.stream(feed.WATCH_HISTORY), writer).awaitTermination()
+    assert rows_of(writer.read(tables.LATEST_RATINGS), "user_id") == [(0,), (1,)]
+    writer.drop(tables.LATEST_RATINGS)
+    with pytest.raises(FileNotFoundError, match="has a checkpoint"):
+        tables.keep_latest_ratings(landing.stream(feed.WATCH_HISTORY), writer)

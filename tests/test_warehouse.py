@@ -1,19 +1,20 @@
+import re
 from datetime import date, datetime
 from pathlib import Path
-from unittest.mock import DEFAULT, Mock
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.audit import BatchRefused
 from tallyhouse.session import concurrently, settings
-from tallyhouse.sources import publishing
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
-from tallyhouse.sources.table import Table, optional, required
+from tallyhouse.sources.table import Filing, Table, optional, required
 from tallyhouse.sources.warehouse import Run, Warehouse
-from tests.support import AS_IF_LARGE, files_in, plan_of, rows_of, rows_on_disk, values_of
+from tests.support import AS_IF_LARGE, files_in, plan_of, rows_of, rows_on_disk, scanned, values_of
 
 PRICES = Table("prices", optional("id", "bigint"), required("won", "int", default=0))
 NOTES = Table("notes", required("id", "bigint"), optional("at", "timestamp_ntz"), required("stars", "int", default=3))
@@ -53,30 +54,62 @@ def test_a_table_is_plain_parquet_and_what_it_replaces_is_freed(spark, frame, wa
     assert rows_on_disk(warehouse.root) == 3 and foreign.exists() and warehouse.superseded() == []
 
 
-def test_what_an_earlier_application_wrote_is_set_aside_and_never_deleted(frame, warehouse, monkeypatch):
-    warehouse.replace(BY_PRICE, frame("id int, won int", (1, 10), (2, 20)))
-    Run(warehouse, warehouse.files.begin()).replace(BY_PRICE, frame("id int, won int", (9, 90)))
-    monkeypatch.setattr(publishing, "_made_here", set())
-    warehouse.replace(BY_PRICE, frame("id int, won int", (3, 30)))
-    assert [path.name for path in Path(warehouse.root, "by_price").glob("won=*")] == ["won=30"]
-    assert rows_on_disk(f"{warehouse.root}/by_price") == 1 and sum(map(rows_on_disk, warehouse.superseded())) == 3
+def test_a_warehouse_is_a_database_of_managed_tables(spark, frame, warehouse):
+    warehouse.replace(BY_PRICE, frame("id int, won int", (1, 10)))
+    (listed,) = (table for table in spark.catalog.listTables(warehouse.database) if not table.isTemporary)
+    assert (listed.name, listed.tableType) == ("by_price", "MANAGED")
+    assert rows_of(spark.table(f"{warehouse.database}.by_price")) == [(1, 10)]
 
 
-@pytest.mark.parametrize("moves_before_stop", [1, 2, 3, 4])
-def test_a_run_that_stops_while_it_is_published_is_finished_later(spark, frame, warehouse, moves_before_stop):
-    def write(to, key):
-        with to.run() as run:
+def test_what_an_earlier_application_wrote_is_set_aside_and_never_deleted(frame, warehouse, reopened):
+    warehouse.replace(BY_PRICE, frame("id int, won int", (1, 10), (2, 20)))
+    Run(warehouse).replace(BY_PRICE, frame("id int, won int", (9, 90)))
+    later = reopened(warehouse)
+    assert rows_of(later.read(BY_PRICE)) == [(1, 10), (2, 20)]
+    assert rows_of(later.replace(BY_PRICE, frame("id int, won int", (3, 30)))) == [(3, 30)]
+    assert [path.name for path in Path(warehouse.root, "by_price").glob("won=*")] == ["won=30"]
+    assert rows_on_disk(f"{warehouse.root}/by_price") == 1 and sum(map(rows_on_disk, later.superseded())) == 3
+
+
+@pytest.mark.parametrize("action", ["truncate", "drop", "compact"])
+def test_a_table_that_another_application_added_to_is_not_deleted_either(frame, warehouse, reopened, action):
+    warehouse.replace(BY_PRICE, frame("id int, won int", (1, 10)))
+    reopened(warehouse).append(BY_PRICE, frame("id int, won int", (2, 20)))
+    assert rows_of(warehouse.read(BY_PRICE)) == [(1, 10), (2, 20)]
+    getattr(warehouse, action)(BY_PRICE)
+    assert sum(map(rows_on_disk, warehouse.superseded())) == 2
+    assert rows_on_disk(warehouse.root) == (4 if action == "compact" else 2)
+
+
+@pytest.mark.parametrize("is_inherited", [False, True])
+def test_partitions_are_replaced_or_emptied_and_only_inherited_ones_kept(frame, warehouse, reopened, is_inherited):
+    warehouse.replace(BY_PRICE, frame("id int, won int", (1, 10), (2, 20), (3, 30)))
+    untouched = files_in(f"{warehouse.root}/by_price/won=30")
+    writer = reopened(warehouse) if is_inherited else warehouse
+    for rows in ([(4, 10), (5, 40)], [(6, 40)]):
+        assert writer.replace_partitions(BY_PRICE, frame("id int, won int", *rows), [10, 20, 40]) == len(rows)
+        assert rows_of(writer.read(BY_PRICE)) == [(3, 30), *rows]
+    assert untouched < files_in(warehouse.root) and rows_on_disk(f"{warehouse.root}/by_price") == 2
+    assert sum(map(rows_on_disk, writer.superseded())) == 3 * is_inherited
+
+
+def test_a_run_that_stops_between_two_tables_leaves_each_whole_and_a_rerun_completes_it(frame, warehouse):
+    def write(key):
+        with warehouse.run() as run:
             for table in (PRICES, NOTES):
                 run.replace(table, table.coerce(frame("id int", key)))
+            if key == 2:
+                run.publications["notes"] = Mock(side_effect=InterruptedError)
 
-    write(warehouse, 1)
-    stopping = Warehouse(spark, warehouse.root)
-    outcomes = [DEFAULT] * moves_before_stop + [InterruptedError]
-    stopping.files.move = Mock(wraps=stopping.files.move, side_effect=outcomes)
+    def stored():
+        return [values_of(warehouse.read(table), "id") for table in (PRICES, NOTES)]
+
+    write(1)
     with pytest.raises(InterruptedError):
-        write(stopping, 2)
-    assert [values_of(warehouse.read(table), "id") for table in (PRICES, NOTES)] == [[2], [2]]
-    assert rows_on_disk(warehouse.root) == 2
+        write(2)
+    assert stored() == [[2], [1]]
+    write(3)
+    assert stored() == [[3], [3]]
 
 
 def test_truncating_and_dropping_free_the_rows_and_leave_other_files(spark, frame, warehouse):
@@ -108,13 +141,6 @@ def test_a_warehouse_knows_the_declarations_of_its_committed_tables(spark, wareh
     assert vars(found) == vars(graded)
 
 
-def test_a_second_writer_stops_the_first_from_publishing(spark, frame, warehouse):
-    with pytest.raises(RuntimeError, match="another writer"), warehouse.run() as run:
-        run.replace(PRICES, frame("id int, won int", (1, 10)))
-        Warehouse(spark, warehouse.root).append(PRICES, frame("id int", 2))
-    assert rows_of(warehouse.read(PRICES)) == [(2, 0)]
-
-
 def test_appends_match_by_name_convert_text_and_fill_defaults(frame, warehouse):
     warehouse.create(NOTES)
     assert rows_of(warehouse.read(NOTES)) == []
@@ -134,9 +160,10 @@ def test_appends_match_by_name_convert_text_and_fill_defaults(frame, warehouse):
         ("id int, stars bigint", (1, 2**31), "cannot hold 2147483648"),
     ],
 )
-def test_a_batch_that_does_not_fit_is_refused_whole(frame, warehouse, ddl, row, complaint):
+@pytest.mark.parametrize("action", ["append", "upsert"])
+def test_a_batch_that_does_not_fit_is_refused_whole(frame, warehouse, action, ddl, row, complaint):
     with pytest.raises((ValueError, PySparkException), match=complaint):
-        warehouse.append(NOTES, frame(ddl, row))
+        getattr(warehouse, action)(NOTES, frame(ddl, row))
     assert not warehouse.exists(NOTES)
 
 
@@ -177,30 +204,61 @@ def test_the_last_upsert_wins_and_compaction_changes_nothing(spark, frame, wareh
     assert rows_of(warehouse.read(PRICES)) == expected
 
 
+def in_blocks(block_rows):
+    return Table("blocks", *PRICES.fields, filing=Filing(blocks=1, block_rows=block_rows))
+
+
 def test_a_small_batch_with_a_late_key_neither_shuffles_nor_reads_the_rest(spark, frame, warehouse, written_plans):
-    blocks = Table("blocks", *PRICES.fields, required("block", "int"), key=["block", "id"], partition_by=["block"])
-    warehouse.replace(blocks, spark.range(50_000).selectExpr("id", "0 AS won", "id div 10000 AS block"))
-    untouched = {path for path in files_in(warehouse.root) if path.parent.name not in ("block=0", "block=4")}
+    blocks, batch = in_blocks(16_000), frame(PRICES.ddl, (7, 1), (49_999, 1))
+    warehouse.create(blocks)
+    warehouse.upsert(blocks, spark.range(50_000))
+    untouched = {path for path in files_in(warehouse.root) if not {7, 49_999} & set(pq.read_table(path)[0].to_pylist())}
     for path in untouched:
         path.write_text("deliberately corrupt, made up for the test, so that reading it fails")
 
-    batch = frame(blocks.ddl, (7, 1, 0), (49_999, 1, 4))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         warehouse.upsert(blocks, batch)
         stored = warehouse.read_keys(blocks, batch)
         assert rows_of(stored) == rows_of(batch)
-        assert all("Exchange hashpartitioning" not in plan for plan in (written_plans[-1], plan_of(stored)))
-    assert "LeftAnti" in written_plans[-1] and untouched < files_in(warehouse.root)
-    assert {path.parent.name for path in untouched} == {"block=1", "block=2", "block=3"}
+        assert "Exchange hashpartitioning" not in plan_of(stored)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", written_plans[-1]) == ["block"]
+    assert "LeftAnti" in written_plans[-1] and untouched < files_in(warehouse.root) and len(untouched) >= 5
 
 
-def test_many_small_batches_leave_few_files(frame, warehouse, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.warehouse.SMALL_FILES_PER_PARTITION", 2)
+def test_a_scattered_batch_rewrites_no_more_when_the_table_has_grown_tenfold(spark, frame, warehouse):
+    blocks, batch, rewritten = in_blocks(400), frame(PRICES.ddl, (7, 1), (900, 1), (1999, 1)), []
+    warehouse.create(blocks)
+    for size in (2000, 20_000):
+        warehouse.upsert(blocks, spark.range(size))
+        before = files_in(warehouse.root)
+        warehouse.upsert(blocks, batch)
+        rewritten.append(sum(pq.read_metadata(path).num_rows for path in files_in(warehouse.root) - before))
+        assert tuple(warehouse.read(blocks).agg(F.count_distinct("id"), F.sum("won")).first()) == (size, 3)
+        assert rows_on_disk(warehouse.root) == size
+    assert rewritten[1] <= rewritten[0] <= 3 * 400
+
+
+def test_many_small_batches_leave_few_files(frame, warehouse):
     for key in range(8):
-        warehouse.append(PRICES, frame("id int", key))
-        assert len(files_in(warehouse.root)) <= 3
-    assert values_of(warehouse.read(PRICES), "id") == list(range(8))
-    assert sum(path.is_dir() for path in Path(warehouse.root).rglob("*")) == 3
+        warehouse.upsert(in_blocks(100), frame("id int", key))
+        assert len(files_in(warehouse.root)) == 1
+    assert values_of(warehouse.read(in_blocks(100)), "id") == list(range(8))
+    assert sum(path.is_dir() for path in Path(warehouse.root).rglob("*")) == 2
+
+
+@pytest.mark.parametrize("key_filter", [True, False])
+def test_a_scattered_batchs_key_check_skips_row_groups(spark, frame, warehouse, fixed_plans, key_filter):
+    table = PRICES.filed(key_filter=key_filter)
+    even_ids = spark.range(0, 50_000, 1, 10).selectExpr("id * 7919 % 50000 * 2 AS id")
+    warehouse.create(table)
+    warehouse.append(table, even_ids)
+    batch = frame("id long", 50_000, *range(1, 100_000, 500))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        rows_read = scanned(warehouse.read_keys(table, batch), table.name, "numOutputRows")
+        with pytest.raises(BatchRefused, match="1 of 201 rows"):
+            warehouse.append(table, batch)
+    files = [pq.read_table(path)["id"].to_pylist() for path in files_in(warehouse.root)]
+    assert rows_read == sum(len(ids) for ids in files if 50_000 in ids or not key_filter) and len(files) > 2
 
 
 def test_partition_values_may_hold_any_character(frame, warehouse):
