@@ -6,9 +6,11 @@ ordinary character. A field with nothing in it is null, whereas ``""`` is the em
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.records import whole_records
+from tallyhouse.sources.sizes import task_bytes
 from tallyhouse.sources.table import Table
 
 DIALECT = {
@@ -25,9 +27,14 @@ LINE_ENDING = "\n"
 # By default Spark would cut times to milliseconds.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# A file whose fields may hold line breaks is read by a single task, so files are kept small.
+# Most readers give a file whose fields may hold line breaks to a single task, so files are kept small.
 ROWS_PER_FILE = 1_000_000
 
+# One field, as a regular expression. A quote may stand only in a quoted field.
+FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. An existing ``path`` is an error."""
@@ -38,20 +45,37 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, table: Table, line_ending: str | None = None) -> DataFrame:
     """Scan CSV files. A header that differs from the table's columns, or a malformed record, is an error.
 
-    Without ``line_ending``, each file's header tells whether it uses LF or the CRLF that spreadsheets write, which
-    takes one more pass over the files. A line break inside quotes stays as it is.
+    Records may end in LF or in the CRLF that spreadsheets write, and a line break inside quotes stays as it is. Files
+    of any size are cut at record bounds, which takes a copy of their lines. If their ``line_ending`` is given and each
+    suits one task, they are read directly instead.
     """
-    if line_ending is not None:
-        return _scan(spark, path, table, line_ending)
-    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
-    files = lines.groupBy("_metadata.file_path").agg(F.first(F.endswith("value", F.lit("\r"))).alias("crlf"))
-    is_crlf = F.col("_metadata.file_path").isin([file.file_path for file in files.where("crlf").collect()])
-    return _scan(spark, path, table, "\n").where(~is_crlf).union(_scan(spark, path, table, "\r\n").where(is_crlf))
+    if line_ending is not None and _largest_file(spark, path) <= task_bytes(spark):
+        reader = spark.read.schema(table.ddl).options(**_parsing() | {"lineSep": line_ending})
+        return reader.options(multiLine=True, enforceSchema=False).csv(path)
+
+    records = whole_records(spark.read.text(path, lineSep=LINE_ENDING))
+    header, is_blank = F.lower(F.translate("record", f'"{BYTE_ORDER_MARK}', "")), F.col("record") == ""
+    is_expected = F.when(F.col("is_first"), header == ",".join(table.columns).lower()).otherwise(is_record(table))
+    complaint = F.format_string("[MALFORMED_CSV] %s has a header or record that does not fit: %.200s", "file", "record")
+    is_data = F.when(is_blank, False).when(is_expected, ~F.col("is_first")).otherwise(F.raise_error(complaint))
+    return records.where(is_data).select(F.inline(F.array(parsed_record(table.ddl))))
+
+
+def is_record(table: Table) -> Column:
+    """Whether the text in ``record`` is well formed and has a field for each of the table's columns."""
+    return F.col("record").rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(table.fields) - 1}}}\z")
 
 
-def _scan(spark: SparkSession, path: str, table: Table, line_ending: str) -> DataFrame:
+def parsed_record(ddl: str) -> Column:
+    """The fields in ``record`` as a struct."""
+    return F.from_csv("record", ddl, _parsing())
+
+
+def _parsing() -> dict[str, object]:
     # Spark reads whatever equals its null marker as null, even in quotes. Empty fields are null under any
     # marker, so one that no file contains leaves every text as it is.
-    unused_marker = uuid.uuid4().hex
-    reader = spark.read.schema(table.ddl).options(**DIALECT, lineSep=line_ending, nullValue=unused_marker)
-    return reader.options(multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    return DIALECT | {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "lineSep": LINE_ENDING}
+
+
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.load(path, "binaryFile").agg(F.max("length")).first()[0] or 0

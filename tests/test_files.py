@@ -1,9 +1,12 @@
 import csv
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.session import settings
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.files import FILE_FORMATS, export, read_table
 from tallyhouse.sources.table import Table, optional, required
@@ -21,6 +24,9 @@ THINGS = Table(
 )
 CODES = Table("codes", required("id", "int"), optional("code", "string"))
 
+# Deliberately corrupt files, made up for the tests.
+UNCLOSED = ['id,code\n1,"open\n2,b\n', 'id,code\n1,5" disk\n2,3" disk\n']
+
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_every_format_gives_back_what_was_written(spark, frame, tmp_path, file_format):
@@ -50,8 +56,23 @@ def test_files_with_different_line_endings_load_together(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path), CODES)) == [(1, "a\r\nb"), (2, "c"), (3, "d\r\ne\nf"), (4, "g")]
 
 
+@pytest.mark.parametrize(("ending", "declared"), [("\n", "\n"), ("\r\n", None)])
+def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, as_if_large, tmp_path, ending, declared):
+    draw, path = random.Random(0), tmp_path / "codes.csv"
+    pieces = ["\n", "\r\n", '"', ",", "한", "x", '\n7,"not a record"\n']
+    rows = [(n, "".join(draw.choices(pieces, k=1 + n % 9))) for n in range(1500)]
+    rows += [(1500, "a field that spans several splits\n" * 300), *((n, "plain") for n in range(1501, 2500))]
+    with path.open("w", encoding="utf-8", newline="") as lines:
+        csv.writer(lines, lineterminator=ending).writerows([CODES.columns, *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        loaded = read_csv(spark, str(path), CODES, declared)
+        tasks = loaded.groupBy(F.spark_partition_id()).count().collect()
+    assert rows_of(loaded) == rows
+    assert len(tasks) >= 4 and max(count for _, count in tasks) < len(rows) / 2
+
+
 # These files are deliberately corrupt, made up for the test.
-@pytest.mark.parametrize("text", ["id,code\nx,1\n", "id,code\n1,a,b\n", "id,code\n1\n", "code,id\n1,2\n"])
+@pytest.mark.parametrize("text", ["id,code\nx,1\n", "id,code\n1,a,b\n", "id,code\n1\n", "code,id\n1,2\n", *UNCLOSED])
 def test_a_malformed_record_or_header_is_an_error(spark, tmp_path, text):
     path = tmp_path / "codes.csv"
     path.write_text(text)
