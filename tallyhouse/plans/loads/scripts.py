@@ -1,17 +1,45 @@
-"""Handing the feed's flat tables to a SQL database."""
+"""Exchanging flat tables with SQL databases, as scripts."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.audit import duplicate_keys, require_none
 from tallyhouse.operators.merge import union_all
+from tallyhouse.session import concurrently
 from tallyhouse.sources.files import read_table
 from tallyhouse.sources.schemas import feed
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope
+from tallyhouse.sources.script_reader import WHOLE_FILE_BYTES, Life, Scripts
 from tallyhouse.sources.sql_scripts import write_scripts
+from tallyhouse.sources.table import Table
+from tallyhouse.sources.warehouse import Warehouse
 
 EXPORTED = (feed.CATEGORIES, feed.PRODUCTS, feed.SHOPPERS, feed.STORE_SALES, feed.SALE_ITEMS)
 
 
+def import_scripts(
+    warehouse: Warehouse, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> dict[Table, DataFrame]:
+    """Store the tables that a folder of SQL ``Scripts`` creates, drop those that it only drops, and return the former.
+
+    Tables of the same names are replaced. If a statement is faulty or a primary key repeats, nothing changes.
+    """
+
+    def load(life: Life) -> None:
+        rows = run.replace(life.table, scripts.rows(life))
+        if life.has_primary_key:
+            require_none(duplicate_keys(rows, life.table.key), f"primary keys of {life.table.name} repeat or are null")
+
+    with scratch_scope(), warehouse.run() as run:
+        scripts = Scripts(run.spark, folder, whole_file_bytes)
+        concurrently(run.spark, *(partial(load, life) for life in scripts.live.values()))
+    for name in scripts.dropped - scripts.live.keys():
+        warehouse.drop(name)
+    return run.written
+
+
 def sql_script_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write five tables as rerunnable scripts of 200-row inserts; return each statement's key range and checksum."""
     tables = {table: read_table(spark, source, table) for table in EXPORTED}
