@@ -9,7 +9,7 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.merge import latest_per_key
 from tallyhouse.operators.trends import seasonality
 from tallyhouse.plans.questions import Reader, asked_of
-from tallyhouse.plans.reports import customers, revenue, sellers, service, stores, traffic
+from tallyhouse.plans.reports import cross_selling, customers, revenue, sellers, service, stores, traffic
 from tallyhouse.plans.reports.facts import standing_orders, standing_sales
 from tallyhouse.sources.schemas import marketplace, retail
 
@@ -61,6 +61,7 @@ MARKETPLACE_REPORTS = {
     "category_mix_shift": asked_of(revenue.revenue_mix_by_year, *SOLD, *CATALOG),
     "category_tree_rollup": asked_of(revenue.revenue_by_subtree, *SOLD, *CATALOG),
     "category_margin": asked_of(revenue.margin_by_category, *SOLD, marketplace.PRODUCTS),
+    "products_bought_together": asked_of(cross_selling.product_affinities, *SOLD),
     "seller_concentration": asked_of(sellers.pareto_of_sellers, *SOLD),
     "seller_scorecard": _seller_scorecard,
     "customer_lifetime_value": asked_of(customers.value_by_customer, marketplace.ORDERS),
