@@ -4,20 +4,27 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.audit import AuditError, table_diff
+from tallyhouse.operators.audit import AuditError
+from tallyhouse.operators.diff import table_diff
 from tallyhouse.plans.audits.datasets import require_sound
+from tallyhouse.plans.audits.ledgers import LEDGERS
 from tallyhouse.plans.loads.datasets import load_dataset
+from tallyhouse.plans.loads.feeds import load_feed, unreadable_of
+from tallyhouse.plans.loads.scripts import import_scripts
 from tallyhouse.plans.marketplace.dataset import build_marketplace
 from tallyhouse.plans.marketplace.size import MarketplaceSize
+from tallyhouse.plans.questions import during
 from tallyhouse.plans.registry import DATASETS, feed_jobs
 from tallyhouse.plans.retail.dataset import build_retail
 from tallyhouse.plans.retail.size import RetailSize
 from tallyhouse.session import start_session
+from tallyhouse.sources.feeds import FIELD_READERS
 from tallyhouse.sources.files import FILE_FORMATS, export, read_table
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.sql_scripts import write_scripts
@@ -43,11 +50,13 @@ STREAMS = {
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job on a feed folder."""
     job = _named(feed_jobs(), args.job)
-    if args.warehouse is None:
-        return job(spark, args.source)
-    if "target" not in inspect.signature(job).parameters:
+    options = {name: value for name, value in {"target": args.warehouse, "months": args.months}.items() if value}
+    unknown = options.keys() - inspect.signature(job).parameters
+    if "target" in unknown:
         raise SystemExit(f"{args.job} writes no tables; use --output to keep its result")
-    return job(spark, args.source, args.warehouse)
+    if unknown:
+        raise SystemExit(f"{args.job} cannot be run for single months")
+    return job(spark, args.source, **options)
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,6 +73,24 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_dataset(Warehouse(spark, args.warehouse), batches)
 
 
+def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load one table from CSV or JSON lines that may be damaged, and count the lines that went to quarantine."""
+    table = _named({table.name: table for table in DATASETS[args.dataset].tables}, args.table)
+    warehouse = Warehouse(spark, args.warehouse)
+    load_feed(warehouse, args.source, args.format, table)
+    return warehouse.read(unreadable_of(table)).groupBy("reason", "failed_column").count()
+
+
+def restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the tables that a folder of SQL scripts creates and fills."""
+    import_scripts(Warehouse(spark, args.warehouse), args.source)
+
+
+def settle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recompute a stored ledger's headers from its lines."""
+    LEDGERS[args.ledger].settle(Warehouse(spark, args.warehouse))
+
+
 def append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a Parquet batch to a stored table, matching columns by name and filling declared defaults."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -115,7 +142,8 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Ask a stored dataset one of its reports or questions."""
-    return _named(DATASETS[args.dataset].questions, args.name)(Warehouse(spark, args.warehouse).read)
+    question, warehouse = _named(DATASETS[args.dataset].questions, args.name), Warehouse(spark, args.warehouse)
+    return question(during(warehouse, args.months) if args.months else warehouse.read)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -165,6 +193,13 @@ def _row_count(text: str) -> tuple[str, int]:
     return name, int(count)
 
 
+def _month(text: str) -> date:
+    try:
+        return date.fromisoformat(f"{text}-01")
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form 2024-11") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -182,12 +217,19 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--output-format", choices=FILE_FORMATS, default="parquet")
         return options
 
-    add(run, has_result=True, job=None).add_argument("--source", required=True, help="the feed folder")
+    running = add(run, has_result=True, job=None)
+    running.add_argument("--source", required=True, help="the feed folder")
+    running.add_argument("--months", nargs="+", type=_month, help="rebuild only these months, such as 2024-11")
     building = add(build, has_result=False, dataset=BUILDS)
     building.add_argument("--size", nargs="+", type=_row_count, default=[], metavar="TABLE=ROWS")
     loading = add(load, has_result=True, dataset=DATASETS)
     loading.add_argument("--source", required=True, help="the folder of the files")
     loading.add_argument("--format", choices=FILE_FORMATS, default="csv")
+    ingesting = add(ingest, has_result=True, dataset=DATASETS, table=None)
+    ingesting.add_argument("--source", required=True, help="the feed's file or folder")
+    ingesting.add_argument("--format", choices=FIELD_READERS, default="csv")
+    add(restore, has_result=False).add_argument("--source", required=True, help="the folder of the scripts")
+    add(settle, has_result=False, ledger=LEDGERS)
     appending = add(append, has_result=False, table=None)
     appending.add_argument("--source", required=True, help="the batch's file or folder")
     for command in (compact, truncate, drop):
@@ -197,7 +239,8 @@ def _parser() -> argparse.ArgumentParser:
     comparing = add(diff, has_result=True, table=None)
     comparing.add_argument("--old", required=True, help="the warehouse of the earlier build")
     add(audit, has_result=False, dataset=DATASETS)
-    add(report, has_result=True, dataset=DATASETS, name=None)
+    reporting = add(report, has_result=True, dataset=DATASETS, name=None)
+    reporting.add_argument("--months", nargs="+", type=_month, help="read only these months, such as 2024-11")
     add(sql, has_result=True, query=None)
     streaming = add(stream, has_result=False, table=STREAMS)
     streaming.add_argument("--landing", required=True, help="the folder in which files arrive")

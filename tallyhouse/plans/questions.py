@@ -1,11 +1,13 @@
 """Questions put to a relational dataset, wherever its tables are kept."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.merge import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sources.table import Table
@@ -22,6 +24,31 @@ def asked_of(transformation: Callable[..., DataFrame], *tables: Table, **options
     return lambda read: transformation(*map(read, tables), **options)
 
 
+def during(warehouse: Warehouse, months: Collection[date] | DataFrame) -> Reader:
+    """A reader that limits any question to some months, as ``Warehouse.read_months`` takes them.
+
+    Of a table that is filed by month, only those are read. Rows that cannot exist without one of its rows, such as an
+    order's lines and their reviews, follow it. All other tables are read whole.
+    """
+    stored = warehouse.tables()
+
+    def limited(table: Table) -> DataFrame | None:
+        if table.filing.month_of:
+            return warehouse.read_months(table, months)
+        owners = (f for f in table.fields if not f.nullable and f.parent in stored and f.parent != table.name)
+        for field in owners:
+            if (parents := limited(stored[field.parent])) is not None:
+                keys = parents.select(*stored[field.parent].key).toDF(field.name)
+                return lookup(warehouse.read(table), keys, field.name, "left_semi", spread_by=table.key[0])
+        return None
+
+    def read(table: Table) -> DataFrame:
+        rows = limited(warehouse.declared(table.name))
+        return warehouse.read(table) if rows is None else rows.select(*table.columns)
+
+    return read
+
+
 def answer_sheet(warehouse: Warehouse, questions: Iterable[Question]) -> DataFrame:
     """Several answers as one table: the ``exercise`` number from 1 and ``entity_id``, an answer's first column."""
     answers = concurrently(warehouse.spark, *(partial(question, warehouse.read) for question in questions))
