@@ -88,10 +88,16 @@ def _top_k(both: DataFrame, k: int, block_rows: int) -> DataFrame:
         return _tiles(asking.drop("path"), routes, held, (block_rows, block_rows), search, schema)
 
     near = materialize(_ranked(along(_to_itself(levels[-1]), queries.withColumn("floor", F.lit(NO_FLOOR))), k))
+    if levels[-1].count() == 1:
+        return _fitting(near)
     floors = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
     floored = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
     floored = materialize(floored)
-    found = _ranked(near.drop("rank").union(along(_routes(levels, floored).where("block != target"), floored)), k)
+    far = along(_routes(levels, floored).where("block != target"), floored)
+    return _fitting(_ranked(near.drop("rank").union(far), k))
+
+
+def _fitting(found: DataFrame) -> DataFrame:
     return found.withColumn("score", F.when(F.abs("score") < MAX_SCORE, F.col("score")).otherwise(_overflow("a score")))
 
 
@@ -110,17 +116,17 @@ def _index(both: DataFrame, block_rows: int) -> tuple[DataFrame, list[DataFrame]
 
 
 def _top_centres(vectors: DataFrame, block_rows: int) -> pa.Table:
-    cells = min(MAX_CELLS, math.ceil(vectors.count() / block_rows))
-    if not cells:
-        return pa.table({"vector": [[0]]})
-    return _spread_out(vectors.orderBy(F.xxhash64("vec_id")).limit(cells * SAMPLE_ROWS_PER_CENTRE).toArrow(), cells)
+    rows = max(vectors.count(), 1)
+    cells = min(MAX_CELLS, math.ceil(rows / block_rows))
+    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), rows) < cells * SAMPLE_ROWS_PER_CENTRE).toArrow()
+    return _spread_out(sample, cells) if len(sample) else pa.table({"vector": [[0]]})
 
 
 def _split(placed: DataFrame, large: DataFrame, block_rows: int) -> DataFrame:
     """Give the rows of each large block a new ``part`` and ``distance``. Any other block is its own only part."""
 
     def centres_of(sample: pa.Table) -> pa.Table:
-        return _spread_out(sample.sort_by("vec_id"), sample["parts"][0].as_py()).select(["block", "vec_id", "vector"])
+        return _spread_out(sample, sample["parts"][0].as_py()).select(["block", "vec_id", "vector"])
 
     sized = large.withColumn("parts", F.least(F.ceil(F.col("rows") / block_rows), F.lit(MAX_PARTS)))
     is_sampled = F.pmod(F.xxhash64("vec_id", "block"), "rows") < F.col("parts") * SAMPLE_ROWS_PER_CENTRE
@@ -197,7 +203,7 @@ def _tiles(
 
 
 def _spread_out(sample: pa.Table, count: int) -> pa.Table:
-    (points,) = _matrices(sample)
+    (points,) = _matrices(sample := sample.sort_by("vec_id"))
     return sample.take(net(points.astype(np.float64), 0, count)[0])
 
 

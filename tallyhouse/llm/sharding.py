@@ -86,15 +86,17 @@ def _slots(members: DataFrame, shards: int) -> DataFrame:
 def _scheduled(groups: DataFrame, shards: int) -> DataFrame:
     """The shard of each group, from its ``place`` in the order of falling size."""
 
-    def changes_of_shard(sizes: Iterator[tuple]) -> Iterator[dict]:
-        place = 1
+    def runs(sizes: Iterator[tuple]) -> Iterator[dict]:
+        last = 0
         for shard, count in schedule(sizes, shards):
-            next_stretch = (place // STRETCH_GROUPS + 1) * STRETCH_GROUPS
-            yield {"place": place, "shard": shard}
-            yield from ({"place": at, "shard": shard} for at in range(next_stretch, place + count, STRETCH_GROUPS))
-            place += count
+            yield {"place": last + 1, "last": (last := last + count), "shard": shard}
+
+    def stretch_of(place: str) -> Column:
+        return F.expr(f"{place} div {STRETCH_GROUPS}")
 
     sizes = groups.groupBy("size").count().repartition(1).sortWithinPartitions(F.desc("size"))
-    merged = union_all([map_stream(sizes, changes_of_shard, "place long, shard int"), groups.select("place", "group")])
-    stretch = Window.partitionBy(F.expr(f"place div {STRETCH_GROUPS}")).orderBy("place", F.isnull("shard"))
-    return merged.select("group", F.last("shard", ignorenulls=True).over(stretch).alias("shard")).dropna()
+    dealt = map_stream(sizes, runs, "place long, last long, shard int").repartition("place")
+    starts = dealt.withColumn("stretch", F.explode(F.sequence(stretch_of("place"), stretch_of("last"))))
+    merged = union_all([starts, groups.withColumn("stretch", stretch_of("place"))])
+    in_order = Window.partitionBy("stretch").orderBy("place", F.isnull("shard"))
+    return merged.select("group", F.last("shard", ignorenulls=True).over(in_order).alias("shard")).dropna()

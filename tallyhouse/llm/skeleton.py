@@ -145,9 +145,10 @@ def _ended_run(node: Node) -> dict:
 
 def _splitters(paths: DataFrame, shards: int) -> list[tuple[list[bytes], int]]:
     """Fewer than ``shards`` evenly spaced keys of a bounded sample, which only affects how even the shards are."""
-    sample = paths.orderBy(F.xxhash64("conv_id", "depth")).limit(shards * SAMPLED_PER_SHARD - 1)
+    wanted = shards * SAMPLED_PER_SHARD
+    sample = paths.where(F.pmod(F.xxhash64("conv_id", "depth"), max(paths.count(), 1)) < wanted)
     place = F.row_number().over(Window.partitionBy(F.isnull("path")).orderBy("path", "conv_id"))
-    spaced = sample.withColumn("place", place).where(F.col("place") % SAMPLED_PER_SHARD == 0)
+    spaced = sample.withColumn("place", place).where(f"place % {SAMPLED_PER_SHARD} = 0 AND place < {wanted}")
     return sorted((row["path"], row["conv_id"]) for row in spaced.select("path", "conv_id").toArrow().to_pylist())
 
 
