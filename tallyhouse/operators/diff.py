@@ -43,11 +43,12 @@ def _among(buckets: list[int]) -> Column:
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    """Spark's hash skips nulls and the bounds of lists, so each value is followed by what tells its shape."""
+    """Spark's hash skips nulls and the bounds of lists, so nulls are marked, and nested values are spelled out."""
     terms = []
     for field in rows.schema:
         value = _column(field.name)
-        terms += [value, value.isNull() if isinstance(field.dataType, AtomicType) else F.to_json(value)]
+        is_atomic = isinstance(field.dataType, AtomicType)
+        terms += [value, value.isNull()] if is_atomic else [value.cast("string"), F.to_json(F.array(value))]
     return F.xxhash64(*terms)
 
 

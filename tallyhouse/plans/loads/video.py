@@ -44,7 +44,7 @@ def title_genres(titles: DataFrame) -> DataFrame:
 
 
 def load_video(warehouse: Warehouse, titles: DataFrame, history: DataFrame) -> DataFrame:
-    """Publish the seven tables and the rejected titles, entries and viewings together; return the ``load_report``."""
+    """Write the seven tables and the rejected titles, entries and viewings in one run; return the ``load_report``."""
     with scratch_scope(), warehouse.run() as run:
         concurrently(run.spark, lambda: _load_titles(run, titles), lambda: _load_viewings(run, history))
     return load_report(run, LOADED_TABLES)

@@ -229,7 +229,7 @@ def derive_coupon_redemptions(spark: SparkSession, source: str, target: str | No
 
 
 def marketplace_fulfilment_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish all five fulfilment tables together; return what they hold for each order."""
+    """Write all five fulfilment tables in one run; return what they hold for each order."""
     lines, *parents = read_tables(spark, source, feed.ORDER_ITEMS, feed.WEB_ORDERS, feed.PRODUCTS, feed.CATEGORIES)
     with scratch_scope(), Warehouse(spark, target).run() as run:
         write_fulfilment(run, lines, *parents)

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.records import whole_records
+from tallyhouse.sources.records import switches_quoting, whole_records
 from tallyhouse.sources.sizes import task_bytes
 from tallyhouse.sources.table import Table
 
@@ -45,15 +45,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, table: Table, line_ending: str | None = None) -> DataFrame:
     """Scan CSV files. A header that differs from the table's columns, or a malformed record, is an error.
 
-    Records may end in LF or in the CRLF that spreadsheets write, and a line break inside quotes stays as it is. Files
-    of any size are cut at record bounds, which takes a copy of their lines. If their ``line_ending`` is given and each
-    suits one task, they are read directly instead.
+    Records may end in LF or in the CRLF that spreadsheets write, and a line break inside quotes stays as it is. Many
+    tasks share a large file. Finding out whether any field holds a line break takes a pass over the files, and if one
+    does, cutting them at record bounds takes a copy of their lines. Both are saved if the ``line_ending`` is given and
+    each file suits one task.
     """
+    reader = spark.read.schema(table.ddl).options(**_parsing(), enforceSchema=False)
     if line_ending is not None and _largest_file(spark, path) <= task_bytes(spark):
-        reader = spark.read.schema(table.ddl).options(**_parsing() | {"lineSep": line_ending})
-        return reader.options(multiLine=True, enforceSchema=False).csv(path)
+        return reader.csv(path, multiLine=True, lineSep=line_ending)
+    lines = spark.read.text(path, lineSep=LINE_ENDING)
+    if lines.where(switches_quoting() | F.col("value").rlike(r"\r(?!\z)")).isEmpty():
+        return reader.csv(path)
 
-    records = whole_records(spark.read.text(path, lineSep=LINE_ENDING))
+    records = whole_records(lines)
     header, is_blank = F.lower(F.translate("record", f'"{BYTE_ORDER_MARK}', "")), F.col("record") == ""
     is_expected = F.when(F.col("is_first"), header == ",".join(table.columns).lower()).otherwise(is_record(table))
     complaint = F.format_string("[MALFORMED_CSV] %s has a header or record that does not fit: %.200s", "file", "record")
@@ -68,13 +72,13 @@ def is_record(table: Table) -> Column:
 
 def parsed_record(ddl: str) -> Column:
     """The fields in ``record`` as a struct."""
-    return F.from_csv("record", ddl, _parsing())
+    return F.from_csv("record", ddl, _parsing() | {"lineSep": LINE_ENDING})
 
 
 def _parsing() -> dict[str, object]:
     # Spark reads whatever equals its null marker as null, even in quotes. Empty fields are null under any
     # marker, so one that no file contains leaves every text as it is.
-    return DIALECT | {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "lineSep": LINE_ENDING}
+    return DIALECT | {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
 
 
 def _largest_file(spark: SparkSession, path: str) -> int:

@@ -5,7 +5,7 @@ quotes always switches between inside and outside, so a count of those lines per
 The lines that finish an earlier split's record are handed to that split, and every split then joins its own.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
@@ -14,6 +14,11 @@ from tallyhouse.sources.scratch import materialize
 SPLIT = ["file", "split"]
 
 
+def switches_quoting() -> Column:
+    """Whether the line in ``value`` has an odd number of quotes."""
+    return F.regexp_count("value", F.lit('"')) % 2 == 1
+
+
 def whole_records(text: DataFrame) -> DataFrame:
     """``file``, ``record`` and ``is_first`` in its file, from a scan of text files that are cut at line feeds.
 
@@ -24,7 +29,7 @@ def whole_records(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         "value",
-        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("switches"),
+        switches_quoting().alias("switches"),
     )
     # Storing the lines fixes the splits, which Spark may choose differently for each scan.
     lines = materialize(lines)

@@ -50,7 +50,7 @@ class Warehouse:
 
         Each table is then published on its own. If the job stops between two, running it again completes it.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self._folder.uri)}")
+        self._create_database()
         run = Run(self, metrics)
         try:
             yield run
@@ -76,7 +76,8 @@ class Warehouse:
         """Make ``rows``, which must lie in these partitions, all that those hold, and return their number."""
         stored = self.declared(table.name)
         (column,) = filing.partitions_of(stored)
-        name, rows = self._attached(stored), filing.arranged(stored, stored.project(rows))
+        belongs = F.when(F.col(column).isin(*values), True).otherwise(F.raise_error(f"a row has another {column}"))
+        name, rows = self._attached(stored), filing.arranged(stored, stored.project(rows)).where(belongs)
         self._folder.sign(table.name, stored.to_json())
         figures = Observation()
         rows = rows.observe(figures, F.count("*").alias("rows"), F.collect_set(column).alias("values"))
@@ -121,6 +122,7 @@ class Warehouse:
         """Remove the table, if it exists. Files in its folder that are not part of it stay."""
         name = checked_name(table if isinstance(table, str) else table.name)
         if self._folder.declaration(name):
+            self._create_database()
             with self._folder.vacating(name):
                 self._execute("DROP TABLE IF EXISTS {}", name)
 
@@ -169,6 +171,9 @@ class Warehouse:
             return Table.from_json(declaration)
         raise FileNotFoundError(f"no committed table {name} in {self.root}")
 
+    def _create_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self._folder.uri)}")
+
     def _scan(self, name: str) -> DataFrame:
         stored = self.declared(name)
         rows = self.spark.table(f"{self.database}.{self._attached(stored)}")
@@ -178,6 +183,7 @@ class Warehouse:
         """The table's name in the catalog, which is brought up to date with its folder."""
         name = stored.name
         if not self._folder.is_own(name):
+            self._create_database()
             location = _quoted(f"{self._folder.uri}/{name}")
             name = f"{name}_{short_digest(stored.to_json())}"
             creation = f"CREATE TABLE IF NOT EXISTS {self.database}.{name} {filing.definition(stored)}"

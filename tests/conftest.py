@@ -72,11 +72,13 @@ def fixed_plans(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def reopened(spark: SparkSession, monkeypatch) -> Callable[[Warehouse], Warehouse]:
-    """Opens a warehouse as a later application would."""
+    """Opens a warehouse as a later application would: under another id, and with nothing in the catalog."""
 
     def reopen(warehouse: Warehouse) -> Warehouse:
         with monkeypatch.context() as patch:
             patch.setattr(ownership, "application_id", lambda _: uuid.uuid4().hex)
-            return Warehouse(spark, warehouse.root)
+            later = Warehouse(spark, warehouse.root)
+        later.database = f"later_{uuid.uuid4().hex}"
+        return later
 
     return reopen

@@ -89,6 +89,8 @@ def test_partitions_are_replaced_or_emptied_and_only_inherited_ones_kept(frame,
     for rows in ([(4, 10), (5, 40)], [(6, 40)]):
         assert writer.replace_partitions(BY_PRICE, frame("id int, won int", *rows), [10, 20, 40]) == len(rows)
         assert rows_of(writer.read(BY_PRICE)) == [(3, 30), *rows]
+    with pytest.raises(PySparkException, match="a row has another won"):
+        writer.replace_partitions(BY_PRICE, frame("id int, won int", (7, 30)), [10])
     assert untouched < files_in(warehouse.root) and rows_on_disk(f"{warehouse.root}/by_price") == 2
     assert sum(map(rows_on_disk, writer.superseded())) == 3 * is_inherited
 
