@@ -345,7 +345,10 @@ def _extract(batch: pa.RecordBatch) -> Columns:
 def _slots(
     tokens: list[Token], article: int | None, fixed: Container[int] = (), replies: Container[int] = ()
 ) -> list[Token]:
-    """The article's texts, up to the replies that end it. It overrules the veils around it, but not those inside it."""
+    """The article's texts, up to the replies that end it. It overrules the veils around it, but not those inside it.
+
+    A block of links counts only in the midst of the text, and not if the article is the whole page.
+    """
     blocks, body, inner, is_reply = [], 0, set(), [False]
     for token in within(tokens, article):
         if token.kind in OPENINGS:
@@ -353,9 +356,13 @@ def _slots(
             is_reply.append(is_reply[-1] or token.role in replies)
         elif token.kind == Kind.CLOSE:
             is_reply.pop()
-        elif token.kind in (*PROSE, Kind.VEILED) and token.role not in fixed and token.veil not in inner:
+        elif token.role in fixed or token.veil in inner:
+            continue
+        elif token.kind in (*PROSE, Kind.VEILED):
             blocks.append(token)
             body = body if is_reply[-1] else len(blocks)
+        elif token.kind == Kind.MENU and blocks and article != ROOT:
+            blocks.append(token)
     return blocks[:body] if any(block.kind != Kind.HEADLINE for block in blocks[:body]) else blocks
 
 

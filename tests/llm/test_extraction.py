@@ -154,6 +154,7 @@ def test_the_template_keeps_ordinary_markup_and_drops_unnamed_replies(frame):
         f"<article>{title}{two}{{<div class=step><h2>[title]</h2><p>[short]</p></div>}}</article>",
         f"<article>{title}{two}<div class=more>{{<p>[long]</p>}}</div></article>",
         f"<article>{title}{two}{{<div class=quote>[short]</div>}}<p>[long]</p><ul>{{<li>[short]}}</ul></article>",
+        f"<main><div><a>(title)</a></div>{title}<ul>{{<li><a>[title]</a>}}</ul>{two}<div><a>(title)</a></div></main>",
         f"<article>{title}<pre><span class=comment>[short]</span></pre><p class=ad>(short)</p>{two}</article>",
     ]
     rows, expected, sizes = [], [], {"title": 4, "short": 12, "long": 40}
