@@ -27,6 +27,9 @@ NODE_NUMBERS = 1 << 40
 
 IDS_PER_RUN = 1024
 
+# This many children wait in memory for their parent's smallest member. Any others learn it from a join.
+MAX_WAITING = 1024
+
 SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 PLACE = ("node", "parent", "depth", "size")
 WALKED = ", ".join([*(f"{name} long" for name in (*PLACE, "conv_id", "parent_conv_id", *SUMS)), "conv_ids array<long>"])
@@ -87,9 +90,9 @@ def grow_trie(paths: DataFrame, shards: int) -> DataFrame:
 
     is_partial = (F.col("node") < NODE_NUMBERS) & F.isnull("conv_ids")
     finished = _finished_skeleton(walked.where(is_partial))
-    parents = F.broadcast(finished.select(F.col("node").alias("parent"), F.col("conv_id").alias("first")))
-    others = walked.where(~is_partial).join(parents, "parent", "left")
-    return finished.union(others.withColumn("parent_conv_id", F.coalesce("parent_conv_id", "first"))[walked.columns])
+    is_surplus = (F.col("parent") >= NODE_NUMBERS).eqNullSafe(True) & F.isnull("parent_conv_id")
+    surplus = _with_parents(walked.where(is_surplus), walked.where(F.col("n_children") > MAX_WAITING))
+    return finished.union(surplus).union(_with_parents(walked.where(~is_partial & ~is_surplus), F.broadcast(finished)))
 
 
 def skeleton_of(paths: Iterable[list[bytes]]) -> Skeleton:
@@ -132,7 +135,7 @@ def _shorten(branch: list[Node], length: int) -> Iterator[dict]:
             node.finish(parent)
         while node.waiting:
             yield vars(node.waiting.pop()) | {"parent_conv_id": node.conv_id}
-        if parent and parent.node >= NODE_NUMBERS:
+        if parent and parent.node >= NODE_NUMBERS and len(parent.waiting) < MAX_WAITING:
             parent.waiting.append(node)
         else:
             yield vars(node)
@@ -143,6 +146,12 @@ def _ended_run(node: Node) -> dict:
     return {"node": node.node, "conv_ids": run}
 
 
+def _with_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
+    firsts = parents.select(F.col("node").alias("parent"), F.col("conv_id").alias("first"))
+    joined = children.join(firsts, "parent", "left")
+    return joined.withColumn("parent_conv_id", F.coalesce("parent_conv_id", "first"))[children.columns]
+
+
 def _splitters(paths: DataFrame, shards: int) -> list[tuple[list[bytes], int]]:
     """Fewer than ``shards`` evenly spaced keys of a bounded sample, which only affects how even the shards are."""
     wanted = shards * SAMPLED_PER_SHARD

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -73,6 +74,28 @@ def test_copies_of_one_conversation_spread_over_shards_and_the_skeleton_stays_sm
     assert figures_of(trie) == brute_force(conversations)
 
 
+@pytest.mark.parametrize(("shards", "layer_turns"), [(1, 128), (5, 2)])
+def test_children_that_cannot_wait_still_learn_their_parent(frame, as_if_large, monkeypatch, shards, layer_turns):
+    monkeypatch.setattr(skeleton, "MAX_WAITING", 1)
+    conversations = branching(shards, 300)
+    turns = ordered_turns(frame(CONVERSATIONS.ddl, *as_rows(conversations)))
+    trie = trie_of_turns(turns, frame("conv_id long", *conversations), shards, layer_turns)
+    assert figures_of(trie) == brute_force(conversations)
+
+
+def test_a_shards_memory_does_not_grow_with_the_children_of_a_node():
+    def peak_bytes(children):
+        rows = ((0, n, [b"", n.to_bytes(4, "big")], [0, 1], 0, None) for n in range(children))
+        tracemalloc.start()
+        try:
+            assert sum("depth" in row for row in skeleton.walk(rows, {})) == children + 1
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(20 * skeleton.MAX_WAITING) < 2 * peak_bytes(2 * skeleton.MAX_WAITING)
+
+
 def test_odd_rows(frame):
     long_text, long_talk = prose("long", 60_000), [("u", str(n % 7)) for n in range(300)]
     rows = [
