@@ -1,29 +1,24 @@
 """Joining each row to the latest earlier row of another table, without pairing all rows of a key."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.periods import day_of
+from tallyhouse.operators.lookup import spread_of_copies
 from tallyhouse.operators.merge import union_all
+from tallyhouse.operators.numbering import carried_forward
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, on: str, at: str, history_at: str) -> DataFrame:
     """Every row with the other columns of its key's latest history row at or before it; null if there is none.
 
-    Of history rows at one time, the greatest in column order is taken. A null key or time never matches. A task sees
-    one day of a key, and what that day inherits comes from one summary row per day, so a hot key is spread.
+    Of history rows at one time, the greatest in column order is taken. A null key or time never matches. Both tables
+    are sorted into one timeline, which is cut into even slices, so even one moment of one key is shared by many tasks.
     """
-    details = F.struct(history_at, *history.drop(on, history_at).columns).alias("_latest")
+    details = F.struct(on, history_at, *history.drop(on, history_at).columns).alias("_latest")
     states = history.dropna(subset=[on, history_at]).select(on, F.col(history_at).alias("_at"), details)
     askers = rows.select(on, F.col(at).alias("_at"), F.struct("*").alias("_row"))
-    day, latest = day_of("_at").alias("_day"), F.max("_latest").alias("_latest")
-
-    days = union_all([states, askers]).groupBy(on, day).agg(latest, F.count("_row").alias("_askers"))
-    earlier_days = Window.partitionBy(on).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = days.withColumn("_latest", F.max("_latest").over(earlier_days)).where(F.col("_askers") > 0)
-
-    timeline = union_all([states.groupBy(on, "_at").agg(latest), askers]).select("*", day)
-    # The inherited row has no time, and so comes first in its day.
-    so_far = Window.partitionBy(on, "_day").orderBy("_at")
-    filled = union_all([timeline, inherited.drop("_askers")]).withColumn("_latest", F.max("_latest").over(so_far))
-    return filled.where(F.isnotnull("_row")).select("_row.*", "_latest.*")
+    # Going through text admits columns that Spark cannot hash.
+    timeline = union_all([states, askers]).withColumn("_spread", spread_of_copies(F.col("_row").cast("string")))
+    filled = carried_forward(timeline, [on, "_at", F.asc_nulls_last("_latest"), "_spread"], "_latest")
+    own = F.when(F.col("_latest")[on] == F.col(on), F.col("_latest").dropFields(on))
+    return filled.where(F.isnotnull("_row")).withColumn("_latest", own).select("_row.*", "_latest.*")

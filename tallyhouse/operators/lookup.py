@@ -54,7 +54,7 @@ def lookup(
     return salted.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
 
-def spread_of_copies(*columns: str) -> Column:
+def spread_of_copies(*columns: ColumnOrName) -> Column:
     """A ``spread_by`` for rows that may be exact copies, which differ only in the task that reads them.
 
     A retried task reads the same rows, so each keeps its value.

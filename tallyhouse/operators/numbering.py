@@ -1,4 +1,4 @@
-"""Gap-free numbers and running totals in one global order, without a single-task window.
+"""Gap-free numbers, running totals and carried values in one global order, without a single-task window.
 
 The rows are sorted into consecutive slices, one per task, and stored; Spark picks the slices' limits from a
 sample of whole sort keys, so gaps in the ids and a dominant leading key do not unbalance them. A row's
@@ -41,6 +41,20 @@ def running_total(
     )
 
 
+def carried_forward(rows: DataFrame, order_by: Sequence[ColumnOrName], value: str) -> DataFrame:
+    """Replace each null ``value`` by the last one before it that is not null. Rows that tie come in any order."""
+    sliced = _sorted_slices(rows, order_by)
+    given = sliced.where(F.isnotnull(value)).groupBy(F.col("_slice").alias("_giver"))
+    lasts = materialize(given.agg(F.max_by(value, "_position").alias("_inherited")))
+    givers = {giver for (giver,) in lasts.select("_giver").collect()}
+    latest = list(accumulate((n if n in givers else -1 for n in range(max(givers, default=0) + 1)), max, initial=-1))
+    heirs = sliced.withColumn("_giver", F.get(F.lit(latest), F.least("_slice", F.lit(len(latest) - 1))))
+    so_far = Window.partitionBy("_slice").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    filled = heirs.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    inheriting = filled.join(F.broadcast(lasts), "_giver", "left")
+    return inheriting.withColumn(value, F.coalesce(value, "_inherited")).select(*rows.columns)
+
+
 def with_positions(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Add each row's ``position``, from 0, in the order of a unique integer key; also return the row count.
 

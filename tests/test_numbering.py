@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.numbering import dense_ids, running_total, with_positions
+from tallyhouse.operators.numbering import carried_forward, dense_ids, running_total, with_positions
 from tallyhouse.session import settings
 from tests.support import rows_of, values_of
 
@@ -36,6 +36,13 @@ def test_running_totals_cross_slices(frame, as_if_large):
     assert rows_of(summed, "place", "so_far") == list(enumerate(accumulate(amount or 0 for amount in amounts), 1))
 
 
+@pytest.mark.parametrize("given", [[], [3], [199], [60, 61, 62, 170]])
+def test_a_value_is_carried_across_slices_that_have_none(frame, as_if_large, given):
+    rows = frame("id int, value int", *((n, -n if n in given else None) for n in reversed(range(200))))
+    expected = [(n, min((-at for at in given if at <= n), default=None)) for n in range(200)]
+    assert rows_of(carried_forward(rows, ["id"], "value")) == expected
+
+
 @pytest.mark.parametrize("keys", [[5, 6, 7], [-(2**63), 0, 2**63 - 1], []])
 def test_positions_with_and_without_gaps(frame, keys):
     positioned, count = with_positions(frame("id bigint", *reversed(keys)), "id")
