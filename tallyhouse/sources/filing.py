@@ -1,15 +1,13 @@
-"""Turning a table's ``Filing`` into Spark's partitions, buckets and Parquet options, and using those to find keys."""
+"""Turning a table's ``Filing`` into Spark's partitions, buckets and Parquet options."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.periods import month_of
 from tallyhouse.operators.lookup import hot_keys
-from tallyhouse.operators.merge import having_keys
 from tallyhouse.sources.sizes import estimated_bytes, is_small
 from tallyhouse.sources.table import Table
 
@@ -22,9 +20,7 @@ RUNS_PER_BLOCK = 16
 BUCKET_BYTES = 128 << 20
 MAX_BUCKETS = 100_000
 
-# Up to this many keys are looked up one by one in each row group's Bloom filter, which takes 4 bytes a row. A row group
-# that holds none of them is then read with a chance of at most 2%.
-MAX_LISTED_KEYS = 2000
+# Each row group's Bloom filter of keys takes 4 bytes a row.
 FALSE_POSITIVE_RATE = 1e-5
 ROW_GROUP_ROWS = 1_000_000
 FILTER_BYTES = 4 << 20
@@ -101,25 +97,3 @@ def bucketed_alike(tables: Sequence[Table], column: str, largest: DataFrame) ->
     cores = largest.sparkSession.sparkContext.defaultParallelism
     buckets = min(max(cores, math.ceil(estimated_bytes(largest) / BUCKET_BYTES)), MAX_BUCKETS)
     return [table.filed(bucket_by=column, buckets=buckets) for table in tables]
-
-
-def with_keys(stored: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is among ``keys``, which are read several times, so keep them at hand.
-
-    For a large table, a few ids are handed to Parquet as a list, which its Bloom filters answer however scattered they
-    are. Of many it gets the range.
-    """
-    if not is_small(stored):
-        stored = stored.where(_may_match(keys.select(key[0])))
-    return having_keys(stored, keys, key)
-
-
-def _may_match(keys: DataFrame) -> Column:
-    (field,) = keys.schema
-    listed = [value for (value,) in keys.distinct().take(MAX_LISTED_KEYS + 1)]
-    if not listed:
-        return F.lit(False)
-    if isinstance(field.dataType, IntegralType) and len(listed) <= MAX_LISTED_KEYS and None not in listed:
-        return F.expr(f"`{field.name}` IN ({', '.join(map(str, listed))})")
-    lowest, highest = (keys.agg(bound(field.name)).scalar() for bound in (F.min, F.max))
-    return F.col(field.name).between(lowest, highest) | F.isnull(field.name)

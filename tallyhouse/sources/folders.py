@@ -24,6 +24,10 @@ class Folder:
         """The sorted names in a folder that match a pattern with stars."""
         return self._list(name, self._as_filter(pattern))
 
+    def count(self, name: str, pattern: str) -> int:
+        """How many names in a folder match, without fetching each."""
+        return len(self._files.listStatus(self._at(name), self._as_filter(pattern)))
+
     def contains(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 

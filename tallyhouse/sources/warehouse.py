@@ -22,6 +22,7 @@ from tallyhouse.operators.audit import require_admissible
 from tallyhouse.operators.merge import lacking_keys
 from tallyhouse.session import concurrently
 from tallyhouse.sources import filing
+from tallyhouse.sources.key_search import with_keys
 from tallyhouse.sources.ownership import TABLE_NAME, Root, checked_name, short_digest
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.table import Filing, Table
@@ -90,6 +91,9 @@ class Warehouse:
         else:
             self._exchange_partitions(stored, rows, {f"{column}={value}" for value in values})
             renewed.update(values)
+        if stored.filing.blocks:
+            for emptied in set(values).difference(figures.get["values"]):
+                self._folder.add_folder(f"{table.name}/{column}={emptied}")
         return figures.get["rows"]
 
     def append(self, table: Table, batch: DataFrame) -> int:
@@ -145,11 +149,11 @@ class Warehouse:
         return self._scan(table.name).join(F.broadcast(wanted), column, "left_semi").select(*table.columns)
 
     def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key is among ``keys``; see ``filing.with_keys``. Blocks without one are skipped."""
+        """The stored rows whose key is among ``keys``; see ``with_keys``. Blocks without one are skipped."""
         stored, rows = self.declared(table.name), self._scan(table.name)
         if stored.filing.blocks:
             rows = rows.where(F.col(filing.BLOCK).isin(_blocks_of(stored, keys)))
-        return filing.with_keys(rows.select(*table.columns), keys, table.key)
+        return with_keys(rows.select(*table.columns), keys, table.key)
 
     def tables(self) -> dict[str, Table]:
         """The published tables by name, as they were declared when they were last replaced."""
@@ -176,9 +180,18 @@ class Warehouse:
 
     def _scan(self, name: str) -> DataFrame:
         stored = self.declared(name)
+        if lost := self._absent_blocks(stored, name):
+            raise FileNotFoundError(f"{name} in {self.root} has lost {lost[0]}; restore it or replace the table")
         rows = self.spark.table(f"{self.database}.{self._attached(stored)}")
         return rows.select(*stored.columns, *filing.derived_partitions(stored))
 
+    def _absent_blocks(self, table: Table, folder: str) -> list[str]:
+        """Even a block without rows is given a folder, so that one lost in an interrupted overwrite shows."""
+        blocks, pattern = table.filing.blocks, f"{filing.BLOCK}=*"
+        if filing.partitions_of(table) != [filing.BLOCK] or self._folder.count(folder, pattern) == blocks:
+            return []
+        return sorted({f"{filing.BLOCK}={n}" for n in range(blocks)}.difference(self._folder.matching(folder, pattern)))
+
     def _attached(self, stored: Table) -> str:
         """The table's name in the catalog, which is brought up to date with its folder."""
         name = stored.name
@@ -259,6 +272,8 @@ class Run:
         staged = self._stage(table, rows.observe(figures, *self._metrics(table)) if self._metrics else rows)
         if self._metrics:
             self.observed[table] = figures.get
+        for block in self._warehouse._absent_blocks(table, staged):
+            self._warehouse._folder.add_folder(f"{staged}/{block}")
         self._warehouse._folder.sign(staged, table.to_json())
         self.publications[table.name] = partial(self._warehouse._rename_into_place, staged, table)
         self.written[table] = self.spark.table(f"{self._warehouse.database}.{staged}").select(*table.columns)

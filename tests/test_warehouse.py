@@ -248,6 +248,24 @@ def test_many_small_batches_leave_few_files(frame, warehouse):
     assert sum(path.is_dir() for path in Path(warehouse.root).rglob("*")) == 2
 
 
+def test_a_block_lost_in_an_overwrite_is_not_taken_for_an_empty_one(frame, warehouse, reopened, tmp_path):
+    table, batch = PRICES.filed(blocks=4), frame(PRICES.ddl, (1, 10))
+    warehouse.replace(table, batch)
+    (block,) = {path.parent for path in files_in(warehouse.root)}
+    block.rename(tmp_path / "staged")
+    for reader in (warehouse, reopened(warehouse)):
+        with pytest.raises(FileNotFoundError, match=f"has lost {block.name}"):
+            reader.upsert(table, batch)
+    (tmp_path / "staged").rename(block)
+    assert rows_of(reopened(warehouse).read(table)) == [(1, 10)]
+
+    warehouse.replace_partitions(table, batch.where("won < 0"), [int(block.name[-1])])
+    assert rows_of(warehouse.read(table)) == []
+    warehouse.upsert(table, batch)
+    warehouse.truncate(table)
+    assert rows_of(warehouse.read(table)) == []
+
+
 @pytest.mark.parametrize("key_filter", [True, False])
 def test_a_scattered_batchs_key_check_skips_row_groups(spark, frame, warehouse, fixed_plans, key_filter):
     table = PRICES.filed(key_filter=key_filter)
