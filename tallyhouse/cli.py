@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.audit import AuditError
-from tallyhouse.operators.diff import table_diff
+from tallyhouse.operators.diff import changes_by_key, table_diff
 from tallyhouse.plans.audits.datasets import require_sound
 from tallyhouse.plans.audits.ledgers import LEDGERS
 from tallyhouse.plans.loads.datasets import load_dataset
@@ -129,9 +129,10 @@ def dump(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def diff(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Show the rows in which two builds of a table differ."""
-    builds = (Warehouse(spark, root) for root in (args.old, args.warehouse))
-    return table_diff(*(warehouse.read(_named(_stored_tables(warehouse), args.table)) for warehouse in builds))
+    """Show the rows in which two builds of a table differ, or the values that changed for each key."""
+    builds = [Warehouse(spark, root) for root in (args.old, args.warehouse)]
+    old, new = (warehouse.read(_named(_stored_tables(warehouse), args.table)) for warehouse in builds)
+    return changes_by_key(old, new, builds[1].declared(args.table).key) if args.by_key else table_diff(old, new)
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -238,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     add(dump, has_result=False).add_argument("--target", required=True, help="the folder of the scripts")
     comparing = add(diff, has_result=True, table=None)
     comparing.add_argument("--old", required=True, help="the warehouse of the earlier build")
+    comparing.add_argument("--by-key", action="store_true", help="pair rows by key, and list the columns that changed")
     add(audit, has_result=False, dataset=DATASETS)
     reporting = add(report, has_result=True, dataset=DATASETS, name=None)
     reporting.add_argument("--months", nargs="+", type=_month, help="read only these months, such as 2024-11")

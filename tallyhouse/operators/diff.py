@@ -4,17 +4,31 @@ Rows fall into buckets by a hash. A bucket's digest is its number of rows and th
 depends on neither order nor partitioning and, unlike an exclusive or, counts repeats. Tasks shuffle only those sums.
 The rows of the buckets whose digests differ are then compared exactly. A difference goes unnoticed with a chance of
 about 2 ** -63.
+
+Scattered differences soon touch every bucket, however large the table. The rows of those buckets then send only 128-bit
+fingerprints, and the hashes that are left unbalanced pick the rows to compare, if they are few enough to broadcast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tallyhouse.functions.columns import first_match
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import is_small
+
 BUCKETS = 1 << 14
 
+# Fingerprints cost one more scan, which pays once more than this share of the buckets differ.
+CROWDED_SHARE = 0.1
+
 # Hashes are summed in three pieces of this many bits, so that no sum over trillions of rows overflows.
 PIECE_BITS = 21
 
+COLUMN_CHANGE = "struct<column_name: string, old_value: string, new_value: string>"
+
 
 def table_diff(old: DataFrame, new: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """The rows that occur unequally often in two tables, with ``old_count`` and ``new_count``.
@@ -26,11 +40,49 @@ def table_diff(old: DataFrame, new: DataFrame, buckets: int = BUCKETS) -> DataFr
     columns = [_column(name) for name in old.columns]
     hashed = both.withColumn("_hash", _row_hash(both.drop("_sign")))
     hashed = hashed.withColumn("_bucket", F.pmod(F.hash("_hash"), buckets))
-    suspects = hashed.where(_among(_differing_buckets(hashed)))
+    suspects = hashed.where(_among(differing := _differing_buckets(hashed)))
+    if len(differing) > CROWDED_SHARE * buckets and not is_small(both):
+        suspects = _with_unbalanced_hashes(suspects, _row_hash(both.drop("_sign"), seed=1))
     counts = (F.count_if(F.col("_sign") == sign).alias(name) for name, sign in (("old_count", 1), ("new_count", -1)))
     return suspects.groupBy(*columns).agg(*counts).where(F.col("old_count") != F.col("new_count"))
 
 
+def changes_by_key(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What happened to each key whose rows differ, as ``change``, ``column_name``, ``old_value`` and ``new_value``.
+
+    A key that lost one row and gained one is "changed", with a row for each column that differs and its values as text.
+    Any other has one row without a column: "added" if it only gained rows, "removed" if it only lost some, and else
+    "ambiguous", since several rows cannot be paired. Null is a key too. Beyond ``table_diff``, this shuffles only the
+    differences, after merging those of one key.
+    """
+    others = [name for name in old.columns if name not in key]
+    surplus, values = F.col("new_count") - F.col("old_count"), F.struct(*map(_column, old.columns))
+    keys = table_diff(old, new).groupBy(*map(_column, key))
+    sides = keys.agg(
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("_lost"),
+        F.sum(F.greatest(surplus, F.lit(0))).alias("_gained"),
+        F.max(F.when(surplus < 0, values)).alias("_old"),
+        F.max(F.when(surplus > 0, values)).alias("_new"),
+    )
+    is_pair = (F.col("_lost") == 1) & (F.col("_gained") == 1)
+    kinds = [(is_pair, "changed"), (F.col("_lost") == 0, "added"), (F.col("_gained") == 0, "removed")]
+    columns = F.array(*map(_column_change, others)).cast(f"array<{COLUMN_CHANGE}>")
+    listed = F.inline_outer(F.when(is_pair, F.array_compact(columns)))
+    return sides.select(*map(_column, key), first_match(kinds, "ambiguous").alias("change"), listed)
+
+
+def _column_change(name: str) -> Column:
+    before, after = F.col("_old")[name], F.col("_new")[name]
+    return F.when(~before.eqNullSafe(after), F.struct(F.lit(name), before, after).cast(COLUMN_CHANGE))
+
+
+def _with_unbalanced_hashes(suspects: DataFrame, second_hash: Column) -> DataFrame:
+    """Among very many differences, some lost and some gained row would share one hash, so it takes two to cancel."""
+    balances = suspects.groupBy("_hash", second_hash).agg(F.sum("_sign").alias("balance"))
+    unbalanced = materialize(balances.where(F.col("balance") != 0).select("_hash"))
+    return suspects.join(F.broadcast(unbalanced), "_hash", "left_semi") if is_small(unbalanced) else suspects
+
+
 def _differing_buckets(hashed: DataFrame) -> list[int]:
     pieces = (F.shiftright("_hash", piece * PIECE_BITS).bitwiseAND((1 << PIECE_BITS) - 1) for piece in range(3))
     balances = (F.abs(F.sum(F.col("_sign") * term)) for term in (1, *pieces))
@@ -42,9 +94,9 @@ def _among(buckets: list[int]) -> Column:
     return F.expr(f"_bucket IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
 
 
-def _row_hash(rows: DataFrame) -> Column:
+def _row_hash(rows: DataFrame, seed: int = 0) -> Column:
     """Spark's hash skips nulls and the bounds of lists, so nulls are marked, and nested values are spelled out."""
-    terms = []
+    terms = [F.lit(seed)]
     for field in rows.schema:
         value = _column(field.name)
         is_atomic = isinstance(field.dataType, AtomicType)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import month_of
+from tallyhouse.operators.diff import changes_by_key
 from tallyhouse.operators.merge import union_all
 from tallyhouse.plans.marketplace.settlement import SETTLED_LINES, SETTLED_ORDERS, order_mismatches, reconcile_orders
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL, SETTLED_SALES, reconcile_sales, sale_mismatches
@@ -19,7 +20,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.files import read_tables
 from tallyhouse.sources.filing import bucketed_alike
 from tallyhouse.sources.schemas import feed
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -48,6 +49,11 @@ class Ledger(NamedTuple):
         stored = warehouse.declared(self.headers.name)
         warehouse.replace(stored, self.reconcile(warehouse.read(stored), warehouse.read(self.lines)))
 
+    def preview(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
+        """Each value of the headers that settling them would change; see ``changes_by_key``."""
+        settled = materialize(self.headers.project(self.reconcile(headers, lines)))
+        return changes_by_key(self.headers.project(headers), settled, self.headers.key).drop("change")
+
     def drift(self, warehouse: Warehouse) -> DataFrame:
         """Per month with mismatches: their number, and by how much their stored totals are too high and too low."""
         excess = F.col("stored_total") - F.col("line_total")
@@ -76,3 +82,14 @@ def monthly_total_drift(spark: SparkSession, source: str, target: str | None = N
         return LEDGERS[name].drift(warehouse).select(F.lit(name).alias("source"), "*")
 
     return union_all(concurrently(spark, *(partial(drift, name) for name in LEDGERS)))
+
+
+def settlement_preview(spark: SparkSession, source: str) -> DataFrame:
+    """Every stored value of an order or store sale that settlement would overwrite, and what it would become."""
+
+    def preview(name: str) -> DataFrame:
+        ledger = LEDGERS[name]
+        changes = ledger.preview(*read_tables(spark, source, *FEED_TABLES[name]))
+        return changes.withColumnRenamed(*ledger.headers.key, "header_id").select(F.lit(name).alias("source"), "*")
+
+    return union_all(concurrently(spark, *(partial(preview, name) for name in LEDGERS)))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import at_most, not_null, one_of
 from tallyhouse.operators.audit import AuditError, crowded_id_blocks, duplicate_keys, orphans, rule_violations
-from tallyhouse.operators.diff import table_diff
+from tallyhouse.operators.diff import changes_by_key, table_diff
 from tallyhouse.operators.screening import screen
 from tallyhouse.plans.audits.datasets import audited_run, require_sound
+from tallyhouse.session import settings
 from tallyhouse.sources.table import Table, optional, required
 from tests.support import plan_of, rows_of
 
@@ -72,10 +73,39 @@ def test_only_the_rows_of_differing_buckets_are_shuffled(spark, fixed_plans):
     assert "Exchange" not in plan_of(table_diff(old, old.selectExpr("int(99999 - id) AS id")))
     changed = table_diff(old, old.where("id != 7"))
     assert rows_of(changed) == [(7, 1, 0)]
-    node = changed._jdf.queryExecution().executedPlan()
+    assert rows_shuffled(changed) < 100
+
+
+def rows_shuffled(executed):
+    node = executed._jdf.queryExecution().executedPlan()
     while node.nodeName() != "Exchange":
         node = node.children().head()
-    assert node.metrics().apply("shuffleRecordsWritten").value() < 100
+    return node.metrics().apply("shuffleRecordsWritten").value()
+
+
+@pytest.mark.parametrize(("threshold", "shuffled"), [("100k", 200), ("-1", 199_800)])
+def test_differences_in_every_bucket_are_picked_by_their_hashes(spark, fixed_plans, threshold, shuffled):
+    old = spark.range(100_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        changed = table_diff(old, old.where("id % 500 != 0"), buckets=8)
+        assert rows_of(changed) == [(key, 1, 0) for key in range(0, 100_000, 500)]
+    assert rows_shuffled(changed) == shuffled
+
+
+def test_changes_name_each_column_and_do_not_guess_at_repeated_keys(frame):
+    ddl, same = "id int, `b.c` string, n array<int>", [(1, "same", [1])] * 2
+    old = [(None, "a", None), (2, None, [1]), (3, "gone", []), (5, "one", []), (5, "two", []), (6, "copied", [])]
+    new = [(None, "b", None), (2, "", [1, 2]), (4, "new", []), (5, "three", []), *[(6, "copied", [])] * 2]
+    assert rows_of(changes_by_key(frame(ddl, *same, *old), frame(ddl, *new, *same), ["id"])) == [
+        (None, "changed", "b.c", "a", "b"),
+        (2, "changed", "b.c", None, ""),
+        (2, "changed", "n", "[1]", "[1, 2]"),
+        (3, "removed", None, None, None),
+        (4, "added", None, None, None),
+        (5, "ambiguous", None, None, None),
+        (6, "added", None, None, None),
+    ]
+    assert rows_of(changes_by_key(frame("id int"), frame("id int", 1), ["id"])) == [(1, "added", None, None, None)]
 
 
 @pytest.mark.parametrize(

@@ -72,6 +72,8 @@ def test_a_table_is_appended_to_compared_dumped_emptied_and_dropped(spark, frame
     main(["compact", "genres", "--warehouse", new])
     main(["diff", "genres", "--old", old, "--warehouse", new])
     assert "|7|noir|0|1|" in capsys.readouterr().out.replace(" ", "")
+    main(["diff", "genres", "--by-key", "--old", old, "--warehouse", new])
+    assert "|7|added|NULL|" in capsys.readouterr().out.replace(" ", "")
 
     main(["dump", "--warehouse", new, "--target", scripts])
     assert any("(7,'noir');" in path.read_text() for path in Path(scripts, "genres").glob("*.sql"))
