@@ -44,15 +44,16 @@ def running_total(
 def carried_forward(rows: DataFrame, order_by: Sequence[ColumnOrName], value: str) -> DataFrame:
     """Replace each null ``value`` by the last one before it that is not null. Rows that tie come in any order."""
     sliced = _sorted_slices(rows, order_by)
-    given = sliced.where(F.isnotnull(value)).groupBy(F.col("_slice").alias("_giver"))
-    lasts = materialize(given.agg(F.max_by(value, "_position").alias("_inherited")))
-    givers = {giver for (giver,) in lasts.select("_giver").collect()}
-    latest = list(accumulate((n if n in givers else -1 for n in range(max(givers, default=0) + 1)), max, initial=-1))
-    heirs = sliced.withColumn("_giver", F.get(F.lit(latest), F.least("_slice", F.lit(len(latest) - 1))))
+    last = F.max_by(value, F.when(F.isnotnull(value), F.col("_position"))).alias("_inherited")
+    lasts = materialize(sliced.groupBy(F.col("_slice").alias("_giver")).agg(last))
+    gives = dict(lasts.select("_giver", F.isnotnull("_inherited")).collect())
+    slices = max(gives, default=0) + 1
+    givers = list(accumulate((number if gives.get(number) else -1 for number in range(slices)), max, initial=-1))
+
     so_far = Window.partitionBy("_slice").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-    filled = heirs.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-    inheriting = filled.join(F.broadcast(lasts), "_giver", "left")
-    return inheriting.withColumn(value, F.coalesce(value, "_inherited")).select(*rows.columns)
+    filled = sliced.repartitionById(slices, "_slice").withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    heirs = filled.withColumn("_giver", F.get(F.lit(givers), "_slice")).join(F.broadcast(lasts), "_giver", "left")
+    return heirs.withColumn(value, F.coalesce(value, "_inherited")).select(*rows.columns)
 
 
 def with_positions(rows: DataFrame, key: str) -> tuple[DataFrame, int]:

@@ -4,7 +4,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from tallyhouse.operators.as_of import as_of_join
-from tests.support import files_in, rows_of, scratch_folders
+from tests.support import files_in, plan_of, rows_of, scratch_folders
 
 
 def test_the_join_equals_a_search_of_the_whole_history(frame, as_if_large):
@@ -31,7 +31,7 @@ def test_one_moment_of_one_key_is_shared_between_tasks(spark, as_if_large):
     before = scratch_folders(spark)
     joined = as_of_join(rows, history, "key", "at", "since")
     slices = [pq.read_metadata(path).num_rows for new in scratch_folders(spark) - before for path in files_in(new)]
-    assert 0 < max(slices) < 6000
+    assert 0 < max(slices) < 6000 and "hashpartitioning" not in plan_of(joined)
     assert rows_of(joined.groupBy("version").count()) == [(None, 799), (7999, 7201)]
 
 
