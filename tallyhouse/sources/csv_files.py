@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.records import switches_quoting, whole_records
+from tallyhouse.sources.records import Reading, whole_records
 from tallyhouse.sources.sizes import task_bytes
 from tallyhouse.sources.table import Table
 
@@ -54,10 +54,11 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_ending: str | No
     if line_ending is not None and _largest_file(spark, path) <= task_bytes(spark):
         return reader.csv(path, multiLine=True, lineSep=line_ending)
     lines = spark.read.text(path, lineSep=LINE_ENDING)
-    if lines.where(switches_quoting() | F.col("value").rlike(r"\r(?!\z)")).isEmpty():
+    outside, inside = csv_readings()
+    if lines.where(outside.is_open | F.col("value").rlike(r"\r(?!\z)")).isEmpty():
         return reader.csv(path)
 
-    records = whole_records(lines)
+    records = whole_records(lines, outside, inside)
     header, is_blank = F.lower(F.translate("record", f'"{BYTE_ORDER_MARK}', "")), F.col("record") == ""
     is_expected = F.when(F.col("is_first"), header == ",".join(table.columns).lower()).otherwise(is_record(table))
     complaint = F.format_string("[MALFORMED_CSV] %s has a header or record that does not fit: %.200s", "file", "record")
@@ -65,6 +66,12 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_ending: str | No
     return records.where(is_data).select(F.inline(F.array(parsed_record(table.ddl))))
 
 
+def csv_readings() -> tuple[Reading, Reading]:
+    """How a line reads if it starts outside quotes, and if inside. An odd number of quotes flips that."""
+    is_odd = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return Reading(is_open=is_odd, ends=~is_odd), Reading(is_open=~is_odd, ends=is_odd)
+
+
 def is_record(table: Table) -> Column:
     """Whether the text in ``record`` is well formed and has a field for each of the table's columns."""
     return F.col("record").rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(table.fields) - 1}}}\z")

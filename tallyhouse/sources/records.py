@@ -1,11 +1,14 @@
-"""The records of CSV files whose quoted fields may hold line breaks, read by many tasks per file.
+"""The records of text files in which quotes may hold line breaks, read by many tasks per file.
 
-A task that starts in the middle of a file cannot tell whether it is inside quotes. But a line with an odd number of
-quotes always switches between inside and outside, so a count of those lines per split tells how each split starts.
-The lines that finish an earlier split's record are handed to that split, and every split then joins its own.
+A task that starts in the middle of a file cannot tell whether it is inside quotes. But it can tell how a line ends in
+either case: the line keeps that state, flips it, or ends the same way whatever it was. Those effects compose, so they
+give one effect per split, and the splits' effects tell how each split starts. Every split then hands its lines up to
+the first end of a record to an earlier one, and joins its own.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
@@ -13,53 +16,115 @@ from tallyhouse.sources.scratch import materialize
 
 SPLIT = ["file", "split"]
 
+MAX_RECORD_BYTES = 64 << 20
+
+
+class Reading(NamedTuple):
+    """What a format makes of the line in ``value``: whether it ends inside quotes, and whether it ends a record."""
 
-def switches_quoting() -> Column:
-    """Whether the line in ``value`` has an odd number of quotes."""
-    return F.regexp_count("value", F.lit('"')) % 2 == 1
+    is_open: Column
+    ends: Column
 
 
-def whole_records(text: DataFrame) -> DataFrame:
-    """``file``, ``record`` and ``is_first`` in its file, from a scan of text files that are cut at line feeds.
+def whole_records(text: DataFrame, outside: Reading, inside: Reading, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """The records of a scan of text files that are cut at line feeds, given how a line reads from either start.
 
-    A record loses the CR of a CRLF that ends it. One whose quote is never closed runs to the end of its file.
+    Each ``record`` has its ``file``, the ``split`` and ``line`` that order it there, and whether it ``is_first``. It
+    loses the CR of a CRLF that ends it. One that is never ended runs to the end of its file. If it goes on to another
+    line after ``max_bytes``, as it does after a stray quote, that is an error, so no task gathers the rest of a file.
     """
     lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         "value",
-        switches_quoting().alias("switches"),
+        _as_struct(outside).alias("outside"),
+        _as_struct(inside).alias("inside"),
     )
     # Storing the lines fixes the splits, which Spark may choose differently for each scan.
     lines = materialize(lines)
-    placed = lookup(lines, materialize(_splits(lines)), SPLIT, spread_by="line")
+    placed = lookup(lines, materialize(_splits(lines, max_bytes)), SPLIT, spread_by="line")
     placed = placed.withColumn("is_first", (F.col("split") == 0) & (F.col("line") == F.col("first_line")))
-    is_plain = ~F.col("starts_inside") & F.isnull("first_switch")
-    records = placed.where(is_plain).select("file", "value", "is_first").union(_joined(placed.where(~is_plain)))
-    return records.select("file", F.regexp_replace("value", r"\r\z", "").alias("record"), "is_first")
+    is_own = (F.col("line") > F.col("first_end")).eqNullSafe(True)
+    is_whole = is_own & F.col("is_plain")
+    owned = placed.where(~is_whole).withColumn("owner", F.when(is_own, F.col("split")).otherwise(F.col("began")))
+    records = placed.where(is_whole).select(*SPLIT, "line", "is_first", "value").unionByName(_joined(owned, max_bytes))
+    return records.withColumn("record", F.regexp_replace("value", r"\r\z", "")).drop("value")
+
+
+def _splits(lines: DataFrame, max_bytes: int) -> DataFrame:
+    """Each split's ``first_end`` of a record, the split in which that ``began``, and whether it ``is_plain``."""
+    earlier = _preceding(Window.partitionBy("file").orderBy("split"))
+    splits = _with_history(_split_effects(lines), earlier).withColumn("first_end", _reading()["ends"])
+    splits = splits.withColumn("began", F.max(F.when(F.isnotnull("first_end"), F.col("split"))).over(earlier))
+    covered = F.col("split") - F.min("split").over(Window.partitionBy("file", "began"))
+    is_plain = (F.col("is_plain") & ~_starts_inside()).alias("is_plain")
+    return splits.select(*SPLIT, "first_line", "first_end", is_plain, _unless_overlong("began", covered, max_bytes))
+
 
+def _split_effects(lines: DataFrame) -> DataFrame:
+    """How each split reads from either start, with the number of the first line that ``ends`` a record.
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """Whether each split ``starts_inside`` a record, and if so in which earlier split that ``began``."""
-    splits = lines.groupBy(*SPLIT).agg(
-        F.count_if("switches").alias("count"),
+    A plain line keeps the state, and ends a record if it is outside. Only a split's first and last are looked at.
+    """
+    is_plain = F.col("outside.ends") & F.col("inside.is_open")
+    bounds = F.array_distinct(F.array(F.min("line"), F.max("line"))).alias("bounds")
+    telling = lines.groupBy(*SPLIT, "outside", "inside", F.when(~is_plain, F.col("line")).alias("own")).agg(bounds)
+    in_order = Window.partitionBy(*SPLIT).orderBy("line")
+    telling = _with_history(telling.withColumn("line", F.explode("bounds")), _preceding(in_order))
+    telling = telling.withColumn("plain_follows", F.lead("line").over(in_order) > F.col("line") + 1)
+
+    def effect(at_first: bool) -> Column:
+        is_open, ends = (_reading(at_first)[name] for name in Reading._fields)
+        end = F.when(ends, F.col("line")).when(F.col("plain_follows") & ~is_open, F.col("line") + 1)
+        return _as_struct(Reading(F.max_by(is_open, "line"), F.min(end)))
+
+    return telling.groupBy(*SPLIT).agg(
         F.min("line").alias("first_line"),
-        F.min(F.when(F.col("switches"), F.col("line"))).alias("first_switch"),
+        F.bool_and(is_plain).alias("is_plain"),
+        effect(at_first=False).alias("outside"),
+        effect(at_first=True).alias("inside"),
     )
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("starts_inside", (F.sum("count").over(earlier) % 2).eqNullSafe(1))
-    switching = F.when(F.col("count") > 0, F.col("split"))
-    return splits.withColumn("began", F.max(switching).over(earlier)).drop("count")
-
-
-def _joined(lines: DataFrame) -> DataFrame:
-    finishes = F.col("starts_inside") & (F.isnull("first_switch") | (F.col("line") <= F.col("first_switch")))
-    owned = lines.withColumn("owner", F.when(finishes, F.col("began")).otherwise(F.col("split")))
-    in_order = Window.partitionBy("file", "owner").orderBy("split", "line")
-    ends_record = F.count_if("switches").over(in_order) % 2 == 0
-    ended_before = F.count_if("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = owned.withColumn("ends", ends_record).withColumn("number", ended_before)
-    parts = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
-    records = numbered.groupBy("file", "owner", "number").agg(F.array_join(parts, "\n"), F.bool_or("is_first"))
-    return records.drop("owner", "number")
+
+
+def _joined(lines: DataFrame, max_bytes: int) -> DataFrame:
+    """The records of each ``owner``, whose first line starts one."""
+    earlier = _preceding(Window.partitionBy("file", "owner").orderBy("split", "line"))
+    size, offset = F.octet_length("value") + 1, F.col("offset")
+    read = _with_history(lines.withColumn("offset", F.coalesce(F.sum(size).over(earlier), F.lit(0))), earlier)
+    last_end = F.max(F.when(_reading()["ends"], offset + size)).over(earlier)
+    read = read.withColumn("start", F.coalesce(last_end, F.lit(0)))
+    part = F.struct("split", "line", "is_first", _unless_overlong("value", offset - F.col("start"), max_bytes))
+    records = read.groupBy("file", "owner", "start").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    whole = F.col("parts")[0].withField("value", F.array_join("parts.value", "\n"))
+    return records.select("file", F.inline(F.array(whole)))
+
+
+def _with_history(rows: DataFrame, earlier: WindowSpec) -> DataFrame:
+    """Whether the earlier lines or splits have ``flipped`` the state, and from what, if one of them ``settled`` it."""
+    opens, stays = F.col("outside.is_open"), F.col("inside.is_open")
+    rows = rows.withColumn("flipped", F.count_if(opens & ~stays).over(earlier) % 2 == 1)
+    settled = F.when(opens == stays, opens != F.col("flipped"))
+    return rows.withColumn("settled", F.last(settled, ignorenulls=True).over(earlier))
+
+
+def _starts_inside(at_first: bool = False) -> Column:
+    return F.coalesce("settled", F.lit(at_first)) != F.col("flipped")
+
+
+def _reading(at_first: bool = False) -> Column:
+    return F.when(_starts_inside(at_first), F.col("inside")).otherwise(F.col("outside"))
+
+
+def _unless_overlong(name: str, covered: Column, max_bytes: int) -> Column:
+    complaint = f"[MALFORMED_RECORD] %s has a record of over {max_bytes} bytes; is a quote left open?"
+    error = F.raise_error(F.format_string(complaint, "file"))
+    return F.when(covered > max_bytes, error).otherwise(F.col(name)).alias(name)
+
+
+def _as_struct(reading: Reading) -> Column:
+    return F.struct(*(column.alias(name) for name, column in reading._asdict().items()))
+
+
+def _preceding(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,7 +1,8 @@
 """Reading tables from SQL scripts of DROP TABLE, CREATE TABLE and multi-row INSERT statements, without a database.
 
-Spark's own regular expressions cut the scripts into statements, rows and values, in many tasks and without a shuffle.
-Only the statements that drop and create tables reach the application.
+Spark's own regular expressions cut the scripts into statements, rows and values, in many tasks. Only a large file
+whose texts or comments hide where statements end is shuffled, and only the statements that drop and create tables
+reach the application.
 """
 
 import re
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match
 from tallyhouse.functions.texts import exact_value
+from tallyhouse.sources.records import Reading, whole_records
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Field, Table
 
-# A larger file is split where a line ends with a semicolon, so its texts must spell a line feed after one as \n.
+# A larger file is shared among tasks, and gives the same statements.
 WHOLE_FILE_BYTES = 4 << 20
 
 MAX_DEFINITIONS = 2000
@@ -110,19 +112,39 @@ class Scripts:
         return self.live.setdefault(create[1], _created(statement, *create.groups()))
 
 
-def _statements(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
-    """The ``place`` and ``text`` of every statement, and the ``table_name`` of those that are well-formed inserts."""
+def script_readings() -> tuple[Reading, Reading]:
+    """How a line reads if it starts outside quotes, and if inside. It ends a record if it leaves no statement open."""
+
+    def reading(line: Column) -> Reading:
+        is_closed = line.rlike(rf"\A(?:[^'-]++|{QUOTED}|{COMMENT}|-)*+\z")
+        return Reading(~is_closed, line.rlike(rf"\A(?:(?:[^';-]++|{QUOTED}|-(?!-))*+;)++\s*+(?:{COMMENT})?\z"))
+
+    return reading(F.col("value")), reading(F.concat(F.lit("'"), "value"))
+
+
+def _passages(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
+    """The scripts in pieces that cut no statement: each ``record``, in the order of file, split and line."""
 
-    def passages(is_chosen: Column, **cutting: object) -> DataFrame:
-        files = spark.read.text(folder, pathGlobFilter="*.sql", recursiveFileLookup=True, **cutting).where(is_chosen)
-        number = F.monotonically_increasing_id().alias("passage")
-        return files.select("_metadata.file_path", "_metadata.file_block_start", "value", number)
+    def scan(is_chosen: Column, **cutting: object) -> DataFrame:
+        return spark.read.text(folder, pathGlobFilter="*.sql", recursiveFileLookup=True, **cutting).where(is_chosen)
 
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    bare = F.regexp_replace("value", rf"({QUOTED})|{COMMENT}|\A\uFEFF", "$1")
-    cut = passages(is_small, wholetext=True).union(passages(~is_small, lineSep=";\n"))
+    def as_records(text: DataFrame) -> DataFrame:
+        origin = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+        return text.select(*origin, "value").toDF("file", "split", "line", "record")
+
+    is_small, (outside, inside) = F.col("_metadata.file_size") <= whole_file_bytes, script_readings()
+    small, lines = as_records(scan(is_small, wholetext=True)), scan(~is_small, lineSep="\n")
+    if lines.where(outside.is_open | (outside.ends != F.col("value").endswith(";"))).isEmpty():
+        return small.union(as_records(scan(~is_small, lineSep=";\n")))
+    return small.union(whole_records(lines, outside, inside).select(*small.columns))
+
+
+def _statements(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
+    """The ``place`` and ``text`` of every statement, and the ``table_name`` of those that are well-formed inserts."""
+    bare = F.regexp_replace("record", rf"({QUOTED})|{COMMENT}|\A\uFEFF", "$1")
+    cut = _passages(spark, folder, whole_file_bytes)
     cut = cut.select("*", F.posexplode(F.regexp_extract_all(bare, F.lit(STATEMENT), 0)).alias("number", "text"))
-    place = _place(*map(F.col, ("file_path", "file_block_start", "passage", "number"))).alias("place")
+    place = _place(*map(F.col, ("file", "split", "line", "number"))).alias("place")
     statements = cut.select(place, F.btrim("text", F.lit(" \t\r\n")).alias("text"))
     statements = statements.where(~F.col("text").rlike(r"(?i)\A(?:SET\s[^']*+(?:" + QUOTED + r"[^']*+)*+)?\z"))
     is_insert = F.col("text").rlike(rf"{INSERT}{ROW}(?:\s*+,\s*+{ROW})*+\z")

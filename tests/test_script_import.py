@@ -1,5 +1,6 @@
 """Importing SQL scripts. All scripts are made up for the tests, the faulty ones deliberately so."""
 
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -41,6 +42,22 @@ def test_an_export_comes_back_unchanged_when_its_files_are_split(spark, frame, w
     assert not any("Exchange" in plan for plan in written_plans)
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_split_script_keeps_semicolons_and_line_breaks_in_texts_and_comments(spark, warehouse, tmp_path, ending):
+    spellings = {";\n": ";\n", "\r\n": "\r\n", "'": "''", "');\n": "\\');\n", "\\": "\\\\", "-- ": "-- ", "한": "한"}
+    comments, draw = ["", "", " -- it's", " -- done;", " -- 'so' \\"], random.Random(0)
+    pieces = [draw.choices(list(spellings), k=n % 7) for n in range(600)] + [[";\n", "한"] * 2000]
+    script = [f"CREATE TABLE notes (id INT PRIMARY KEY, note TEXT);{ending}"]
+    for n, own in enumerate(pieces):
+        opening, closing = "INSERT INTO notes VALUES " * (n % 3 == 0), ";" if n % 3 == 2 or n == 600 else ","
+        script.append(f"{opening}({n},'{''.join(map(spellings.get, own))}'){closing}{draw.choice(comments)}{ending}")
+    (folder := tmp_path / "scripts").mkdir()
+    (folder / "notes.sql").write_bytes("".join(script).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        (imported,) = import_scripts(warehouse, str(folder), whole_file_bytes=0).values()
+    assert rows_of(imported) == list(enumerate(map("".join, pieces)))
+
+
 def test_handwritten_scripts_run_in_name_order_and_replace_earlier_tables(warehouse, tmp_path):
     (folder := tmp_path / "scripts").mkdir()
     first = """\ufeff-- it's a comment; really
