@@ -44,9 +44,9 @@ def assign_shards(documents: DataFrame, shards: int, together: ColumnOrName | No
     if shards < 1:
         raise ValueError("there must be at least one shard")
     group = F.xxhash64(text_or_empty() if together is None else together).alias("group")
-    members = documents.select(_identity(), "doc_id", group, document_bytes().alias("size"))
+    members = documents.select(_identity(documents), "doc_id", group, document_bytes().alias("size"))
     slots = materialize_steps(lambda: _slots(materialize(members), shards), documents.sparkSession)
-    rows = one_row_per(documents.select(_identity(), whole_row()), "identity")
+    rows = one_row_per(documents.select(_identity(documents), whole_row()), "identity")
     return unpacked(lookup(slots, rows, "identity", spread_by="slot"), "shard", "slot")
 
 
@@ -69,11 +69,16 @@ def schedule(sizes: Iterable[tuple[int, int]], shards: int) -> Iterator[tuple[in
         yield from taken.items()
 
 
-def _identity() -> Column:
-    """128 bits that only copies of a row share. Going through text admits columns that Spark cannot hash."""
-    halves = F.struct(F.xxhash64("doc_id", "text"), F.xxhash64(F.struct("*").cast("string")))
+def _identity(documents: DataFrame) -> Column:
+    """128 bits that only copies of a row share. Spelling the other columns out admits those that Spark cannot hash.
+
+    It takes both spellings: a cast prints null like "null", and JSON cuts times to milliseconds.
+    """
+    others = F.struct(documents.colRegex(r"`(?s)(?!text\z).*`"))
+    terms = "text", F.isnull("text"), others.cast("string"), F.to_json(others)
+    halves = F.struct(*(F.xxhash64(F.lit(half), *terms) for half in range(2)))
     # With the type that a stored struct has, the join needs no cast, and so no shuffle of its own.
-    return halves.cast("struct<text: long, row: long>").alias("identity")
+    return halves.cast("struct<high: long, low: long>").alias("identity")
 
 
 def _slots(members: DataFrame, shards: int) -> DataFrame:

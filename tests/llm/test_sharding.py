@@ -86,6 +86,12 @@ def test_odd_rows_keep_their_columns(frame):
     assert rows_of(sharded.drop("shard", "slot", "tags")) == rows_of(documents)
 
 
+def test_rows_that_only_print_alike_are_not_taken_for_copies(frame):
+    extras = [(None, "x", ["a"]), ("null", "x", ["a"]), ("a, b", "c", []), ("a", "b, c", []), ("a", "b, c", [""])]
+    documents = frame(f"{TEXTS}, lang string, source string, tags array<string>", *((1, "t", *own) for own in extras))
+    assert rows_of(assign_shards(documents, 2).drop("shard", "slot")) == rows_of(documents)
+
+
 def test_the_texts_are_shuffled_once(spark, as_if_large):
     documents = spark.read.parquet(f"{feed_folder('sf0.001')}/documents.parquet")
     above_texts = nodes_above(plan_of(assign_shards(documents, 4)), r"FileScan parquet \[doc_id#\d+L,text")
