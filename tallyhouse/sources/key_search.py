@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.operators.merge import having_keys, union_all
-from tallyhouse.sources.sizes import is_small
+from tallyhouse.sources.sizes import is_small, shuffled_if_many
 
 # A row group that holds none of this many listed ids is read with a chance of at most 2%.
 MAX_LISTED_KEYS = 2000
 MAX_RANGES = 32
 
+# Leaving out fewer ids than this between two ranges would lengthen the plan and skip next to nothing.
+MIN_GAP = 1000
+
 # The ids of a larger batch are counted in about this many cells of equal width.
 CELLS = 4096
 
@@ -40,18 +43,25 @@ def with_keys(stored: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFra
 
     Only the first column of the key narrows the scan. The result is the same however the ids are spread.
     """
-    if not is_small(stored):
-        stored = union_all(map(stored.where, _conditions(keys.select(key[0]))))
-    return having_keys(stored, keys, key)
+    return each_with_keys([stored], keys, key)[0]
+
+
+def each_with_keys(tables: Sequence[DataFrame], keys: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """``with_keys`` of several tables, for which the keys are examined only once."""
+    if not all(map(is_small, tables)):
+        conditions = _conditions(keys.select(key[0]))
+        tables = [rows if is_small(rows) else union_all(map(rows.where, conditions)) for rows in tables]
+    wanted = shuffled_if_many(keys.select(*key), keys.count())
+    return [having_keys(rows, wanted, key) for rows in tables]
 
 
-def covering_ranges(cells: Sequence[Cell]) -> list[tuple[int, int]]:
-    """At most ``MAX_RANGES`` ranges that leave out the sparsest cells, as far as their ids can be listed."""
+def covering_ranges(cells: Sequence[Cell], min_gap: int = 0) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges, ``min_gap`` apart, that leave out as many sparse cells as can be listed."""
     by_size = sorted(cells)
     listable = sum(total <= MAX_LISTED_KEYS for total in accumulate(cell.ids for cell in by_size))
     dense = sorted(by_size[listable:], key=lambda cell: cell.lowest)
     widest_gaps = sorted(range(1, len(dense)), key=lambda n: dense[n - 1].highest - dense[n].lowest)[: MAX_RANGES - 1]
-    cuts = sorted({0, *widest_gaps, len(dense)})
+    cuts = sorted({0, *(n for n in widest_gaps if dense[n].lowest - dense[n - 1].highest >= min_gap), len(dense)})
     return [(dense[start].lowest, dense[end - 1].highest) for start, end in zip(cuts, cuts[1:])]
 
 
@@ -65,7 +75,7 @@ def _conditions(ids: DataFrame) -> list[Column]:
 
     ranged, listed = F.lit(False), {value for (value,) in ids.distinct().take(MAX_LISTED_KEYS + 1)}
     if len(listed) > MAX_LISTED_KEYS:
-        ranged = reduce(or_, (column.between(*bounds) for bounds in covering_ranges(_cells(ids))), ranged)
+        ranged = reduce(or_, (column.between(*bounds) for bounds in covering_ranges(_cells(ids), MIN_GAP)), ranged)
         listed = {value for (value,) in ids.where(~ranged | column.isNull()).distinct().collect()}
     if None in listed:
         ranged |= column.isNull()

@@ -9,6 +9,9 @@ from tallyhouse.sources.scratch import materialize
 # A join of tables up to this many times the broadcast threshold may fit under it once its columns are pruned.
 WORTH_MEASURING = 8
 
+# What a row takes in the hash table of a broadcast, besides its values.
+HASH_ENTRY_BYTES = 80
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     return _bytes(_plan(rows))
@@ -38,6 +41,16 @@ def measured(rows: DataFrame) -> DataFrame:
     return materialize(rows) if inputs < min(_bytes(plan), threshold * WORTH_MEASURING) else rows
 
 
+def shuffled_if_many(rows: DataFrame, count: int) -> DataFrame:
+    """The same rows, at most ``count``, as a side of a join that is broadcast only if so many fit the threshold.
+
+    Spark scales the size of compressed files by the share of the columns that are read. Millions of a wide table's
+    keys thus pass for a few megabytes, though their hash table takes hundreds.
+    """
+    row_bytes = HASH_ENTRY_BYTES + rows._jdf.schema().defaultSize()
+    return rows if count * row_bytes <= _broadcast_threshold(rows) else rows.hint("merge")
+
+
 def _plan(rows: DataFrame) -> Any:
     return rows._jdf.queryExecution().optimizedPlan()
 

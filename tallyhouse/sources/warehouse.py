@@ -22,9 +22,10 @@ from tallyhouse.operators.audit import require_admissible
 from tallyhouse.operators.merge import lacking_keys
 from tallyhouse.session import concurrently
 from tallyhouse.sources import filing
-from tallyhouse.sources.key_search import with_keys
+from tallyhouse.sources.key_search import each_with_keys
 from tallyhouse.sources.ownership import TABLE_NAME, Root, checked_name, short_digest
 from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.sizes import shuffled_if_many
 from tallyhouse.sources.table import Filing, Table
 
 # The aggregates to take of a table's rows while they are written.
@@ -150,10 +151,11 @@ class Warehouse:
 
     def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is among ``keys``; see ``with_keys``. Blocks without one are skipped."""
-        stored, rows = self.declared(table.name), self._scan(table.name)
-        if stored.filing.blocks:
-            rows = rows.where(F.col(filing.BLOCK).isin(_blocks_of(stored, keys)))
-        return with_keys(rows.select(*table.columns), keys, table.key)
+        return self.read_keys_of_each([table], keys)[0]
+
+    def read_keys_of_each(self, tables: Sequence[Table], keys: DataFrame) -> list[DataFrame]:
+        """``read_keys`` of several tables with the same key, for which the keys are examined only once."""
+        return each_with_keys([self._scan_blocks(table, keys) for table in tables], keys, tables[0].key)
 
     def tables(self) -> dict[str, Table]:
         """The published tables by name, as they were declared when they were last replaced."""
@@ -185,6 +187,12 @@ class Warehouse:
         rows = self.spark.table(f"{self.database}.{self._attached(stored)}")
         return rows.select(*stored.columns, *filing.derived_partitions(stored))
 
+    def _scan_blocks(self, table: Table, keys: DataFrame) -> DataFrame:
+        stored, rows = self.declared(table.name), self._scan(table.name)
+        if stored.filing.blocks:
+            rows = rows.where(F.col(filing.BLOCK).isin(_blocks_of(stored, keys)))
+        return rows.select(*table.columns)
+
     def _absent_blocks(self, table: Table, folder: str) -> list[str]:
         """Even a block without rows is given a folder, so that one lost in an interrupted overwrite shows."""
         blocks, pattern = table.filing.blocks, f"{filing.BLOCK}=*"
@@ -223,9 +231,10 @@ class Warehouse:
         self._folder.sign(stored.name, stored.to_json())
         filing.arranged(stored, batch).write.insertInto(f"{self.database}.{self._attached(stored)}")
 
-    def _overwrite_keys(self, stored: Table, batch: DataFrame) -> None:
+    def _overwrite_keys(self, stored: Table, batch: DataFrame, count: int) -> None:
         def merged(rows: DataFrame) -> DataFrame:
-            return lacking_keys(rows.select(*stored.columns), batch, stored.key).union(batch)
+            keys = shuffled_if_many(batch.select(*stored.key), count)
+            return lacking_keys(rows.select(*stored.columns), keys, stored.key).union(batch)
 
         if not stored.filing.blocks:
             self.replace(stored, merged(self._scan(stored.name)))
@@ -303,7 +312,7 @@ class Run:
         taken = warehouse.read_keys(stored, batch) if exists and not overwrites else None
         offered = require_admissible(batch, stored.key, stored.enforced_rules, taken)
         if offered or not exists:
-            merge = warehouse._overwrite_keys if overwrites else warehouse._insert
+            merge = partial(warehouse._overwrite_keys, count=offered) if overwrites else warehouse._insert
             self.publications[table.name] = partial(merge if exists else warehouse.replace, stored, batch)
         return offered
 

@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import settings
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.scratch import FREE_SHUFFLE_FILES, scratch_scope
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import Run, Warehouse
 
@@ -39,8 +40,10 @@ def start_merging(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(), warehouse.run() as run:
-            merge(run, batch, batch_id)
+        # A batch belongs to the stream's own copy of the session.
+        with settings(batch.sparkSession, FREE_SHUFFLE_FILES), settings(warehouse.spark, FREE_SHUFFLE_FILES):
+            with scratch_scope(), warehouse.run() as run:
+                merge(run, batch, batch_id)
 
     create_tables(warehouse, tables)
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)

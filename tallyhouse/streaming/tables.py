@@ -24,6 +24,7 @@ from tallyhouse.plans.reports.traffic import funnel_counts
 from tallyhouse.plans.retail.settlement import MONEY_TOTAL
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.sizes import shuffled_if_many
 from tallyhouse.sources.table import Filing, Table, optional, required
 from tallyhouse.sources.warehouse import Run, Warehouse
 from tallyhouse.streaming.batches import create_tables, start_afresh_without_checkpoint, start_merging
@@ -104,8 +105,11 @@ def _add_unseen_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     key, filed = ORDER_TOTALS.key, SETTLED_ORDERS.project(orders)
     create_tables(warehouse, ORDER_STATE)
     with scratch_scope(), warehouse.run() as run:
-        new = materialize(lacking_keys(filed.select(*key), warehouse.read(ORDER_TOTALS), key))
-        run.upsert(ORDER_TOTALS, _with_totals(having_keys(filed, new, key), warehouse.read_keys(LINE_SUMS, new)))
+        seen = warehouse.read(ORDER_TOTALS).select(*key)
+        new = materialize(lacking_keys(filed.select(*key), shuffled_if_many(seen, seen.count()), key))
+        sized = partial(shuffled_if_many, count=new.count())
+        sums = warehouse.read_keys(LINE_SUMS, new)
+        run.upsert(ORDER_TOTALS, _with_totals(having_keys(filed, sized(new), key), sized(sums)))
 
 
 def _merge_orders(warehouse: Warehouse, run: Run, batch: DataFrame, batch_id: int) -> None:
@@ -113,16 +117,17 @@ def _merge_orders(warehouse: Warehouse, run: Run, batch: DataFrame, batch_id: in
     key, sums = ORDER_TOTALS.key, line_sums()
     groups = batch.groupBy("order_id", "order")
     arrivals = materialize(groups.agg(*(total.alias(name) for name, total in sums.items())))
-    headers, known = concurrently(run.spark, *(partial(warehouse.read_keys, t, arrivals) for t in ORDER_STATE))
+    headers, known = warehouse.read_keys_of_each(ORDER_STATE, arrivals)
+    sized = partial(shuffled_if_many, count=arrivals.count())
 
     new = arrivals.where(F.isnull("order")).select(*key, F.struct(*sums).alias("new"))
     adds = F.isnotnull("new") & (F.isnull("last_batch") | (F.col("last_batch") < batch_id))
     totals = {name: or_zero(name) + F.when(adds, F.col("new")[name]).otherwise(0) for name in sums}
-    current = known.join(new, key, "full").withColumns(totals | {"has_changed": adds}).drop("new")
+    current = materialize(known.join(new, key, "full").withColumns(totals | {"has_changed": adds}).drop("new"))
     changed = current.where("has_changed").withColumn("last_batch", F.lit(batch_id)).select(*LINE_SUMS.columns)
 
     placed = SETTLED_ORDERS.project(arrivals.where(F.isnotnull("order")).select("order.*"))
-    due = _with_totals(union_all([headers, lacking_keys(placed, headers, key)]), current)
+    due = _with_totals(union_all([headers, lacking_keys(placed, sized(headers.select(*key)), key)]), sized(current))
     concurrently(run.spark, lambda: run.upsert(LINE_SUMS, changed), lambda: run.upsert(ORDER_TOTALS, due))
 
 

@@ -21,6 +21,11 @@ def test_the_ranges_are_few_and_leave_no_more_ids_than_can_be_listed(counts):
     assert len(ranges) <= MAX_RANGES and sum(cell.ids for cell in left) <= MAX_LISTED_KEYS
 
 
+def test_only_a_wide_gap_parts_two_ranges():
+    cells = [Cell(5000, lowest, lowest + 4999) for lowest in (0, 5000, 10_050, 20_000)]
+    assert covering_ranges(cells, min_gap=1000) == [(0, 15_049), (20_000, 24_999)]
+
+
 @pytest.mark.parametrize(
     "wanted",
     [

@@ -1,5 +1,6 @@
 import os
 import shutil
+import time
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -7,8 +8,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhouse.labels import CANCELLED, NORMAL
+from tallyhouse.session import settings
 from tallyhouse.sources.schemas import feed
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import batches, tables
@@ -122,6 +125,44 @@ def test_orders_may_arrive_while_the_stream_runs(spark, frame, landing, warehous
     assert totals_in(warehouse) == [(1, 1, 100, 3100), (2, 1, 400, 3350), (3, 0, 7, 3007)]
 
 
+@pytest.mark.parametrize("orders_are_streamed", [True, False])
+def test_many_orders_in_small_files_are_not_broadcast(
+    spark, frame, landing, warehouse, written_plans, tmp_path, orders_are_streamed
+):
+    def with_ids(row, first, last):
+        return row.withColumn("order_id", F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(last))))
+
+    placings = Landing(spark, tmp_path / "orders")
+    order, line = frame(feed.WEB_ORDERS.ddl, (0, *ENTERED_ORDER)), frame(LINES, (0, 1, 100, 0, NORMAL))
+    for first in (1, 15_001):
+        placings.deliver(with_ids(order, first, first + 14_999))
+        landing.deliver(with_ids(line, 1, 29_000))
+        orders = placings.stream(feed.WEB_ORDERS) if orders_are_streamed else spark.read.parquet(placings.path)
+        written_plans.clear()
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+            tables.keep_order_totals(landing.stream(feed.ORDER_ITEMS), orders, warehouse).awaitTermination()
+    totals = warehouse.read(tables.ORDER_TOTALS).groupBy("line_count", "items_amount", "total_amount").count()
+    assert rows_of(totals) == [(0, 7, 3007, 1000), (2, 200, 3200, 29_000)]
+    assert not any("BroadcastExchange" in plan for plan in written_plans)
+    assert any("SortMergeJoin" in plan for plan in written_plans)
+
+
+def test_a_merged_batch_leaves_no_shuffle_files(spark, frame, landing, warehouse):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    landing.deliver(frame(VIEWINGS, (5, 1, 1, NEW.date(), 5)))
+    warehouse.create(tables.LATEST_RATINGS)
+    earlier = shuffle_files()
+    tables.keep_latest_ratings(landing.stream(feed.WATCH_HISTORY), warehouse).awaitTermination()
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+
+
 def test_order_totals_read_five_columns_of_the_lines(frame, landing, warehouse):
     landing.deliver(frame(LINES, (1, 1, 100, 0, NORMAL)))
     query = tables.keep_order_totals(landing.stream(feed.ORDER_ITEMS), frame(feed.WEB_ORDERS.ddl), warehouse)
